@@ -1,11 +1,65 @@
 """Normalising titles and names for comparison."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOT_LETTERS_OR_DIGITS = r"[^\p{L}\p{Nd}]+"
 
+# Han script puts no spaces between words, so each of its characters counts as one.
+WORD = r"\p{IsHan}|[[\p{L}\p{Nd}]&&\P{IsHan}]+"
+
+
+@cache
+def _accent_table() -> tuple[str, str]:
+    """The lower-case letters that Unicode builds from a base letter and marks, and those bases."""
+    decomposed = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in range(0xC0, 0x3100)}
+    bases = {
+        letter: parts[0]
+        for letter, parts in decomposed.items()
+        if letter.isalpha() and letter == letter.lower() and len(parts) > 1
+    }
+    return "".join(bases), "".join(bases.values())
+
 
 def letters_and_digits(text: Column | str) -> Column:
     """The text in lower case, with nothing but its letters and decimal digits. Accents stay."""
     return F.regexp_replace(F.lower(text), NOT_LETTERS_OR_DIGITS, "")
+
+
+def fold(text: Column | str) -> Column:
+    """The text's words in lower case and without accents, joined by single spaces."""
+    plain = F.regexp_replace(F.translate(F.lower(text), *_accent_table()), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(plain, NOT_LETTERS_OR_DIGITS, " "))
+
+
+def words(text: Column | str) -> Column:
+    """The list of the text's folded words."""
+    return F.regexp_extract_all(fold(text), F.lit(WORD), 0)
+
+
+def trigrams(folded: Column | str) -> Column:
+    """The distinct runs of three characters in a folded text, with a space added at each end."""
+    padded = F.concat(F.lit(" "), folded, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(...))."), 1))
+
+
+def fold_name(name: Column | str) -> Column:
+    """A person's folded name with the family name last, also if it came as ``Family, Given``."""
+    return fold(F.regexp_replace(name, r"\A([^,]*),([^,]*)\z", "$2 $1"))
+
+
+def family_name(folded_name: Column | str) -> Column:
+    return F.substring_index(folded_name, " ", -1)
+
+
+def initial_and_family(folded_name: Column | str) -> Column:
+    """The shortest usual form of a folded name, such as ``a lovelace``."""
+    return F.regexp_replace(folded_name, r"\A(\S).* (\S+)\z", "$1 $2")
+
+
+def containment(left: Column | str, right: Column | str) -> Column:
+    """The share of the smaller of two sets that the other holds; null if one is null or empty."""
+    return F.try_divide(F.array_size(F.array_intersect(left, right)), F.least(F.size(left), F.size(right)))
