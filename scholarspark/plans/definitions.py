@@ -18,6 +18,11 @@ def read_definitions(*folders: Path) -> dict[str, str]:
     return {name: _with_views(sql, views) for name, sql in _read_files(folders).items()}
 
 
+def with_views(sql: str) -> str:
+    """Make any statement that uses the views in ``sql/views`` self-contained."""
+    return _with_views(sql, _read_files([SQL_FOLDER / "views"]))
+
+
 def _read_files(folders: Iterable[Path]) -> dict[str, str]:
     files = (file for folder in folders for file in sorted(folder.glob("*.sql")))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}

@@ -6,6 +6,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from scholarspark.plans.definitions import with_views
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "bigint": "BIGINT",
@@ -26,6 +28,11 @@ def connect(data_dir: str):
     return connection
 
 
+def select(data_dir: str, sql: str) -> list[tuple]:
+    """Run a statement over a data folder's tables and the views that define the reports."""
+    return connect(data_dir).sql(with_views(sql)).fetchall()
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 
