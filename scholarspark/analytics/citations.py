@@ -66,7 +66,7 @@ def self_citations(rows: DataFrame) -> DataFrame:
 
 def cocitations(rows: DataFrame, min_together: int) -> DataFrame:
     """Pairs of papers that at least ``min_together`` papers both cite, with their cosine."""
-    return overlapping_sets(citations(rows), "ref", "id", F.lit(min_together)).select(
+    return overlapping_sets(citations(rows), "ref", "id", min_together).select(
         F.col("a").alias("id_a"),
         F.col("b").alias("id_b"),
         F.col("n_shared").alias("n_together"),
@@ -76,7 +76,7 @@ def cocitations(rows: DataFrame, min_together: int) -> DataFrame:
 
 def couplings(rows: DataFrame, min_shared: int) -> DataFrame:
     """Pairs of papers whose ``refs`` share at least ``min_shared`` ids, known or not."""
-    return overlapping_sets(cited_ids(rows), "id", "ref", F.lit(min_shared)).select(
+    return overlapping_sets(cited_ids(rows), "id", "ref", min_shared).select(
         F.col("a").alias("id_a"), F.col("b").alias("id_b"), "n_shared", jaccard().alias("jaccard")
     )
 

@@ -20,11 +20,10 @@ from scholarspark.corpus.papers import paper_elements
 from scholarspark.corpus.records import LIST_OF, explode_lists, in_field
 from scholarspark.defaults import FIELD
 from scholarspark.operators.joins import split_join, tiled_join
-from scholarspark.session import shuffle_partitions
+from scholarspark.operators.pairs import both_directions, pairs_in_list
 from scholarspark.sources.scratch import materialize
 
-# A record with more edges than this is spread over several tasks.
-MAX_EDGES_PER_RECORD = 50_000
+_COUNTS = ("n_papers", "multiplicity")
 
 
 class Graph(NamedTuple):
@@ -99,52 +98,73 @@ def build_vertices(records: DataFrame, spec: GraphSpec) -> DataFrame:
 def build_edges(records: DataFrame, spec: GraphSpec) -> DataFrame:
     """``src, dst, relationship``, the attributes, ``n_papers`` and ``multiplicity``.
 
-    Graphs with paper attributes have a hundred edges per record. Nearly every record is the only
-    one with its id and the only one with its attributes, and its edges can then be written out
-    directly, because no other record adds to them. Only the rest are joined and aggregated.
+    Nearly every record is alone: no other has its id or, where edges carry them, its paper
+    attributes. Its links then follow from its own lists, without a join, and are the same in both
+    directions. With paper attributes they are finished edges too, since no other record can add to
+    them. Only the remaining records are pooled by id.
     """
-    rows = _graph_records(records, spec)
-    if not spec.paper_attributes:
-        return _pooled_edges(rows, spec)
-    rows = materialize(_mark_alone(rows.distinct(), spec))
-    return _own_edges(rows.where("alone"), spec).unionByName(_pooled_edges(rows.where("NOT alone"), spec))
-
-
-def _list_product(columns: Sequence[str]) -> Column:
-    sizes = (F.array_size(LIST_OF[name]) for name in columns if name in LIST_OF)
-    return reduce(operator.mul, sizes, F.lit(1).cast("long"))
+    rows = _mark_alone(materialize(_graph_records(records, spec).distinct()), spec)
+    own, pooled = _own_links(rows.where("alone"), spec), _pooled_links(rows.where("NOT alone"), spec)
+    if spec.paper_attributes:
+        return both_directions(own).union(_collapse(_one_way(pooled), spec))
+    return _collapse(_two_way(own).unionByName(_one_way(pooled)), spec)
 
 
 def _mark_alone(rows: DataFrame, spec: GraphSpec) -> DataFrame:
-    marked = rows.withColumn("alone", _list_product([spec.node, *spec.columns]) <= MAX_EDGES_PER_RECORD)
-    for keys in (["id"], spec.paper_attributes):
-        repeated = rows.groupBy(*keys).count().where(F.col("count") > 1)
-        marked = split_join(marked, repeated, keys, "left")
-        marked = marked.withColumn("alone", F.col("alone") & F.isnull("count")).drop("count")
+    """Add ``alone``. A collision of hashes only sends a record the longer way."""
+    keys = [F.xxhash64(*columns) for columns in (["id"], spec.paper_attributes) if columns]
+    counts = rows.select(F.explode(F.array(*keys)).alias("key")).groupBy("key").count()
+    repeated = materialize(counts.where(F.col("count") > 1))
+    marked = rows.withColumn("alone", F.lit(True))
+    for key in keys:
+        marked = split_join(marked.withColumn("key", key), repeated, "key", "left")
+        marked = marked.select(*rows.columns, (F.col("alone") & F.isnull("count")).alias("alone"))
     return marked
 
 
-def _own_edges(rows: DataFrame, spec: GraphSpec) -> DataFrame:
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "id").withColumns(
-        {"n_papers": F.lit(1).cast("long"), "multiplicity": _list_product(spec.columns[1:])}
-    )
-    return (
-        explode_lists(spread.withColumn("dst", F.explode(LIST_OF[spec.node])), *spec.columns)
-        .withColumnsRenamed({spec.node: "src", spec.relationship: "relationship"})
-        .where(F.col("src") != F.col("dst"))
-        .select(*spec.edge_key, "n_papers", "multiplicity")
-    )
+def _own_links(rows: DataFrame, spec: GraphSpec) -> DataFrame:
+    """What each record that is alone adds to its edges, in the direction ``src < dst`` only."""
+    sizes = (F.array_size(LIST_OF[name]) for name in spec.columns[1:] if name in LIST_OF)
+    one = F.lit(1).cast("long")
+    counted = rows.withColumns({"n_papers": one, "multiplicity": reduce(operator.mul, sizes, one)})
+    links = explode_lists(pairs_in_list(counted, LIST_OF[spec.node]), *spec.columns[1:])
+    return links.withColumnRenamed(spec.relationship, "relationship").select(*spec.edge_key, *_COUNTS)
 
 
-def _pooled_edges(rows: DataFrame, spec: GraphSpec) -> DataFrame:
-    occurrences = materialize(paper_elements(rows, *spec.columns))
+def _pooled_links(rows: DataFrame, spec: GraphSpec) -> DataFrame:
+    """What each paper adds to its edges. Where its records differ, so may the two directions."""
+    occurrences = paper_elements(rows, *spec.columns)
     sources = occurrences.withColumnsRenamed({spec.node: "src", spec.relationship: "relationship"})
-    targets = occurrences.groupBy("id", F.col(spec.node).alias("dst")).agg(F.count("*").alias("links"))
+    targets = occurrences.groupBy("id", F.col(spec.node).alias("dst")).agg(F.count("*").alias("multiplicity"))
+    links = tiled_join(sources, targets, "id").where(F.col("src") != F.col("dst"))
+    return links.withColumn("n_papers", F.lit(1).cast("long")).select(*spec.edge_key, *_COUNTS)
+
+
+def _two_way(links: DataFrame) -> DataFrame:
+    return links.withColumns({f"{name}_back": F.col(name) for name in _COUNTS})
+
+
+def _one_way(links: DataFrame) -> DataFrame:
+    forward = F.col("src") < F.col("dst")
+    return links.withColumns(
+        {"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")}
+        | {name: F.when(forward, F.col(name)).otherwise(0) for name in _COUNTS}
+        | {f"{name}_back": F.when(forward, 0).otherwise(F.col(name)) for name in _COUNTS}
+    )
+
+
+def _collapse(links: DataFrame, spec: GraphSpec) -> DataFrame:
+    """Sum links into edges. One row carries the counts of both directions, which halves the shuffle."""
+    sums = (F.sum(name).alias(name) for name in links.columns if name not in spec.edge_key)
+    directions = F.expr(
+        "stack(2, src, dst, n_papers, multiplicity, dst, src, n_papers_back, multiplicity_back)"
+    )
     return (
-        tiled_join(sources, targets, "id")
-        .where(F.col("src") != F.col("dst"))
-        .groupBy(*spec.edge_key)
-        .agg(F.count("*").alias("n_papers"), F.sum("links").alias("multiplicity"))
+        links.groupBy(*spec.edge_key)
+        .agg(*sums)
+        .select(directions.alias("src", "dst", *_COUNTS), "relationship", *spec.attributes)
+        .where(F.col("n_papers") > 0)
+        .select(*spec.edge_key, *_COUNTS)
     )
 
 

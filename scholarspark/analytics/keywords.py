@@ -1,7 +1,5 @@
 """Keywords: which ones are on the rise, which go together, and who shares them."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from scholarspark.graph.modularity import improve_communities
 from scholarspark.graph.teams import TeamGraph
 from scholarspark.operators.itemsets import frequent_itemsets
 from scholarspark.operators.joins import split_join
+from scholarspark.operators.minhash import similar_sets
 from scholarspark.operators.overlap import jaccard, overlapping_sets
 from scholarspark.operators.pairs import unordered_pairs
 from scholarspark.operators.ranking import best_per_group, top_per_group
@@ -35,7 +34,7 @@ def rising(records: DataFrame, count: int, lookback_years: int = 3) -> DataFrame
 
 def associations(records: DataFrame, min_papers: int) -> DataFrame:
     """Pairs of keywords on at least ``min_papers`` papers, with their lift and Jaccard index."""
-    pairs = overlapping_sets(paper_elements(records, "keyword"), "keyword", "id", F.lit(min_papers))
+    pairs = overlapping_sets(paper_elements(records, "keyword"), "keyword", "id", min_papers)
     expected = F.col("size_a").cast("double") * F.col("size_b")
     return pairs.select(
         F.col("a").alias("keyword_a"),
@@ -68,18 +67,10 @@ def dominant_pairs(records: DataFrame, min_share: float) -> DataFrame:
 
 
 def similar_authors(records: DataFrame, min_jaccard: float, min_interests: int) -> DataFrame:
-    """All pairs of authors whose sets of keywords are large enough and nearly the same."""
-    if not 0 < min_jaccard <= 1:
-        raise ValueError("min_jaccard must be above 0 and at most 1")
+    """Pairs of authors whose sets of keywords are large enough and nearly the same."""
     interests = explode_lists(records, "author", "keyword").select("author", "keyword").distinct()
-    broad = interests.groupBy("author").count().where(F.col("count") >= min_interests)
-    # Decimal arithmetic keeps a product that is a whole number from being taken for slightly more.
-    min_shared = F.ceil(F.lit(Decimal(str(min_jaccard))) * F.col("size")).cast("long")
-    interests = split_join(interests, broad, "author", "left_semi")
-    pairs = overlapping_sets(interests, "author", "keyword", min_shared).select(
-        F.col("a").alias("author_a"), F.col("b").alias("author_b"), jaccard().alias("jaccard")
-    )
-    return pairs.where(F.col("jaccard") >= min_jaccard)
+    pairs = similar_sets(interests, "author", "keyword", min_jaccard, min_interests)
+    return pairs.toDF("author_a", "author_b", "jaccard")
 
 
 def themes(records: DataFrame) -> DataFrame:

@@ -1,98 +1,119 @@
-"""Betweenness estimated from the shortest paths of a sample of vertices, the pivots.
+"""Betweenness estimated from a sample of shortest paths (Riondato and Kornaropoulos, 2016).
 
-Paths are counted as in Brandes (2001), for a whole batch of pivots at once. A path gives more
-credit to the vertices far from its pivot (Geisberger, Sanders and Schultes, 2008), which keeps
-the estimate unbiased and stops a pivot's neighbours from looking important.
+The size of the sample depends on the error allowed and not on the graph. Each path is found by
+searching from both of its ends and always advancing the end with less work ahead (Borassi and
+Natale, 2016). In a network with hubs the two usually meet at a hub before either has to leave it,
+so a search sees only a small part of the graph. All searches advance together.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions.sampling import uniform_hash
-from scholarspark.graph.messages import Step, sender
-from scholarspark.sources.scratch import Snapshot, read_snapshots, snapshot
+from scholarspark.graph.components import connected_components
+from scholarspark.graph.messages import Step, out_degrees, sender
+from scholarspark.operators.joins import split_join
+from scholarspark.operators.pairs import unordered_pairs
+from scholarspark.sources.scratch import materialize, read_snapshots, snapshot
 
-# An allowed error must span this many standard errors.
-STANDARD_ERRORS = 4
+# The allowed error spans this many standard errors even for the most uncertain value, one half.
+STANDARD_ERRORS = 5
 
 
-def estimate_betweenness(
-    edges: DataFrame, max_error: float = 0.05, max_total_error: float = 0.2, first_pivots: int = 64
-) -> DataFrame:
+def estimate_betweenness(edges: DataFrame, max_error: float = 0.05) -> DataFrame:
     """``vertex, betweenness`` between 0 and 1, for a graph of distinct symmetric edges.
 
-    Pivots are added until their own spread shows that every value is within ``max_error`` and the
-    sum of the values within the fraction ``max_total_error``. How many that takes depends on the
-    graph's shape and not on its size. With every vertex a pivot, the result is exact.
+    Halving ``max_error`` takes four times as many paths. Only pairs that are connected but not
+    neighbours have anyone between them, so only those are sampled.
     """
-    vertices = snapshot(edges.select(F.col("src").alias("vertex")).distinct())
-    n = vertices.count
-    if n < 3:
-        return vertices.rows.withColumn("betweenness", F.lit(0.0))
-    # One pivot's credit to a vertex, times this, is an estimate of the vertex's betweenness.
-    scale = n / ((n - 1) * (n - 2) / 2)
-
-    credits: list[Snapshot] = []
-    drawn, n_pivots, wanted = 0.0, 0, first_pivots
-    with sender(edges.select("src", "dst")) as send:
-        while n_pivots < min(wanted, n):
-            upto = drawn + max(1.25 * (wanted - n_pivots), first_pivots / 2) / n
-            ticket = uniform_hash("vertex")
-            pivots = snapshot(vertices.rows.where((ticket >= drawn) & (ticket < upto)))
-            drawn, n_pivots = upto, n_pivots + pivots.count
-            credits += _credit_levels(send, _path_levels(send, pivots.rows))
-            if 0 < n_pivots < n:
-                spread = _spread(read_snapshots(credits), n_pivots, max_error / scale, max_total_error)
-                wanted = 4 * n_pivots if spread is None else math.ceil(spread / (1 + spread / n))
-
-    mean = (F.sum("credit") * scale / n_pivots).alias("betweenness")
-    estimates = read_snapshots(credits).groupBy("vertex").agg(mean)
-    return vertices.rows.join(estimates, "vertex", "left").fillna({"betweenness": 0.0})
-
-
-def _gather(send: Step, level: DataFrame, value: str) -> DataFrame:
-    """For each pivot and vertex, the sum of ``value`` over the neighbours on ``level``."""
-    received = send(level.select("pivot", "vertex", value))
-    return received.groupBy("pivot", F.col("dst").alias("vertex")).agg(F.sum(value).alias(value))
-
-
-def _path_levels(send: Step, pivots: DataFrame) -> list[Snapshot]:
-    """Per distance, ``pivot, vertex, paths``: how many shortest paths lead there from the pivot."""
-    levels = [snapshot(pivots.selectExpr("vertex AS pivot", "vertex", "1D AS paths"))]
-    while levels[-1].count:
-        seen = read_snapshots(levels[-2:]).hint("merge")
-        reached = _gather(send, levels[-1].rows, "paths")
-        levels.append(snapshot(reached.join(seen, ["pivot", "vertex"], "left_anti")))
-    return levels[:-1]
-
-
-def _credit_levels(send: Step, levels: list[Snapshot]) -> list[Snapshot]:
-    """Walk back from the farthest level, giving each vertex its ``credit`` from each pivot."""
-    credits: list[Snapshot] = []
-    for distance in range(len(levels) - 1, 0, -1):
-        level = levels[distance].rows
-        if credits:
-            beyond = _gather(send, credits[-1].rows, "onward").hint("merge")
-            level = level.join(beyond, ["pivot", "vertex"], "left").fillna({"onward": 0.0})
-        else:
-            level = level.withColumn("onward", F.lit(0.0))
-        credit = distance * F.col("paths") * F.col("onward")
-        onward = F.col("onward") + 1 / (distance * F.col("paths"))
-        credited = level.select("pivot", "vertex", credit.alias("credit"), onward.alias("onward"))
-        credits.append(snapshot(credited))
-        levels[distance].discard()
-    return credits
-
-
-def _spread(credits: DataFrame, n_pivots: int, max_error: float, max_total_error: float) -> float | None:
-    """The pivots that an endless graph would need; None if those so far show no broker at all."""
-    mean = F.sum("credit") / n_pivots
-    variance = F.sum(F.pow("credit", 2)) / n_pivots - F.pow(mean, 2)
-    positive = credits.where(F.col("credit") > 0)
-    per_vertex = positive.groupBy("vertex").agg((variance / max_error**2).alias("ratio"))
-    per_pivot = positive.groupBy("pivot").agg(F.sum("credit").alias("credit"))
-    of_total = per_pivot.agg((variance / F.pow(max_total_error * mean, 2)).alias("ratio"))
-    worst = per_vertex.select("ratio").union(of_total).agg(F.max("ratio")).first()[0]
-    return None if worst is None else STANDARD_ERRORS**2 * worst
+    if max_error <= 0:
+        raise ValueError("max_error must be positive")
+    degrees = materialize(out_degrees(edges))
+    vertices = snapshot(
+        connected_components(degrees, edges.where("src < dst")).join(degrees, "vertex"),
+        distant=F.sum((F.col("component_size") - 1 - F.col("degree")) / 2),
+    )
+    n, n_distant = vertices.count, vertices.figures["distant"]
+    if not n_distant:
+        return degrees.select("vertex", F.lit(0.0).alias("betweenness"))
+
+    wanted = (STANDARD_ERRORS * 0.5 / max_error) ** 2
+    pairs = snapshot(_sample_pairs(vertices.rows, edges, wanted / n_distant))
+    between = F.explode(F.slice("route", 2, F.size("route") - 2)).alias("vertex")
+    visits = shortest_routes(edges, degrees, pairs.rows).select(between).groupBy("vertex").count()
+    per_visit = n_distant / max(pairs.count, 1) / ((n - 1) * (n - 2) / 2)
+    estimate = F.coalesce("count", F.lit(0)) * per_visit
+    return degrees.join(visits, "vertex", "left").select("vertex", estimate.alias("betweenness"))
+
+
+def _sample_pairs(vertices: DataFrame, edges: DataFrame, rate: float) -> DataFrame:
+    """``pair, src, dst``, with each distant pair at least ``rate`` times on average.
+
+    Vertices are dealt into buckets, and those that fall into the same one make a pair.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit("bucket"), "vertex"), F.lit(max(1, math.floor(1 / rate))))
+    drawn = unordered_pairs(vertices.withColumn("bucket", bucket), ["component", "bucket"], "vertex")
+    distant = drawn.join(edges.where("src < dst"), ["src", "dst"], "left_anti")
+    repeated = distant.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(rate)))))
+    return repeated.select(F.xxhash64("src", "dst", "draw").alias("pair"), "src", "dst")
+
+
+def shortest_routes(edges: DataFrame, degrees: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pair, route`` for connected pairs: the vertices of one shortest path, all equally likely."""
+    ends = pairs.select("pair", F.expr("stack(2, 1, src, -1, dst) AS (side, vertex)")).join(degrees, "vertex")
+    start = ends.selectExpr("*", "1D AS paths", "array(vertex) AS route", "'front' AS role")
+    states = [snapshot(start)]
+    onward = split_join(edges.select("src", "dst"), degrees.toDF("dst", "degree"), "dst")
+    with sender(materialize(onward)) as send:
+        while states[-1].count:
+            states.append(snapshot(_advance(send, states[-1].rows)))
+    met = read_snapshots(states).where(F.col("role") == "meeting")
+    return met.groupBy("pair").agg(_draw_route("pair", "vertex"))
+
+
+def _draw_route(*identity: str) -> Column:
+    """Aggregate: the route of one row, drawn in proportion to the ``paths`` that the row stands for."""
+    return F.min_by("route", -F.log1p(-uniform_hash(*identity)) / F.col("paths")).alias("route")
+
+
+def _advance(send: Step, state: DataFrame) -> DataFrame:
+    """Move one end of each unfinished search a step further.
+
+    A row says that ``paths`` shortest paths lead from one ``side`` to a vertex, ``route`` among
+    them. Its ``role`` is the side's ``front``, the level ``behind`` it, or a ``meeting`` of both sides.
+    """
+    in_front = F.col("role") == "front"
+    excess = F.sum(F.when(in_front, F.col("side") * F.col("degree")))
+    turns = state.groupBy("pair").agg(
+        F.when(excess > 0, -1).otherwise(1).alias("turn"), F.bool_or(F.col("role") == "meeting").alias("done")
+    )
+    searching = split_join(state, turns.where("NOT done"), "pair")
+    moves = F.col("side") == F.col("turn")
+
+    reached = (
+        send(searching.where(moves & in_front).drop("degree"))
+        .groupBy("pair", F.col("dst").alias("vertex"))
+        .agg(
+            F.max("side").alias("side"),
+            F.max("degree").alias("degree"),
+            F.sum("paths").alias("paths"),
+            _draw_route("pair", "src", "dst"),
+        )
+    )
+    seen = searching.select("pair", "vertex", F.struct("side", "paths", "route").alias("seen")).hint("merge")
+    rest = F.coalesce(F.reverse("seen.route"), F.array("vertex"))
+    arrived = (
+        reached.join(seen, ["pair", "vertex"], "left")
+        .where(~F.col("side").eqNullSafe(F.col("seen.side")))
+        .withColumns(
+            {
+                "paths": F.col("paths") * F.coalesce("seen.paths", F.lit(1.0)),
+                "route": F.concat("route", rest),
+                "role": F.when(F.isnull("seen"), "front").otherwise("meeting"),
+            }
+        )
+    )
+    kept = searching.where(~moves | in_front).withColumn("role", F.when(moves, "behind").otherwise(F.col("role")))
+    return arrived.select(*state.columns).union(kept.select(*state.columns))

@@ -2,16 +2,25 @@
 
 Every vertex merges into the neighbour, or itself, with the lowest hash. Each such step removes a
 constant share of the vertices, so the number of steps is logarithmic even for one long chain, and
-each works on a smaller graph than the last.
+each works on a smaller graph than the last. Before a step, each task shortens the chains among
+the edges it holds, which saves most of the later steps.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.graph.teams import both_directions
 from scholarspark.operators.joins import Keys, key_list, split_join
+from scholarspark.operators.pairs import both_directions
 from scholarspark.sources.scratch import materialize, snapshot
 
+# A task holds this many Arrow batches at a time: a million edges with Spark's default batch size.
+BATCHES_AT_ONCE = 100
+
 
 def star_edges(memberships: DataFrame, group: Keys, member: str) -> DataFrame:
     """Edges from each group's smallest member to the others: enough to connect it, and no more."""
@@ -23,7 +32,7 @@ def star_edges(memberships: DataFrame, group: Keys, member: str) -> DataFrame:
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertex, component, component_size``, where a component is named by its smallest vertex.
 
-    Vertices may be of any ordered type. The direction of ``edges``, repeats and loops do not matter.
+    Vertices are numbers or strings. The direction of ``edges``, repeats and loops do not matter.
     """
     roots = vertices.select("vertex").join(_contract(edges), "vertex", "left")
     roots = materialize(roots.withColumn("root", F.coalesce("root", "vertex")))
@@ -33,30 +42,54 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return split_join(roots, names, "root").drop("root")
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return ordered.distinct()
-
-
 def _contract(edges: DataFrame) -> DataFrame:
     """``vertex, root`` for the vertices with an edge; the root is one vertex of the component."""
     merges = []
-    remaining = snapshot(_simplify(edges))
+    remaining = snapshot(_shorten(edges, seed=0))
     while remaining.count:
-        step = len(merges)
-        lower = f"if(xxhash64({step}, src) < xxhash64({step}, dst), src, dst)"
-        chosen = F.expr(f"min_by({lower}, xxhash64({step}, {lower}))").alias("root")
+        seed = len(merges)
+        lower = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)"
+        chosen = F.expr(f"min_by({lower}, xxhash64({seed}, {lower}))").alias("root")
         merge = materialize(both_directions(remaining.rows).groupBy(F.col("src").alias("vertex")).agg(chosen))
         merges.append(merge)
         moved = remaining.rows
         for end in ("src", "dst"):
             moved = split_join(moved.withColumnRenamed(end, "old"), merge.toDF("old", end), "old").drop("old")
-        earlier, remaining = remaining, snapshot(_simplify(moved))
+        earlier, remaining = remaining, snapshot(_shorten(moved, seed + 1))
         earlier.discard()
 
     # Following the merges from the last to the first keeps all but the final joins small.
-    roots = remaining.rows.toDF("vertex", "root")
+    roots = merges.pop() if merges else remaining.rows.toDF("vertex", "root")
     for merge in reversed(merges):
         onward = split_join(merge, roots.toDF("root", "final"), "root", "left")
         roots = onward.select("vertex", F.coalesce("final", "root").alias("root"))
     return roots
+
+
+def _shorten(edges: DataFrame, seed: int) -> DataFrame:
+    """Edges that connect the same vertices: within a task, stars around those of lowest hash."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_AT_ONCE):
+            part = pa.Table.from_batches(some)
+            hashes = np.concatenate([part["src_hash"], part["dst_hash"]])
+            ends = pa.chunked_array(part["src"].chunks + part["dst"].chunks).combine_chunks()
+            # Number the vertices in the order of their hashes.
+            order = np.argsort(hashes)
+            encoded = ends.take(order).dictionary_encode()
+            numbers = np.empty_like(order)
+            numbers[order] = encoded.indices
+            roots = np.arange(len(encoded.dictionary))
+            links = numbers.reshape(2, -1)
+            while links.size:
+                np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+                while not np.array_equal(roots, jumped := roots[roots]):
+                    roots = jumped
+                links = roots[links]
+                links = links[:, links[0] != links[1]]
+            spokes = pa.record_batch({"src": encoded.dictionary.take(roots), "dst": encoded.dictionary})
+            yield spokes.filter(roots != np.arange(len(roots)))
+
+    simple = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    hashed = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    return simple.distinct().withColumns(hashed).mapInArrow(stars, simple.schema.toNullable())

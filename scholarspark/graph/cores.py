@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.graph.messages import sender
-from scholarspark.operators.histograms import h_index, histogram
+from scholarspark.graph.messages import Step, out_degrees, sender
+from scholarspark.operators.histograms import h_index, histogram, total
 from scholarspark.sources.scratch import snapshot
 
+STEPS_PER_SNAPSHOT = 3
+
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``vertex, degree, core`` for a graph of distinct symmetric edges.
@@ -15,16 +17,23 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     ``k`` neighbours. Starting from the degrees, each vertex takes the h-index of its neighbours'
     values. The values only fall, and they stop exactly at the core numbers.
     """
-    degrees = edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
-    current = snapshot(degrees.withColumn("core", F.col("degree")), total=F.sum("core"))
+    # What all vertices would send next falls short of what they just received unless nothing changed.
+    fall = F.sum(F.col("received") - F.col("degree") * F.col("core"))
+    current = snapshot(out_degrees(edges).withColumn("core", F.col("degree")))
     with sender(edges.select("src", "dst")) as send:
         while True:
-            lowered = (
-                histogram(send(current.rows.drop("degree")), "dst", "core")
-                .groupBy(F.col("dst").alias("vertex"))
-                .agg(F.sum("n").alias("degree"), h_index("core").alias("core"))
-            )
-            earlier, current = current, snapshot(lowered, total=F.sum("core"))
+            values = current.rows
+            for _ in range(STEPS_PER_SNAPSHOT):
+                values = _lower(send, values)
+            earlier, current = current, snapshot(values, fall=fall)
             earlier.discard()
-            if current.figures["total"] == earlier.figures["total"]:
-                return current.rows
+            if not current.figures["fall"]:
+                return current.rows.drop("received")
+
+
+def _lower(send: Step, values: DataFrame) -> DataFrame:
+    return (
+        histogram(send(values.select("vertex", "core")), "dst", "core")
+        .groupBy(F.col("dst").alias("vertex"))
+        .agg(F.sum("n").alias("degree"), h_index("core").alias("core"), total("core").alias("received"))
+    )

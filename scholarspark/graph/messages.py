@@ -15,13 +15,17 @@ Step = Callable[[DataFrame], DataFrame]
 MIN_HUB_EDGES = 5_000
 
 
+def out_degrees(edges: DataFrame) -> DataFrame:
+    """``vertex, degree`` for each vertex that an edge leaves."""
+    return edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
+
+
 def find_hubs(edges: DataFrame, partitions: int, min_edges: int = MIN_HUB_EDGES) -> list[int]:
     """The sources whose edges would fill over half a partition: fewer than two per partition."""
-    total = edges.count()
-    if total <= min_edges:
-        return []
-    threshold = max(total / (2 * partitions), min_edges)
-    return [row.src for row in edges.groupBy("src").count().where(F.col("count") > threshold).collect()]
+    busy = out_degrees(edges).where(F.col("degree") > min_edges)
+    busiest = busy.orderBy(F.desc("degree")).limit(2 * partitions).collect()
+    total = edges.count() if busiest else 0
+    return [vertex for vertex, degree in busiest if 2 * partitions * degree > total]
 
 
 @contextmanager

@@ -9,6 +9,9 @@ from scholarspark.sources.scratch import materialize, read_snapshots, snapshot
 
 DAMPING = 0.85
 
+# The number of steps between two stored results on the way to convergence.
+STRIDE = 4
+
 
 def team_pagerank(seats: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """``vertex, pagerank`` after a fixed number of simultaneous updates from a rank of 1.
@@ -40,21 +43,32 @@ def team_pagerank(seats: DataFrame, iterations: int, damping: float = DAMPING) -
 def converged_pagerank(
     vertices: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10
 ) -> DataFrame:
-    """``vertex, pagerank`` of a directed graph, each rank to within a relative ``tolerance``.
+    """``vertex, pagerank`` of a directed graph, run until no rank is on its way any more.
 
-    Rank that reaches a vertex without outgoing edges stays there. Every step passes on only the
-    rank that arrived in the step before, so steps get cheaper as paths come to an end. Once no
-    vertex receives more than ``tolerance`` times what it started with, all later steps together
-    cannot add more than that fraction to any rank.
+    Rank that reaches a vertex without outgoing edges stays there. A rank is the sum of what arrives
+    after 0, 1, 2, ... steps, and a step passes on only what has just arrived, so steps get cheaper
+    as paths come to an end. Only every ``STRIDE``-th arrival is stored, less the amounts below
+    ``tolerance`` times the least rank; each such cut lowers no rank by more than that fraction. The
+    arrivals in between are all recovered at the end, by passing on the sum of the stored ones.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank converges only for 0 <= damping < 1 and a positive tolerance")
     shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    start = 1 - damping
-    arrivals = [snapshot(vertices.select("vertex", F.lit(start).alias("rank")), most=F.max("rank"))]
+    least = 1 - damping
+    arrivals = [snapshot(vertices.select("vertex", F.lit(least).alias("pagerank")))]
+
+    def summed(amounts: DataFrame) -> DataFrame:
+        return amounts.groupBy("vertex").agg(F.sum("pagerank").alias("pagerank"))
+
     with sender(materialize(split_join(edges, shares, "src"))) as send:
-        while arrivals[-1].count and arrivals[-1].figures["most"] > tolerance * start:
-            passed = F.sum(F.col("rank") * F.col("share")).alias("rank")
-            arrived = send(arrivals[-1].rows).groupBy(F.col("dst").alias("vertex")).agg(passed)
-            arrivals.append(snapshot(arrived, most=F.max("rank")))
-    return read_snapshots(arrivals).groupBy("vertex").agg(F.sum("rank").alias("pagerank"))
+
+        def passed_on(ranks: DataFrame) -> DataFrame:
+            return send(ranks).selectExpr("dst AS vertex", "pagerank * share AS pagerank")
+
+        while arrivals[-1].count:
+            moving = arrivals[-1].rows
+            for _ in range(STRIDE):
+                moving = summed(passed_on(moving))
+            arrivals.append(snapshot(moving.where(F.col("pagerank") > tolerance * least)))
+        stored = materialize(summed(read_snapshots(arrivals)))
+        return repeat(lambda ranks: summed(stored.union(passed_on(ranks))), stored, STRIDE - 1, STRIDE)

@@ -6,17 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.joins import Keys, key_list, split_join, tiled_join
-from scholarspark.operators.pairs import partner_counts
+from scholarspark.operators.joins import Keys, key_list, split_join, tiled_self_join
+from scholarspark.operators.pairs import both_directions, partner_counts
 from scholarspark.sources.scratch import materialize
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge and its reverse, in one pass over ``edges``."""
-    ends = F.expr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-    return edges.select(ends, *(name for name in edges.columns if name not in ("src", "dst")))
-
-
 @dataclass(frozen=True)
 class TeamGraph:
     """A network stored as who sits in which team, so that a team of ``n`` takes ``n`` rows.
@@ -53,15 +47,11 @@ class TeamGraph:
     @cached_property
     def edges(self) -> DataFrame:
         """``src, dst, weight`` in both directions; each shared team adds its seats' product."""
-        src, dst = (
-            self.seats.select("team", "vertex", "weight").toDF("team", end, f"{end}_weight")
-            for end in ("src", "dst")
-        )
         pairs = (
-            tiled_join(src, dst, "team")
-            .where(F.col("src") < F.col("dst"))
-            .groupBy("src", "dst")
-            .agg(F.sum(F.col("src_weight").cast("long") * F.col("dst_weight")).alias("weight"))
+            tiled_self_join(self.seats, "team", size="team_size")
+            .where(F.col("vertex_a") < F.col("vertex_b"))
+            .groupBy(F.col("vertex_a").alias("src"), F.col("vertex_b").alias("dst"))
+            .agg(F.sum(F.col("weight_a").cast("long") * F.col("weight_b")).alias("weight"))
         )
         return materialize(both_directions(pairs))
 

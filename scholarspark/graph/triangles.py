@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions.sampling import uniform_hash
+from scholarspark.graph.messages import out_degrees
 from scholarspark.operators.joins import split_join
 from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize, snapshot
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree")))
-
-
 def _upward_lists(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     """``src, above``: each vertex's neighbours of higher degree, with ties settled by number."""
     pairs = edges.where(F.col("src") < F.col("dst"))
@@ -42,7 +39,7 @@ def _with_apexes(upward_edges: DataFrame, lists: DataFrame) -> DataFrame:
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     """``vertex, degree, n_triangles``, exactly."""
-    degrees = _degrees(edges)
+    degrees = materialize(out_degrees(edges))
     lists = materialize(_upward_lists(edges, degrees))
     corners = _with_apexes(_upward_edges(lists), lists).select(
         F.size("apexes").alias("on_edge"),
@@ -60,7 +57,7 @@ def estimate_triangles(edges: DataFrame, relative_error: float = 0.01) -> DataFr
     variance of the estimate is then at most ``triangles / rate``, and the rate is raised until that
     makes a standard error of ``relative_error`` or until every edge is examined.
     """
-    degrees = _degrees(edges)
+    degrees = materialize(out_degrees(edges))
     length = F.size("above").cast("double")
     lists = snapshot(_upward_lists(edges, degrees), wedges=F.sum(length * (length - 1) / 2))
 

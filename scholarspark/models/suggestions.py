@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.corpus.papers import papers_per
-from scholarspark.graph.teams import both_directions
 from scholarspark.operators.joins import split_join
-from scholarspark.operators.pairs import pairs_in_list
+from scholarspark.operators.pairs import both_directions, pairs_in_list
 from scholarspark.operators.paths import strongest_paths
 from scholarspark.sources.scratch import materialize
 

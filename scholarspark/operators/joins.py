@@ -1,16 +1,20 @@
 """Joins that do not leave a hot key to one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.session import shuffle_partitions
 
 Keys = str | Sequence[str]
 
+# A key with more rows than this on one side of a many-to-many join is cut into tiles.
 TILE_ROWS = 64
-TILES_PER_PARTITION = 4
+
+# Even the largest key is cut into only about this many pieces per shuffle partition.
+CELLS_PER_PARTITION = 4
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -30,27 +34,70 @@ def split_join(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner
     return joined.drop("_route")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Inner join in which a key may have many rows on both sides.
+def tiled_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+    """Inner join in which a key may have many rows on either side or on both.
 
     Adaptive execution judges a task by its input, so it cannot see that a few thousand rows will
-    become millions. Here a large key's left rows are salted into tiles of about ``tile_rows`` and
-    its right rows go to every tile. Other keys are not copied.
+    become millions. Here each side of a large key is salted into tiles, and every left tile meets
+    every right tile in a cell of its own. The rows of other keys are not copied.
     """
     keys = key_list(keys)
-    partitions = shuffle_partitions(left.sparkSession)
-    tile_count = F.least(F.ceil(F.col("count") / tile_rows), F.lit(TILES_PER_PARTITION * partitions))
-    large = left.groupBy(*keys).count().where(F.col("count") > tile_rows)
-    large = large.select(*keys, tile_count.alias("_tiles"))
-    tiles = F.coalesce("_tiles", F.lit(1))
-
-    salted = split_join(left, large, keys, "left").withColumn(
-        "_tile", F.pmod(F.xxhash64(*left.columns), tiles)
+    cells = CELLS_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    n_left, n_right = F.count_if("_is_left").cast("double"), F.count_if(~F.col("_is_left")).cast("double")
+    longer = F.greatest(n_left, n_right)
+    tile_rows = F.greatest(F.lit(TILE_ROWS), F.sqrt(n_left * n_right / cells), longer / cells)
+    large = (
+        left.select(*keys, F.lit(True).alias("_is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(F.ceil(n_left / tile_rows).alias("_left"), F.ceil(n_right / tile_rows).alias("_right"))
+        .where(F.col("_left") * F.col("_right") > 1)
     )
-    copied = split_join(right, large, keys, "left").withColumn(
-        "_tile", F.explode(F.sequence(F.lit(0), tiles - 1))
+    cell = [*keys, "_left", "_right"]
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = split_join(rows, large, keys, "left").fillna(1, [own, other])
+        tiled = counted.withColumn(own, _own_tile(rows, own)).withColumn(other, _every_tile(other))
+        return _pin(tiled, cell)
+
+    joined = in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell)
+    return joined.drop("_left", "_right")
+
+
+def tiled_self_join(rows: DataFrame, keys: Keys, size: str | None = None) -> DataFrame:
+    """``tiled_join`` of a table with itself, its other columns named ``<name>_a`` and ``<name>_b``.
+
+    Both sides are laid out alike, so Spark shuffles them once. If the rows already carry their
+    key's number of rows, naming that column as ``size`` saves counting them.
+    """
+    keys = key_list(keys)
+    values = [name for name in rows.columns if name not in (*keys, size)]
+    sized = rows
+    if size is None:
+        size = "_size"
+        large = rows.groupBy(*keys).agg(F.count("*").alias(size)).where(F.col(size) > TILE_ROWS)
+        sized = split_join(rows, large, keys, "left").fillna(1, size)
+    most_tiles = math.isqrt(2 * CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    cell = [*keys, "_low", "_high"]
+    tiled = (
+        sized.withColumn("_tiles", F.least(F.ceil(F.col(size) / TILE_ROWS), F.lit(most_tiles)))
+        .select("*", _own_tile(rows, "_tiles").alias("_own"), _every_tile("_tiles").alias("_other"))
+        .withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
     )
-    # A fixed number of partitions keeps adaptive execution from merging the tiles again.
-    tile_keys = [*keys, "_tile"]
-    salted, copied = (side.drop("_tiles").repartition(partitions, *tile_keys) for side in (salted, copied))
-    return salted.join(copied.hint("merge"), tile_keys).drop("_tile")
+    pinned = _pin(tiled.select(*cell, "_own", *values), cell)
+    a, b = (pinned.toDF(*cell, *(f"{name}_{end}" for name in ("_own", *values))) for end in "ab")
+    one_from_each_tile = F.col("_own_a") + F.col("_own_b") == F.col("_low") + F.col("_high")
+    return a.join(b, cell).where(one_from_each_tile).drop("_low", "_high", "_own_a", "_own_b")
+
+
+def _own_tile(rows: DataFrame, tiles: str) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.col(tiles))
+
+
+def _every_tile(tiles: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
+
+
+def _pin(rows: DataFrame, cell: list[str]) -> DataFrame:
+    """Keep adaptive execution from merging or broadcasting cells, which look small to it."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *cell).hint("merge")

@@ -3,32 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.joins import split_join, tiled_join
-from scholarspark.operators.ranking import number_rows
+from scholarspark.operators.joins import split_join, tiled_self_join
+from scholarspark.operators.ranking import top_per_group
 from scholarspark.sources.scratch import materialize
 
-_PAIR = ("a", "b", "size_a", "size_b", "needed")
+# Pairing up to this many holders of an item is cheaper than looking the item up afterwards.
+COMMON_ABOVE = 32
 
+_PAIR = ("a", "b", "size_a", "size_b")
 
-def overlapping_sets(memberships: DataFrame, owner: str, item: str, min_shared: Column) -> DataFrame:
+
+def overlapping_sets(memberships: DataFrame, owner: str, item: str, min_shared: int) -> DataFrame:
     """``a, b, size_a, size_b, n_shared`` for all owners ``a < b`` that share enough items.
 
-    ``memberships`` holds each owner's items once. ``min_shared`` is at least 1 and may depend on a
-    set's ``size``; a pair must reach it for both sets.
+    ``memberships`` holds each owner's items once.
 
     Two sets that share ``t`` items still share one after each has set aside its ``t - 1`` most
     common (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Pairs are formed from the
-    remaining, rare items, and the common ones are only looked up for those pairs. The result is
-    exact, and an item that a third of all sets hold never forms a pair by itself.
+    remaining items, and those set aside are only looked up for these pairs. The result is exact,
+    and an item that a third of all sets hold never forms a pair by itself.
     """
-    entries = _entries(memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item")), min_shared)
-    candidates = materialize(_rare_matches(entries))
+    if min_shared < 1:
+        raise ValueError("min_shared must be at least 1")
+    held = materialize(memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item")))
+    sets = materialize(_summaries(held, min_shared - 1))
+    candidates = materialize(_candidates(held, sets, min_shared))
     return (
-        candidates.unionByName(_common_matches(candidates, entries))
+        candidates.select(*_PAIR, "n_shared")
+        .unionByName(_shared_aside(candidates.where("n_aside > 0"), held, sets))
         .groupBy(*_PAIR)
         .agg(F.sum("n_shared").alias("n_shared"))
-        .where(F.col("n_shared") >= F.col("needed"))
-        .drop("needed")
+        .where(F.col("n_shared") >= min_shared)
     )
 
 
@@ -37,39 +42,40 @@ def jaccard() -> Column:
     return F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
 
 
-def _entries(held: DataFrame, min_shared: Column) -> DataFrame:
-    """The items that several owners hold, each marked ``common`` or not, with a summary of its set."""
-    held = materialize(held)
+def _summaries(held: DataFrame, most_aside: int) -> DataFrame:
+    """Per owner: the set's ``size``, one hash bit per item, and the list of items set ``aside``."""
+    common = held.groupBy("item").count().where(F.col("count") > COMMON_ABOVE)
+    commonest = top_per_group(split_join(held, common, "item"), "owner", [F.desc("count"), "item"], most_aside)
+    aside = commonest.groupBy("owner").agg(F.collect_list("item").alias("aside"))
     bit = F.expr("shiftleft(1L, pmod(hash(item), 64))")
     sets = held.groupBy("owner").agg(F.count("*").alias("size"), F.bit_or(bit).alias("bits"))
-    sets = sets.withColumn("needed", min_shared)
-    holders = held.groupBy("item").count().where(F.col("count") > 1)
-    commonest_first = number_rows(split_join(held, holders, "item"), "owner", [F.desc("count"), "item"])
-    common = (F.col("position") < F.col("needed")).alias("common")
-    return materialize(split_join(commonest_first, sets, "owner").select(*sets.columns, "item", common))
+    return sets.join(aside, "owner", "left").withColumn("aside", F.coalesce("aside", F.array()))
 
 
-def _rare_matches(entries: DataFrame) -> DataFrame:
-    """Pairs that may qualify, with the number of shared items that are rare in both sets."""
-    rare = entries.where(~F.col("common")).select("item", "owner", "size", "bits", "needed")
-    a, b = (rare.toDF("item", end, f"size_{end}", f"bits_{end}", f"needed_{end}") for end in "ab")
+def _candidates(held: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs that may qualify, with the number of shared items that neither has set aside."""
+    kept = (
+        split_join(held, sets.where(F.col("size") >= min_shared), "owner")
+        .where(~F.array_contains("aside", F.col("item")))
+        .select("item", "owner", "size", "bits", F.size("aside").alias("n_aside"))
+    )
     # Every hash bit that only one set has stands for at least one item that the other lacks.
     at_most = F.expr("least(size_a - bit_count(bits_a & ~bits_b), size_b - bit_count(bits_b & ~bits_a))")
     return (
-        tiled_join(a, b, "item")
-        .withColumn("needed", F.greatest("needed_a", "needed_b"))
-        .where((F.col("a") < F.col("b")) & (at_most >= F.col("needed")))
-        .groupBy(*_PAIR)
+        tiled_self_join(kept, "item")
+        .withColumnsRenamed({"owner_a": "a", "owner_b": "b"})
+        .where((F.col("a") < F.col("b")) & (at_most >= min_shared))
+        # Both set items aside in the same order, so one's list has all that are shared and uncounted.
+        .groupBy(*_PAIR, F.greatest("n_aside_a", "n_aside_b").alias("n_aside"))
         .agg(F.count("*").alias("n_shared"))
+        .where(F.col("n_shared") + F.col("n_aside") >= min_shared)
     )
 
 
-def _common_matches(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row for each further item that a candidate pair shares."""
+def _shared_aside(candidates: DataFrame, held: DataFrame, sets: DataFrame) -> DataFrame:
+    """One row for each item that a candidate pair shares and one of the two has set aside."""
     ends = F.expr("inline(array(struct(a AS owner, b AS other), struct(b AS owner, a AS other)))")
-    common = entries.where("common").select("owner", "item")
-    sought = split_join(candidates.select(*_PAIR, ends), common, "owner")
-    held = entries.select(F.col("owner").alias("other"), "item", "common")
-    # An item that is common in both sets is found from both ends and must count once.
-    found = split_join(sought, held, ["other", "item"]).where("NOT common OR owner < other")
-    return found.select(*_PAIR, F.lit(1).alias("n_shared"))
+    aside = sets.select("owner", F.explode("aside").alias("item"))
+    sought = split_join(candidates.select(*_PAIR, ends), aside, "owner")
+    found = split_join(sought, held.withColumnRenamed("owner", "other"), ["other", "item"], "left_semi")
+    return found.select(*_PAIR, "item").distinct().select(*_PAIR, F.lit(1).alias("n_shared"))

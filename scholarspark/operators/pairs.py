@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.joins import TILE_ROWS, Keys, key_list, split_join, tiled_join
+from scholarspark.operators.joins import TILE_ROWS, Keys, key_list, split_join, tiled_join, tiled_self_join
 from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize
 
 
 def _combinations(memberships: DataFrame, group: Keys, member: str) -> DataFrame:
-    src, dst = (memberships.select(*key_list(group), F.col(member).alias(end)) for end in ("src", "dst"))
-    return tiled_join(src, dst, group)
+    group = key_list(group)
+    return tiled_self_join(memberships.select(*group, member), group).toDF(*group, "src", "dst")
 
 
 def ordered_pairs(memberships: DataFrame, group: Keys, member: str) -> DataFrame:
@@ -23,13 +23,19 @@ def unordered_pairs(memberships: DataFrame, group: Keys, member: str) -> DataFra
     return _combinations(memberships, group, member).where(F.col("src") < F.col("dst"))
 
 
-def pairs_in_list(rows: DataFrame, array: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """Each row, and the same row with ``src`` and ``dst`` swapped, in one pass over ``pairs``."""
+    ends = F.expr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+    return pairs.select(ends, *(name for name in pairs.columns if name not in ("src", "dst")))
+
+
+def pairs_in_list(rows: DataFrame, array: str) -> DataFrame:
     """Replace each row's list by its pairs of different elements ``src < dst``. Works on streams.
 
-    A long list is cut into tiles of ``tile_rows`` first elements, which go to different tasks.
+    A long list is cut into tiles of first elements, which go to different tasks.
     """
     others = [name for name in rows.columns if name != array]
-    first = F.explode(F.sequence(F.lit(1), F.size(array) - 1, F.lit(tile_rows)))
+    first = F.explode(F.sequence(F.lit(1), F.size(array) - 1, F.lit(TILE_ROWS)))
     tiles = (
         rows.withColumn(array, F.sort_array(F.array_distinct(array)))
         .where(F.size(array) > 1)
@@ -37,7 +43,7 @@ def pairs_in_list(rows: DataFrame, array: str, tile_rows: int = TILE_ROWS) -> Da
         .repartition(shuffle_partitions(rows.sparkSession))
     )
     return (
-        tiles.withColumn("src", F.explode(F.slice(array, "_first", tile_rows)))
+        tiles.withColumn("src", F.explode(F.slice(array, "_first", TILE_ROWS)))
         .select(*others, "src", F.explode(array).alias("dst"))
         .where(F.col("src") < F.col("dst"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scholarspark.corpus.records import clean
 from scholarspark.sources.json_lines import parse_lines, unreadable_lines
-from scholarspark.sources.schemas import Source
+from scholarspark.sources.schemas import CATALOG, Source
 from scholarspark.streaming.running import start
 
 
@@ -30,9 +30,10 @@ def start_ingest(
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records loaded so far, ready for any report."""
-    return spark.read.parquet(f"{folder}/records")
+    schema = clean(spark.createDataFrame([], CATALOG.schema), CATALOG).schema
+    return spark.read.schema(schema).parquet(f"{folder}/records")
 
 
 def read_unreadable(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, json_text`` of the lines set aside so far."""
-    return spark.read.parquet(f"{folder}/unreadable")
+    return spark.read.schema("file_name string, json_text string").parquet(f"{folder}/unreadable")

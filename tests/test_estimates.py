@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 
 from scholarspark.analytics import fields
-from scholarspark.plans import bibliometrics
+from scholarspark.plans import bibliometrics, keywords
 from tests.comparing import select
 
 
@@ -33,3 +33,12 @@ def test_citation_quantiles_stand_at_the_right_positions(spark, data_dir):
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             positions = range(bisect_left(expected[fos], value) + 1, bisect_right(expected[fos], value) + 1)
             assert any(abs(position - share * n_papers) <= 1 + 0.001 * n_papers for position in positions)
+
+
+def test_similar_authors_are_exact_and_nearly_all_found(spark, data_dir):
+    expected = set(select(data_dir, "SELECT * FROM similar_authors"))
+    found = [tuple(row) for row in keywords.approx_similar_authors(spark, data_dir).collect()]
+    assert len(found) == len(expected.intersection(found))
+    missed = expected.difference(found)
+    assert len(missed) <= 0.02 * len(expected)
+    assert all(jaccard < 1 for _, _, jaccard in missed)
