@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.corpus.papers import paper_elements
+from scholarspark.graph.numbering import number_distinct
 from scholarspark.graph.pagerank import converged_pagerank
 from scholarspark.operators.joins import split_join
 from scholarspark.operators.overlap import jaccard, overlapping_sets
@@ -83,7 +84,7 @@ def couplings(rows: DataFrame, min_shared: int) -> DataFrame:
 
 def pagerank(rows: DataFrame) -> DataFrame:
     """``id, pagerank`` at convergence. An uncited paper has 0.15."""
-    papers = materialize(rows.select("id").distinct().withColumn("vertex", F.monotonically_increasing_id()))
+    papers = number_distinct(rows.select("id"))
     edges = split_join(cited_ids(rows), papers.toDF("id", "src"), "id")
     edges = materialize(split_join(edges, papers.toDF("ref", "dst"), "ref").select("src", "dst"))
     return papers.join(converged_pagerank(papers, edges), "vertex").drop("vertex")

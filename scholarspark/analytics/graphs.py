@@ -10,7 +10,6 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from scholarspark.analytics.counts import count_papers
 from scholarspark.corpus.papers import paper_elements
 from scholarspark.corpus.records import LIST_OF, explode_lists, in_field
 from scholarspark.defaults import FIELD
+from scholarspark.graph.property_graph import Graph
 from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.pairs import both_directions, pairs_in_list
 from scholarspark.sources.scratch import materialize
@@ -26,13 +26,6 @@ from scholarspark.sources.scratch import materialize
 _COUNTS = ("n_papers", "multiplicity")
 
 
-class Graph(NamedTuple):
-    """Vertices have ``id``; edges have ``src``, ``dst`` and ``relationship``."""
-
-    vertices: DataFrame
-    edges: DataFrame
-
-
 @dataclass(frozen=True)
 class GraphSpec:
     """Which column gives a graph's nodes, which labels its edges and which ones both carry."""

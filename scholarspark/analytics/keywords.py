@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scholarspark.corpus.papers import paper_elements, papers_per
 from scholarspark.corpus.records import explode_lists
 from scholarspark.graph.modularity import improve_communities
+from scholarspark.graph.numbering import name_column
 from scholarspark.graph.teams import TeamGraph
 from scholarspark.operators.itemsets import frequent_itemsets
 from scholarspark.operators.joins import split_join
@@ -85,4 +86,4 @@ def themes(records: DataFrame) -> DataFrame:
     commonest = best_per_group(fields, "keyword", [F.desc("count"), "fos"])
     seeds = graph.vertices.join(commonest, "keyword", "left")
     found = improve_communities(graph.edges, seeds.select("vertex", F.xxhash64("fos").alias("community")))
-    return graph.name_column(graph.named(found), "community")
+    return name_column(graph.named(found), "community", graph.vertices)

@@ -9,8 +9,9 @@ from scholarspark.graph.betweenness import estimate_betweenness
 from scholarspark.graph.components import connected_components, star_edges
 from scholarspark.graph.cores import core_numbers
 from scholarspark.graph.distances import distances_from, estimate_reach
-from scholarspark.graph.labels import propagate_labels
-from scholarspark.graph.pagerank import team_pagerank
+from scholarspark.graph.labels import LABEL_ITERATIONS, propagate_labels
+from scholarspark.graph.numbering import name_column
+from scholarspark.graph.pagerank import PAGERANK_ITERATIONS, team_pagerank
 from scholarspark.graph.teams import TeamGraph
 from scholarspark.graph.triangles import estimate_triangles, triangles_per_vertex
 from scholarspark.operators.histograms import histogram, n_at_least
@@ -19,9 +20,6 @@ from scholarspark.operators.pairs import ordered_pairs
 from scholarspark.operators.ranking import best_per_group
 from scholarspark.sources.scratch import materialize
 
-PAGERANK_ITERATIONS = 10
-LABEL_ITERATIONS = 5
-
 
 def coauthor_graph(records: DataFrame) -> TeamGraph:
     return TeamGraph.build(paper_elements(records, "author"), "id", "author")
@@ -81,7 +79,7 @@ def communities(records: DataFrame, iterations: int = LABEL_ITERATIONS) -> DataF
     """
     fields = paper_elements(records, "author", "fos").groupBy("id", "author")
     graph = TeamGraph.build(fields.agg(F.count("*").alias("weight")), "id", "author")
-    return graph.name_column(graph.named(propagate_labels(graph.edges, iterations)), "label")
+    return name_column(graph.named(propagate_labels(graph.edges, iterations)), "label", graph.vertices)
 
 
 def community_profiles(records: DataFrame, members: DataFrame) -> DataFrame:

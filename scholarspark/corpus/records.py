@@ -149,5 +149,5 @@ def flatten(records: DataFrame) -> DataFrame:
 def flat_row_count(*exploded: str) -> Column:
     """How many flat rows a record has for each combination of the ``exploded`` elements."""
     lists = [array for element, array in LIST_OF.items() if element not in exploded]
-    sizes = [F.coalesce(F.array_size(array), F.lit(int(array == "fos"))) for array in lists]
+    sizes = [F.greatest(F.array_size(array), F.lit(1 if array == "fos" else 0)) for array in lists]
     return reduce(operator.mul, sizes, F.lit(1).cast("long"))

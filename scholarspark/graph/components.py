@@ -7,7 +7,7 @@ the edges it holds, which saves most of the later steps.
 """
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +70,7 @@ def _shorten(edges: DataFrame, seed: int) -> DataFrame:
     """Edges that connect the same vertices: within a task, stars around those of lowest hash."""
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, BATCHES_AT_ONCE):
+        while some := list(islice(batches, BATCHES_AT_ONCE)):
             part = pa.Table.from_batches(some)
             hashes = np.concatenate([part["src_hash"], part["dst_hash"]])
             ends = pa.chunked_array(part["src"].chunks + part["dst"].chunks).combine_chunks()

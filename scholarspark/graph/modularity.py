@@ -1,5 +1,8 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,21 +54,30 @@ def _with_communities(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 
 
 def _move_vertices(edges: DataFrame, state: DataFrame, total_weight: int, min_gain: float) -> DataFrame:
-    """The best ``vertex, strength, community`` that sweeps reach from ``state``; maybe ``state``."""
-    best, best_modularity, sweep = state, float("-inf"), 0
+    """The best ``vertex, strength, community`` that sweeps reach from ``state``; maybe ``state``.
+
+    Sweeps end when no moves promise ``min_gain``, or when those that did have not delivered it.
+    """
+    sums = {name: F.sum(name) / total_weight for name in ("modularity", "planned", "possible")}
+    best, best_modularity, promised = state, -math.inf, 0.0
     with sender(edges) as send:
-        while True:
-            swept = snapshot(_sweep(send, state, total_weight, sweep), modularity=F.sum("modularity"))
-            gain = swept.figures["modularity"] - best_modularity
+        for sweep in count():
+            swept = snapshot(_sweep(send, state, total_weight, sweep), **sums)
+            modularity, planned, possible = (swept.figures[name] for name in sums)
+            gain = modularity - best_modularity
             if gain > 0:
-                best, best_modularity = state, swept.figures["modularity"]
-            if gain <= min_gain:
+                best, best_modularity = state, modularity
+            if possible - modularity <= min_gain or gain <= min_gain < promised:
                 return best
-            state, sweep = swept.rows.drop("modularity"), sweep + 1
+            state, promised = swept.rows.drop(*sums), planned - modularity
 
 
 def _sweep(send: Step, state: DataFrame, total_weight: int, sweep: int) -> DataFrame:
-    """Each vertex's next community, and its part of the ``modularity`` of ``state`` as it is."""
+    """Each vertex's next community, and its surplus of weight over chance in three communities.
+
+    These are its present one (``modularity``), its next (``planned``) and its best (``possible``).
+    Leaving a vertex out of its own community's volume shifts modularity only by a constant.
+    """
     pulls = send(state.select("vertex", "community")).selectExpr("dst AS vertex", "community", "weight")
     staying = state.selectExpr("vertex", "community", "0L AS weight")
     options = pulls.unionByName(staying).groupBy("vertex", "community").agg(F.sum("weight").alias("pull"))
@@ -76,13 +88,11 @@ def _sweep(send: Step, state: DataFrame, total_weight: int, sweep: int) -> DataF
     is_own = F.col("community") == F.col("own")
     others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     surplus = F.col("pull") - F.col("strength") * (others / total_weight)
-    may_move = uniform_hash(F.lit(sweep), "vertex") < MOVING_SHARE
-    return (
-        options.where(is_own | may_move)
-        .groupBy("vertex", "strength")
-        .agg(
-            F.max(F.struct(surplus, is_own, "community"))["community"].alias("community"),
-            # Leaving a vertex out of its own community shifts modularity only by a constant.
-            (F.max(F.when(is_own, surplus)) / total_weight).alias("modularity"),
-        )
+    allowed = is_own | (uniform_hash(F.lit(sweep), "vertex") < MOVING_SHARE)
+    choice = F.max(F.when(allowed, F.struct(surplus.alias("surplus"), is_own, "community")))
+    return options.groupBy("vertex", "strength").agg(
+        choice["community"].alias("community"),
+        F.max(F.when(is_own, surplus)).alias("modularity"),
+        choice["surplus"].alias("planned"),
+        F.max(surplus).alias("possible"),
     )

@@ -3,18 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.graph.messages import repeat, sender, team_senders
+from scholarspark.graph.messages import Step, repeat, sender, team_senders
 from scholarspark.operators.joins import split_join
 from scholarspark.sources.scratch import materialize, read_snapshots, snapshot
 
+# The share of its rank that a vertex passes on, and the usual number of updates.
 DAMPING = 0.85
+PAGERANK_ITERATIONS = 10
 
-# The number of steps between two stored results on the way to convergence.
+# The number of steps along edges between two stored results.
 STRIDE = 4
 
 
+def weighted_pagerank(
+    vertices: DataFrame, edges: DataFrame, iterations: int, damping: float = DAMPING
+) -> DataFrame:
+    """``vertex, pagerank`` after a fixed number of simultaneous updates from a rank of 1."""
+    least = _all_at(vertices, 1 - damping)
+    with sender(_with_shares(edges, damping)) as send:
+
+        def update(ranks: DataFrame) -> DataFrame:
+            return _summed(least.union(_passed_on(send, ranks)))
+
+        return repeat(update, _all_at(vertices, 1.0), iterations, STRIDE)
+
+
 def team_pagerank(seats: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
-    """``vertex, pagerank`` after a fixed number of simultaneous updates from a rank of 1.
+    """``weighted_pagerank`` for the members of teams.
 
     Two members are linked with the number of teams they share as weight, but those links are never
     listed. Members pay one link's worth of rank into each of their teams and get back the teams'
@@ -53,22 +68,32 @@ def converged_pagerank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank converges only for 0 <= damping < 1 and a positive tolerance")
-    shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
     least = 1 - damping
-    arrivals = [snapshot(vertices.select("vertex", F.lit(least).alias("pagerank")))]
-
-    def summed(amounts: DataFrame) -> DataFrame:
-        return amounts.groupBy("vertex").agg(F.sum("pagerank").alias("pagerank"))
-
-    with sender(materialize(split_join(edges, shares, "src"))) as send:
-
-        def passed_on(ranks: DataFrame) -> DataFrame:
-            return send(ranks).selectExpr("dst AS vertex", "pagerank * share AS pagerank")
-
+    arrivals = [snapshot(_all_at(vertices, least))]
+    with sender(_with_shares(edges.withColumn("weight", F.lit(1)), damping)) as send:
         while arrivals[-1].count:
             moving = arrivals[-1].rows
             for _ in range(STRIDE):
-                moving = summed(passed_on(moving))
+                moving = _summed(_passed_on(send, moving))
             arrivals.append(snapshot(moving.where(F.col("pagerank") > tolerance * least)))
-        stored = materialize(summed(read_snapshots(arrivals)))
-        return repeat(lambda ranks: summed(stored.union(passed_on(ranks))), stored, STRIDE - 1, STRIDE)
+        stored = materialize(_summed(read_snapshots(arrivals)))
+        return repeat(lambda ranks: _summed(stored.union(_passed_on(send, ranks))), stored, STRIDE - 1, STRIDE)
+
+
+def _with_shares(edges: DataFrame, damping: float) -> DataFrame:
+    """``src, dst, share``: the part of its source's rank that each weighted edge carries."""
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    return materialize(split_join(edges, totals, "src").select("src", "dst", share))
+
+
+def _all_at(vertices: DataFrame, rank: float) -> DataFrame:
+    return vertices.select("vertex", F.lit(rank).alias("pagerank"))
+
+
+def _passed_on(send: Step, ranks: DataFrame) -> DataFrame:
+    return send(ranks).selectExpr("dst AS vertex", "pagerank * share AS pagerank")
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("vertex").agg(F.sum("pagerank").alias("pagerank"))

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.graph.numbering import number_distinct
 from scholarspark.operators.joins import Keys, key_list, split_join, tiled_self_join
 from scholarspark.operators.pairs import both_directions, partner_counts
 from scholarspark.sources.scratch import materialize
@@ -30,16 +31,13 @@ class TeamGraph:
         if "weight" not in memberships.columns:
             memberships = memberships.withColumn("weight", F.lit(1))
         memberships = materialize(memberships)
-        # Numbering sorted rows gives the same numbers when a lost task runs again.
-        number = F.monotonically_increasing_id()
-        names = memberships.select(*member).distinct().orderBy(*member)
-        vertices = materialize(names.withColumn("vertex", number))
+        vertices = number_distinct(memberships.select(*member))
         teams = (
             memberships.groupBy(*team)
             .agg(F.count("*").alias("team_size"))
             .where(F.col("team_size") > 1)
             .sortWithinPartitions(*team)
-            .withColumn("_team", number)
+            .withColumn("_team", F.monotonically_increasing_id())
         )
         seats = split_join(split_join(memberships, teams, team), vertices, member)
         return cls(vertices, materialize(seats.selectExpr("_team AS team", "team_size", "vertex", "weight")))
@@ -63,11 +61,3 @@ class TeamGraph:
     def named(self, values: DataFrame) -> DataFrame:
         """``values``, one row per vertex, with the member's name in place of ``vertex``."""
         return self.vertices.join(values, "vertex").drop("vertex")
-
-    def name_column(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the vertex numbers in ``column`` by names, for members named by one column."""
-        return (
-            split_join(rows, self.vertices.toDF("_name", column), column)
-            .withColumn(column, F.col("_name"))
-            .select(*rows.columns)
-        )

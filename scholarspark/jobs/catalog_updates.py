@@ -41,13 +41,14 @@ class StoredCatalog:
         }
         self.table.replace(catalog.where(F.col("id").isNotNull()).distinct().withColumns(never_updated))
 
-    def merge(self, delivery: DataFrame) -> None:
-        """Insert, replace or withdraw each id for which the delivery has something newer."""
+    def merge(self, delivery: DataFrame) -> DataFrame:
+        """Insert, replace or withdraw each id that has a newer update, and return those updates."""
         updated = self.table.read().where(F.col("update_id").isNotNull())
         applied = updated.select("id", update_order().alias("applied"))
         offered = latest_updates(delivery).join(applied, "id", "left")
         newer = offered.where(F.isnull("applied") | (update_order() > F.col("applied")))
         self.table.upsert(newer.select(*updated.columns))
+        return newer.drop("applied")
 
     def read(self) -> DataFrame:
         """The current raw rows, with the ``update_id`` and ``changed_at`` that made them, if any."""
@@ -64,10 +65,11 @@ class StoredAuthorGraph:
         """Start over from the edges of the raw catalog rows."""
         self.table.replace(self._edges(catalog))
 
-    def refresh(self, catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    def refresh(self, catalog: DataFrame, updates: DataFrame, version: int) -> DataFrame:
         """Apply ``updates``, and return the edges whose papers changed in number, before and after.
 
-        ``catalog`` must be the raw rows that the stored edges reflect. An edge's counts are sums
+        The result is stored as ``version``, and ``catalog`` must be the raw rows that the version
+        before it reflects; repeating a call therefore changes nothing. An edge's counts are sums
         over papers, so it is enough to take away what the updated papers gave and add what they
         give now.
         """
@@ -82,7 +84,7 @@ class StoredAuthorGraph:
             .where("more_papers <> 0 OR more_links <> 0")
         )
         changed = materialize(
-            differences.join(self.table.read(), key, "left").selectExpr(
+            differences.join(self.table.read(as_of=version - 1), key, "left").selectExpr(
                 *key,
                 "coalesce(n_papers, 0) AS old_papers",
                 "coalesce(n_papers, 0) + more_papers AS n_papers",

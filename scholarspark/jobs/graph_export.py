@@ -6,9 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.analytics.graphs import Graph, GraphSpec, build_edges, build_vertices, standard_graphs
+from scholarspark.analytics.graphs import GraphSpec, build_edges, build_vertices, standard_graphs
 from scholarspark.corpus.records import unify
 from scholarspark.defaults import FIELD
+from scholarspark.graph.property_graph import Graph
 from scholarspark.jobs.ingest import ingest
 from scholarspark.sources.outputs import SaveMode, pending_outputs, save_outputs
 from scholarspark.sources.schemas import CATALOG, HARVEST

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scholarspark.analytics import graphs
 from scholarspark.corpus.records import load_records
 from scholarspark.defaults import EDGE_FILTER, FIELD, SHARED_FIELDS
+from scholarspark.graph.property_graph import Graph, Measures
 from scholarspark.jobs.graph_export import export_graphs, read_graph, read_vertices, save_graph
 from scholarspark.sources.outputs import SaveMode, output_folder
 from scholarspark.sources.schemas import CATALOG
@@ -92,3 +93,11 @@ def pairs_with_all_relationships(
     """Count the ordered pairs of authors who have written together in every one of some fields."""
     edges = graphs.build_edges(load_records(spark, data_dir, CATALOG), graphs.AUTHOR_FIELD)
     return graphs.count_pairs_with_all(edges, fields)
+
+
+def keyword_graph_measures(spark: SparkSession, data_dir: str, field: str = FIELD) -> DataFrame:
+    """Give each keyword in one field's graph by publisher its degree, triangles, PageRank and community."""
+    records, spec = load_records(spark, data_dir, CATALOG), graphs.keyword_publisher(field)
+    measures = Measures(Graph(graphs.build_vertices(records, spec), graphs.build_edges(records, spec)))
+    joined = measures.triangle_count().join(measures.pagerank(), "id").join(measures.label_propagation(), "id")
+    return joined.withColumnRenamed("id", "keyword")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.analytics import network
-from scholarspark.analytics.network import LABEL_ITERATIONS, PAGERANK_ITERATIONS
 from scholarspark.corpus.records import in_field, load_records
 from scholarspark.defaults import FIELD
+from scholarspark.graph.labels import LABEL_ITERATIONS
+from scholarspark.graph.pagerank import PAGERANK_ITERATIONS
 from scholarspark.sources.schemas import CATALOG
 
 

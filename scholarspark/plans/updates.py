@@ -43,4 +43,4 @@ def refresh_author_field_graph(
     catalog = read_raw(spark, data_dir, CATALOG)
     stored = StoredAuthorGraph(spark, output_folder(spark, output_dir))
     stored.load(catalog)
-    return stored.refresh(catalog, read_updates(spark, data_dir))
+    return stored.refresh(catalog, read_updates(spark, data_dir), stored.table.version + 1)

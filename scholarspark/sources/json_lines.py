@@ -11,11 +11,17 @@ from pyspark.sql.types import StructField, StructType
 from scholarspark.sources.schemas import Source
 
 BLANK_LINE = r"\A[ \t]*\z"
-OBJECT_START = r'\A\s*\{\s*["}]'
+
+# Spark's parser otherwise accepts these two departures from JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A lone carriage return is white space in JSON and does not end a line.
+_LINE_FILES = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def _name_columns(files: DataFrame) -> DataFrame:
-    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("json_text"))
+    text = F.rtrim("value", F.lit("\r"))
+    return files.select(F.col("_metadata.file_path").alias("file_name"), text.alias("json_text"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Files may be compressed.
     """
-    return _name_columns(spark.read.text(str(path), recursiveFileLookup=True))
+    return _name_columns(spark.read.text(str(path), **_LINE_FILES))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,7 +37,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _name_columns(reader.text(str(path), recursiveFileLookup=True))
+    return _name_columns(reader.text(str(path), **_LINE_FILES))
 
 
 def is_blank() -> Column:
@@ -41,11 +47,12 @@ def is_blank() -> Column:
 def is_json_object() -> Column:
     """Whether ``json_text`` is one complete JSON object with nothing after it.
 
-    Spark's parsers stop after the first value of a text. Inside a list, whatever follows that
-    value is either a syntax error or a further element.
+    Spark's parser stops after the first value of a text. The line is therefore put into a list
+    before a marker, which is the second element only if the line is exactly one value.
     """
-    elements = F.json_array_length(F.concat(F.lit("[0,"), "json_text", F.lit(",0]")))
-    return F.col("json_text").rlike(OBJECT_START) & elements.eqNullSafe(3)
+    listed = F.concat(F.lit("["), "json_text", F.lit(', {"end_of_line": true}]'))
+    values = F.from_json(listed, "array<struct<end_of_line: boolean>>", _STRICT)
+    return values.eqNullSafe(F.array(*(F.struct(F.lit(end).alias("end_of_line")) for end in (None, True))))
 
 
 def parse_lines(lines: DataFrame, source: Source) -> DataFrame:

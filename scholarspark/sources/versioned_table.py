@@ -1,6 +1,7 @@
 """A Parquet table that takes upserts at the cost of the change rather than of the table."""
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -58,9 +59,9 @@ class VersionedTable:
         if len(self._live_parts()) > self._compact_after:
             self._write(self.read(), self.version, "full")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        parts = self._live_parts()
+    def read(self, as_of: float = math.inf) -> DataFrame:
+        """The current rows, or those that an earlier version had."""
+        parts = self._live_parts(as_of)
         if not parts:
             raise FileNotFoundError(f"{self._folder.path} holds no finished version")
         if not parts[0].is_full:
@@ -82,10 +83,10 @@ class VersionedTable:
         matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
         return sorted(_Part(int(m[1]), m[2] == "full", f"{self._folder.path}/{m[0]}") for m in matches)
 
-    def _live_parts(self) -> list[_Part]:
+    def _live_parts(self, as_of: float = math.inf) -> list[_Part]:
         """The last full copy and one finished folder for each later version, oldest first."""
         live: dict[int, _Part] = {}
-        for part in reversed(self._parts()):
+        for part in reversed([part for part in self._parts() if part.version <= as_of]):
             if part.version not in live and Folder(self._spark, f"{part.path}/rows").is_finished():
                 live[part.version] = part
                 if part.is_full:

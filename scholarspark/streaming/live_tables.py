@@ -126,3 +126,7 @@ YEAR_FIELD_COUNTS = LiveTable(year_field_counts, ("year", "fos"))
 COAUTHOR_LINKS = LiveTable(coauthor_links, ("src", "dst"))
 CURRENT_RECORDS = LiveTable(current_records, ("id",))
 DAILY_CHANGES = LiveTable(daily_changes, ("change_date",))
+
+# The live tables by name: those fed with records, and those fed with catalog updates.
+OF_RECORDS = {"year_field_counts": YEAR_FIELD_COUNTS, "coauthor_links": COAUTHOR_LINKS}
+OF_UPDATES = {"current_records": CURRENT_RECORDS, "daily_changes": DAILY_CHANGES}

@@ -15,8 +15,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        # The jobs are too short to repay the optimising compiler or a large young generation.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "1",
+        # The jobs are too small to repay large memory pages or the optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
@@ -26,6 +29,27 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes settings of the session until the test ends."""
+    changed = []
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            changed.append(key)
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure):
+    """Plan as for large tables: broadcast nothing, and keep rows spread over all partitions."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A few hundred sample papers."""

@@ -2,14 +2,17 @@
 
 import json
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from scholarspark.corpus.records import clean
 from scholarspark.sources.schemas import CATALOG, HARVEST, LINE_SCHEMA, MATCH_LABEL_SCHEMA, UPDATE_SCHEMA
 
 CS = "Computer Science"
@@ -88,6 +91,28 @@ def write_data_folder(
     return str(folder)
 
 
+def raw_rows(spark: SparkSession, rows: Sequence[dict], schema: StructType = CATALOG.schema) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def records(spark: SparkSession, *rows: dict) -> DataFrame:
+    """The records that cleaning makes of some catalog rows."""
+    return clean(raw_rows(spark, rows), CATALOG)
+
+
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A table of ``rows`` with columns such as ``"src long, dst long"``."""
+    schema = StructType.fromDDL(columns)
+    return raw_rows(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def write_lines(file: Path, lines: Iterable[str]) -> str:
+    """Write a JSON-lines file and return its folder."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(file.parent)
+
+
 def tiny_corpus() -> dict:
     """m1 comes twice; m5 lacks its refs, m6 its keywords and a2 its venue, so those are dropped."""
     columns = ("fos", "keywords", "lang", "n_citation", "publisher", "refs", "venue", "year")
@@ -118,7 +143,7 @@ _FIELDS = [CS, CS, CS.lower(), "Economics", "Economics", "Marketing", "Marketing
 _PAGES = ["1", "12", "40", "00012", "999999999", "1234567890", "xiv", "1e3", "-3", " 7", "7\n", "７", ""]
 _YEARS = [-1, 0, 9999, *range(2015, 2023), *range(2017, 2021)]
 
-_BROKEN_LINES = [
+BROKEN_LINES = [
     "",
     " \t",
     "{}",
@@ -127,7 +152,9 @@ _BROKEN_LINES = [
     '{"id": "one"} {"id": "two"}',
     '{"id": "one"}, {"id": "two"}',
     '[{"id": "in a list"}]',
-    "{'id': 'single quotes'}",
+    '{"id": "one"}, 2] and more',
+    """{"id": 'single quotes'}""",
+    '{"id": "a raw\ttab"}',
     '"text"',
     "null",
 ]
@@ -165,9 +192,9 @@ def _odd_lines(draw: random.Random, rows: Sequence[dict]) -> list[str]:
     mistyped = [{"year": "n.d."}, {"keywords": "one string"}, {"page_start": 7}, {"url": [{"at": None}, 1.5]}]
     return [
         *(as_json(row) for row in rows),
-        *(as_json(row, sort_keys=True, ensure_ascii=False, separators=(" , ", ":")) for row in rows[:15]),
+        *(as_json(row, sort_keys=True, ensure_ascii=False, separators=(" ,\r", ":")) for row in rows[:15]),
         *(as_json(draw.choice(rows) | change) for change in mistyped * 3),
-        *_BROKEN_LINES,
+        *BROKEN_LINES,
     ]
 
 
