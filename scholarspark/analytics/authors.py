@@ -55,6 +55,20 @@ def team_sizes(records: DataFrame) -> DataFrame:
     )
 
 
+def retention(records: DataFrame) -> DataFrame:
+    """Of the authors who first published in a year, how many publish so many ``years_later``."""
+    active = elements_with_values(records, "author", "year").select("author", "year").distinct()
+    # Both windows hold at most one row per year.
+    first_year = F.min("year").over(Window.partitionBy("author"))
+    n_started = F.max("n_authors").over(Window.partitionBy("first_year"))
+    return (
+        active.select(first_year.alias("first_year"), (F.col("year") - first_year).alias("years_later"))
+        .groupBy("first_year", "years_later")
+        .agg(F.count("*").alias("n_authors"))
+        .withColumn("active_share", F.col("n_authors") / n_started)
+    )
+
+
 def new_collaborations(records: DataFrame) -> DataFrame:
     """Per year: the active author pairs, how many are new or repeated, and all pairs so far."""
     bylines = materialize(elements_with_values(records, "author", "year"))

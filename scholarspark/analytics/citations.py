@@ -7,9 +7,10 @@ cited. A citation is a distinct pair of different papers, the first of which lis
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.corpus.papers import paper_elements
+from scholarspark.corpus.papers import paper_elements, paper_values
 from scholarspark.graph.numbering import number_distinct
 from scholarspark.graph.pagerank import converged_pagerank
+from scholarspark.operators.histograms import histogram, median
 from scholarspark.operators.joins import split_join
 from scholarspark.operators.overlap import jaccard, overlapping_sets
 from scholarspark.operators.ranking import with_shares
@@ -45,6 +46,26 @@ def field_flows(rows: DataFrame) -> DataFrame:
     return with_shares(flows, "citing_fos", "n_citations").drop("concentration")
 
 
+def ages_by_field(rows: DataFrame, recent_years: int) -> DataFrame:
+    """Per citing field: the median age of what it cites, and the share younger than ``recent_years``.
+
+    That share is known as Price's index. Citations of later papers are errors and are left out.
+    """
+    years = materialize(paper_values(rows, "year").dropna())
+    dated = split_join(split_join(cited_ids(rows), years.toDF("ref", "cited_year"), "ref"), years, "id")
+    ages = dated.select("id", (F.col("year") - F.col("cited_year")).alias("age")).where("age >= 0")
+    n_recent = F.sum(F.when(F.col("age") < recent_years, F.col("n")).otherwise(0))
+    return (
+        histogram(split_join(ages, paper_elements(rows, "fos"), "id"), "fos", "age")
+        .groupBy("fos")
+        .agg(
+            F.sum("n").alias("n_citations"),
+            median("age").alias("median_age"),
+            (n_recent / F.sum("n")).alias("recent_share"),
+        )
+    )
+
+
 def self_citations(rows: DataFrame) -> DataFrame:
     """Per cited author: citations received, those from a paper that names them too, and the ratio."""
     bylines = materialize(paper_elements(rows, "author"))

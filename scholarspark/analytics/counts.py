@@ -8,14 +8,13 @@ a product of list sizes.
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.corpus.records import LIST_OF, distinct_records, explode_lists, flat_row_count, unify
 from scholarspark.functions.records import page_span
 from scholarspark.operators.ranking import rank_descending
 from scholarspark.sources.schemas import Source
-from scholarspark.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("year", "fos", "lang")
 
@@ -110,29 +109,56 @@ def stage_counts(raw: Mapping[Source, DataFrame]) -> DataFrame:
 def cube(records: DataFrame) -> DataFrame:
     """Distinct papers, distinct authors and flat rows for every subset of year, field and language.
 
-    Papers and authors are both treated as members of a cell. They are made distinct in the finest
-    cells before the cube multiplies them, and no paper is ever paired with its authors.
+    Papers and authors are both members of the finest cells, so no paper is paired with its authors.
+    Within each coarser group, a member is counted only in the first of its cells. That makes the
+    counts additive, and the eight subsets multiply the cells instead of the members.
     """
-    nested = materialize(
-        distinct_records(records, "id", "authors", *CUBE_DIMENSIONS, flat_row_count("fos").alias("n_rows"))
+    firsts = _first_in_group(member=["id", "author"])
+    flags = [f"first_{number}" for number in range(len(firsts))]
+    cells = (
+        _cell_members(records)
+        .withColumns(dict(zip(flags, firsts.values())))
+        .groupBy(*CUBE_DIMENSIONS, *flags)
+        .agg(F.count("id").alias("n_papers"), F.count("author").alias("n_authors"), F.sum("n_rows").alias("n_rows"))
     )
-    cells = explode_lists(nested, "fos")
-    papers = cells.select(*CUBE_DIMENSIONS, "id", "n_rows")
-    authors = cells.select(*CUBE_DIMENSIONS, F.explode("authors").alias("author"))
-    n_rows = F.sum("n_rows").alias("n_rows")
-    members = (
-        papers.unionByName(authors, allowMissingColumns=True)
-        .groupBy(*CUBE_DIMENSIONS, "id", "author")
-        .agg(n_rows)
-    )
-    subsets = [
-        [*(name for bit, name in enumerate(CUBE_DIMENSIONS) if mask >> bit & 1), "id", "author"]
-        for mask in range(2 ** len(CUBE_DIMENSIONS))
+    groups = [
+        F.struct(
+            F.lit(",".join(subset)).alias("grouped_by"),
+            *(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in CUBE_DIMENSIONS),
+            *(F.when(F.col(flag), F.col(name)).alias(name) for name in ("n_papers", "n_authors")),
+        )
+        for subset, flag in zip(firsts, flags)
     ]
-    grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS))
+    totals = (F.sum(name).alias(name) for name in ("n_papers", "n_authors", "n_rows"))
+    return cells.select(F.inline(F.array(*groups)), "n_rows").groupBy("grouped_by", *CUBE_DIMENSIONS).agg(*totals)
+
+
+def _cell_members(records: DataFrame) -> DataFrame:
+    """One row per cell and member, which is either an ``id``, with its ``n_rows``, or an ``author``."""
+    nested = distinct_records(records, "id", "authors", *CUBE_DIMENSIONS, flat_row_count("fos").alias("n_rows"))
+    paper_and_authors = F.explode(F.array_prepend("authors", F.lit(None).cast("string")))
     return (
-        members.groupingSets(subsets, *CUBE_DIMENSIONS, "id", "author")
-        .agg(grouped_by.alias("grouped_by"), n_rows)
-        .groupBy("grouped_by", *CUBE_DIMENSIONS)
-        .agg(F.count("id").alias("n_papers"), F.count("author").alias("n_authors"), n_rows)
+        explode_lists(nested, "fos")
+        .withColumn("author", paper_and_authors)
+        .withColumns({name: F.when(F.isnull("author"), F.col(name)) for name in ("id", "n_rows")})
+        .groupBy(*CUBE_DIMENSIONS, "id", "author")
+        .agg(F.sum("n_rows").alias("n_rows"))
     )
+
+
+def _first_in_group(member: list[str]) -> dict[tuple[str, ...], Column]:
+    """For each subset of the dimensions, whether a row is its member's first in that subset's group.
+
+    Every subset of three dimensions begins one of their three rotations. A window holds at most
+    one row per cell.
+    """
+    firsts = {}
+    for start in range(len(CUBE_DIMENSIONS)):
+        order = CUBE_DIMENSIONS[start:] + CUBE_DIMENSIONS[:start]
+        window = Window.partitionBy(*member).orderBy(*order)
+        is_new = F.row_number().over(window) == 1
+        firsts.setdefault((), is_new)
+        for length, name in enumerate(order, start=1):
+            is_new = is_new | ~F.col(name).eqNullSafe(F.lag(name).over(window))
+            firsts.setdefault(tuple(sorted(order[:length], key=CUBE_DIMENSIONS.index)), is_new)
+    return firsts

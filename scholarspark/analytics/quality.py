@@ -2,18 +2,19 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from functools import reduce
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.corpus.records import explode_lists
+from scholarspark.corpus.papers import paper_values
+from scholarspark.corpus.records import by_source, explode_lists
 from scholarspark.functions.text import letters_and_digits
+from scholarspark.graph.components import connected_components
 from scholarspark.operators.joins import tiled_join
 from scholarspark.sources.json_lines import is_blank
-from scholarspark.sources.schemas import Source
+from scholarspark.sources.schemas import CATALOG, HARVEST, SOURCES
 from scholarspark.sources.scratch import materialize
 
 # The JSON type of each kind of value that the census's decoder produces.
@@ -27,12 +28,6 @@ _JSON_TYPES = {
 }
 
 
-def by_source(tables: Mapping[Source, DataFrame]) -> DataFrame:
-    """Append one table per source, with the source's name in a first column."""
-    named = (rows.select(F.lit(source.name).alias("source"), "*") for source, rows in tables.items())
-    return reduce(DataFrame.unionByName, named)
-
-
 def schema_census(lines: DataFrame) -> DataFrame:
     """``path, json_type, n_lines``: how many lines of ``json_text`` have such a value at that path.
 
@@ -86,6 +81,29 @@ def source_overlap(catalog: DataFrame, harvest: DataFrame) -> DataFrame:
     )
 
 
+def distinct_works(catalog: DataFrame, harvest: DataFrame) -> DataFrame:
+    """Per year: the works, how many of them each source and both hold, and the ids they go by.
+
+    Ids that any chain of ``source_overlap`` matches joins are one work, of their earliest year.
+    """
+    papers = by_source({CATALOG: paper_values(catalog, "year"), HARVEST: paper_values(harvest, "year")})
+    papers = materialize(papers.withColumnRenamed("id", "vertex"))
+    matches = source_overlap(catalog, harvest).selectExpr("catalog_id AS src", "harvest_id AS dst")
+    held_by = (F.bool_or(F.col("source") == source.name).alias(source.name) for source in SOURCES)
+    works = (
+        papers.join(connected_components(papers.select("vertex").distinct(), matches), "vertex")
+        .groupBy("component", "component_size")
+        .agg(F.min("year").alias("year"), *held_by)
+    )
+    return works.groupBy("year").agg(
+        F.count("*").alias("n_works"),
+        F.count_if("catalog").alias("n_in_catalog"),
+        F.count_if("harvest").alias("n_in_harvest"),
+        F.count_if(F.col("catalog") & F.col("harvest")).alias("n_in_both"),
+        F.sum("component_size").alias("n_ids"),
+    )
+
+
 def _match_keys(rows: DataFrame, id_name: str) -> DataFrame:
     dois = rows.where(F.col("doi") != "").select("id", F.lower("doi").alias("doi"))
     titled = rows.select("id", letters_and_digits("title").alias("title"), "year", "authors")

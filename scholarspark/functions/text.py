@@ -60,6 +60,11 @@ def initial_and_family(folded_name: Column | str) -> Column:
     return F.regexp_replace(folded_name, r"\A(\S).* (\S+)\z", "$1 $2")
 
 
+def is_abbreviated(folded_name: Column | str) -> Column:
+    """Whether only initials come before the family name."""
+    return F.regexp_like(folded_name, F.lit(r"\A(\S )++\S+\z"))
+
+
 def containment(left: Column | str, right: Column | str) -> Column:
     """The share of the smaller of two sets that the other holds; null if one is null or empty."""
     return F.try_divide(F.array_size(F.array_intersect(left, right)), F.least(F.size(left), F.size(right)))

@@ -7,12 +7,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.operators.joins import CELLS_PER_PARTITION
 from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import snapshot
 
 Step = Callable[[DataFrame], DataFrame]
 
-MIN_HUB_EDGES = 5_000
+# With fewer edges per partition than this, starting a task costs more than shuffling its edges.
+MIN_EDGES_PER_PARTITION = 10_000
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
@@ -20,26 +22,24 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
 
 
-def find_hubs(edges: DataFrame, partitions: int, min_edges: int = MIN_HUB_EDGES) -> list[int]:
-    """The sources whose edges would fill over half a partition: fewer than two per partition."""
-    busy = out_degrees(edges).where(F.col("degree") > min_edges)
-    busiest = busy.orderBy(F.desc("degree")).limit(2 * partitions).collect()
-    total = edges.count() if busiest else 0
-    return [vertex for vertex, degree in busiest if 2 * partitions * degree > total]
-
-
 @contextmanager
-def sender(edges: DataFrame, min_hub_edges: int = MIN_HUB_EDGES) -> Iterator[Step]:
+def sender(edges: DataFrame) -> Iterator[Step]:
     """Yield a function that attaches rows with a ``vertex`` to the edges leaving that vertex.
 
-    ``edges`` is a stored table with numeric ``src`` and ``dst``. It is partitioned, sorted and
-    cached once, so each call shuffles only the rows passed in. Adaptive execution cannot split
-    cached partitions, so the edges of hubs are salted over all of them.
+    ``edges`` is a stored table with numeric ``src`` and ``dst``. Unless it is small, it is
+    partitioned, sorted and cached once, so each call shuffles only the rows passed in. Adaptive
+    execution cannot split cached partitions, so the edges of hubs are salted over all of them.
     """
     partitions = shuffle_partitions(edges.sparkSession)
-    hubs = find_hubs(edges, partitions, min_hub_edges)
+    per_partition = edges.count() / partitions
+    if per_partition < MIN_EDGES_PER_PARTITION:
+        yield lambda state: edges.join(state.withColumnRenamed("vertex", "src"), "src")
+        return
+
+    # A hub has over half a partition's worth of edges, so there are fewer than two per partition.
+    hubs = [row.vertex for row in out_degrees(edges).where(F.col("degree") > per_partition / 2).collect()]
     is_hub = F.col("src").isin(hubs)
-    salts = 4 * partitions
+    salts = CELLS_PER_PARTITION * partitions
     keys = ["src", "_salt"] if hubs else ["src"]
     if hubs:
         edges = edges.withColumn("_salt", F.when(is_hub, F.pmod(F.hash("dst"), F.lit(salts))).otherwise(0))

@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.analytics.quality import by_source
-from scholarspark.corpus.records import is_complete, missing_columns
+from scholarspark.corpus.records import by_source, is_complete, missing_columns
 from scholarspark.functions.records import fingerprint
 from scholarspark.sources.outputs import SaveMode, save_outputs
 from scholarspark.sources.schemas import Source

@@ -1,112 +1,146 @@
 """Telling which mentions of authors are the same person.
 
-A mention is a name on a paper, and its clues are the organisation, the co-authors, the venue and
-the keywords. Mentions with the same name, apart from case, accents and spacing, are joined if they
-share a clue far more often than chance would explain; namesakes who share none stay apart. A
-group known only by an initial then joins the fully named person with whom it shares most clues.
-No step compares the mentions of a name pairwise.
+A mention is a name on a paper. Most names raise no doubt: all their mentions, abbreviated or not,
+have one full spelling and one organisation, and they are taken for one person. The other names are
+settled by clues, which are the organisation, the co-authors, the venue and the keywords. Mentions
+of a name are joined if they share a clue far more often than chance would explain, and namesakes
+who share none stay apart. A group known only by an initial then joins the fully named person with
+whom it shares most clues. No step compares the mentions of a name pairwise.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.analytics.quality import by_source
-from scholarspark.functions.text import fold, fold_name, initial_and_family
+from scholarspark.corpus.records import by_source
+from scholarspark.functions.text import fold, fold_name, initial_and_family, is_abbreviated
 from scholarspark.graph.components import connected_components, star_edges
-from scholarspark.operators.joins import split_join
-from scholarspark.operators.ranking import best_per_group
-from scholarspark.session import shuffle_partitions
+from scholarspark.graph.numbering import number_distinct
+from scholarspark.operators.joins import split_join, tiled_join
+from scholarspark.operators.pairs import partner_counts
+from scholarspark.operators.ranking import best_per_group, rank_descending
 from scholarspark.sources.schemas import Source
-from scholarspark.sources.scratch import materialize, snapshot
+from scholarspark.sources.scratch import materialize
 
 # How many times more often than by chance a name's mentions must share each kind of clue.
 MIN_LIFT = {"org": 3, "coauthor": 3, "venue": 50, "keyword": 100}
 
-_ONLY_INITIALS = r"\A(\S )+\S+\z"
-_MENTION = ["source", "id", "author"]
+# Each mention with an organisation vouches for this many without, and so does the name itself.
+VOUCHED_MENTIONS = 5
+
+_PAPER = ["source", "id"]
+_MENTION = [*_PAPER, "author"]
+_FORMS = ["name", "short", "abbreviated"]
 
 
 def resolve_people(raw: Mapping[Source, DataFrame]) -> DataFrame:
     """``source, id, author, person_id, person_name, n_papers`` for each name on each paper.
 
     All rows with an id count. ``person_name`` is the person's commonest full spelling, and
-    ``person_id`` a digest of their first mention, so it stays the same from run to run.
+    ``person_id`` is a digest that stays the same from run to run.
     """
-    bylines = materialize(_bylines(raw))
-    numbered = bylines.select(*_MENTION, "name").distinct().orderBy(*_MENTION)
-    mentions = snapshot(numbered.withColumn("vertex", F.monotonically_increasing_id()))
-    clues = materialize(_clues(split_join(bylines, mentions.rows.drop("name"), _MENTION)))
-    telling = materialize(_telling(clues, mentions.count))
-
-    links = star_edges(telling, ["name", "clue"], "vertex")
-    groups = materialize(connected_components(mentions.rows, links).drop("component_size"))
-    completed = split_join(groups, _complete_initials(split_join(telling, groups, "vertex")), "component", "left")
-    people = completed.select("vertex", F.coalesce("person", "component").alias("person"))
-    return _name_people(materialize(mentions.rows.join(people, "vertex")))
-
-
-def _bylines(raw: Mapping[Source, DataFrame]) -> DataFrame:
-    """One row per raw row and named author, with the folded ``name`` and hashes of the clues."""
     papers = by_source(
         {
             source: rows.select("id", "authors", "keywords", F.col(source.venue_name).alias("venue"))
             for source, rows in raw.items()
         }
-    )
-
-    def hashes(texts):
-        return F.transform(F.array_remove(F.array_compact(texts), ""), lambda text: F.xxhash64(text))
-
-    shared = {
-        "coauthor": hashes(F.transform("authors.name", lambda name: initial_and_family(fold_name(name)))),
-        "venue": hashes(F.array(fold("venue"))),
-        "keyword": hashes(F.transform("keywords", lambda keyword: fold(keyword))),
-    }
+    ).where(F.col("id").isNotNull())
+    bylines = materialize(_bylines(papers))
+    in_doubt = materialize(split_join(bylines, _doubtful(bylines, "short"), "short", "left_semi"))
+    settled = _settle(in_doubt, materialize(_paper_clues(papers, bylines)))
+    mentions = bylines.drop("org").distinct().join(settled, _MENTION, "left")
+    return _name_people(materialize(mentions.withColumn("person_id", F.coalesce("person_id", F.md5("short")))))
+
+
+def rank_people(mentions: DataFrame) -> DataFrame:
+    """The persons of ``resolve_people`` by descending papers, with their spellings and co-authors."""
+    mentions = materialize(mentions)
+    persons = mentions.groupBy("person_id", "person_name", "n_papers")
+    persons = persons.agg(F.count_distinct("author").alias("n_spellings"))
+    partners = partner_counts(materialize(mentions.select("id", "person_id").distinct()), "id", "person_id")
+    described = persons.join(partners.withColumnRenamed("n_partners", "n_coauthors"), "person_id")
+    return rank_descending(described, "n_papers", ["person_name", "person_id"])
+
+
+def _bylines(papers: DataFrame) -> DataFrame:
+    """Each distinct mention and ``org``, with the folded ``name`` and its ``short`` form."""
     return (
-        papers.where(F.col("id").isNotNull())
-        .repartition(shuffle_partitions(papers.sparkSession))
-        .withColumns(shared)
-        .select("source", "id", *shared, F.inline("authors").alias("author", "org"))
+        papers.select(*_PAPER, F.inline("authors").alias("author", "org"))
+        .distinct()
+        .withColumns({"name": fold_name("author"), "org": F.nullif(fold("org"), F.lit(""))})
+        .withColumns({"short": initial_and_family("name"), "abbreviated": is_abbreviated("name")})
         .where(F.col("author").rlike(r"[\p{L}\p{Nd}]"))
-        .withColumns({"name": fold_name("author"), "org": hashes(F.array(fold("org")))})
     )
 
 
-def _clues(bylines: DataFrame) -> DataFrame:
-    """``vertex, name, short, abbreviated, clue, min_lift``, with names and clues as hashes."""
-    kinds = [F.struct(F.lit(kind), F.lit(lift), F.col(kind).alias("values")) for kind, lift in MIN_LIFT.items()]
-    named = bylines.select(
-        "vertex",
-        F.xxhash64("name").alias("name"),
-        F.xxhash64(initial_and_family("name")).alias("short"),
-        F.col("name").rlike(_ONLY_INITIALS).alias("abbreviated"),
-        *MIN_LIFT,
-    )
-    return (
-        named.select("*", F.inline(F.array(*kinds)).alias("kind", "min_lift", "values"))
-        .withColumn("value", F.explode("values"))
-        .where(F.col("value") != F.col("short"))
-        .select("vertex", "name", "short", "abbreviated", F.xxhash64("kind", "value").alias("clue"), "min_lift")
-        .distinct()
-    )
+def _doubtful(bylines: DataFrame, form: str) -> DataFrame:
+    """The values of ``name`` or ``short`` that may stand for more than one person."""
+
+    def varies(text: Column) -> Column:
+        code = F.when(text.isNotNull(), F.xxhash64(text))
+        return ~F.min(code).eqNullSafe(F.max(code))
+
+    unvouched = F.count("*") > VOUCHED_MENTIONS * (1 + F.count("org"))
+    doubt = varies(F.col("org")) | varies(F.when(~F.col("abbreviated"), F.col("name"))) | unvouched
+    return bylines.groupBy(form).agg(doubt.alias("doubt")).where("doubt").select(form)
 
 
-def _telling(clues: DataFrame, n_mentions: int) -> DataFrame:
-    """The clues that recur under one initial and family name, beyond what others' use explains."""
-    with_name = materialize(clues.groupBy("short", "clue", "min_lift").agg(F.count("*").alias("together")))
-    overall = with_name.groupBy("clue").agg(F.sum("together").alias("overall"))
-    bearers = clues.groupBy("short").agg(F.count_distinct("vertex").alias("bearers"))
-    recurring = split_join(split_join(with_name.where("together > 1"), overall, "clue"), bearers, "short")
-    by_chance = F.col("bearers") * ((F.col("overall") - F.col("together")) / max(n_mentions, 1))
-    telling = recurring.where(F.col("together") - 1 >= F.col("min_lift") * by_chance)
-    return split_join(clues, telling.select("short", "clue"), ["short", "clue"], "left_semi")
+def _clue(kind: str, text: Column | str) -> tuple[Column, Column]:
+    return F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), text).alias("clue")
+
+
+def _paper_clues(papers: DataFrame, bylines: DataFrame) -> DataFrame:
+    """``source, id, kind, clue``, with each clue as a hash."""
+    texts = {
+        "org": bylines.select(*_PAPER, "org"),
+        "coauthor": bylines.select(*_PAPER, "short"),
+        "venue": papers.select(*_PAPER, fold("venue")),
+        "keyword": papers.withColumn("keyword", F.explode("keywords")).select(*_PAPER, F.lower(F.trim("keyword"))),
+    }
+    clues = (
+        rows.toDF(*_PAPER, "text").where("text <> ''").select(*_PAPER, *_clue(kind, "text"))
+        for kind, rows in texts.items()
+    )
+    return reduce(DataFrame.union, clues).distinct()
+
+
+def _settle(bylines: DataFrame, paper_clues: DataFrame) -> DataFrame:
+    """The ``person_id`` of each mention in ``bylines``: a digest of the person's first mention."""
+    mentions = number_distinct(bylines.select(*_MENTION, *_FORMS))
+    own_name = _clue("coauthor", "short")[1]
+    around = tiled_join(mentions, paper_clues.where("kind <> 'org'"), _PAPER).where(F.col("clue") != own_name)
+    own_org = split_join(bylines.dropna().select(*_MENTION, *_clue("org", "org")), mentions, _MENTION)
+    clues = materialize(around.unionByName(own_org).select("vertex", *_FORMS, "kind", "clue"))
+    telling = materialize(_telling(clues, mentions, paper_clues))
+
+    beyond_doubt = split_join(mentions.where("NOT abbreviated"), _doubtful(bylines, "name"), "name", "left_anti")
+    links = star_edges(telling, ["name", "clue"], "vertex").union(star_edges(beyond_doubt, "name", "vertex"))
+    groups = materialize(connected_components(mentions, links).drop("component_size"))
+    completions = _complete_initials(split_join(telling, groups, "vertex"))
+    persons = split_join(groups, completions, "component", "left")
+    persons = persons.select("vertex", F.coalesce("person", "component").alias("person"))
+    digests = mentions.select(F.col("vertex").alias("person"), F.md5(F.to_json(F.struct(*_MENTION))).alias("person_id"))
+    return mentions.join(split_join(persons, digests, "person"), "vertex").select(*_MENTION, "person_id")
+
+
+def _telling(clues: DataFrame, mentions: DataFrame, paper_clues: DataFrame) -> DataFrame:
+    """The clues that recur under one short name, beyond what their use on other papers explains."""
+    recurring = clues.groupBy("short", "kind", "clue").agg(F.count("*").alias("together")).where("together > 1")
+    overall = paper_clues.groupBy("clue").agg(F.count("*").alias("overall"))
+    bearers = mentions.groupBy("short").agg(F.count("*").alias("bearers"))
+    n_papers = paper_clues.agg(F.count_distinct(*_PAPER)).scalar()
+    by_chance = F.col("bearers") * ((F.col("overall") - F.col("together")) / n_papers)
+    min_lift = F.map_from_arrays(F.lit(list(MIN_LIFT)), F.lit(list(MIN_LIFT.values())))[F.col("kind")]
+    judged = split_join(split_join(recurring, overall, "clue"), bearers, "short")
+    telling = judged.where(F.col("together") - 1 >= min_lift * by_chance).select("short", "clue")
+    return split_join(clues, telling, ["short", "clue"], "left_semi")
 
 
 def _complete_initials(clues: DataFrame) -> DataFrame:
     """``component, person``: the fully named group that each abbreviated group's clues point to."""
-    counted = materialize(clues.groupBy("short", "clue", "abbreviated", "component").count())
+    counted = clues.groupBy("short", "clue", "abbreviated", "component").count()
     owners = best_per_group(counted.where("NOT abbreviated"), ["short", "clue"], [F.desc("count"), "component"])
     owners = owners.select("short", "clue", F.col("component").alias("person"))
     votes = split_join(counted.where("abbreviated"), owners, ["short", "clue"]).groupBy("component", "person")
@@ -114,12 +148,8 @@ def _complete_initials(clues: DataFrame) -> DataFrame:
 
 
 def _name_people(mentions: DataFrame) -> DataFrame:
-    spellings = mentions.groupBy("person", "name", F.col("author").alias("person_name")).count()
-    preference = [F.col("name").rlike(_ONLY_INITIALS), F.desc("count"), "person_name"]
-    names = best_per_group(spellings, "person", preference).select("person", "person_name")
-    digests = mentions.where("vertex = person").select(
-        "person", F.md5(F.to_json(F.struct(*_MENTION))).alias("person_id")
-    )
-    output = mentions.groupBy("person").agg(F.count_distinct("id").alias("n_papers"))
-    people = digests.join(names, "person").join(output, "person")
-    return split_join(mentions, people, "person").select(*_MENTION, "person_id", "person_name", "n_papers")
+    spellings = mentions.groupBy("person_id", "abbreviated", F.col("author").alias("person_name")).count()
+    names = best_per_group(spellings, "person_id", ["abbreviated", F.desc("count"), "person_name"])
+    output = mentions.groupBy("person_id").agg(F.count_distinct("id").alias("n_papers"))
+    people = names.select("person_id", "person_name").join(output, "person_id")
+    return split_join(mentions, people, "person_id").select(*_MENTION, *people.columns)

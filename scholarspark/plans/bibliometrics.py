@@ -1,11 +1,12 @@
-"""Indicators of output and impact for authors, fields and venues."""
+"""Indicators of output and impact for authors, organisations, fields and venues."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarspark.analytics import authors, fields, venues
+from scholarspark.analytics import authors, fields, organisations, venues
 from scholarspark.corpus.records import load_records
 from scholarspark.sources.outputs import SaveMode, output_folder, save_outputs
 from scholarspark.sources.schemas import CATALOG
+from scholarspark.sources.tables import read_sources
 
 
 def top_authors_per_field(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -28,6 +29,16 @@ def new_collaborations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.new_collaborations(load_records(spark, data_dir))
 
 
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each year's new authors, to see what share of them still publishes in later years."""
+    return authors.retention(load_records(spark, data_dir))
+
+
+def organisation_collaborations(spark: SparkSession, data_dir: str, min_papers: int = 2) -> DataFrame:
+    """Pair up the organisations whose members repeatedly write together."""
+    return organisations.collaborations(read_sources(spark, data_dir), min_papers)
+
+
 def top_cited_per_field_year(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Name the most cited papers of each field and year."""
     return fields.most_cited(load_records(spark, data_dir, CATALOG), count)

@@ -28,6 +28,11 @@ def field_citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.field_flows(load_rows(spark, data_dir, CATALOG))
 
 
+def citation_age_by_field(spark: SparkSession, data_dir: str, recent_years: int = 5) -> DataFrame:
+    """Show how quickly each field moves on, by the age of the papers it cites."""
+    return citations.ages_by_field(load_rows(spark, data_dir, CATALOG), recent_years)
+
+
 def cocitation_pairs(spark: SparkSession, data_dir: str, min_together: int = 2) -> DataFrame:
     """Pair up papers that others repeatedly cite together."""
     return citations.cocitations(load_rows(spark, data_dir, CATALOG), min_together)

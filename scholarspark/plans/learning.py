@@ -47,3 +47,8 @@ def link_sources(spark: SparkSession, data_dir: str, min_score: float = 0.5) ->
 def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every author name on every paper to a person, parting namesakes and uniting variants."""
     return people.resolve_people(read_sources(spark, data_dir))
+
+
+def person_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank persons rather than names by output, so that a name with many bearers does not lead."""
+    return people.rank_people(people.resolve_people(read_sources(spark, data_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.analytics import counts, quality
-from scholarspark.corpus.records import flatten, load_records, load_rows
+from scholarspark.corpus.records import by_source, flatten, load_records, load_rows
 from scholarspark.jobs import audits, paper_table
 from scholarspark.sources.outputs import SaveMode, output_folder
 from scholarspark.sources.schemas import CATALOG, HARVEST, SOURCES
@@ -23,7 +23,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every path and JSON type in the unparsed deliveries, and how many lines are unreadable."""
     lines = {source: read_archived_lines(spark, data_dir, source) for source in SOURCES}
-    return quality.by_source({source: quality.schema_census(lines[source]) for source in SOURCES})
+    return by_source({source: quality.schema_census(lines[source]) for source in SOURCES})
 
 
 def duplicate_record_audit(
@@ -50,3 +50,8 @@ def build_paper_table(spark: SparkSession, data_dir: str, output_dir: str | None
 def cross_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair up catalog and harvest papers with the same doi, or the same title, year and an author."""
     return quality.source_overlap(load_rows(spark, data_dir, CATALOG), load_rows(spark, data_dir, HARVEST))
+
+
+def distinct_works_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each year's works once even if both sources hold them, and show each source's coverage."""
+    return quality.distinct_works(load_rows(spark, data_dir, CATALOG), load_rows(spark, data_dir, HARVEST))

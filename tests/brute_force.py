@@ -82,6 +82,18 @@ def pagerank(vertices: Iterable, edges: list[tuple], iterations: int) -> dict:
     return ranks
 
 
+def labels(edges: list[tuple], iterations: int) -> dict:
+    """Simultaneous votes in both directions of ``edges``; a tie goes to the smallest label."""
+    current = {vertex: vertex for edge in edges for vertex in edge}
+    for _ in range(iterations):
+        votes = defaultdict(Counter)
+        for a, b in edges:
+            votes[a][current[b]] += 1
+            votes[b][current[a]] += 1
+        current = {vertex: max(sorted(tally), key=tally.get) for vertex, tally in votes.items()}
+    return current
+
+
 def modularity(weights: Mapping[tuple, int], community: Mapping) -> float:
     """``weights`` lists each undirected edge once."""
     total, volumes = sum(weights.values()), Counter()

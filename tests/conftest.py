@@ -45,9 +45,11 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(configure):
+def as_on_a_cluster(configure, monkeypatch):
     """Plan as for large tables: broadcast nothing, and keep rows spread over all partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("scholarspark.graph.messages.MIN_EDGES_PER_PARTITION", 0)
 
 
 @pytest.fixture(scope="session")

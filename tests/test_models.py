@@ -8,8 +8,14 @@ from itertools import islice
 
 import pytest
 
+from scholarspark.models.citations import predict_citations
+from scholarspark.models.fields import predict_fields
+from scholarspark.models.people import rank_people, resolve_people
+from scholarspark.models.suggestions import suggest_coauthors
 from scholarspark.plans import learning
+from scholarspark.sources.schemas import CATALOG
 from tests.comparing import assert_same_rows, select
+from tests.corpora import catalog_row, raw_rows, records
 
 
 @cache
@@ -170,3 +176,42 @@ def test_every_named_mention_belongs_to_one_person(spark, data_dir):
     spellings = sets_by_key((row.person_id, row.author) for row in rows)
     assert all(row.n_papers == len(papers[row.person_id]) for row in rows)
     assert all(row.person_name in spellings[row.person_id] for row in rows)
+
+
+def test_namesakes_are_parted_and_spellings_united(spark):
+    bylines = [
+        [("Wei Li", "North"), ("Ann Ash", None)],
+        [("Wei Li", "North")],
+        [("W. Li", None), ("Ann Ash", None)],
+        [("Wei Li", "South"), ("Zoë Oak", "South")],
+        [("WEI  LI", None), ("Oak, Zoe", None)],
+        [("Z. Oak", None)],
+        *([(f"Other Person{number}", None)] for number in range(30)),
+    ]
+    rows = [
+        catalog_row(str(number), authors=[{"name": name, "org": org} for name, org in byline])
+        for number, byline in enumerate(bylines)
+    ]
+    ranking = rank_people(resolve_people({CATALOG: raw_rows(spark, rows)})).drop("person_id")
+    expected = [("Oak, Zoe", 3, 3, 1, 1), ("Wei Li", 3, 2, 1, 1), ("Ann Ash", 2, 1, 1, 3), ("WEI  LI", 2, 2, 1, 3)]
+    assert ranking.where("n_papers > 1").collect() == expected
+
+
+def test_a_paper_s_own_citations_do_not_move_its_estimate(spark):
+    others = [catalog_row(str(number), n_citation=number, year=2000 + number % 7) for number in range(30)]
+
+    def estimate(n_citation: int, context: list[dict]) -> float:
+        papers = records(spark, catalog_row("own", n_citation=n_citation), *context)
+        return predict_citations(papers).where("id = 'own'").first().predicted
+
+    assert estimate(0, others) == pytest.approx(estimate(10_000, others))
+    assert estimate(10_000, []) == 0
+
+
+def test_held_out_papers_teach_nothing(spark):
+    early = [catalog_row("a", ["Ann", "Bob"], fos=["Old"]), catalog_row("b", ["Bob", "Cy"], fos=["Old"])]
+    late = [catalog_row(key, ["Ann", "Cy", "Dee"], fos=["New"], year=2020) for key in "cde"]
+    papers = records(spark, *early, *late)
+    assert_same_rows(predict_fields(papers, 2020), [(key, "test", "Old") for key in "cde"])
+    assert_same_rows(predict_fields(records(spark, *late), 2020), [(key, "test", None) for key in "cde"])
+    assert_same_rows(suggest_coauthors(papers, 2020, 5), [("Ann", 1, "Cy"), ("Cy", 1, "Ann")])

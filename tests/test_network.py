@@ -1,10 +1,11 @@
 """The network reports that SQL cannot state, against textbook algorithms."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from scholarspark.plans import citations, keywords, network
+from scholarspark.plans import citations, graphs, keywords, loading, network
+from scholarspark.plans.definitions import SQL_FOLDER
 from tests import brute_force
 from tests.comparing import assert_same_rows, select
 
@@ -89,3 +90,31 @@ def test_keyword_communities_are_connected_and_beat_grouping_by_field(spark, dat
     assert found == {keyword: name for keyword, (name, _) in brute_force.components(inside, found).items()}
     by_field = dict(select(data_dir, commonest_fields))
     assert brute_force.modularity(weights, found) >= brute_force.modularity(weights, by_field)
+
+
+def test_measures_of_the_keyword_graph(spark, data_dir):
+    edges = select(data_dir, (SQL_FOLDER / "export_keyword_publisher_graph.sql").read_text())
+    links = [(src, dst) for src, dst, *_, multiplicity in edges for _ in range(multiplicity)]
+    graph = brute_force.neighbours(links)
+    measures = brute_force.triangles(graph), brute_force.pagerank(graph, links, 10), brute_force.labels(links, 5)
+    expected = [(keyword, len(graph[keyword]), *(each[keyword] for each in measures)) for keyword in graph]
+    assert_same_rows(graphs.keyword_graph_measures(spark, data_dir), expected)
+
+
+def test_chains_of_matches_make_one_work(spark, data_dir):
+    rows = select(
+        data_dir,
+        """SELECT id, 'catalog', year FROM catalog_papers WHERE id IS NOT NULL
+        UNION SELECT id, 'harvest', year FROM harvest_papers WHERE id IS NOT NULL""",
+    )
+    matches = select(data_dir, (SQL_FOLDER / "cross_source_overlap.sql").read_text())
+    work_of = brute_force.components(brute_force.neighbours(each[:2] for each in matches), {row[0] for row in rows})
+    works, by_year = defaultdict(list), defaultdict(list)
+    for row in rows:
+        works[work_of[row[0]]].append(row)
+    for members in works.values():
+        ids, sources, years = map(set, zip(*members))
+        counts = 1, "catalog" in sources, "harvest" in sources, len(sources) == 2, len(ids)
+        by_year[min(years - {None}, default=None)].append(counts)
+    expected = [(year, *map(sum, zip(*counts))) for year, counts in by_year.items()]
+    assert_same_rows(loading.distinct_works_by_year(spark, data_dir), expected)

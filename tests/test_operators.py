@@ -113,7 +113,8 @@ def test_strongest_paths_look_past_known_targets(spark):
     known = {(owner, target) for owner in range(30) for target in draw.sample(range(64), 2 * owner)}
     expected = []
     for owner in range(30):
-        paths = [(-a * b, target) for start, via, a in first for stop, target, b in second if (start, stop) == (owner, via)]
+        weights = {via: strength for start, via, strength in first if start == owner}
+        paths = [(-weights[via] * strength, target) for via, target, strength in second if via in weights]
         best = {}
         for cost, target in sorted(paths):
             if (owner, target) not in known and len(best) < 3:

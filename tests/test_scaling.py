@@ -22,7 +22,8 @@ def physical_plan(result: DataFrame) -> str:
 
 def largest_task_share(result: DataFrame) -> float:
     """The part of all rows that the busiest task of the last stage produces."""
-    sizes = [row["count"] for row in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = result.select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -44,7 +45,8 @@ def test_scans_skip_wide_columns_and_filter_early(spark, small_dir, configure):
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit .* Partial", physical_plan(bibliometrics.top_authors_per_field(spark, small_dir)))
+    plan = physical_plan(bibliometrics.top_authors_per_field(spark, small_dir))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_both_sides_of_a_pair_join_share_one_shuffle(spark, small_dir):

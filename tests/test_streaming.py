@@ -1,5 +1,7 @@
 """The streaming jobs end with the batch result, however their input is divided and they are stopped."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -80,5 +82,6 @@ def test_files_are_loaded_once_and_copies_dropped_across_restarts(spark, tmp_pat
         for query in ingest.start_ingest(stream_lines(spark, landing), CATALOG, str(tmp_path)):
             query.awaitTermination()
     assert_same_rows(ingest.read_records(spark, str(tmp_path)).select("id", "doi"), [("a", None), ("a", "10.0/x")])
-    rejected = ingest.read_unreadable(spark, str(tmp_path)).selectExpr("substring_index(file_name, '/', -1)", "json_text")
-    assert_same_rows(rejected, [("first.json", "not json"), ("second.json", '{"id": "cut')])
+    rejected = ingest.read_unreadable(spark, str(tmp_path)).collect()
+    named = [(Path(file_name).name, text) for file_name, text in rejected]
+    assert_same_rows(named, [("first.json", "not json"), ("second.json", '{"id": "cut')])
