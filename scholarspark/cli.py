@@ -21,6 +21,7 @@ from scholarspark.sources.schemas import CATALOG, SOURCES, UPDATE_SCHEMA, Source
 from scholarspark.sources.tables import read_raw
 from scholarspark.streaming.ingest import start_ingest
 from scholarspark.streaming.live_tables import OF_RECORDS, OF_UPDATES
+from scholarspark.streaming.running import RunOptions
 
 _MODE = {"choices": get_args(SaveMode), "default": "error", "help": "what to do with existing output"}
 
@@ -68,28 +69,29 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_json(spark: SparkSession, options: Namespace) -> None:
     """Load JSON-lines files as they land, into one folder of clean records per source."""
-    queries = [
-        query
-        for source, path in _source_folders(options).items()
-        for query in start_ingest(
-            stream_lines(spark, path), source, f"{options.state_dir}/{source.name}", options.every
-        )
-    ]
-    for query in queries:
-        query.awaitTermination()
+    running = []
+    for source, path in _source_folders(options).items():
+        running += start_ingest(stream_lines(spark, path), source, f"{options.state_dir}/{source.name}", _run(options))
+    # Waiting for each in turn, a second at a time, raises the error of whichever fails first.
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
 
 
 def _stream_records(spark: SparkSession, options: Namespace) -> None:
     """Keep a summary current while Parquet files of raw rows land."""
     folders = _source_folders(options)
     raw = {source: spark.readStream.schema(source.schema).parquet(folders[source]) for source in folders}
-    OF_RECORDS[options.table].start(unify(raw), options.state_dir, options.every).awaitTermination()
+    OF_RECORDS[options.table].start(unify(raw), options.state_dir, _run(options)).awaitTermination()
 
 
 def _stream_updates(spark: SparkSession, options: Namespace) -> None:
     """Keep a summary current while Parquet files of catalog updates land."""
     updates = spark.readStream.schema(UPDATE_SCHEMA).parquet(options.updates_dir)
-    OF_UPDATES[options.table].start(updates, options.state_dir, options.every).awaitTermination()
+    OF_UPDATES[options.table].start(updates, options.state_dir, _run(options)).awaitTermination()
+
+
+def _run(options: Namespace) -> RunOptions:
+    return RunOptions(options.every, options.state_partitions)
 
 
 def _source_folders(options: Namespace) -> dict[Source, str]:
@@ -160,4 +162,5 @@ def _parser() -> ArgumentParser:
     for each in (lines, records, updates):
         each.add_argument("state_dir", help="holds the results and the checkpoints; reuse it to resume")
         each.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and end")
+        each.add_argument("--state-partitions", metavar="N", type=int, help="fixed by the first run")
     return parser

@@ -25,12 +25,12 @@ def has_element(array: str) -> Column:
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
-    """A 32-byte digest shared by rows that are equal in all of ``columns``.
+    """A 16-byte digest shared by rows that are equal in all of ``columns``.
 
     Copies can then be found without shuffling abstracts. The digest is taken of the row's JSON
     because Spark's row hashes skip nulls and so cannot tell ``[a, null]`` from ``[a]``.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32))
 
 
 def utc_date(timestamp: str) -> Column:

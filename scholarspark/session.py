@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every change to an adaptive plan is described in text, which is slow in full detail.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.session.timeZone": "UTC",
     # Joins on hot keys count on adaptive execution to split their largest partitions.
     "spark.sql.adaptive.enabled": "true",

@@ -6,12 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from scholarspark.corpus.records import clean
 from scholarspark.sources.json_lines import parse_lines, unreadable_lines
 from scholarspark.sources.schemas import CATALOG, Source
-from scholarspark.streaming.running import start
+from scholarspark.streaming.running import CATCH_UP, RunOptions, start
 
 
-def start_ingest(
-    lines: DataFrame, source: Source, folder: str, every: str | None = None
-) -> list[StreamingQuery]:
+def start_ingest(lines: DataFrame, source: Source, folder: str, run: RunOptions = CATCH_UP) -> list[StreamingQuery]:
     """Append new clean records to ``<folder>/records`` and bad lines to ``<folder>/unreadable``.
 
     ``lines`` comes from ``stream_lines``. The state is one digest per record. Spark's file sink
@@ -24,7 +22,7 @@ def start_ingest(
     queries = []
     for name, rows in outputs.items():
         writer = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
-        queries.append(start(lines.sparkSession, writer, f"{folder}/checkpoints/{name}", every))
+        queries.append(start(lines.sparkSession, writer, f"{folder}/checkpoints/{name}", run))
     return queries
 
 

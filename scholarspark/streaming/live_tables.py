@@ -17,7 +17,7 @@ from scholarspark.functions.records import utc_date
 from scholarspark.jobs.catalog_updates import update_order
 from scholarspark.operators.pairs import pairs_in_list
 from scholarspark.sources.versioned_table import VersionedTable
-from scholarspark.streaming.running import start
+from scholarspark.streaming.running import CATCH_UP, RunOptions, start
 
 LATE_AFTER_HOURS = 24
 
@@ -101,7 +101,7 @@ class LiveTable:
     summarize: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
 
-    def start(self, stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, folder: str, run: RunOptions = CATCH_UP) -> StreamingQuery:
         """Upsert the rows that each batch changes into ``<folder>/table``.
 
         A batch is stored under its own number, so one that is replayed after a stop counts once.
@@ -112,7 +112,7 @@ class LiveTable:
             .writeStream.outputMode("update")
             .foreachBatch(lambda changed, batch_id: table.upsert(changed, version=batch_id))
         )
-        return start(stream.sparkSession, writer, f"{folder}/checkpoint", every)
+        return start(stream.sparkSession, writer, f"{folder}/checkpoint", run)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The summary as of the last finished batch."""

@@ -1,28 +1,52 @@
 """Starting streaming queries in the same way everywhere."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# These jobs recognise a repeat however late it comes, so their state has no watermark and only
+# grows. It is kept in RocksDB, off the heap, unless the session names another store.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that carries on from ``checkpoint``.
+@dataclass(frozen=True)
+class RunOptions:
+    """How a stream runs.
 
     With ``every``, such as ``"5 minutes"``, it runs until it is stopped. Without, it works off what
-    has arrived and ends.
-
-    These jobs recognise a repeat however late it comes, so their state has no watermark and only
-    grows. It is kept in RocksDB, off the heap, unless the session names another store.
+    has arrived and ends. Its first run fixes the ``state_partitions`` for good; they default to the
+    session's shuffle partitions.
     """
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        return writer.start()
-    # A query copies the session's settings as it starts.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = RunOptions()
+
+
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, run: RunOptions) -> StreamingQuery:
+    """Start a query that carries on from ``checkpoint``."""
+    trigger = {"availableNow": True} if run.every is None else {"processingTime": run.every}
+    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
+    if run.state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
+    # A query copies the session's settings as it starts, so they can be put back at once.
+    before = _exchange(spark, settings)
     try:
-        return writer.start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        _exchange(spark, before)
+
+
+def _exchange(spark: SparkSession, settings: dict[str, str | None]) -> dict[str, str | None]:
+    """Apply ``settings``, in which None means unset, and return what they replaced."""
+    replaced = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+    return replaced

@@ -15,8 +15,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.ui.retainedExecutions": "1",
         # The jobs are too small to repay large memory pages or the optimising compiler.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",
