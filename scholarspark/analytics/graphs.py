@@ -64,50 +64,41 @@ def standard_graphs(field: str = FIELD) -> list[GraphSpec]:
     return [AUTHOR_FIELD, AUTHOR_KEYWORD, KEYWORD_FIELD, keyword_publisher(field)]
 
 
+def build_graph(records: DataFrame, spec: GraphSpec) -> Graph:
+    """The edges, and as vertices each distinct node (``id``) and attributes that an edge starts from.
+
+    Nearly every record is alone: no other has its id or, where the graph carries them, its paper
+    attributes. Its links then follow from its own lists, without a join, and are the same in both
+    directions. With paper attributes, its vertices and edges need no aggregation either, since no
+    other record can give the same. Only the remaining records are pooled by id.
+    """
+    rows = materialize(_mark_alone(_graph_records(records, spec), spec), partition_by=["alone"])
+    alone, pooled = rows.where("alone"), rows.where("NOT alone")
+    own_vertices = _vertices(alone.where(F.array_size(LIST_OF[spec.node]) > 1), spec)
+    pooled_vertices = _vertices(_of_linked_papers(pooled, spec), spec)
+    own_links, pooled_links = _own_links(alone, spec), _one_way(_pooled_links(pooled, spec))
+    if spec.paper_attributes:
+        edges = both_directions(own_links).union(_collapse(pooled_links, spec))
+        return Graph(own_vertices.union(pooled_vertices.distinct()), edges)
+    edges = _collapse(_two_way(own_links).unionByName(pooled_links), spec)
+    return Graph(own_vertices.union(pooled_vertices).distinct(), edges)
+
+
 def _graph_records(records: DataFrame, spec: GraphSpec) -> DataFrame:
-    """The id and the graph's columns of the records that have them all, with lists as sorted sets."""
+    """The distinct ids and graph's columns of the records that have them all, with lists as sorted sets."""
     if spec.field is not None:
         records = in_field(records, spec.field)
     lists = [LIST_OF[name] for name in spec.columns if name in LIST_OF]
-    values = [name for name in spec.columns if name not in LIST_OF]
+    values = [name for name in ("id", *spec.columns) if name not in LIST_OF]
     sets = [F.sort_array(F.array_distinct(name)).alias(name) for name in lists]
     filled = reduce(operator.and_, (F.array_size(name) > 0 for name in lists))
-    return records.where(filled).dropna(subset=values or ["id"]).select("id", *values, *sets)
-
-
-def build_vertices(records: DataFrame, spec: GraphSpec) -> DataFrame:
-    """Each distinct node, as ``id``, and attributes that some edge starts from.
-
-    A node has an edge if its paper has a second node, so no pairs are needed to tell.
-    """
-    rows = _graph_records(records, spec)
-    nodes = LIST_OF[spec.node]
-    has_two = F.min(F.array_min(nodes)) < F.max(F.array_max(nodes))
-    linked = split_join(rows, rows.groupBy("id").agg(has_two.alias("two")).where("two"), "id", "left_semi")
-    occurrences = explode_lists(linked, spec.node, *spec.attributes)
-    return occurrences.select(F.col(spec.node).alias("id"), *spec.attributes).distinct()
-
-
-def build_edges(records: DataFrame, spec: GraphSpec) -> DataFrame:
-    """``src, dst, relationship``, the attributes, ``n_papers`` and ``multiplicity``.
-
-    Nearly every record is alone: no other has its id or, where edges carry them, its paper
-    attributes. Its links then follow from its own lists, without a join, and are the same in both
-    directions. With paper attributes they are finished edges too, since no other record can add to
-    them. Only the remaining records are pooled by id.
-    """
-    rows = _mark_alone(materialize(_graph_records(records, spec).distinct()), spec)
-    own, pooled = _own_links(rows.where("alone"), spec), _pooled_links(rows.where("NOT alone"), spec)
-    if spec.paper_attributes:
-        return both_directions(own).union(_collapse(_one_way(pooled), spec))
-    return _collapse(_two_way(own).unionByName(_one_way(pooled)), spec)
+    return records.where(filled).dropna(subset=values).select(*values, *sets).distinct()
 
 
 def _mark_alone(rows: DataFrame, spec: GraphSpec) -> DataFrame:
     """Add ``alone``. A collision of hashes only sends a record the longer way."""
     keys = [F.xxhash64(*columns) for columns in (["id"], spec.paper_attributes) if columns]
-    counts = rows.select(F.explode(F.array(*keys)).alias("key")).groupBy("key").count()
-    repeated = materialize(counts.where(F.col("count") > 1))
+    repeated = rows.select(F.explode(F.array(*keys)).alias("key")).groupBy("key").count().where("count > 1")
     marked = rows.withColumn("alone", F.lit(True))
     for key in keys:
         marked = split_join(marked.withColumn("key", key), repeated, "key", "left")
@@ -115,6 +106,17 @@ def _mark_alone(rows: DataFrame, spec: GraphSpec) -> DataFrame:
     return marked
 
 
+def _of_linked_papers(rows: DataFrame, spec: GraphSpec) -> DataFrame:
+    """The rows of papers with two different nodes, which can be told without pairing them."""
+    nodes = LIST_OF[spec.node]
+    has_two = F.min(F.array_min(nodes)) < F.max(F.array_max(nodes))
+    return split_join(rows, rows.groupBy("id").agg(has_two.alias("two")).where("two"), "id", "left_semi")
+
+
+def _vertices(rows: DataFrame, spec: GraphSpec) -> DataFrame:
+    return explode_lists(rows, spec.node, *spec.attributes).select(F.col(spec.node).alias("id"), *spec.attributes)
+
+
 def _own_links(rows: DataFrame, spec: GraphSpec) -> DataFrame:
     """What each record that is alone adds to its edges, in the direction ``src < dst`` only."""
     sizes = (F.array_size(LIST_OF[name]) for name in spec.columns[1:] if name in LIST_OF)
@@ -134,10 +136,12 @@ def _pooled_links(rows: DataFrame, spec: GraphSpec) -> DataFrame:
 
 
 def _two_way(links: DataFrame) -> DataFrame:
+    """Links ``src < dst`` that count as much in the direction back."""
     return links.withColumns({f"{name}_back": F.col(name) for name in _COUNTS})
 
 
 def _one_way(links: DataFrame) -> DataFrame:
+    """Directed links as ``src < dst``, counting either forward or back."""
     forward = F.col("src") < F.col("dst")
     return links.withColumns(
         {"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.analytics.graphs import AUTHOR_FIELD, build_edges
+from scholarspark.analytics.graphs import AUTHOR_FIELD, build_graph
 from scholarspark.corpus.records import clean
 from scholarspark.operators.joins import split_join
 from scholarspark.sources.schemas import CATALOG
@@ -100,4 +100,4 @@ class StoredAuthorGraph:
 
     @staticmethod
     def _edges(catalog: DataFrame) -> DataFrame:
-        return build_edges(clean(catalog, CATALOG), AUTHOR_FIELD)
+        return build_graph(clean(catalog, CATALOG), AUTHOR_FIELD).edges

@@ -6,16 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.analytics.graphs import GraphSpec, build_edges, build_vertices, standard_graphs
+from scholarspark.analytics.graphs import GraphSpec, build_graph, standard_graphs
 from scholarspark.corpus.records import unify
 from scholarspark.defaults import FIELD
 from scholarspark.graph.property_graph import Graph
 from scholarspark.jobs.ingest import ingest
-from scholarspark.sources.outputs import SaveMode, pending_outputs, save_outputs
+from scholarspark.sources.outputs import SaveMode, pending_outputs, save_outputs, side_by_side
 from scholarspark.sources.schemas import CATALOG, HARVEST
 
-_BUILDERS = {"vertices": build_vertices, "edges": build_edges}
-
 
 def export_graphs(
     records: DataFrame,
@@ -24,22 +22,27 @@ def export_graphs(
     mode: SaveMode = "error",
     parts: Sequence[str] = Graph._fields,
 ) -> list[str]:
-    """Write the graphs and return the outputs that this call wrote.
+    """Build and write the graphs, and return the outputs that this call wrote.
 
     After a stop, ``mode="resume"`` leaves finished outputs untouched and writes the rest anew.
     """
-    builders = {
-        f"{spec.name}/{part}": partial(_BUILDERS[part], records, spec) for spec in specs for part in parts
-    }
-    return save_outputs(records.sparkSession, folder, builders, mode)
-
-
-def save_graph(graph: Graph, folder: str, name: str, mode: SaveMode = "error") -> Graph:
-    """Write any graph in the same layout, and return it as read back."""
-    spark = graph.edges.sparkSession
-    builders = {f"{name}/vertices": lambda: graph.vertices, f"{name}/edges": lambda: graph.edges}
-    save_outputs(spark, folder, builders, mode)
-    return read_graph(spark, folder, name)
+    spark = records.sparkSession
+    outputs = {f"{spec.name}/{part}": spec for spec in specs for part in parts}
+    pending = pending_outputs(spark, folder, list(outputs), mode)
+
+    def export(spec: GraphSpec) -> None:
+        save_graph(build_graph(records, spec), folder, spec.name, mode, parts)
+
+    side_by_side(spark, export, dict.fromkeys(outputs[name] for name in pending))
+    return pending
+
+
+def save_graph(
+    graph: Graph, folder: str, name: str, mode: SaveMode = "error", parts: Sequence[str] = Graph._fields
+) -> None:
+    """Write the vertices and the edges of any graph, or only one of these ``parts``."""
+    builders = {f"{name}/{part}": partial(getattr, graph, part) for part in parts}
+    save_outputs(graph.edges.sparkSession, folder, builders, mode)
 
 
 def read_graph(spark: SparkSession, folder: str, name: str) -> Graph:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scholarspark.analytics import graphs
 from scholarspark.corpus.records import load_records
 from scholarspark.defaults import EDGE_FILTER, FIELD, SHARED_FIELDS
-from scholarspark.graph.property_graph import Graph, Measures
+from scholarspark.graph.property_graph import Measures
 from scholarspark.jobs.graph_export import export_graphs, read_graph, read_vertices, save_graph
 from scholarspark.sources.outputs import SaveMode, output_folder
 from scholarspark.sources.schemas import CATALOG
@@ -72,8 +72,9 @@ def year_volume_graph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: SaveMode = "error"
 ) -> DataFrame:
     """Save the graph with a vertex per year and the year's volume on a loop, and return the loops."""
-    graph = graphs.year_volume(load_records(spark, data_dir))
-    return save_graph(graph, output_folder(spark, output_dir), "year_volume", mode).edges
+    folder = output_folder(spark, output_dir)
+    save_graph(graphs.year_volume(load_records(spark, data_dir)), folder, "year_volume", mode)
+    return read_graph(spark, folder, "year_volume").edges
 
 
 def year_volume_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def year_volume_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_count_by_relationship(spark: SparkSession, data_dir: str, condition: str = EDGE_FILTER) -> DataFrame:
     """Count the links and author pairs in the graph by field that meet an SQL condition."""
-    edges = graphs.build_edges(load_records(spark, data_dir, CATALOG), graphs.AUTHOR_FIELD)
+    edges = graphs.build_graph(load_records(spark, data_dir, CATALOG), graphs.AUTHOR_FIELD).edges
     return graphs.count_edges(edges, condition)
 
 
@@ -91,13 +92,12 @@ def pairs_with_all_relationships(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = SHARED_FIELDS
 ) -> DataFrame:
     """Count the ordered pairs of authors who have written together in every one of some fields."""
-    edges = graphs.build_edges(load_records(spark, data_dir, CATALOG), graphs.AUTHOR_FIELD)
+    edges = graphs.build_graph(load_records(spark, data_dir, CATALOG), graphs.AUTHOR_FIELD).edges
     return graphs.count_pairs_with_all(edges, fields)
 
 
 def keyword_graph_measures(spark: SparkSession, data_dir: str, field: str = FIELD) -> DataFrame:
     """Give each keyword in one field's graph by publisher its degree, triangles, PageRank and community."""
-    records, spec = load_records(spark, data_dir, CATALOG), graphs.keyword_publisher(field)
-    measures = Measures(Graph(graphs.build_vertices(records, spec), graphs.build_edges(records, spec)))
+    measures = Measures(graphs.build_graph(load_records(spark, data_dir, CATALOG), graphs.keyword_publisher(field)))
     joined = measures.triangle_count().join(measures.pagerank(), "id").join(measures.label_propagation(), "id")
     return joined.withColumnRenamed("id", "keyword")

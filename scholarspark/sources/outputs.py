@@ -1,8 +1,8 @@
 """Writing the Parquet outputs of a job."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Literal, get_args
+from typing import Literal, TypeVar, get_args
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from scholarspark.sources.folders import Folder
 from scholarspark.sources.scratch import scratch_folder
 
 SaveMode = Literal["error", "overwrite", "resume"]
+T = TypeVar("T")
 
-CONCURRENT_WRITES = 4
+CONCURRENT_JOBS = 4
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -44,16 +45,20 @@ def save_outputs(
 ) -> list[str]:
     """Write each builder's table to ``folder/<name>`` and return the names written.
 
-    A builder is called only if its output is pending. Several outputs are written at a time, so
-    the last tasks of one do not leave the cluster idle.
+    A builder is called only if its output is pending.
     """
 
     def write(name: str) -> None:
         builders[name]().write.mode("error" if mode == "error" else "overwrite").parquet(f"{folder}/{name}")
 
     names = pending_outputs(spark, folder, list(builders), mode)
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in names]
-    for finished in writes:
-        finished.result()
+    side_by_side(spark, write, names)
     return names
+
+
+def side_by_side(spark: SparkSession, job: Callable[[T], object], arguments: Iterable[T]) -> None:
+    """Run ``job`` for each argument, a few at a time, so that the last tasks of one leave no cores idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+    for finished in started:
+        finished.result()

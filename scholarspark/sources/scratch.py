@@ -73,14 +73,14 @@ class Snapshot:
         self.folder.remove()
 
 
-def _store(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` now, once, for a plan that uses them more than once."""
-    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+    return _store(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
 
 
 def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:

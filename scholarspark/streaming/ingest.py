@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scholarspark.corpus.records import clean
 from scholarspark.sources.json_lines import parse_lines, unreadable_lines
 from scholarspark.sources.schemas import CATALOG, Source
+from scholarspark.streaming.repeats import drop_repeats
 from scholarspark.streaming.running import CATCH_UP, RunOptions, start
 
 
@@ -16,7 +17,7 @@ def start_ingest(lines: DataFrame, source: Source, folder: str, run: RunOptions
     commits each batch exactly once, so a restart with the same folder loses and repeats nothing.
     """
     outputs = {
-        "records": clean(parse_lines(lines, source), source).dropDuplicates(["record_key"]),
+        "records": drop_repeats(clean(parse_lines(lines, source), source), "record_key"),
         "unreadable": unreadable_lines(lines),
     }
     queries = []

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scholarspark.corpus.records import explode_lists, flat_row_count
-from scholarspark.functions.records import utc_date
+from scholarspark.functions.records import fingerprint, utc_date
 from scholarspark.jobs.catalog_updates import update_order
 from scholarspark.operators.pairs import pairs_in_list
 from scholarspark.sources.versioned_table import VersionedTable
+from scholarspark.streaming.repeats import drop_repeats, thin_out
 from scholarspark.streaming.running import CATCH_UP, RunOptions, start
 
 LATE_AFTER_HOURS = 24
@@ -24,9 +25,9 @@ LATE_AFTER_HOURS = 24
 
 def year_field_counts(records: DataFrame) -> DataFrame:
     """``year, fos, n_papers, n_rows``, as ``count_papers`` gives them."""
-    weighted = records.select("record_key", "id", "year", "fos", flat_row_count("fos").alias("n_rows"))
-    rows = explode_lists(weighted.drop("id").dropDuplicates(["record_key"]), "fos").drop("record_key")
-    papers = explode_lists(weighted, "fos").select("year", "fos", "id").dropDuplicates()
+    weighted = records.select("record_key", "year", "fos", flat_row_count("fos").alias("n_rows"))
+    rows = explode_lists(drop_repeats(weighted, "record_key"), "fos").drop("record_key")
+    papers = drop_repeats(explode_lists(records, "fos").select("year", "fos", "id"), "year", "fos", "id")
     return (
         rows.unionByName(papers, allowMissingColumns=True)
         .groupBy("year", "fos")
@@ -36,7 +37,9 @@ def year_field_counts(records: DataFrame) -> DataFrame:
 
 def coauthor_links(records: DataFrame) -> DataFrame:
     """``src, dst, n_papers, first_year, last_year`` for the names that share a single record."""
-    pairs = pairs_in_list(records.select("id", "year", "authors"), "authors")
+    columns = ("id", "year", "authors")
+    bylines = thin_out(records.select(*columns, fingerprint(columns).alias("byline")), "byline")
+    pairs = pairs_in_list(bylines.drop("byline"), "authors")
     return (
         pairs.drop("year")
         .dropDuplicates()
@@ -58,8 +61,7 @@ def current_records(updates: DataFrame) -> DataFrame:
     reported_at = F.when(~F.col("withdrawn") & F.col("n_citation").isNotNull(), update_order())
     gain = F.max_by("n_citation", reported_at) - F.min_by("n_citation", reported_at)
     return (
-        updates.where(F.col("id").isNotNull())
-        .dropDuplicates(["update_id"])
+        drop_repeats(updates.where(F.col("id").isNotNull()), "update_id")
         .groupBy("id")
         .agg(
             F.max_by(F.struct(*updates.columns), update_order()).alias("latest"),
@@ -80,10 +82,10 @@ def daily_changes(updates: DataFrame) -> DataFrame:
         "withdrawn",
         (delay > LATE_AFTER_HOURS * 3_600 * 1_000_000).alias("late"),
     )
+    papers = drop_repeats(dated.select("change_date", "id"), "change_date", "id")
     return (
-        dated.drop("id")
-        .dropDuplicates(["update_id"])
-        .unionByName(dated.select("change_date", "id").dropDuplicates(), allowMissingColumns=True)
+        drop_repeats(dated.drop("id"), "update_id")
+        .unionByName(papers, allowMissingColumns=True)
         .groupBy("change_date")
         .agg(
             F.count("update_id").alias("n_updates"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from scholarspark.analytics.graphs import AUTHOR_FIELD, build_edges, standard_graphs
+from scholarspark.analytics.graphs import AUTHOR_FIELD, build_graph, standard_graphs
 from scholarspark.corpus.records import clean, load_records
 from scholarspark.jobs.catalog_updates import StoredAuthorGraph, StoredCatalog
 from scholarspark.jobs.graph_export import export_graphs, read_graph
@@ -109,7 +109,7 @@ def test_a_refreshed_graph_equals_a_rebuilt_one_even_if_refreshed_twice(spark, o
         before, applied = merged.read(), merged.merge(delivery)
         changed = graph.refresh(before, applied, version)
     assert_same_rows(graph.refresh(before, applied, version), changed)
-    assert_same_rows(graph.read(), build_edges(clean(merged.read(), CATALOG), AUTHOR_FIELD))
+    assert_same_rows(graph.read(), build_graph(clean(merged.read(), CATALOG), AUTHOR_FIELD).edges)
 
 
 def test_a_table_takes_upserts_deletions_and_null_keys_through_compaction(spark, tmp_path):

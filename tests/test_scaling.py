@@ -14,6 +14,7 @@ from scholarspark.operators.overlap import overlapping_sets
 from scholarspark.operators.pairs import ordered_pairs, partner_counts
 from scholarspark.plans import bibliometrics, counts, loading, network
 from scholarspark.sources.scratch import shared_root, snapshot
+from scholarspark.streaming.repeats import thin_out
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -95,6 +96,12 @@ def test_one_enormous_group_is_never_paired_up(spark):
     assert partner_counts(everyone, "team", "member").select("n_partners").distinct().collect() == [(199_999,)]
 
 
+def test_copies_are_thinned_out_before_a_stream_s_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 > 0, NULL, id) AS key", "array(id) AS payload")
+    thinned = thin_out(rows, "key")
+    assert thinned.agg(F.count("key"), F.count_if(F.isnull("key"))).first() == (10_000, 3)
+
+
 def test_intermediates_lie_in_the_shared_folder_until_discarded(spark):
     stored = snapshot(spark.range(5), total=F.sum("id"))
     folder = Path(stored.folder.path)
