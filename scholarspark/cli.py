@@ -6,7 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.corpus.records import unify
 from scholarspark.defaults import FIELD
@@ -15,7 +15,7 @@ from scholarspark.jobs.graph_export import corpus_to_graphs
 from scholarspark.jobs.ingest import ingest
 from scholarspark.plans.index import REPORTS
 from scholarspark.session import build_session
-from scholarspark.sources.json_lines import stream_lines
+from scholarspark.sources.json_lines import parse_lines, stream_lines
 from scholarspark.sources.outputs import SaveMode, save_outputs
 from scholarspark.sources.schemas import CATALOG, SOURCES, UPDATE_SCHEMA, Source
 from scholarspark.sources.tables import read_raw
@@ -78,9 +78,14 @@ def _stream_json(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream_records(spark: SparkSession, options: Namespace) -> None:
-    """Keep a summary current while Parquet files of raw rows land."""
-    folders = _source_folders(options)
-    raw = {source: spark.readStream.schema(source.schema).parquet(folders[source]) for source in folders}
+    """Keep a summary current while files of papers land, as JSON lines or as Parquet."""
+
+    def stream(source: Source, path: str) -> DataFrame:
+        if options.format == "json":
+            return parse_lines(stream_lines(spark, path), source)
+        return spark.readStream.schema(source.schema).parquet(path)
+
+    raw = {source: stream(source, path) for source, path in _source_folders(options).items()}
     OF_RECORDS[options.table].start(unify(raw), options.state_dir, _run(options)).awaitTermination()
 
 
@@ -150,6 +155,7 @@ def _parser() -> ArgumentParser:
     lines = command("stream-json", _stream_json)
     records = command("stream-records", _stream_records)
     records.add_argument("table", choices=OF_RECORDS)
+    records.add_argument("--format", choices=("json", "parquet"), default="json")
     updates = command("stream-updates", _stream_updates)
     updates.add_argument("table", choices=OF_UPDATES)
     updates.add_argument("updates_dir")

@@ -88,8 +88,8 @@ def corpus_to_graphs(
 ) -> DataFrame:
     """The whole job: load both folders of JSON lines, clean and unify them, and save four graphs.
 
-    The parsed tables go to ``<output_dir>/corpus`` and the graphs to ``<output_dir>/graphs``. Row
-    counts are logged, and the graphs' sizes are returned.
+    The parsed tables and their row counts go to ``<output_dir>/corpus``, and the graphs to
+    ``<output_dir>/graphs``. The graphs' sizes are returned.
     """
     specs, graph_dir = standard_graphs(field), f"{output_dir}/graphs"
     # Refuse before the load starts, rather than after it.

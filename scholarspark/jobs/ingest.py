@@ -1,5 +1,6 @@
 """Loading deliveries of JSON-lines files into a data folder, on which every report can then run."""
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.analytics.counts import stage_counts
 from scholarspark.corpus.records import FLAT_COLUMNS, LIST_OF, clean, flatten
+from scholarspark.sources.folders import Folder
 from scholarspark.sources.json_lines import parse_lines, read_lines, unreadable_lines
 from scholarspark.sources.outputs import SaveMode, save_outputs
 from scholarspark.sources.schemas import Source
@@ -35,7 +37,8 @@ def ingest(
 ) -> Load:
     """Parse each source's folder of JSON-lines files once, into ``<source>_papers.parquet``.
 
-    Lines that cannot be read go to ``<source>_unreadable.parquet`` with the name of their file.
+    Lines that cannot be read go to ``<source>_unreadable.parquet`` with the name of their file. The
+    latest load's raw, flat and unified row counts are logged and kept in ``row_counts.json``.
     """
     builders = {}
     for source, path in deliveries.items():
@@ -46,5 +49,6 @@ def ingest(
 
     raw = {source: read_raw(spark, data_dir, source) for source in deliveries}
     row_counts = dict(sorted(stage_counts(raw).collect()))
+    Folder(spark, data_dir).write_note("row_counts.json", json.dumps(row_counts, indent=2))
     log.info("Loaded %s: %s", data_dir, row_counts)
     return Load(raw, row_counts)

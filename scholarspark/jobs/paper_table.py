@@ -1,4 +1,4 @@
-"""The published table of cleaned records, for readers who do not use this library."""
+"""The published table of both sources' cleaned records, ready for questions that no report answers."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -21,6 +21,9 @@ PRIOR_PAPERS = 2
 # A clue speaks for a field only if it raises the field's probability by at least this much.
 MIN_EVIDENCE = 0.1
 
+# Evidence is weighed by a field's usual share to this power, since a broad field is the safer guess.
+BREADTH_PREFERENCE = 0.25
+
 
 def predict_fields(records: DataFrame, holdout_year: int) -> DataFrame:
     """``id, role, predicted_fos`` for the papers that the model has not learned from.
@@ -66,5 +69,5 @@ def _learn(clues: DataFrame, labels: DataFrame, usual: DataFrame) -> DataFrame:
     return (
         split_join(split_join(together, seen, "clue"), usual, "fos")
         .where(evidence >= MIN_EVIDENCE)
-        .select("clue", "fos", (evidence * F.sqrt(F.sqrt("usual"))).cast("decimal(8, 7)").alias("evidence"))
+        .select("clue", "fos", (evidence * F.pow("usual", BREADTH_PREFERENCE)).cast("decimal(8, 7)").alias("evidence"))
     )

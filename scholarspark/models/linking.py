@@ -95,10 +95,10 @@ def _refinements() -> list[Column]:
 def _evidence() -> Column:
     """How descriptions ``h`` and ``c`` compare: from -1 for a conflict to 1, and 0 where unknown."""
     titles = trigrams("h.title"), trigrams("c.title")
-    lengths = F.length("h.title"), F.length("c.title")
+    length_ratio = F.length("h.title") / F.length("c.title")
     agreements = [
         containment(*titles),
-        F.least(*lengths) / F.greatest(*lengths) + 0 * lengths[0] * lengths[1],
+        F.least(length_ratio, 1 / length_ratio),
         containment("h.families", "c.families"),
         containment("h.keywords", "c.keywords"),
         containment(trigrams("h.venue"), trigrams("c.venue")),

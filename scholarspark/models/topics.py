@@ -18,6 +18,7 @@ ITERATIONS = 20
 
 def cluster_topics(records: DataFrame, topics: int, seed: int = 0) -> DataFrame:
     """``id, topic``, numbered from 0 and learned from the pooled titles and keywords alone."""
+    # Hashing before pooling bounds the set, however many records share an id.
     term = F.pmod(F.hash("term"), F.lit(4 * DIMENSIONS))
     papers = snapshot(
         records.select("id", F.explode_outer(terms()).alias("term"))

@@ -12,7 +12,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.joins import split_join, tiled_join
+from scholarspark.operators.joins import split_join, tiled_join, tiled_self_join
 from scholarspark.operators.overlap import jaccard
 from scholarspark.operators.pairs import unordered_pairs
 from scholarspark.sources.scratch import materialize, snapshot
@@ -32,7 +32,8 @@ def similar_sets(memberships: DataFrame, owner: str, item: str, min_jaccard: flo
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    held = materialize(memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item")))
+    # With a set's items stored together, its wide signature is shuffled once and not once per task.
+    held = materialize(memberships.select(owner, item).toDF("owner", "item").hint("rebalance", "owner"))
     sets = materialize(_signatures(held).where(F.col("size") >= min_size))
     leaders = snapshot(sets.groupBy("digest", "size", "signature").agg(F.min("owner").alias("leader")))
     bands = _bands(min_jaccard, max(MIN_BANDS, round(leaders.count**0.25)))
@@ -84,7 +85,9 @@ def _candidates(leaders: DataFrame, bands: list[list[int]], min_jaccard: float)
     key = F.xxhash64("band", *(F.expr(f"signature[band[{index}]]") for index in range(len(bands[0]))))
     positions = F.from_json(F.lit(str(bands)), "array<array<int>>")
     keyed = leaders.withColumn("band", F.explode(positions)).select("leader", key.alias("key"))
-    pairs = unordered_pairs(keyed, "key", "leader").select("src", "dst").distinct()
+    shared = split_join(keyed, keyed.groupBy("key").count().where("count > 1"), "key")
+    met = tiled_self_join(shared, "key", size="count").where("leader_a < leader_b")
+    pairs = met.selectExpr("leader_a AS src", "leader_b AS dst").distinct()
     for end in ("src", "dst"):
         sized = leaders.select(F.col("leader").alias(end), F.struct("size", "leader").alias(f"{end}_set"))
         pairs = split_join(pairs, sized, end)

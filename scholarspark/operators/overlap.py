@@ -25,7 +25,7 @@ def overlapping_sets(memberships: DataFrame, owner: str, item: str, min_shared:
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    held = materialize(memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item")))
+    held = materialize(memberships.select(owner, item).toDF("owner", "item"))
     sets = materialize(_summaries(held, min_shared - 1))
     candidates = materialize(_candidates(held, sets, min_shared))
     return (

@@ -1,12 +1,15 @@
 """The strongest two-step paths from each owner, found without listing all paths through a hub."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.ranking import number_rows, top_per_group
 from scholarspark.sources.scratch import materialize
 
+# How many of an owner's vias are tried first. This changes the work and never the result.
+OPENING_VIAS = 2
+
 
 def strongest_paths(first: DataFrame, second: DataFrame, known: DataFrame, count: int) -> DataFrame:
     """``owner, target, score, position``: each owner's ``count`` best targets that are not ``known``.
@@ -15,40 +18,29 @@ def strongest_paths(first: DataFrame, second: DataFrame, known: DataFrame, count
     has ``owner, target``; none repeats a pair, and strengths are positive. A target's score is the
     greatest product of strengths on a path to it, and ties go to the smaller target.
 
-    The result is exact. The few strongest targets of every ``via`` set a bar for each owner. A
-    list is read further only if its next entry could reach that bar, and then no further than the
-    owner's known targets could push the wanted ones down.
+    The result is exact. Each via's targets are sorted into pages of doubling length. The first pages
+    of an owner's most promising vias set a bar. Any page is then read only if its best entry reaches
+    that bar, and only as far down the list as the owner's known targets could push the wanted ones.
     """
-    head = 2 * count
     first, known = materialize(first.withColumnRenamed("strength", "weight")), materialize(known)
-    ranked = materialize(number_rows(second, "via", [F.desc("strength"), "target"]))
+    page = F.length(F.bin(F.expr(f"(position - 1) DIV {count}")))
+    entries = materialize(number_rows(second, "via", [F.desc("strength"), "target"]).withColumn("page", page))
     score = F.col("weight") * F.col("strength")
 
     def best(paths: DataFrame) -> DataFrame:
-        scored = paths.groupBy("owner", "target").agg(F.max("score").alias("score"))
+        scored = paths.groupBy("owner", "target").agg(F.max(score).alias("score"))
         new = scored.join(known, ["owner", "target"], "left_anti")
         return top_per_group(new, "owner", [F.desc("score"), "target"], count)
 
-    heads = split_join(first, ranked.where(F.col("position") <= head), "via")
-    leaders = materialize(best(heads.withColumn("score", score)))
-
+    promises = split_join(first, entries.where(F.col("position") == count).select("via", "strength"), "via")
+    opening = top_per_group(promises, "owner", [score.desc(), "via"], OPENING_VIAS).select(*first.columns)
+    leaders = best(split_join(opening, entries.where("page = 1"), "via"))
     bars = leaders.where(F.col("position") == count).select("owner", F.col("score").alias("bar"))
-    following = ranked.where(F.col("position") == head + 1).select("via", "strength")
-    reaches_bar = F.isnull("bar") | (score >= F.col("bar"))
-    unsettled = split_join(split_join(first, following, "via"), bars, "owner", "left").where(reaches_bar)
-    requests = (
-        split_join(unsettled, known.groupBy("owner").count(), "owner", "left")
-        .withColumn("depth", count + F.coalesce("count", F.lit(0)))
-        .where(F.col("depth") > head)
-        .withColumn("page", F.explode(F.sequence(F.lit(1), _page("depth", head))))
-        .select("owner", "via", "weight", "bar", "depth", "page")
-    )
-    pages = ranked.where(F.col("position") > head).withColumn("page", _page("position", head))
-    tails = tiled_join(materialize(requests), pages, ["via", "page"])
-    tails = tails.where((F.col("position") <= F.col("depth")) & reaches_bar)
-    return best(leaders.drop("position").unionByName(tails.select("owner", "target", score.alias("score"))))
-
-
-def _page(position: str, head: int) -> Column:
-    """Positions after the head fall into pages 1, 2, ..., each twice as long as the one before."""
-    return F.length(F.bin(F.expr(f"({position} - 1) DIV {head}")))
+    depths = known.groupBy("owner").agg((count + F.count("*")).alias("depth"))
+    limits = bars.join(depths, "owner", "full")
+
+    within_limits = (score >= F.coalesce("bar", F.lit(0))) & (F.col("position") <= F.coalesce("depth", F.lit(count)))
+    tops = entries.groupBy("via", "page").agg(F.max("strength").alias("strength"), F.min("position").alias("position"))
+    wanted = split_join(split_join(first, limits, "owner", "left"), tops, "via").where(within_limits)
+    requests = materialize(wanted.drop("strength", "position"))
+    return best(tiled_join(requests, entries, ["via", "page"]).where(within_limits))

@@ -29,8 +29,8 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
     def write_note(self, name: str, text: str) -> None:
-        """Put a small text file into the folder. It must not exist yet."""
-        stream = self._files.create(self.child(name)._location, False)
+        """Put a small text file into the folder."""
+        stream = self._files.create(self.child(name)._location)
         try:
             stream.write(text.encode())
         finally:

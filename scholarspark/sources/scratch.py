@@ -45,15 +45,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession, root: str) -> str:
+def _session_folder(spark: SparkSession, root: str) -> ScratchFolder:
     folder = ScratchFolder(spark, root, "scholarspark")
     folder.remove_on_exit()
-    return folder.path
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """An unused folder on shared storage that lasts as long as this process."""
-    return ScratchFolder(spark, _session_folder(spark, shared_root(spark)), label)
+    return ScratchFolder(spark, _session_folder(spark, shared_root(spark)).path, label)
+
+
+def free_scratch(spark: SparkSession) -> None:
+    """Remove this session's intermediates early. Results obtained so far cannot be read afterwards."""
+    _session_folder(spark, shared_root(spark)).remove()
 
 
 @dataclass(frozen=True)

@@ -135,7 +135,7 @@ def tiny_corpus() -> dict:
     return {"catalog": [rows["m1"], *rows.values()], "harvest": harvest}
 
 
-# Values that differ only in case, spacing or Unicode form, and two that UTF-16 sorts the other way round.
+# Values that differ only in case, spacing or Unicode form, and two that UTF-16 sorts differently.
 _AWKWARD = ["", " ", "null", "é", "é", "Ａ", "\U0001d400", "a, b", "it's"]
 _NAMES = [*_AWKWARD, "Ann Lee", "A. Lee", "ann  lee", *(f"Author {number}" for number in range(40))]
 _KEYWORDS = [*_AWKWARD, *(f"topic {number}" for number in range(14))]

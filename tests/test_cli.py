@@ -7,7 +7,7 @@ from scholarspark.jobs.catalog_updates import StoredCatalog
 from scholarspark.plans.index import REPORTS
 from scholarspark.streaming import ingest, live_tables
 from tests.comparing import assert_same_rows, select
-from tests.corpora import as_json, raw_rows, tiny_corpus, write_lines
+from tests.corpora import as_json, tiny_corpus, write_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -56,6 +56,5 @@ def test_streams_catch_up_and_end(spark, deliveries, tmp_path):
     main(["stream-json", str(tmp_path / "loaded"), "--harvest", deliveries[1]])
     assert ingest.read_records(spark, str(tmp_path / "loaded/harvest")).select("id").collect() == [("a1",)]
 
-    raw_rows(spark, tiny_corpus()["catalog"]).write.parquet(str(tmp_path / "landing"))
-    main(["stream-records", "coauthor_links", str(tmp_path / "links"), "--catalog", str(tmp_path / "landing")])
+    main(["stream-records", "coauthor_links", str(tmp_path / "links"), "--catalog", deliveries[0]])
     assert live_tables.COAUTHOR_LINKS.read(spark, str(tmp_path / "links")).count() == 5
