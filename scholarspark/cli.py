@@ -16,6 +16,7 @@ from scholarspark.jobs.ingest import ingest
 from scholarspark.plans.index import REPORTS
 from scholarspark.session import build_session
 from scholarspark.sources.json_lines import parse_lines, stream_lines
+from scholarspark.sources.landing import stream_rows
 from scholarspark.sources.outputs import SaveMode, save_outputs
 from scholarspark.sources.schemas import CATALOG, SOURCES, UPDATE_SCHEMA, Source
 from scholarspark.sources.tables import read_raw
@@ -71,7 +72,8 @@ def _stream_json(spark: SparkSession, options: Namespace) -> None:
     """Load JSON-lines files as they land, into one folder of clean records per source."""
     running = []
     for source, path in _source_folders(options).items():
-        running += start_ingest(stream_lines(spark, path), source, f"{options.state_dir}/{source.name}", _run(options))
+        lines = stream_lines(spark, path, options.files_per_batch)
+        running += start_ingest(lines, source, f"{options.state_dir}/{source.name}", _run(options))
     # Waiting for each in turn, a second at a time, raises the error of whichever fails first.
     while running:
         running = [query for query in running if not query.awaitTermination(1)]
@@ -82,8 +84,8 @@ def _stream_records(spark: SparkSession, options: Namespace) -> None:
 
     def stream(source: Source, path: str) -> DataFrame:
         if options.format == "json":
-            return parse_lines(stream_lines(spark, path), source)
-        return spark.readStream.schema(source.schema).parquet(path)
+            return parse_lines(stream_lines(spark, path, options.files_per_batch), source)
+        return stream_rows(spark, path, source.schema, options.files_per_batch)
 
     raw = {source: stream(source, path) for source, path in _source_folders(options).items()}
     OF_RECORDS[options.table].start(unify(raw), options.state_dir, _run(options)).awaitTermination()
@@ -91,7 +93,7 @@ def _stream_records(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_updates(spark: SparkSession, options: Namespace) -> None:
     """Keep a summary current while Parquet files of catalog updates land."""
-    updates = spark.readStream.schema(UPDATE_SCHEMA).parquet(options.updates_dir)
+    updates = stream_rows(spark, options.updates_dir, UPDATE_SCHEMA, options.files_per_batch)
     OF_UPDATES[options.table].start(updates, options.state_dir, _run(options)).awaitTermination()
 
 
@@ -168,5 +170,6 @@ def _parser() -> ArgumentParser:
     for each in (lines, records, updates):
         each.add_argument("state_dir", help="holds the results and the checkpoints; reuse it to resume")
         each.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and end")
+        each.add_argument("--files-per-batch", metavar="N", type=int, help="default: all that are waiting")
         each.add_argument("--state-partitions", metavar="N", type=int, help="fixed by the first run")
     return parser

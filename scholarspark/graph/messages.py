@@ -22,22 +22,29 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
 
 
+def _find_hubs(edges: DataFrame, n_edges: int, partitions: int) -> list[int]:
+    """The sources whose edges would fill over half a partition: fewer than two per partition."""
+    threshold = max(n_edges / partitions, MIN_EDGES_PER_PARTITION) / 2
+    if n_edges <= threshold:
+        return []
+    return [row.vertex for row in out_degrees(edges).where(F.col("degree") > threshold).collect()]
+
+
 @contextmanager
 def sender(edges: DataFrame) -> Iterator[Step]:
     """Yield a function that attaches rows with a ``vertex`` to the edges leaving that vertex.
 
-    ``edges`` is a stored table with numeric ``src`` and ``dst``. Unless it is small, it is
-    partitioned, sorted and cached once, so each call shuffles only the rows passed in. Adaptive
+    ``edges`` is a stored table with numeric ``src`` and ``dst``. Unless it is small and even,
+    it is partitioned, sorted and cached once, so each call shuffles only the rows passed in. Adaptive
     execution cannot split cached partitions, so the edges of hubs are salted over all of them.
     """
     partitions = shuffle_partitions(edges.sparkSession)
-    per_partition = edges.count() / partitions
-    if per_partition < MIN_EDGES_PER_PARTITION:
+    n_edges = edges.count()
+    hubs = _find_hubs(edges, n_edges, partitions)
+    if not hubs and n_edges < MIN_EDGES_PER_PARTITION * partitions:
         yield lambda state: edges.join(state.withColumnRenamed("vertex", "src"), "src")
         return
 
-    # A hub has over half a partition's worth of edges, so there are fewer than two per partition.
-    hubs = [row.vertex for row in out_degrees(edges).where(F.col("degree") > per_partition / 2).collect()]
     is_hub = F.col("src").isin(hubs)
     salts = CELLS_PER_PARTITION * partitions
     keys = ["src", "_salt"] if hubs else ["src"]

@@ -77,21 +77,23 @@ class StoredAuthorGraph:
         latest = materialize(latest_updates(updates))
         lost = self._edges(split_join(catalog, latest.select("id"), "id", "left_semi"))
         gained = self._edges(latest.where(~F.col("withdrawn")))
-        differences = (
+        differences = materialize(
             gained.union(lost.selectExpr(*key, "-n_papers", "-multiplicity"))
             .groupBy(*key)
             .agg(F.sum("n_papers").alias("more_papers"), F.sum("multiplicity").alias("more_links"))
             .where("more_papers <> 0 OR more_links <> 0")
         )
+        # Unlike the outer join, this one lets Spark broadcast a small change past the stored edges.
+        affected = self.table.read(as_of=version - 1).join(differences, key, "left_semi")
         changed = materialize(
-            differences.join(self.table.read(as_of=version - 1), key, "left").selectExpr(
+            differences.join(affected, key, "left").selectExpr(
                 *key,
                 "coalesce(n_papers, 0) AS old_papers",
                 "coalesce(n_papers, 0) + more_papers AS n_papers",
                 "coalesce(multiplicity, 0) + more_links AS multiplicity",
             )
         )
-        self.table.upsert(changed.drop("old_papers"), delete=F.col("n_papers") == 0)
+        self.table.upsert(changed.drop("old_papers"), delete=F.col("n_papers") == 0, version=version)
         recounted = changed.where("old_papers <> n_papers")
         return recounted.selectExpr(*key, "old_papers", "n_papers AS new_papers")
 

@@ -43,9 +43,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     """
     keys = key_list(keys)
     cells = CELLS_PER_PARTITION * shuffle_partitions(left.sparkSession)
-    n_left, n_right = F.count_if("_is_left").cast("double"), F.count_if(~F.col("_is_left")).cast("double")
-    longer = F.greatest(n_left, n_right)
-    tile_rows = F.greatest(F.lit(TILE_ROWS), F.sqrt(n_left * n_right / cells), longer / cells)
+    n_left, n_right = (F.greatest(F.count_if(F.col("_is_left") == side), F.lit(1.0)) for side in (True, False))
+    tile_rows = F.greatest(F.lit(TILE_ROWS), F.sqrt(n_left * n_right / cells), F.greatest(n_left, n_right) / cells)
     large = (
         left.select(*keys, F.lit(True).alias("_is_left"))
         .union(right.select(*keys, F.lit(False)))

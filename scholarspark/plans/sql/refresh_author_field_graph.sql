@@ -5,7 +5,7 @@ WITH catalogs AS (
     UNION ALL BY NAME
     SELECT 'new' AS edition, * FROM latest_updates WHERE NOT withdrawn),
 t AS (
-    SELECT edition, id, author, unnest(fos) AS fos
+    SELECT DISTINCT edition, id, author, unnest(fos) AS fos
     FROM (
         SELECT edition, id, fos, unnest([a.name FOR a IN authors]) AS author
         FROM catalogs

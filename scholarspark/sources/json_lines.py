@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from scholarspark.sources.landing import landing_reader
 from scholarspark.sources.schemas import Source
 
 BLANK_LINE = r"\A[ \t]*\z"
@@ -34,10 +35,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_lines``, as a stream of the files that land in a folder."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _name_columns(reader.text(str(path), **_LINE_FILES))
+    return _name_columns(landing_reader(spark, files_per_batch).text(str(path), **_LINE_FILES))
 
 
 def is_blank() -> Column:

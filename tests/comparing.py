@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from scholarspark.plans.definitions import with_views
+from tests.runs import Run
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -50,9 +51,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(run: Run, sql: str) -> None:
     """The result has the statement's column names, column types and rows."""
-    connection = connect(data_dir)
+    connection = connect(run.data_dir)
     columns = [row[:2] for row in connection.sql(f"DESCRIBE {sql}").fetchall()]
-    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == columns
-    assert_same_rows(result, connection.sql(sql).fetchall())
+    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in run.dtypes] == columns
+    assert_same_rows(run.rows, connection.sql(sql).fetchall())

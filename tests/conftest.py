@@ -1,12 +1,17 @@
 """The session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from scholarspark.plans.index import REPORTS
 from scholarspark.session import build_session
 from tests import corpora
+from tests.runs import Run
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -80,7 +85,23 @@ def empty_dir(tmp_path_factory) -> str:
     return corpora.write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["odd", "sample"])
-def data_dir(request) -> str:
-    """The odd rows and the sample in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module")
+def started_runs(request, spark):
+    """The runs that a module's selected tests ask for. Jobs this small fill the cores only side by side."""
+
+    def execute(name: str, data_dir: str) -> Run:
+        return Run.of(name, data_dir, REPORTS[name](spark, data_dir))
+
+    asking = [item for item in request.session.items if item.module is request.module and "run" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, corpus): pool.submit(execute, name, request.getfixturevalue(f"{corpus}_dir"))
+        for name, corpus in dict.fromkeys(item.callspec.params["run"] for item in asking)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_runs) -> Run:
+    """The finished run for a test that is marked with ``runs``."""
+    return started_runs[request.param].result()

@@ -5,6 +5,7 @@ import pytest
 from scholarspark.cli import main
 from scholarspark.jobs.catalog_updates import StoredCatalog
 from scholarspark.plans.index import REPORTS
+from scholarspark.sources.tables import read_updates
 from scholarspark.streaming import ingest, live_tables
 from tests.comparing import assert_same_rows, select
 from tests.corpora import as_json, tiny_corpus, write_lines
@@ -58,3 +59,12 @@ def test_streams_catch_up_and_end(spark, deliveries, tmp_path):
 
     main(["stream-records", "coauthor_links", str(tmp_path / "links"), "--catalog", deliveries[0]])
     assert live_tables.COAUTHOR_LINKS.read(spark, str(tmp_path / "links")).count() == 5
+
+
+def test_a_backlog_in_several_batches_gives_the_batch_result(spark, odd_dir, tmp_path):
+    updates, landing, state = read_updates(spark, odd_dir), str(tmp_path / "landing"), tmp_path / "state"
+    updates.repartition(3).write.parquet(landing)
+    main(["stream-updates", "daily_changes", landing, str(state), "--files-per-batch=1", "--state-partitions=2"])
+    assert len(list(state.glob("table/*"))) == 3
+    assert_same_rows(live_tables.DAILY_CHANGES.read(spark, str(state)), live_tables.daily_changes(updates))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -1,8 +1,7 @@
 """Every report runs on tables without rows."""
 
-import pytest
-
 from scholarspark.plans.index import REPORTS
+from tests.runs import runs
 
 STAGES = ("catalog_raw", "catalog_flat", "harvest_raw", "harvest_flat", "unified")
 
@@ -14,6 +13,6 @@ TOTALS = {
 }
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_is_empty_or_all_zeros(spark, empty_dir, name):
-    assert sorted(REPORTS[name](spark, empty_dir).collect()) == sorted(TOTALS.get(name, []))
+@runs(*REPORTS, on=["empty"])
+def test_report_is_empty_or_all_zeros(run):
+    assert sorted(run.rows) == sorted(TOTALS.get(run.name, []))

@@ -3,17 +3,18 @@
 from bisect import bisect_left, bisect_right
 
 from scholarspark.analytics import fields
-from scholarspark.plans import bibliometrics, keywords
+from scholarspark.plans import bibliometrics
 from tests.comparing import select
+from tests.runs import runs
 
 
-def test_author_estimates_are_close(spark, data_dir):
+@runs("approx_authors_by_field_year")
+def test_author_estimates_are_close(run):
     counts = """
         SELECT fos, year, count(DISTINCT author) FROM flat_rows GROUP BY GROUPING SETS ((fos, year), (fos))"""
-    expected = {(fos, year): count for fos, year, count in select(data_dir, counts)}
-    rows = bibliometrics.approx_authors_by_field_year(spark, data_dir).collect()
-    assert len(rows) == len(expected) == len({row[:2] for row in rows})
-    assert all(abs(row.n_authors - expected[row[:2]]) <= max(0.05 * expected[row[:2]], 2) for row in rows)
+    expected = {(fos, year): count for fos, year, count in select(run.data_dir, counts)}
+    assert len(run.rows) == len(expected) == len({row[:2] for row in run.rows})
+    assert all(abs(row.n_authors - expected[row[:2]]) <= max(0.05 * expected[row[:2]], 2) for row in run.rows)
 
 
 def test_saved_sketches_merge_over_any_years(spark, tiny_dir, tmp_path):
@@ -22,12 +23,12 @@ def test_saved_sketches_merge_over_any_years(spark, tiny_dir, tmp_path):
     assert fields.estimate_authors(saved.where("year >= 2016")).first().n_authors == 6
 
 
-def test_citation_quantiles_stand_at_the_right_positions(spark, data_dir):
+@runs("approx_citation_quantiles")
+def test_citation_quantiles_stand_at_the_right_positions(run):
     ascending = "SELECT fos, list(n_citation ORDER BY n_citation) FROM catalog_paper_fields GROUP BY fos"
-    expected = dict(select(data_dir, ascending))
-    rows = bibliometrics.approx_citation_quantiles(spark, data_dir).collect()
-    assert sorted(row.fos for row in rows) == sorted(expected)
-    for fos, n_papers, *quantiles in rows:
+    expected = dict(select(run.data_dir, ascending))
+    assert sorted(row.fos for row in run.rows) == sorted(expected)
+    for fos, n_papers, *quantiles in run.rows:
         assert n_papers == len(expected[fos])
         assert quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -35,9 +36,10 @@ def test_citation_quantiles_stand_at_the_right_positions(spark, data_dir):
             assert any(abs(position - share * n_papers) <= 1 + 0.001 * n_papers for position in positions)
 
 
-def test_similar_authors_are_exact_and_nearly_all_found(spark, data_dir):
-    expected = set(select(data_dir, "SELECT * FROM similar_authors"))
-    found = [tuple(row) for row in keywords.approx_similar_authors(spark, data_dir).collect()]
+@runs("approx_similar_authors")
+def test_similar_authors_are_exact_and_nearly_all_found(run):
+    expected = set(select(run.data_dir, "SELECT * FROM similar_authors"))
+    found = [tuple(row) for row in run.rows]
     assert len(found) == len(expected.intersection(found))
     missed = expected.difference(found)
     assert len(missed) <= 0.02 * len(expected)

@@ -3,7 +3,6 @@
 import math
 import statistics
 from collections import Counter, defaultdict
-from functools import cache
 from itertools import islice
 
 import pytest
@@ -12,15 +11,10 @@ from scholarspark.models.citations import predict_citations
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.people import rank_people, resolve_people
 from scholarspark.models.suggestions import suggest_coauthors
-from scholarspark.plans import learning
 from scholarspark.sources.schemas import CATALOG
 from tests.comparing import assert_same_rows, select
 from tests.corpora import catalog_row, raw_rows, records
-
-
-@cache
-def run(report, spark, data_dir: str) -> list:
-    return report(spark, data_dir).collect()
+from tests.runs import runs
 
 
 def sets_by_key(pairs) -> dict:
@@ -69,113 +63,118 @@ ROLES = """
     FROM records GROUP BY id"""
 
 
-def test_every_other_paper_gets_a_field_of_the_training_papers(spark, data_dir):
-    roles, fields = dict(select(data_dir, ROLES)), paper_fields(data_dir)
-    rows = run(learning.predict_paper_field, spark, data_dir)
-    assert_same_rows([row[:2] for row in rows], [each for each in roles.items() if each[1] != "training"])
+@runs("predict_paper_field")
+def test_every_other_paper_gets_a_field_of_the_training_papers(run):
+    roles, fields = dict(select(run.data_dir, ROLES)), paper_fields(run.data_dir)
+    assert_same_rows([row[:2] for row in run.rows], [each for each in roles.items() if each[1] != "training"])
     learned = {field for key, role in roles.items() if role == "training" for field in fields[key]}
-    assert {row.predicted_fos for row in rows} <= learned
+    assert {row.predicted_fos for row in run.rows} <= learned
 
 
-def test_predicted_fields_beat_the_commonest_field(spark, sample_dir):
-    roles, fields = dict(select(sample_dir, ROLES)), paper_fields(sample_dir)
+@runs("predict_paper_field", on=["sample"])
+def test_predicted_fields_beat_the_commonest_field(run):
+    roles, fields = dict(select(run.data_dir, ROLES)), paper_fields(run.data_dir)
     commonest = statistics.mode(field for key in roles if roles[key] == "training" for field in fields[key])
-    held_out = [row for row in run(learning.predict_paper_field, spark, sample_dir) if row.role == "test"]
+    held_out = [row for row in run.rows if row.role == "test"]
     hits = sum(row.predicted_fos in fields[row.id] for row in held_out)
     assert hits >= 1.5 * sum(commonest in fields[row.id] for row in held_out)
 
 
-def test_every_paper_gets_a_finite_citation_estimate(spark, data_dir):
-    rows = run(learning.predict_citations, spark, data_dir)
-    logs = select(data_dir, "SELECT id, ln(1 + greatest(max(n_citation), 0)) FROM catalog_records GROUP BY id")
-    assert_same_rows([row[:2] for row in rows], logs)
-    assert all(math.isfinite(row.predicted) for row in rows)
+@runs("predict_citations")
+def test_every_paper_gets_a_finite_citation_estimate(run):
+    logs = select(run.data_dir, "SELECT id, ln(1 + greatest(max(n_citation), 0)) FROM catalog_records GROUP BY id")
+    assert_same_rows([row[:2] for row in run.rows], logs)
+    assert all(math.isfinite(row.predicted) for row in run.rows)
 
 
-def test_citation_estimates_beat_the_mean(spark, sample_dir):
-    rows = run(learning.predict_citations, spark, sample_dir)
-    error = math.sqrt(statistics.fmean((row.predicted - row.log_citations) ** 2 for row in rows))
-    assert error <= 0.95 * statistics.pstdev(row.log_citations for row in rows)
+@runs("predict_citations", on=["sample"])
+def test_citation_estimates_beat_the_mean(run):
+    error = math.sqrt(statistics.fmean((row.predicted - row.log_citations) ** 2 for row in run.rows))
+    assert error <= 0.95 * statistics.pstdev(row.log_citations for row in run.rows)
 
 
-def test_papers_with_the_same_words_get_the_same_topic(spark, data_dir):
+@runs("cluster_paper_topics")
+def test_papers_with_the_same_words_get_the_same_topic(run):
     texts = """
         SELECT id, to_json([list_sort(list(DISTINCT title)), list_sort(list(DISTINCT keyword))])
         FROM flat_rows GROUP BY id"""
-    words, rows = dict(select(data_dir, texts)), run(learning.cluster_paper_topics, spark, data_dir)
-    assert sorted(row.id for row in rows) == sorted(words)
-    assert {row.topic for row in rows} <= set(range(20))
-    assert len({(words[key], topic) for key, topic in rows}) == len(set(words.values()))
+    words = dict(select(run.data_dir, texts))
+    assert sorted(row.id for row in run.rows) == sorted(words)
+    assert {row.topic for row in run.rows} <= set(range(20))
+    assert len({(words[key], topic) for key, topic in run.rows}) == len(set(words.values()))
 
 
-def test_topics_are_balanced_and_follow_the_fields(spark, sample_dir):
-    fields, rows = paper_fields(sample_dir), run(learning.cluster_paper_topics, spark, sample_dir)
-    topics = sets_by_key((topic, key) for key, topic in rows).values()
+@runs("cluster_paper_topics", on=["sample"])
+def test_topics_are_balanced_and_follow_the_fields(run):
+    fields = paper_fields(run.data_dir)
+    topics = sets_by_key((topic, key) for key, topic in run.rows).values()
 
     def in_commonest_field(papers) -> int:
         return max(Counter(field for key in papers for field in fields[key]).values(), default=0)
 
-    assert max(map(len, topics)) <= len(rows) / 2
-    assert sum(map(in_commonest_field, topics)) >= 1.5 * in_commonest_field(row.id for row in rows)
+    assert max(map(len, topics)) <= len(run.rows) / 2
+    assert sum(map(in_commonest_field, topics)) >= 1.5 * in_commonest_field(row.id for row in run.rows)
 
 
-def test_suggested_coauthors_are_known_and_new(spark, data_dir):
-    rows = run(learning.predict_collaborations, spark, data_dir)
-    assert_new_and_numbered(rows, coauthors(data_dir, "year < 2020"))
-    assert all(row.author != row.suggested for row in rows)
+@runs("predict_collaborations")
+def test_suggested_coauthors_are_known_and_new(run):
+    assert_new_and_numbered(run.rows, coauthors(run.data_dir, "year < 2020"))
+    assert all(row.author != row.suggested for row in run.rows)
 
 
-def test_suggested_coauthors_beat_the_best_connected(spark, sample_dir):
-    past, future = coauthors(sample_dir, "year < 2020"), coauthors(sample_dir, "year >= 2020")
-    rows = run(learning.predict_collaborations, spark, sample_dir)
-    assert sum((row.author, row.suggested) in future for row in rows) >= 2 * hits_of_most_popular(past, future)
+@runs("predict_collaborations", on=["sample"])
+def test_suggested_coauthors_beat_the_best_connected(run):
+    past, future = coauthors(run.data_dir, "year < 2020"), coauthors(run.data_dir, "year >= 2020")
+    assert sum((row.author, row.suggested) in future for row in run.rows) >= 2 * hits_of_most_popular(past, future)
 
 
-def test_recommended_venues_are_known_and_new(spark, data_dir):
-    assert_new_and_numbered(run(learning.recommend_venues, spark, data_dir), venues(data_dir, "year < 2020"))
+@runs("recommend_venues")
+def test_recommended_venues_are_known_and_new(run):
+    assert_new_and_numbered(run.rows, venues(run.data_dir, "year < 2020"))
 
 
-def test_recommended_venues_beat_the_largest(spark, sample_dir):
-    past, future = venues(sample_dir, "year < 2020"), venues(sample_dir, "year >= 2020")
-    rows = run(learning.recommend_venues, spark, sample_dir)
-    assert sum((row.author, row.venue) in future for row in rows) >= hits_of_most_popular(past, future)
+@runs("recommend_venues", on=["sample"])
+def test_recommended_venues_beat_the_largest(run):
+    past, future = venues(run.data_dir, "year < 2020"), venues(run.data_dir, "year >= 2020")
+    assert sum((row.author, row.venue) in future for row in run.rows) >= hits_of_most_popular(past, future)
 
 
-def test_every_harvest_paper_gets_one_verdict(spark, data_dir):
-    rows = run(learning.link_sources, spark, data_dir)
-    papers = select(data_dir, "SELECT DISTINCT id FROM harvest_papers WHERE id IS NOT NULL")
-    assert_same_rows([row[:1] for row in rows], papers)
-    known = {key for (key,) in select(data_dir, "SELECT id FROM catalog_papers WHERE id IS NOT NULL")}
-    assert all(row[1:] == (None, None) or (row.catalog_id in known and 0 <= row.score <= 1) for row in rows)
+@runs("link_sources")
+def test_every_harvest_paper_gets_one_verdict(run):
+    papers = select(run.data_dir, "SELECT DISTINCT id FROM harvest_papers WHERE id IS NOT NULL")
+    assert_same_rows([row[:1] for row in run.rows], papers)
+    known = {key for (key,) in select(run.data_dir, "SELECT id FROM catalog_papers WHERE id IS NOT NULL")}
+    assert all(row[1:] == (None, None) or (row.catalog_id in known and 0 <= row.score <= 1) for row in run.rows)
 
 
-def test_links_agree_with_the_dois_that_they_never_saw(spark, sample_dir):
+@runs("link_sources", on=["sample"])
+def test_links_agree_with_the_dois_that_they_never_saw(run):
     catalog, harvest = (
-        select(sample_dir, f"SELECT id, lower(doi) FROM {table} WHERE id IS NOT NULL AND doi <> ''")
+        select(run.data_dir, f"SELECT id, lower(doi) FROM {table} WHERE id IS NOT NULL AND doi <> ''")
         for table in ("catalog_papers", "harvest_papers")
     )
     holders = sets_by_key((doi, key) for key, doi in catalog)
     agreeing = {(key, other) for key, doi in harvest for other in holders[doi]}
-    links = {row[:2] for row in run(learning.link_sources, spark, sample_dir)}
+    links = {row[:2] for row in run.rows}
     catalog_dois, harvest_dois = dict(catalog), dict(harvest)
     checkable = {(key, other) for key, other in links if key in harvest_dois and other in catalog_dois}
     assert len(links & agreeing) >= 0.9 * len(checkable)
     assert len(links & agreeing) >= 0.75 * len(agreeing)
 
 
-def test_every_named_mention_belongs_to_one_person(spark, data_dir):
+@runs("disambiguate_authors")
+def test_every_named_mention_belongs_to_one_person(run):
     mentions = r"""
         SELECT DISTINCT source, id, author.name
         FROM (
             SELECT 'catalog' AS source, id, unnest(authors) AS author FROM catalog_papers
             UNION ALL SELECT 'harvest', id, unnest(authors) FROM harvest_papers)
         WHERE id IS NOT NULL AND regexp_matches(author.name, '[\p{L}\p{Nd}]')"""
-    rows = run(learning.disambiguate_authors, spark, data_dir)
-    assert_same_rows([row[:3] for row in rows], select(data_dir, mentions))
-    papers = sets_by_key((row.person_id, row.id) for row in rows)
-    spellings = sets_by_key((row.person_id, row.author) for row in rows)
-    assert all(row.n_papers == len(papers[row.person_id]) for row in rows)
-    assert all(row.person_name in spellings[row.person_id] for row in rows)
+    assert_same_rows([row[:3] for row in run.rows], select(run.data_dir, mentions))
+    papers = sets_by_key((row.person_id, row.id) for row in run.rows)
+    spellings = sets_by_key((row.person_id, row.author) for row in run.rows)
+    assert all(row.n_papers == len(papers[row.person_id]) for row in run.rows)
+    assert all(row.person_name in spellings[row.person_id] for row in run.rows)
 
 
 def test_namesakes_are_parted_and_spellings_united(spark):

@@ -4,10 +4,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from scholarspark.plans import citations, graphs, keywords, loading, network
 from scholarspark.plans.definitions import SQL_FOLDER
 from tests import brute_force
 from tests.comparing import assert_same_rows, select
+from tests.runs import runs
 
 
 def coauthors(data_dir: str) -> brute_force.Neighbours:
@@ -18,61 +18,64 @@ def authors(data_dir: str) -> list[str]:
     return [name for (name,) in select(data_dir, "SELECT DISTINCT author FROM catalog_flat")]
 
 
-def test_components(spark, data_dir):
-    expected = brute_force.components(coauthors(data_dir), authors(data_dir))
-    result = network.coauthor_components(spark, data_dir)
-    assert_same_rows(result, [(author, *component) for author, component in expected.items()])
+@runs("coauthor_components")
+def test_components(run):
+    expected = brute_force.components(coauthors(run.data_dir), authors(run.data_dir))
+    assert_same_rows(run.rows, [(author, *component) for author, component in expected.items()])
 
 
-def test_distances_start_at_the_best_connected_author(spark, data_dir):
-    graph = coauthors(data_dir)
+@runs("collaboration_distance")
+def test_distances_start_at_the_best_connected_author(run):
+    graph = coauthors(run.data_dir)
     origin = min(graph, key=lambda author: (-len(graph[author]), author))
     steps = brute_force.distances(graph, origin)
-    result = network.collaboration_distance(spark, data_dir)
-    assert_same_rows(result, [(author, origin, steps.get(author)) for author in authors(data_dir)])
+    assert_same_rows(run.rows, [(author, origin, steps.get(author)) for author in authors(run.data_dir)])
 
 
-def test_core_numbers(spark, data_dir):
-    graph = coauthors(data_dir)
+@runs("coauthor_core_numbers")
+def test_core_numbers(run):
+    graph = coauthors(run.data_dir)
     expected = [(author, len(graph[author]), core) for author, core in brute_force.core_numbers(graph).items()]
-    assert_same_rows(network.coauthor_core_numbers(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_triangle_total_is_close(spark, data_dir):
-    graph = coauthors(data_dir)
-    (row,) = network.approx_triangle_total(spark, data_dir).collect()
+@runs("approx_triangle_total")
+def test_triangle_total_is_close(run):
+    graph = coauthors(run.data_dir)
+    (row,) = run.rows
     assert row.n_wedges == sum(len(others) * (len(others) - 1) // 2 for others in graph.values())
     assert row.n_triangles == pytest.approx(sum(brute_force.triangles(graph).values()) / 3, rel=0.05)
     assert row.transitivity == pytest.approx(3 * row.n_triangles / row.n_wedges)
 
 
-def test_reach_is_close(spark, data_dir):
-    graph = coauthors(data_dir)
-    rows = network.approx_coauthor_reach(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in rows], [(author, len(others)) for author, others in graph.items()])
-    pairs = [(row.reach, len(brute_force.distances(graph, row.author, limit=3))) for row in rows]
+@runs("approx_coauthor_reach")
+def test_reach_is_close(run):
+    graph = coauthors(run.data_dir)
+    assert_same_rows([row[:2] for row in run.rows], [(author, len(others)) for author, others in graph.items()])
+    pairs = [(row.reach, len(brute_force.distances(graph, row.author, limit=3))) for row in run.rows]
     assert all(abs(estimate - true) <= max(0.5 * true, 5) for estimate, true in pairs)
     assert sum(abs(estimate - true) <= max(0.15 * true, 2) for estimate, true in pairs) >= 0.95 * len(pairs)
 
 
-def test_betweenness_is_close(spark, data_dir):
-    expected = brute_force.betweenness(coauthors(data_dir))
-    rows = network.approx_broker_authors(spark, data_dir).collect()
-    assert len(rows) == len(expected)
-    assert dict(rows) == pytest.approx(expected, abs=0.05)
-    assert all(value >= 0 and (expected[author] > 0 or value == 0) for author, value in rows)
-    assert sum(value for _, value in rows) == pytest.approx(sum(expected.values()), rel=0.2)
+@runs("approx_broker_authors")
+def test_betweenness_is_close(run):
+    expected = brute_force.betweenness(coauthors(run.data_dir))
+    assert len(run.rows) == len(expected)
+    assert dict(run.rows) == pytest.approx(expected, abs=0.05)
+    assert all(value >= 0 and (expected[author] > 0 or value == 0) for author, value in run.rows)
+    assert sum(value for _, value in run.rows) == pytest.approx(sum(expected.values()), rel=0.2)
 
 
-def test_citation_pagerank_converges(spark, data_dir):
-    papers = [key for (key,) in select(data_dir, "SELECT DISTINCT id FROM catalog_papers WHERE id IS NOT NULL")]
-    expected = brute_force.pagerank(papers, select(data_dir, "SELECT id, ref FROM citations"), iterations=200)
-    rows = citations.citation_pagerank(spark, data_dir).collect()
-    assert len(rows) == len(expected)
-    assert dict(rows) == pytest.approx(expected, rel=1e-8)
+@runs("citation_pagerank")
+def test_citation_pagerank_converges(run):
+    papers = [key for (key,) in select(run.data_dir, "SELECT DISTINCT id FROM catalog_papers WHERE id IS NOT NULL")]
+    expected = brute_force.pagerank(papers, select(run.data_dir, "SELECT id, ref FROM citations"), iterations=200)
+    assert len(run.rows) == len(expected)
+    assert dict(run.rows) == pytest.approx(expected, rel=1e-8)
 
 
-def test_keyword_communities_are_connected_and_beat_grouping_by_field(spark, data_dir):
+@runs("keyword_communities")
+def test_keyword_communities_are_connected_and_beat_grouping_by_field(run):
     held = "(SELECT DISTINCT id, keyword FROM catalog_flat)"
     pairs = f"""
         SELECT a.keyword, b.keyword, count(*) FROM {held} a JOIN {held} b USING (id)
@@ -81,33 +84,34 @@ def test_keyword_communities_are_connected_and_beat_grouping_by_field(spark, dat
         SELECT keyword, first(fos ORDER BY n DESC, fos)
         FROM (SELECT keyword, fos, count(*) AS n FROM {held} JOIN catalog_paper_fields USING (id) GROUP BY ALL)
         GROUP BY keyword"""
-    weights = {(a, b): weight for a, b, weight in select(data_dir, pairs)}
+    weights = {(a, b): weight for a, b, weight in select(run.data_dir, pairs)}
 
-    rows = keywords.keyword_communities(spark, data_dir).collect()
-    found = dict(rows)
-    assert Counter(row.keyword for row in rows) == Counter(brute_force.neighbours(weights).keys())
+    found = dict(run.rows)
+    assert Counter(row.keyword for row in run.rows) == Counter(brute_force.neighbours(weights).keys())
     inside = brute_force.neighbours((a, b) for a, b in weights if found[a] == found[b])
     assert found == {keyword: name for keyword, (name, _) in brute_force.components(inside, found).items()}
-    by_field = dict(select(data_dir, commonest_fields))
+    by_field = dict(select(run.data_dir, commonest_fields))
     assert brute_force.modularity(weights, found) >= brute_force.modularity(weights, by_field)
 
 
-def test_measures_of_the_keyword_graph(spark, data_dir):
-    edges = select(data_dir, (SQL_FOLDER / "export_keyword_publisher_graph.sql").read_text())
+@runs("keyword_graph_measures")
+def test_measures_of_the_keyword_graph(run):
+    edges = select(run.data_dir, (SQL_FOLDER / "export_keyword_publisher_graph.sql").read_text())
     links = [(src, dst) for src, dst, *_, multiplicity in edges for _ in range(multiplicity)]
     graph = brute_force.neighbours(links)
     measures = brute_force.triangles(graph), brute_force.pagerank(graph, links, 10), brute_force.labels(links, 5)
     expected = [(keyword, len(graph[keyword]), *(each[keyword] for each in measures)) for keyword in graph]
-    assert_same_rows(graphs.keyword_graph_measures(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_chains_of_matches_make_one_work(spark, data_dir):
+@runs("distinct_works_by_year")
+def test_chains_of_matches_make_one_work(run):
     rows = select(
-        data_dir,
+        run.data_dir,
         """SELECT id, 'catalog', year FROM catalog_papers WHERE id IS NOT NULL
         UNION SELECT id, 'harvest', year FROM harvest_papers WHERE id IS NOT NULL""",
     )
-    matches = select(data_dir, (SQL_FOLDER / "cross_source_overlap.sql").read_text())
+    matches = select(run.data_dir, (SQL_FOLDER / "cross_source_overlap.sql").read_text())
     work_of = brute_force.components(brute_force.neighbours(each[:2] for each in matches), {row[0] for row in rows})
     works, by_year = defaultdict(list), defaultdict(list)
     for row in rows:
@@ -117,4 +121,4 @@ def test_chains_of_matches_make_one_work(spark, data_dir):
         counts = 1, "catalog" in sources, "harvest" in sources, len(sources) == 2, len(ids)
         by_year[min(years - {None}, default=None)].append(counts)
     expected = [(year, *map(sum, zip(*counts))) for year, counts in by_year.items()]
-    assert_same_rows(loading.distinct_works_by_year(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from scholarspark.corpus.records import clean
 from scholarspark.sources.json_lines import stream_lines
+from scholarspark.sources.landing import stream_rows
 from scholarspark.sources.schemas import CATALOG, UPDATE_SCHEMA
 from scholarspark.sources.versioned_table import VersionedTable
 from scholarspark.streaming import ingest, live_tables
@@ -30,7 +31,7 @@ def deliver(spark, live, rows, folder) -> None:
     """Let the rows land, and run the job from its checkpoint until it has caught up."""
     schema = UPDATE_SCHEMA if live in live_tables.OF_UPDATES.values() else CATALOG.schema
     raw_rows(spark, rows, schema).write.mode("append").parquet(f"{folder}/landing")
-    stream = spark.readStream.schema(schema).parquet(f"{folder}/landing")
+    stream = stream_rows(spark, f"{folder}/landing", schema)
     live.start(stream if schema is UPDATE_SCHEMA else clean(stream, CATALOG), str(folder)).awaitTermination()
 
 
