@@ -11,7 +11,7 @@ from scholarspark.corpus.papers import paper_elements, paper_values
 from scholarspark.graph.numbering import number_distinct
 from scholarspark.graph.pagerank import converged_pagerank
 from scholarspark.operators.histograms import histogram, median
-from scholarspark.operators.joins import split_join
+from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.overlap import jaccard, overlapping_sets
 from scholarspark.operators.ranking import with_shares
 from scholarspark.sources.scratch import materialize
@@ -37,7 +37,7 @@ def field_flows(rows: DataFrame) -> DataFrame:
     """Citations from each field to each field, and their share of all that the first one makes."""
     fields = materialize(paper_elements(rows, "fos"))
     # Counting per cited paper first leaves a much-cited one with a single row per citing field.
-    made = split_join(cited_ids(rows), fields.toDF("id", "citing_fos"), "id")
+    made = tiled_join(cited_ids(rows), fields.toDF("id", "citing_fos"), "id")
     flows = (
         split_join(made.groupBy("ref", "citing_fos").count(), fields.toDF("ref", "cited_fos"), "ref")
         .groupBy("citing_fos", "cited_fos")
@@ -67,23 +67,28 @@ def ages_by_field(rows: DataFrame, recent_years: int) -> DataFrame:
 
 
 def self_citations(rows: DataFrame) -> DataFrame:
-    """Per cited author: citations received, those from a paper that names them too, and the ratio."""
+    """Per cited author: citations received, those from a paper that names them too, and the ratio.
+
+    For each citation, the names on the shorter of the two bylines are looked up in the longer.
+    """
     bylines = materialize(paper_elements(rows, "author"))
-    cited_bylines = bylines.withColumnRenamed("id", "ref")
-    listed = materialize(cited_ids(rows))
-    received = (
-        split_join(cited_bylines, listed.groupBy("ref").count(), "ref")
-        .groupBy("author")
-        .agg(F.sum("count").alias("n_citations"))
+    lengths = bylines.groupBy("id").count()
+    measured = split_join(cited_ids(rows), lengths.toDF("ref", "ref_length"), "ref")
+    measured = materialize(split_join(measured, lengths.toDF("id", "id_length"), "id", "left").fillna(0))
+    received = split_join(bylines.withColumnRenamed("id", "ref"), measured.groupBy("ref").count(), "ref")
+
+    ends = measured.selectExpr(
+        "if(id_length < ref_length, id, ref) AS shorter", "if(id_length < ref_length, ref, id) AS longer"
     )
-    made = split_join(listed, bylines, "id").groupBy("ref", "author").count()
-    own = (
-        made.join(cited_bylines, ["ref", "author"], "left_semi")
+    sought = split_join(ends, bylines.toDF("shorter", "author"), "shorter")
+    own = split_join(sought, bylines.toDF("longer", "author"), ["longer", "author"], "left_semi")
+    return (
+        received.selectExpr("author", "count AS n_citations", "0 AS n_self")
+        .union(own.selectExpr("author", "0", "1"))
         .groupBy("author")
-        .agg(F.sum("count").alias("n_self"))
+        .agg(F.sum("n_citations").alias("n_citations"), F.sum("n_self").alias("n_self"))
+        .withColumn("self_share", F.col("n_self") / F.col("n_citations"))
     )
-    counts = received.join(own, "author", "left").fillna({"n_self": 0})
-    return counts.withColumn("self_share", F.col("n_self") / F.col("n_citations"))
 
 
 def cocitations(rows: DataFrame, min_together: int) -> DataFrame:

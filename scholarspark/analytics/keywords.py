@@ -9,7 +9,7 @@ from scholarspark.graph.modularity import improve_communities
 from scholarspark.graph.numbering import name_column
 from scholarspark.graph.teams import TeamGraph
 from scholarspark.operators.itemsets import frequent_itemsets
-from scholarspark.operators.joins import split_join
+from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.minhash import similar_sets
 from scholarspark.operators.overlap import jaccard, overlapping_sets
 from scholarspark.operators.pairs import unordered_pairs
@@ -82,7 +82,7 @@ def themes(records: DataFrame) -> DataFrame:
     """
     held = materialize(paper_elements(records, "keyword"))
     graph = TeamGraph.build(held, "id", "keyword")
-    fields = split_join(held, paper_elements(records, "fos"), "id").groupBy("keyword", "fos").count()
+    fields = tiled_join(held, paper_elements(records, "fos"), "id").groupBy("keyword", "fos").count()
     commonest = best_per_group(fields, "keyword", [F.desc("count"), "fos"])
     seeds = graph.vertices.join(commonest, "keyword", "left")
     found = improve_communities(graph.edges, seeds.select("vertex", F.xxhash64("fos").alias("community")))

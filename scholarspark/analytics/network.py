@@ -13,7 +13,7 @@ from scholarspark.graph.labels import LABEL_ITERATIONS, propagate_labels
 from scholarspark.graph.numbering import name_column
 from scholarspark.graph.pagerank import PAGERANK_ITERATIONS, team_pagerank
 from scholarspark.graph.teams import TeamGraph
-from scholarspark.graph.triangles import estimate_triangles, triangles_per_vertex
+from scholarspark.graph.triangles import estimate_triangles, team_triangles
 from scholarspark.operators.histograms import histogram, n_at_least
 from scholarspark.operators.joins import split_join
 from scholarspark.operators.pairs import ordered_pairs
@@ -53,19 +53,19 @@ def pagerank(records: DataFrame, *within: str, iterations: int = PAGERANK_ITERAT
 def triangles(records: DataFrame) -> DataFrame:
     """``author, n_triangles``: the pairs of an author's co-authors who are co-authors themselves."""
     graph = coauthor_graph(records)
-    return graph.named(triangles_per_vertex(graph.edges).drop("degree"))
+    return graph.named(team_triangles(graph).drop("degree"))
 
 
 def triangle_total(records: DataFrame) -> DataFrame:
     """One row: ``n_wedges``, an estimate of ``n_triangles``, and the network's ``transitivity``."""
-    return estimate_triangles(coauthor_graph(records).edges)
+    return estimate_triangles(coauthor_graph(records))
 
 
 def degree_profile(records: DataFrame) -> DataFrame:
     """Per number of co-authors: the authors with that many, with at least that many, and their
     mean clustering coefficient, which is null for a single co-author."""
     clustering = F.try_divide(2 * F.col("n_triangles"), F.col("degree") * (F.col("degree") - 1))
-    authors = triangles_per_vertex(coauthor_graph(records).edges)
+    authors = team_triangles(coauthor_graph(records))
     return histogram(authors, [], "degree", F.avg(clustering).alias("mean_clustering")).select(
         "degree", F.col("n").alias("n_authors"), n_at_least().alias("n_at_least"), "mean_clustering"
     )

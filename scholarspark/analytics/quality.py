@@ -59,7 +59,9 @@ def schema_census(lines: DataFrame) -> DataFrame:
 
         for batch in batches:
             if counts := Counter(shape for line in batch.column(0).to_pylist() for shape in shapes(line)):
-                paths, types = zip(*counts)
+                # An escape in a key may stand for half a character, which UTF-8 cannot hold.
+                paths = [path.encode(errors="replace").decode() for path, _ in counts]
+                types = [json_type for _, json_type in counts]
                 yield pa.record_batch({"path": paths, "json_type": types, "n": list(counts.values())})
 
     texts = lines.where(~is_blank()).select("json_text")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.graph.numbering import number_distinct
-from scholarspark.operators.joins import Keys, key_list, split_join, tiled_self_join
+from scholarspark.operators.joins import Keys, key_list, split_join, tiled_join, tiled_self_join
 from scholarspark.operators.pairs import both_directions, partner_counts
 from scholarspark.sources.scratch import materialize
 
@@ -53,6 +53,24 @@ class TeamGraph:
         )
         return materialize(both_directions(pairs))
 
+    @cached_property
+    def seats_with_homes(self) -> DataFrame:
+        """``team, vertex, home``, where a vertex's home is the largest of its teams."""
+        homes = self.seats.groupBy("vertex").agg(F.max(F.struct("team_size", "team"))["team"].alias("home"))
+        return materialize(split_join(self.seats, homes, "vertex").select("team", "vertex", "home"))
+
+    @cached_property
+    def edges_between_homes(self) -> DataFrame:
+        """``src, dst, dst_home`` in both directions, for the neighbours that have different homes.
+
+        One of two such neighbours is a guest in any team they share, so only guests are paired up.
+        """
+        guests = self.seats_with_homes.where("team <> home").toDF("team", "src", "src_home")
+        met = tiled_join(guests, self.seats_with_homes.toDF("team", "dst", "dst_home"), "team")
+        ends = F.expr("stack(2, src, dst, dst_home, dst, src, src_home)").alias("src", "dst", "dst_home")
+        once = met.where("src_home <> dst_home AND (team = dst_home OR src < dst)")
+        return materialize(once.select(ends).distinct())
+
     def degrees(self) -> DataFrame:
         """``vertex, degree`` for each vertex that has a neighbour."""
         counts = partner_counts(self.seats.select("team", "vertex"), "team", "vertex")

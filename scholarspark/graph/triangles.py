@@ -1,65 +1,46 @@
-"""Counting triangles in a graph given by distinct symmetric edges without self-loops.
+"""Counting triangles. ``edges`` are distinct and symmetric, and have no loops.
 
 Each edge is directed towards its end of higher degree (Suri and Vassilvitskii, 2011). A vertex
 then points to at most ``sqrt(2 * edges)`` others, however many neighbours it has, so those fit in a
 list, and the triangles on an edge are the intersection of its ends' lists.
+
+In a network of teams, that search would visit ``n ** 3 / 6`` triangles for a team of ``n``. But
+members with the same home team are all linked, so triangles with two or three corners in one home
+follow from counts. Only those with three different homes are searched for.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions.sampling import uniform_hash
 from scholarspark.graph.messages import out_degrees
+from scholarspark.graph.teams import TeamGraph
 from scholarspark.operators.joins import split_join
 from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize, snapshot
 
 
-def _upward_lists(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """``src, above``: each vertex's neighbours of higher degree, with ties settled by number."""
-    pairs = edges.where(F.col("src") < F.col("dst"))
-    for end in ("src", "dst"):
-        pairs = split_join(pairs, degrees.toDF(end, f"{end}_degree"), end)
-    rising = F.col("src_degree") <= F.col("dst_degree")
-    lower = F.when(rising, F.col("src")).otherwise(F.col("dst"))
-    upper = F.when(rising, F.col("dst")).otherwise(F.col("src"))
-    return pairs.groupBy(lower.alias("src")).agg(F.collect_list(upper).alias("above"))
-
-
-def _upward_edges(lists: DataFrame) -> DataFrame:
-    spread = lists.repartition(shuffle_partitions(lists.sparkSession), "src")
-    return spread.where(F.size("above") > 1).withColumn("dst", F.explode("above"))
-
-
-def _with_apexes(upward_edges: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add ``apexes``, the third corners of the triangles in which ``src`` and ``dst`` are lowest."""
-    joined = split_join(upward_edges, lists.toDF("dst", "above_dst"), "dst")
-    return joined.withColumn("apexes", F.array_intersect("above", "above_dst"))
-
-
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     """``vertex, degree, n_triangles``, exactly."""
-    degrees = materialize(out_degrees(edges))
-    lists = materialize(_upward_lists(edges, degrees))
-    corners = _with_apexes(_upward_edges(lists), lists).select(
-        F.size("apexes").alias("on_edge"),
-        F.posexplode(F.concat(F.array("src", "dst"), "apexes")).alias("corner", "vertex"),
-    )
-    credit = F.when(F.col("corner") < 2, F.col("on_edge")).otherwise(1)
-    counts = corners.groupBy("vertex").agg(F.sum(credit).alias("n_triangles"))
-    return degrees.join(counts, "vertex", "left").fillna({"n_triangles": 0})
+    return _add_up(_credit(edges, "src", degree=1), _searched(edges))
+
+
+def team_triangles(graph: TeamGraph) -> DataFrame:
+    """``triangles_per_vertex`` for the members of teams."""
+    return _add_up(*_counted(graph), _searched(graph.edges_between_homes))
 
 
-def estimate_triangles(edges: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def estimate_triangles(graph: TeamGraph, relative_error: float = 0.01) -> DataFrame:
     """One row: exact ``n_wedges``, estimated ``n_triangles`` and their ratio ``transitivity``.
 
-    An edge is examined with probability ``rate`` times the most triangles it can close. The
+    The search examines an edge with probability ``rate`` times the most triangles it can close. The
     variance of the estimate is then at most ``triangles / rate``, and the rate is raised until that
     makes a standard error of ``relative_error`` or until every edge is examined.
     """
-    degrees = materialize(out_degrees(edges))
     length = F.size("above").cast("double")
-    lists = snapshot(_upward_lists(edges, degrees), wedges=F.sum(length * (length - 1) / 2))
+    lists = snapshot(_upward_lists(graph.edges_between_homes), wedges=F.sum(length * (length - 1) / 2))
 
     def sampled_count(rate: float) -> float:
         chance = F.least(F.lit(1.0), rate * (length - 1))
@@ -72,6 +53,69 @@ def estimate_triangles(edges: DataFrame, relative_error: float = 0.01) -> DataFr
         rate = min(1.0, 2 * needed / max(estimate, 1.0))
         estimate = sampled_count(rate)
 
-    wedges = F.coalesce(F.sum(F.expr("degree * (degree - 1) DIV 2")), F.lit(0))
-    totals = degrees.agg(wedges.alias("n_wedges"), F.lit(round(estimate)).cast("long").alias("n_triangles"))
-    return totals.withColumn("transitivity", F.try_divide(3 * F.col("n_triangles"), "n_wedges"))
+    totals = _add_up(*_counted(graph)).agg(
+        F.sum(_pairs_among("degree")).alias("n_wedges"),
+        (F.expr("sum(n_triangles) DIV 3") + round(estimate)).alias("n_triangles"),
+    )
+    return totals.fillna(0).withColumn("transitivity", F.try_divide(3 * F.col("n_triangles"), "n_wedges"))
+
+
+def _pairs_among(count: str) -> Column:
+    return F.expr(f"{count} * ({count} - 1) DIV 2")
+
+
+def _credit(rows: DataFrame, vertex: str, degree: Column | int = 0, triangles: Column | int = 0) -> DataFrame:
+    return rows.select(vertex, F.lit(degree), F.lit(triangles)).toDF("vertex", "degree", "n_triangles")
+
+
+def _add_up(*credits: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("degree", "n_triangles"))
+    return reduce(DataFrame.union, credits).groupBy("vertex").agg(*sums)
+
+
+def _counted(graph: TeamGraph) -> list[DataFrame]:
+    """Credits for all degrees, and for the triangles with at least two corners in one home."""
+    residents = graph.seats_with_homes.where("team = home")
+    mates = split_join(residents, residents.groupBy("home").agg((F.count("*") - 1).alias("mates")), "home")
+    edges = graph.edges_between_homes
+    contacts = edges.groupBy("src", "dst_home").agg(F.count("*").alias("contacts"))
+    contacted = split_join(edges, contacts.where("contacts > 1"), ["src", "dst_home"])
+    return [
+        _credit(mates, "vertex", F.col("mates"), _pairs_among("mates")),
+        # A vertex closes a triangle with any two of its contacts in another home.
+        _credit(contacts, "src", F.col("contacts"), _pairs_among("contacts")),
+        _credit(contacted, "dst", triangles=F.col("contacts") - 1),
+    ]
+
+
+def _searched(edges: DataFrame) -> DataFrame:
+    """Credits for the corners of all triangles among ``edges``."""
+    lists = materialize(_upward_lists(edges))
+    corners = _with_apexes(_upward_edges(lists), lists).select(
+        F.size("apexes").alias("on_edge"),
+        F.posexplode(F.concat(F.array("src", "dst"), "apexes")).alias("corner", "vertex"),
+    )
+    return _credit(corners, "vertex", triangles=F.when(F.col("corner") < 2, F.col("on_edge")).otherwise(1))
+
+
+def _upward_lists(edges: DataFrame) -> DataFrame:
+    """``src, above``: each vertex's neighbours of higher degree, with ties settled by number."""
+    degrees = materialize(out_degrees(edges))
+    pairs = edges.where(F.col("src") < F.col("dst"))
+    for end in ("src", "dst"):
+        pairs = split_join(pairs, degrees.toDF(end, f"{end}_degree"), end)
+    rising = F.col("src_degree") <= F.col("dst_degree")
+    lower = F.when(rising, F.col("src")).otherwise(F.col("dst"))
+    upper = F.when(rising, F.col("dst")).otherwise(F.col("src"))
+    return pairs.groupBy(lower.alias("src")).agg(F.collect_list(upper).alias("above"))
+
+
+def _upward_edges(lists: DataFrame) -> DataFrame:
+    spread = lists.repartition(shuffle_partitions(lists.sparkSession), "src")
+    return spread.where(F.size("above") > 1).withColumn("dst", F.explode("above"))
+
+
+def _with_apexes(upward_edges: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add ``apexes``, the third corners of the triangles in which ``src`` and ``dst`` are lowest."""
+    joined = split_join(upward_edges, lists.toDF("dst", "above_dst"), "dst")
+    return joined.withColumn("apexes", F.array_intersect("above", "above_dst"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scholarspark.corpus.papers import paper_elements
 from scholarspark.functions.text import fold
 from scholarspark.models.terms import terms
-from scholarspark.operators.joins import split_join
+from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.ranking import best_per_group
 from scholarspark.sources.scratch import materialize, snapshot
 
@@ -21,6 +21,10 @@ PRIOR_PAPERS = 2
 # A clue speaks for a field only if it raises the field's probability by at least this much.
 MIN_EVIDENCE = 0.1
 
+# A paper with more fields than this divides this many votes among them. That keeps a clue from
+# speaking for more than VOTES_PER_PAPER / MIN_EVIDENCE fields.
+VOTES_PER_PAPER = 6
+
 # Evidence is weighed by a field's usual share to this power, since a broad field is the safer guess.
 BREADTH_PREFERENCE = 0.25
 
@@ -44,15 +48,14 @@ def predict_fields(records: DataFrame, holdout_year: int) -> DataFrame:
         return others.withColumn("predicted_fos", F.lit(None).cast("string"))
 
     clue = F.explode(F.array_append(terms(), F.concat(F.lit("venue:"), fold("venue")))).alias("clue")
-    clues = materialize(records.select("id", clue).distinct())
-    training = papers.rows.where(is_training)
-    labels = materialize(split_join(paper_elements(records, "fos"), training, "id", "left_semi"))
+    clues = materialize(split_join(records.select("id", clue).distinct(), papers.rows, "id"), partition_by=["role"])
+    labels = materialize(split_join(paper_elements(records, "fos"), papers.rows.where(is_training), "id", "left_semi"))
     usual = materialize(labels.groupBy("fos").agg((F.count("*") / papers.figures["training"]).alias("usual")))
     commonest = usual.orderBy(F.desc("usual"), "fos").first().fos
 
-    model = _learn(split_join(clues, training, "id", "left_semi"), labels, usual)
+    model = _learn(clues.where(is_training), labels, usual)
     scores = (
-        split_join(split_join(clues, others, "id", "left_semi"), model, "clue")
+        split_join(clues.where(~is_training), model, "clue")
         .groupBy("id", "fos")
         .agg(F.sum("evidence").alias("score"))
     )
@@ -63,7 +66,9 @@ def predict_fields(records: DataFrame, holdout_year: int) -> DataFrame:
 
 def _learn(clues: DataFrame, labels: DataFrame, usual: DataFrame) -> DataFrame:
     """``clue, fos, evidence``. Evidence is a decimal, so that sums do not depend on their order."""
-    together = split_join(clues, labels, "id").groupBy("clue", "fos").agg(F.count("*").alias("together"))
+    vote = F.least(F.lit(1), VOTES_PER_PAPER / F.col("count")).alias("vote")
+    votes = materialize(split_join(labels, labels.groupBy("id").count(), "id").select("id", "fos", vote))
+    together = tiled_join(clues, votes, "id").groupBy("clue", "fos").agg(F.sum("vote").alias("together"))
     seen = clues.groupBy("clue").agg(F.count("*").alias("seen"))
     evidence = (F.col("together") - F.col("seen") * F.col("usual")) / (F.col("seen") + PRIOR_PAPERS)
     return (

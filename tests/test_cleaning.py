@@ -5,11 +5,13 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from scholarspark.analytics.quality import schema_census
 from scholarspark.corpus.records import clean, distinct_records, flat_row_count, flatten, missing_columns
 from scholarspark.functions.records import page_span
 from scholarspark.functions.text import fold_name, initial_and_family, letters_and_digits, words
 from scholarspark.sources.json_lines import parse_lines, read_lines, unreadable_lines
 from scholarspark.sources.schemas import CATALOG
+from tests.comparing import assert_same_rows
 from tests.corpora import BROKEN_LINES, catalog_row, raw_rows, records, table, write_lines
 
 
@@ -36,6 +38,21 @@ def test_files_may_be_nested_compressed_or_have_windows_line_ends(spark, tmp_pat
     assert unreadable_lines(lines).isEmpty()
 
 
+def test_the_census_walks_to_any_depth_and_counts_a_line_once(spark):
+    texts = ['{"a": [{"b": 1}, {"b": 2}, [null]]}', r'{"\u0061": true, "\ud800": ""}', '{"a": NaN}', " "]
+    expected = [
+        ("a", "array", 1),
+        ("a", "boolean", 1),
+        ("a[]", "object", 1),
+        ("a[]", "array", 1),
+        ("a[].b", "number", 1),
+        ("a[][]", "null", 1),
+        ("?", "string", 1),
+        ("", "unreadable", 1),
+    ]
+    assert_same_rows(schema_census(table(spark, "json_text string", zip(texts))), expected)
+
+
 def test_missing_columns_are_named_in_order(spark):
     rows = [
         catalog_row("empty text is a value", [""], title="", refs=[]),

@@ -12,7 +12,8 @@ from scholarspark.graph.cores import core_numbers
 from scholarspark.graph.messages import out_degrees
 from scholarspark.graph.modularity import improve_communities
 from scholarspark.graph.property_graph import Graph, Measures
-from scholarspark.graph.triangles import estimate_triangles
+from scholarspark.graph.teams import TeamGraph
+from scholarspark.graph.triangles import estimate_triangles, team_triangles
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.corpora import table
@@ -33,6 +34,11 @@ def numbered_edges(spark, pairs):
     return table(spark, "src long, dst long, weight long", [(*edge, 1) for edge in symmetric(pairs)])
 
 
+def team_graph(spark, teams) -> TeamGraph:
+    seats = [(number, member) for number, team in enumerate(teams) for member in team]
+    return TeamGraph.build(table(spark, "paper long, member long", seats), "paper", "member")
+
+
 @pytest.fixture(scope="module")
 def measures(spark) -> Measures:
     """The shapes above; a one-way triangle with a parallel edge and a loop; and the lone vertex z."""
@@ -77,11 +83,19 @@ def test_core_numbers_wait_for_a_long_tail_to_peel_off(spark):
     assert_same_rows(cores, [(vertex, 4 if vertex < 5 else 1) for vertex in range(16)])
 
 
+def test_triangles_of_overlapping_and_repeated_teams(spark):
+    draw = random.Random(5)
+    teams = [draw.sample(range(250), size) for size in (150, 100, 70, *(draw.randint(2, 6) for _ in range(150)))]
+    graph = team_graph(spark, teams + teams[:5])
+    expected = brute_force.triangles(brute_force.neighbours(pair for team in teams for pair in combinations(team, 2)))
+    assert_same_rows(graph.named(team_triangles(graph)).drop("degree"), expected.items())
+
+
 def test_triangles_are_estimated_from_part_of_a_dense_graph(spark):
     draw = random.Random(4)
     pairs = [pair for pair in combinations(range(300), 2) if draw.random() < 0.7]
     true = sum(brute_force.triangles(brute_force.neighbours(pairs)).values()) // 3
-    estimate = estimate_triangles(numbered_edges(spark, pairs), relative_error=0.03).first().n_triangles
+    estimate = estimate_triangles(team_graph(spark, pairs), relative_error=0.03).first().n_triangles
     assert estimate != true
     assert estimate == pytest.approx(true, rel=0.09)
 

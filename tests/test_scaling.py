@@ -1,5 +1,6 @@
 """What keeps the jobs usable on a large cluster: lean plans, balanced tasks and durable intermediates."""
 
+import math
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.graph.messages import sender
+from scholarspark.graph.teams import TeamGraph
+from scholarspark.graph.triangles import team_triangles
 from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.overlap import overlapping_sets
 from scholarspark.operators.pairs import ordered_pairs, partner_counts
@@ -96,6 +99,12 @@ def test_one_enormous_group_is_never_paired_up(spark):
     assert partner_counts(everyone, "team", "member").select("n_partners").distinct().collect() == [(199_999,)]
 
 
+def test_the_triangles_of_an_enormous_team_are_never_listed(spark):
+    everyone = spark.range(100_000).selectExpr("id AS member", "explode(array(-1, id DIV 2)) AS paper")
+    counts = team_triangles(TeamGraph.build(everyone, "paper", "member")).drop("vertex").distinct()
+    assert counts.collect() == [(99_999, math.comb(99_999, 2))]
+
+
 def test_copies_are_thinned_out_before_a_stream_s_shuffle(spark):
     rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 > 0, NULL, id) AS key", "array(id) AS payload")
     thinned = thin_out(rows, "key")
