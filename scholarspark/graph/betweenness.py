@@ -61,7 +61,7 @@ def _sample_pairs(vertices: DataFrame, edges: DataFrame, rate: float) -> DataFra
 
 
 def shortest_routes(edges: DataFrame, degrees: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pair, route`` for connected pairs: the vertices of one shortest path, all equally likely."""
+    """``pair, route`` for those pairs that are connected: one shortest path, all being equally likely."""
     ends = pairs.select("pair", F.expr("stack(2, 1, src, -1, dst) AS (side, vertex)")).join(degrees, "vertex")
     start = ends.selectExpr("*", "1D AS paths", "array(vertex) AS route", "'front' AS role")
     states = [snapshot(start)]
@@ -86,10 +86,12 @@ def _advance(send: Step, state: DataFrame) -> DataFrame:
     """
     in_front = F.col("role") == "front"
     excess = F.sum(F.when(in_front, F.col("side") * F.col("degree")))
+    has_both_fronts = F.min(F.when(in_front, F.col("side"))) < F.max(F.when(in_front, F.col("side")))
     turns = state.groupBy("pair").agg(
-        F.when(excess > 0, -1).otherwise(1).alias("turn"), F.bool_or(F.col("role") == "meeting").alias("done")
+        F.when(excess > 0, -1).otherwise(1).alias("turn"),
+        (has_both_fronts & F.bool_and(F.col("role") != "meeting")).alias("unfinished"),
     )
-    searching = split_join(state, turns.where("NOT done"), "pair")
+    searching = split_join(state, turns.where("unfinished"), "pair")
     moves = F.col("side") == F.col("turn")
 
     reached = (

@@ -56,10 +56,11 @@ def _with_communities(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 def _move_vertices(edges: DataFrame, state: DataFrame, total_weight: int, min_gain: float) -> DataFrame:
     """The best ``vertex, strength, community`` that sweeps reach from ``state``; maybe ``state``.
 
-    Sweeps end when no moves promise ``min_gain``, or when those that did have not delivered it.
+    Sweeps end when all moves together promise less than ``min_gain``, or when one that tried at
+    least half of what was promised has not gained that much.
     """
     sums = {name: F.sum(name) / total_weight for name in ("modularity", "planned", "possible")}
-    best, best_modularity, promised = state, -math.inf, 0.0
+    best, best_modularity, tried = state, -math.inf, False
     with sender(edges) as send:
         for sweep in count():
             swept = snapshot(_sweep(send, state, total_weight, sweep), **sums)
@@ -67,9 +68,9 @@ def _move_vertices(edges: DataFrame, state: DataFrame, total_weight: int, min_ga
             gain = modularity - best_modularity
             if gain > 0:
                 best, best_modularity = state, modularity
-            if possible - modularity <= min_gain or gain <= min_gain < promised:
+            if possible - modularity <= min_gain or (tried and gain <= min_gain):
                 return best
-            state, promised = swept.rows.drop(*sums), planned - modularity
+            state, tried = swept.rows.drop(*sums), planned >= (modularity + possible) / 2
 
 
 def _sweep(send: Step, state: DataFrame, total_weight: int, sweep: int) -> DataFrame:

@@ -66,7 +66,8 @@ def suggest_venues(records: DataFrame, before_year: int, count: int) -> DataFram
 def _ties(records: DataFrame, before_year: int) -> DataFrame:
     """``src, dst, weight`` for names that shared a record; recent papers and small teams weigh more."""
     age = F.least(before_year - 1.0 - F.col("year"), F.lit(MAX_AGE))
-    weight = F.pow(YEARLY_DECAY, age) / F.sqrt(F.array_size("authors"))
+    # Whole numbers add up the same in any order, so ties fall the same way in every run.
+    weight = F.ceil(1e6 * F.pow(YEARLY_DECAY, age) / F.sqrt(F.array_size("authors")))
     teams = records.where(F.col("year") < before_year).select("id", "authors", weight.alias("weight"))
     pairs = pairs_in_list(teams.distinct(), "authors").groupBy("src", "dst")
     return materialize(both_directions(pairs.agg(F.sum("weight").alias("weight"))))

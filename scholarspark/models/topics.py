@@ -11,7 +11,7 @@ from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import snapshot
 
 # Terms are hashed into this many dimensions, which bounds both the model and a paper's vector.
-DIMENSIONS = 2**16
+DIMENSIONS = 2**15
 
 ITERATIONS = 20
 

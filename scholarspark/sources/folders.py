@@ -1,6 +1,11 @@
 """Folders on whatever file system Spark is configured for: local, HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the marker for ``Folder.is_finished``, even on a cluster that turns it off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 class Folder:

@@ -7,7 +7,7 @@ from typing import Literal, TypeVar, get_args
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarspark.sources.folders import Folder
+from scholarspark.sources.folders import Folder, marking_writer
 from scholarspark.sources.scratch import scratch_folder
 
 SaveMode = Literal["error", "overwrite", "resume"]
@@ -49,7 +49,8 @@ def save_outputs(
     """
 
     def write(name: str) -> None:
-        builders[name]().write.mode("error" if mode == "error" else "overwrite").parquet(f"{folder}/{name}")
+        writer = marking_writer(builders[name]())
+        writer.mode("error" if mode == "error" else "overwrite").parquet(f"{folder}/{name}")
 
     names = pending_outputs(spark, folder, list(builders), mode)
     side_by_side(spark, write, names)

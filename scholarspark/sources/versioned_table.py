@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scholarspark.operators.joins import split_join
-from scholarspark.sources.folders import Folder
+from scholarspark.sources.folders import Folder, marking_writer
 
 _PART_NAME = re.compile(r"(\d+)-(changes|full)-[0-9a-f]+")
 
@@ -101,7 +101,7 @@ class VersionedTable:
         folder = self._folder.child(f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}")
         # Parquet files record neither the types of partition columns nor an empty partitioned table.
         folder.write_note("schema.json", rows.schema.json())
-        rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
+        marking_writer(rows).partitionBy(*partition_by).parquet(f"{folder.path}/rows")
 
     def _read(self, part: _Part) -> DataFrame:
         schema = StructType.fromJson(json.loads(Folder(self._spark, part.path).read_note("schema.json")))

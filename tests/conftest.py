@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        # One test loses executors far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # The jobs are too small to repay large memory pages or the optimising compiler.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",

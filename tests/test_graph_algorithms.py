@@ -102,8 +102,10 @@ def test_triangles_are_estimated_from_part_of_a_dense_graph(spark):
 
 def test_all_shortest_routes_are_equally_likely(spark):
     routes = [(0, 1, 3, 6), (0, 2, 3, 6), (0, 4, 5, 6)]
-    edges = numbered_edges(spark, {pair for route in [*routes, (1, 2), (0, 7, 8, 9, 6)] for pair in pairwise(route)})
-    pairs = table(spark, "pair long, src long, dst long", [(number, 0, 6) for number in range(1500)])
+    others = [(1, 2), (0, 7, 8, 9, 6), (10, 11)]
+    edges = numbered_edges(spark, {pair for route in routes + others for pair in pairwise(route)})
+    unconnected = (-1, 0, 10)
+    pairs = table(spark, "pair long, src long, dst long", [unconnected, *((number, 0, 6) for number in range(1500))])
     drawn = Counter(tuple(sorted(row.route)) for row in shortest_routes(edges, out_degrees(edges), pairs).collect())
     assert drawn == pytest.approx(dict.fromkeys(routes, 500), abs=75)
 
