@@ -9,7 +9,7 @@ from scholarspark.graph.betweenness import estimate_betweenness
 from scholarspark.graph.components import connected_components, star_edges
 from scholarspark.graph.cores import core_numbers
 from scholarspark.graph.distances import distances_from, estimate_reach
-from scholarspark.graph.labels import LABEL_ITERATIONS, propagate_labels
+from scholarspark.graph.labels import LABEL_ITERATIONS, team_labels
 from scholarspark.graph.numbering import name_column
 from scholarspark.graph.pagerank import PAGERANK_ITERATIONS, team_pagerank
 from scholarspark.graph.teams import TeamGraph
@@ -79,7 +79,7 @@ def communities(records: DataFrame, iterations: int = LABEL_ITERATIONS) -> DataF
     """
     fields = paper_elements(records, "author", "fos").groupBy("id", "author")
     graph = TeamGraph.build(fields.agg(F.count("*").alias("weight")), "id", "author")
-    return name_column(graph.named(propagate_labels(graph.edges, iterations)), "label", graph.vertices)
+    return name_column(graph.named(team_labels(graph, iterations)), "label", graph.vertices)
 
 
 def community_profiles(records: DataFrame, members: DataFrame) -> DataFrame:

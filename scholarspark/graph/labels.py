@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.graph.messages import repeat, sender
+from scholarspark.graph.teams import TeamGraph
+from scholarspark.operators.joins import split_join
+from scholarspark.operators.ranking import top_per_group
 
 LABEL_ITERATIONS = 5
 
+# The members of a larger team vote through one tally instead of one edge per pair.
+CROWD_ABOVE = 500
+
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     """``vertex, label`` after a fixed number of simultaneous votes on symmetric weighted edges.
@@ -15,12 +21,46 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     its neighbours, the smallest on a tie. It has no vote of its own, so two vertices that are
     linked only to each other swap labels every time.
     """
+    with sender(edges) as send:
+        return repeat(lambda labels: _winners(_tally(send(labels))), _start(edges, "src"), iterations, store_every=3)
+
+
+def team_labels(graph: TeamGraph, iterations: int, crowd_above: int = CROWD_ABOVE) -> DataFrame:
+    """``propagate_labels`` for the members of teams, with the same result whatever ``crowd_above``."""
+    if graph.seats.where(F.col("team_size") > crowd_above).isEmpty():
+        return propagate_labels(graph.edges, iterations)
+    crowds, edges = graph.split_off_crowds(crowd_above)
     with sender(edges) as send:
 
         def vote(labels: DataFrame) -> DataFrame:
-            votes = send(labels).groupBy("dst", "label").agg((-F.sum("weight")).alias("against"))
-            winner = F.min(F.struct("against", "label"))["label"]
-            return votes.groupBy(F.col("dst").alias("vertex")).agg(winner.alias("label"))
+            return _winners(_tally_with_crowds(send(labels), crowds.join(labels, "vertex")))
+
+        return repeat(vote, _start(graph.seats, "vertex"), iterations, store_every=1)
+
+
+def _start(rows: DataFrame, vertex: str) -> DataFrame:
+    return rows.select(vertex).distinct().select(vertex, vertex).toDF("vertex", "label")
+
+
+def _tally(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(F.col("dst").alias("vertex"), "label").agg(F.sum("weight").alias("votes"))
+
+
+def _tally_with_crowds(messages: DataFrame, voters: DataFrame) -> DataFrame:
+    """``_tally`` plus the votes of crowd mates, for every label that can win.
+
+    A label that reaches a member only through the crowd must be one of its two leading ones: the
+    second matters to those who have to take their own vote off the first.
+    """
+    totals = voters.groupBy("team", "label").agg(F.sum("weight").alias("total"))
+    leading = top_per_group(totals, "team", [F.desc("total"), "label"], 2)
+    offered = split_join(voters.drop("label"), leading, "team").selectExpr("vertex AS dst", "label", "0 AS weight")
+    options = _tally(messages.select(*offered.columns).union(offered))
+    options = split_join(options, voters.withColumnRenamed("label", "own"), "vertex", "left")
+    of_mates = F.col("total") - F.when(F.col("label") == F.col("own"), F.col("weight")).otherwise(0)
+    votes = F.col("votes") + F.coalesce(F.col("weight") * of_mates, F.lit(0))
+    return split_join(options, totals, ["team", "label"], "left").select("vertex", "label", votes.alias("votes"))
+
 
-        start = edges.select("src").distinct().selectExpr("src AS vertex", "src AS label")
-        return repeat(vote, start, iterations, store_every=3)
+def _winners(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("vertex").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scholarspark.graph.numbering import number_distinct
 from scholarspark.operators.joins import Keys, key_list, split_join, tiled_join, tiled_self_join
 from scholarspark.operators.pairs import both_directions, partner_counts
+from scholarspark.operators.ranking import best_per_group
 from scholarspark.sources.scratch import materialize
 
 
@@ -45,13 +46,20 @@ class TeamGraph:
     @cached_property
     def edges(self) -> DataFrame:
         """``src, dst, weight`` in both directions; each shared team adds its seats' product."""
-        pairs = (
-            tiled_self_join(self.seats, "team", size="team_size")
-            .where(F.col("vertex_a") < F.col("vertex_b"))
-            .groupBy(F.col("vertex_a").alias("src"), F.col("vertex_b").alias("dst"))
-            .agg(F.sum(F.col("weight_a").cast("long") * F.col("weight_b")).alias("weight"))
-        )
-        return materialize(both_directions(pairs))
+        return _weighted_edges(tiled_self_join(self.seats, "team", size="team_size").where("vertex_a < vertex_b"))
+
+    def split_off_crowds(self, above: int) -> tuple[DataFrame, DataFrame]:
+        """The seats of crowds, and ``edges`` without what two seats of the same crowd add.
+
+        A crowd is those members of a team of more than ``above`` who have no larger team.
+        """
+        large = self.seats.where(F.col("team_size") > above)
+        crowds = materialize(best_per_group(large, "vertex", [F.desc("team_size"), "team"]).drop("team_size"))
+        marks = crowds.select("team", "vertex", F.lit(True).alias("in_crowd"))
+        seats = materialize(self.seats.drop("team_size").join(marks, ["team", "vertex"], "left").fillna(False))
+        outside = seats.where("NOT in_crowd").drop("in_crowd").toDF("team", "vertex_a", "weight_a")
+        pairs = tiled_join(outside, seats.toDF("team", "vertex_b", "weight_b", "in_crowd"), "team")
+        return crowds, _weighted_edges(pairs.where("in_crowd OR vertex_a < vertex_b"))
 
     @cached_property
     def seats_with_homes(self) -> DataFrame:
@@ -79,3 +87,10 @@ class TeamGraph:
     def named(self, values: DataFrame) -> DataFrame:
         """``values``, one row per vertex, with the member's name in place of ``vertex``."""
         return self.vertices.join(values, "vertex").drop("vertex")
+
+
+def _weighted_edges(pairs: DataFrame) -> DataFrame:
+    """From pairs of seats that are each listed once, in either order."""
+    ends = F.least("vertex_a", "vertex_b").alias("src"), F.greatest("vertex_a", "vertex_b").alias("dst")
+    weight = F.sum(F.col("weight_a").cast("long") * F.col("weight_b")).alias("weight")
+    return materialize(both_directions(pairs.groupBy(*ends).agg(weight)))

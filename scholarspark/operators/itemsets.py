@@ -10,10 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.joins import split_join
-from scholarspark.operators.pairs import unordered_pairs
+from scholarspark.operators.joins import split_join, tiled_self_join
 from scholarspark.sources.scratch import materialize
 
+GIANT_ABOVE = 100
+
 
 def frequent_itemsets(
     memberships: DataFrame, basket: str, item: str, min_support: int, max_size: int
@@ -22,25 +23,41 @@ def frequent_itemsets(
 
     ``memberships`` holds each basket's items once.
     """
-    if max_size < 2:
-        raise ValueError("max_size must be at least 2")
+    if min_support < 1 or max_size < 2:
+        raise ValueError("min_support must be at least 1 and max_size at least 2")
+    support = F.count("*") + F.bit_count(F.max("giants"))
 
     def frequent_among(occurrences: DataFrame) -> DataFrame:
-        counted = occurrences.groupBy("head", "last").agg(F.count("*").alias("support"))
+        counted = occurrences.groupBy("head", "last").agg(support.alias("support"))
         return materialize(counted.where(F.col("support") >= min_support))
 
     # A set is its sorted items: the list ``head`` followed by ``last``.
-    no_items = F.slice(F.array(item), 1, 0)
-    occurrences = materialize(memberships.select(basket, no_items.alias("head"), F.col(item).alias("last")))
+    held = _set_giants_aside(materialize(memberships.select(basket, item).toDF("basket", "last")), min_support)
+    occurrences = held.withColumn("head", F.slice(F.array("last"), 1, 0))
     frequent = frequent_among(occurrences)
     found = []
     for size in range(2, max_size + 1):
         kept = materialize(split_join(occurrences, frequent, ["head", "last"], "left_semi"))
-        occurrences = unordered_pairs(kept, [basket, "head"], "last").select(
-            basket, F.concat("head", F.array("src")).alias("head"), F.col("dst").alias("last")
+        grown = tiled_self_join(kept, ["basket", "head"]).where("last_a < last_b")
+        occurrences = grown.selectExpr(
+            "basket", "array_append(head, last_a) AS head", "last_b AS last", "giants_a & giants_b AS giants"
         )
         if size < max_size:
             occurrences = materialize(occurrences)
         frequent = frequent_among(occurrences)
-        found.append(frequent.select(F.concat("head", F.array("last")).alias("items"), "support"))
+        found.append(frequent.selectExpr("array_append(head, last) AS items", "support"))
     return reduce(DataFrame.unionByName, found)
+
+
+def _set_giants_aside(held: DataFrame, min_support: int) -> DataFrame:
+    """Leave out the very largest baskets, and give each item a bit in ``giants`` for each that holds it.
+
+    They are too few to make a set frequent by themselves, so their own subsets need not be listed.
+    """
+    sizes = held.groupBy("basket").count().where(F.col("count") > GIANT_ABOVE)
+    giants = [row.basket for row in sizes.orderBy(F.desc("count")).take(min(min_support - 1, 63))]
+    if not giants:
+        return held.withColumn("giants", F.lit(0))
+    placed = held.withColumn("place", F.array_position(F.lit(giants), F.col("basket")))
+    bits = placed.where("place > 0").groupBy("last").agg(F.expr("bit_or(shiftleft(1L, place - 1)) AS giants"))
+    return split_join(placed.where("place = 0").drop("place"), bits, "last", "left").fillna({"giants": 0})

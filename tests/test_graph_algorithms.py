@@ -9,8 +9,10 @@ import pytest
 from scholarspark.graph import components
 from scholarspark.graph.betweenness import shortest_routes
 from scholarspark.graph.cores import core_numbers
+from scholarspark.graph.labels import team_labels
 from scholarspark.graph.messages import out_degrees
 from scholarspark.graph.modularity import improve_communities
+from scholarspark.graph.numbering import name_column
 from scholarspark.graph.property_graph import Graph, Measures
 from scholarspark.graph.teams import TeamGraph
 from scholarspark.graph.triangles import estimate_triangles, team_triangles
@@ -91,6 +93,17 @@ def test_triangles_of_overlapping_and_repeated_teams(spark):
     assert_same_rows(graph.named(team_triangles(graph)).drop("degree"), expected.items())
 
 
+@pytest.mark.parametrize("iterations", [1, 3])
+def test_crowds_vote_as_their_pairs_would(spark, iterations):
+    draw = random.Random(6)
+    teams = [{member: draw.randint(1, 3) for member in draw.sample(range(300), draw.randint(2, 7))} for _ in range(120)]
+    seats = [(number, *seat) for number, team in enumerate(teams) for seat in team.items()]
+    graph = TeamGraph.build(table(spark, "paper long, member long, weight long", seats), "paper", "member")
+    found = name_column(graph.named(team_labels(graph, iterations, crowd_above=3)), "label", graph.vertices)
+    links = [(a, b) for team in teams for a, b in combinations(team, 2) for _ in range(team[a] * team[b])]
+    assert_same_rows(found, brute_force.labels(links, iterations).items())
+
+
 def test_triangles_are_estimated_from_part_of_a_dense_graph(spark):
     draw = random.Random(4)
     pairs = [pair for pair in combinations(range(300), 2) if draw.random() < 0.7]
