@@ -56,8 +56,8 @@ def _with_communities(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 def _move_vertices(edges: DataFrame, state: DataFrame, total_weight: int, min_gain: float) -> DataFrame:
     """The best ``vertex, strength, community`` that sweeps reach from ``state``; maybe ``state``.
 
-    Sweeps end when all moves together promise less than ``min_gain``, or when one that tried at
-    least half of what was promised has not gained that much.
+    The search ends when all possible moves together promise less than ``min_gain``. It also ends when
+    a sweep gains less than that, unless the vertices with most to gain happened to sit it out.
     """
     sums = {name: F.sum(name) / total_weight for name in ("modularity", "planned", "possible")}
     best, best_modularity, tried = state, -math.inf, False

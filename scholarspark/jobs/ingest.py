@@ -38,7 +38,7 @@ def ingest(
     """Parse each source's folder of JSON-lines files once, into ``<source>_papers.parquet``.
 
     Lines that cannot be read go to ``<source>_unreadable.parquet`` with the name of their file. The
-    latest load's raw, flat and unified row counts are logged and kept in ``row_counts.json``.
+    raw, flat and unified row counts are logged and kept in ``<sources>_counts.json``.
     """
     builders = {}
     for source, path in deliveries.items():
@@ -49,6 +49,7 @@ def ingest(
 
     raw = {source: read_raw(spark, data_dir, source) for source in deliveries}
     row_counts = dict(sorted(stage_counts(raw).collect()))
-    Folder(spark, data_dir).write_note("row_counts.json", json.dumps(row_counts, indent=2))
+    sources = "_".join(source.name for source in deliveries)
+    Folder(spark, data_dir).write_note(f"{sources}_counts.json", json.dumps(row_counts, indent=2))
     log.info("Loaded %s: %s", data_dir, row_counts)
     return Load(raw, row_counts)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scholarspark.operators.joins import split_join, tiled_self_join
 from scholarspark.sources.scratch import materialize
 
+# A basket with more items than this has millions of subsets of four.
 GIANT_ABOVE = 100
 
 

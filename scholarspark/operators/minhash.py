@@ -17,7 +17,10 @@ from scholarspark.operators.overlap import jaccard
 from scholarspark.operators.pairs import unordered_pairs
 from scholarspark.sources.scratch import materialize, snapshot
 
+# The length of a signature.
 HASHES = 64
+
+# Larger inputs get more bands, which can then be wider and bring fewer unrelated sets together.
 MIN_BANDS = 64
 
 # The chance of missing a pair that only just qualifies. It falls quickly for closer pairs.

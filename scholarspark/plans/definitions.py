@@ -15,12 +15,12 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 def read_definitions(*folders: Path) -> dict[str, str]:
     """A self-contained statement for each ``.sql`` file in ``folders``, under the file's name."""
     views = _read_files(folder / "views" for folder in folders)
-    return {name: _with_views(sql, views) for name, sql in _read_files(folders).items()}
+    return {name: _declare_views(sql, views) for name, sql in _read_files(folders).items()}
 
 
 def with_views(sql: str) -> str:
     """Make any statement that uses the views in ``sql/views`` self-contained."""
-    return _with_views(sql, _read_files([SQL_FOLDER / "views"]))
+    return _declare_views(sql, _read_files([SQL_FOLDER / "views"]))
 
 
 def _read_files(folders: Iterable[Path]) -> dict[str, str]:
@@ -34,6 +34,6 @@ def _views_used(sql: str, views: Mapping[str, str]) -> list[str]:
     return list(dict.fromkeys(view for name in named for view in [*_views_used(views[name], views), name]))
 
 
-def _with_views(sql: str, views: Mapping[str, str]) -> str:
+def _declare_views(sql: str, views: Mapping[str, str]) -> str:
     declared = ",\n".join(f"{name} AS (\n{views[name]})" for name in _views_used(sql, views))
     return f"WITH {declared}\nSELECT * FROM (\n{sql})" if declared else sql

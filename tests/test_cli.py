@@ -47,7 +47,7 @@ def test_ingest_needs_a_source(tmp_path):
         main(["ingest", str(tmp_path)])
 
 
-def test_merge_keeps_each_paper_s_last_update(spark, odd_dir, tmp_path):
+def test_merge_keeps_the_last_update_of_each_paper(spark, odd_dir, tmp_path):
     main(["merge", f"{odd_dir}/catalog_updates.parquet", str(tmp_path), "--start-from", odd_dir])
     applied = StoredCatalog(spark, str(tmp_path)).read().select("update_id").dropna()
     assert_same_rows(applied, select(odd_dir, "SELECT update_id FROM latest_updates WHERE NOT withdrawn"))

@@ -33,7 +33,7 @@ def test_ingest_saves_tables_sets_bad_lines_aside_and_counts(spark, tmp_path):
     }
     load = ingest(spark, deliveries, str(tmp_path / "data"))
     expected = {"catalog_raw": 8, "catalog_flat": 24, "harvest_raw": 2, "harvest_flat": 4, "unified": 28}
-    assert load.row_counts == expected == json.loads((tmp_path / "data/row_counts.json").read_text())
+    assert load.row_counts == expected == json.loads((tmp_path / "data/catalog_harvest_counts.json").read_text())
     assert_same_rows(read_raw(spark, str(tmp_path / "data"), CATALOG), raw_rows(spark, corpus["catalog"]))
     assert "fos" not in load.flat_rows(HARVEST).columns
     assert spark.read.parquet(str(tmp_path / "data/harvest_unreadable.parquet")).first().json_text == '{"id": '

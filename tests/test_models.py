@@ -196,7 +196,7 @@ def test_namesakes_are_parted_and_spellings_united(spark):
     assert ranking.where("n_papers > 1").collect() == expected
 
 
-def test_a_paper_s_own_citations_do_not_move_its_estimate(spark):
+def test_own_citations_do_not_move_an_estimate(spark):
     others = [catalog_row(str(number), n_citation=number, year=2000 + number % 7) for number in range(30)]
 
     def estimate(n_citation: int, context: list[dict]) -> float:

@@ -105,7 +105,7 @@ def test_the_triangles_of_an_enormous_team_are_never_listed(spark):
     assert counts.collect() == [(99_999, math.comb(99_999, 2))]
 
 
-def test_copies_are_thinned_out_before_a_stream_s_shuffle(spark):
+def test_copies_are_thinned_out_without_a_shuffle(spark):
     rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 > 0, NULL, id) AS key", "array(id) AS payload")
     thinned = thin_out(rows, "key")
     assert thinned.agg(F.count("key"), F.count_if(F.isnull("key"))).first() == (10_000, 3)

@@ -46,7 +46,7 @@ def test_counts_recognise_a_copy_after_a_restart(spark, tmp_path):
     assert_same_rows(counts, [(2014, CS, 1, 4), (2015, CS, 2, 10), (2016, CS, 1, 4)])
 
 
-def test_a_revision_moves_a_link_s_years_but_adds_no_paper(spark, tmp_path):
+def test_a_revision_moves_the_years_of_a_link_but_adds_no_paper(spark, tmp_path):
     links = replay(spark, live_tables.COAUTHOR_LINKS, PAPER_DELIVERIES, tmp_path)
     assert_same_rows(links, [("Ann", "Bob", 2, 2014, 2015), ("Bob", "Cy", 1, 2016, 2016)])
 
