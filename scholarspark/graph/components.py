@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.graph.forests import join_trees
 from scholarspark.operators.joins import Keys, key_list, split_join
 from scholarspark.operators.pairs import both_directions
 from scholarspark.sources.scratch import materialize, snapshot
@@ -34,7 +35,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     Vertices are numbers or strings. The direction of ``edges``, repeats and loops do not matter.
     """
-    roots = vertices.select("vertex").join(_contract(edges), "vertex", "left")
+    roots = vertices.select("vertex").join(component_roots(edges), "vertex", "left")
     roots = materialize(roots.withColumn("root", F.coalesce("root", "vertex")))
     names = roots.groupBy("root").agg(
         F.min("vertex").alias("component"), F.count("*").alias("component_size")
@@ -42,7 +43,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return split_join(roots, names, "root").drop("root")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """``vertex, root`` for the vertices with an edge; the root is one vertex of the component."""
     merges = []
     remaining = snapshot(_shorten(edges, seed=0))
@@ -79,14 +80,7 @@ def _shorten(edges: DataFrame, seed: int) -> DataFrame:
             encoded = ends.take(order).dictionary_encode()
             numbers = np.empty_like(order)
             numbers[order] = encoded.indices
-            roots = np.arange(len(encoded.dictionary))
-            links = numbers.reshape(2, -1)
-            while links.size:
-                np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
-                while not np.array_equal(roots, jumped := roots[roots]):
-                    roots = jumped
-                links = roots[links]
-                links = links[:, links[0] != links[1]]
+            roots = join_trees(np.arange(len(encoded.dictionary)), numbers.reshape(2, -1))
             spokes = pa.record_batch({"src": encoded.dictionary.take(roots), "dst": encoded.dictionary})
             yield spokes.filter(roots != np.arange(len(roots)))
 
