@@ -37,16 +37,19 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes settings of the session until the test ends."""
-    changed = []
+    earlier = {}
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            changed.append(key)
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
