@@ -113,7 +113,7 @@ def _closest(passage: Column, templates: Column, min_dice: float) -> Column:
 
 def _best_per_license(hits: Column) -> Column:
     def add_if_new(kept: Column, hit: Column) -> Column:
-        match = F.struct(hit["license"].alias("license"), (-hit["order"]).alias("dice"), hit["passage"].alias("passage"))
-        return F.when(F.array_contains(kept["license"], hit["license"]), kept).otherwise(F.concat(kept, F.array(match)))
+        match = F.array(F.struct(hit["license"], -hit["order"], hit["passage"])).cast(MATCHES_TYPE)
+        return F.when(F.array_contains(kept["license"], hit["license"]), kept).otherwise(F.concat(kept, match))
 
     return F.aggregate(F.sort_array(hits), F.array().cast(MATCHES_TYPE), add_if_new)

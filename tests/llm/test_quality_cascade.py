@@ -21,6 +21,7 @@ from scholarspark.llm.text_measures import TextBatch
 from tests.llm.documents import prose, texts_frame, words_of
 
 GOOD = prose(1, 100)
+REPETITIVE_TEXTS = st.lists(st.sampled_from(["a ", "a\n", "é# ", "\x0b"]), min_size=9).map("".join)
 
 # Junk made up for the test: each text breaks its rule and no other.
 JUNK = {
@@ -49,7 +50,7 @@ def plain_measures(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.lists(st.sampled_from(["a ", "a\n", "é# ", "\x0b"]), min_size=9).map("".join), min_size=1))
+@given(st.lists(st.text() | REPETITIVE_TEXTS, min_size=1))
 def test_measures_match_their_definitions(texts):
     batch = TextBatch(pa.array(["skipped", *texts])[1:])
     assert list(zip(*(batch[name] for name in queries.BASE_MEASURES))) == [plain_measures(text) for text in texts]

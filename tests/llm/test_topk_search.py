@@ -13,6 +13,7 @@ from scholarspark.llm.topk_search import NO_SCORE, SortedLists, top_k
 from tests.comparing import assert_same_rows
 
 SCHEMA = "vec_id long, vector array<long>"
+SMALL_MATRICES = arrays(np.int64, st.tuples(st.integers(1, 30), st.integers(1, 4)), elements=st.integers(-3, 3))
 
 
 def brute_force(queries, candidates, k):
@@ -23,7 +24,7 @@ def brute_force(queries, candidates, k):
 
 
 @settings(deadline=None)
-@given(arrays(np.int64, st.tuples(st.integers(1, 30), st.integers(1, 4)), elements=st.integers(-3, 3)), st.integers(1, 6))
+@given(SMALL_MATRICES, st.integers(1, 6))
 def test_sorted_lists_break_ties_like_brute_force(vectors, k):
     ids = np.arange(len(vectors))[::-1]
     found_ids, scores = SortedLists(ids, vectors).search(ids, vectors, k)
