@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from scholarspark.corpus.papers import elements_with_values, paper_elements, paper_values, papers_per
 from scholarspark.operators.histograms import h_index, histogram, median, total
-from scholarspark.operators.pairs import partner_counts, unordered_pairs
+from scholarspark.operators.homes import partner_counts
+from scholarspark.operators.pairs import unordered_pairs
 from scholarspark.operators.ranking import top_per_group
 from scholarspark.sources.scratch import materialize
 
@@ -56,13 +57,17 @@ def team_sizes(records: DataFrame) -> DataFrame:
 
 
 def retention(records: DataFrame) -> DataFrame:
-    """Of the authors who first published in a year, how many publish so many ``years_later``."""
+    """Of the authors who first published in a year, how many publish so many ``years_later``.
+
+    A paper without a year moves nobody's start. Authors with no dated paper form a cohort of their own, under null.
+    """
     active = elements_with_values(records, "author", "year").select("author", "year").distinct()
     # Both windows hold at most one row per year.
     first_year = F.min("year").over(Window.partitionBy("author"))
     n_started = F.max("n_authors").over(Window.partitionBy("first_year"))
     return (
         active.select(first_year.alias("first_year"), (F.col("year") - first_year).alias("years_later"))
+        .where("years_later IS NOT NULL OR first_year IS NULL")
         .groupBy("first_year", "years_later")
         .agg(F.count("*").alias("n_authors"))
         .withColumn("active_share", F.col("n_authors") / n_started)

@@ -67,10 +67,10 @@ def dominant_pairs(records: DataFrame, min_share: float) -> DataFrame:
     return pairs.where(is_dominant).toDF("keyword_a", "keyword_b", "n_papers")
 
 
-def similar_authors(records: DataFrame, min_jaccard: float, min_interests: int) -> DataFrame:
+def similar_authors(records: DataFrame, min_jaccard: float, min_interests: int, n_bands: int) -> DataFrame:
     """Pairs of authors whose sets of keywords are large enough and nearly the same."""
     interests = explode_lists(records, "author", "keyword").select("author", "keyword").distinct()
-    pairs = similar_sets(interests, "author", "keyword", min_jaccard, min_interests)
+    pairs = similar_sets(interests, "author", "keyword", min_jaccard, min_interests, n_bands)
     return pairs.toDF("author_a", "author_b", "jaccard")
 
 
@@ -85,5 +85,5 @@ def themes(records: DataFrame) -> DataFrame:
     fields = tiled_join(held, paper_elements(records, "fos"), "id").groupBy("keyword", "fos").count()
     commonest = best_per_group(fields, "keyword", [F.desc("count"), "fos"])
     seeds = graph.vertices.join(commonest, "keyword", "left")
-    found = improve_communities(graph.edges, seeds.select("vertex", F.xxhash64("fos").alias("community")))
+    found = improve_communities(graph.edges(), seeds.select("vertex", F.xxhash64("fos").alias("community")))
     return name_column(graph.named(found), "community", graph.vertices)

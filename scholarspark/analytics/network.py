@@ -123,7 +123,7 @@ def distances(records: DataFrame, origin: str | None = None) -> DataFrame:
 def cores(records: DataFrame) -> DataFrame:
     """``author, degree, core`` for each author with a co-author."""
     graph = coauthor_graph(records)
-    return graph.named(core_numbers(graph.edges))
+    return graph.named(core_numbers(graph.homes))
 
 
 def reach(records: DataFrame, steps: int) -> DataFrame:
@@ -135,4 +135,4 @@ def reach(records: DataFrame, steps: int) -> DataFrame:
 def brokers(records: DataFrame, max_error: float) -> DataFrame:
     """``author, betweenness``: about what share of all shortest chains pass through the author."""
     graph = coauthor_graph(records)
-    return graph.named(estimate_betweenness(graph.edges, max_error))
+    return graph.named(estimate_betweenness(graph.homes, max_error))

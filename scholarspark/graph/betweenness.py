@@ -4,6 +4,7 @@ The size of the sample depends on the error allowed and not on the graph. Each p
 searching from both of its ends and always advancing the end with less work ahead (Borassi and
 Natale, 2016). In a network with hubs the two usually meet at a hub before either has to leave it,
 so a search sees only a small part of the graph. All searches advance together.
+The paths that reach residents of one home are pooled before they step on to the others there.
 """
 
 import math
@@ -12,40 +13,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions.sampling import uniform_hash
-from scholarspark.graph.components import connected_components
-from scholarspark.graph.messages import Step, out_degrees, sender
+from scholarspark.graph.components import connected_components, star_edges
+from scholarspark.graph.messages import Step, sender
+from scholarspark.operators.homes import Homes, pairs_between_homes
 from scholarspark.operators.joins import split_join
-from scholarspark.operators.pairs import unordered_pairs
-from scholarspark.sources.scratch import materialize, read_snapshots, snapshot
+from scholarspark.sources.scratch import materialize, snapshot
 
 # The allowed error spans this many standard errors even for the most uncertain value, one half.
 STANDARD_ERRORS = 5
 
 
-def estimate_betweenness(edges: DataFrame, max_error: float = 0.05) -> DataFrame:
-    """``vertex, betweenness`` between 0 and 1, for a graph of distinct symmetric edges.
+def estimate_betweenness(homes: Homes, max_error: float = 0.05) -> DataFrame:
+    """``vertex, betweenness`` between 0 and 1, for a network of teams.
 
     Halving ``max_error`` takes four times as many paths. Only pairs that are connected but not
     neighbours have anyone between them, so only those are sampled.
     """
     if max_error <= 0:
         raise ValueError("max_error must be positive")
-    degrees = materialize(out_degrees(edges))
+    members = materialize(homes.members(homes.edges).select("vertex", "home", "degree"))
     vertices = snapshot(
-        connected_components(degrees, edges.where("src < dst")).join(degrees, "vertex"),
+        connected_components(members, star_edges(homes.seats, "team", "vertex")).join(members, "vertex"),
         distant=F.sum((F.col("component_size") - 1 - F.col("degree")) / 2),
     )
     n, n_distant = vertices.count, vertices.figures["distant"]
     if not n_distant:
-        return degrees.select("vertex", F.lit(0.0).alias("betweenness"))
+        return members.select("vertex", F.lit(0.0).alias("betweenness"))
 
     wanted = (STANDARD_ERRORS * 0.5 / max_error) ** 2
-    pairs = snapshot(_sample_pairs(vertices.rows, edges, wanted / n_distant))
+    pairs = snapshot(_sample_pairs(vertices.rows, homes.edges, wanted / n_distant))
     between = F.explode(F.slice("route", 2, F.size("route") - 2)).alias("vertex")
-    visits = shortest_routes(edges, degrees, pairs.rows).select(between).groupBy("vertex").count()
+    visits = shortest_routes(members, homes.edges, pairs.rows).select(between).groupBy("vertex").count()
     per_visit = n_distant / max(pairs.count, 1) / ((n - 1) * (n - 2) / 2)
     estimate = F.coalesce("count", F.lit(0)) * per_visit
-    return degrees.join(visits, "vertex", "left").select("vertex", estimate.alias("betweenness"))
+    return members.join(visits, "vertex", "left").select("vertex", estimate.alias("betweenness"))
 
 
 def _sample_pairs(vertices: DataFrame, edges: DataFrame, rate: float) -> DataFrame:
@@ -53,24 +54,34 @@ def _sample_pairs(vertices: DataFrame, edges: DataFrame, rate: float) -> DataFra
 
     Vertices are dealt into buckets, and those that fall into the same one make a pair.
     """
-    bucket = F.pmod(F.xxhash64(F.lit("bucket"), "vertex"), F.lit(max(1, math.floor(1 / rate))))
-    drawn = unordered_pairs(vertices.withColumn("bucket", bucket), ["component", "bucket"], "vertex")
-    distant = drawn.join(edges.where("src < dst"), ["src", "dst"], "left_anti")
+    bucket = F.pmod(F.xxhash64(F.lit("bucket"), "vertex"), F.lit(max(1, math.floor(1 / rate)))).alias("bucket")
+    drawn = pairs_between_homes(vertices.select("component", bucket, "vertex", "home"), ["component", "bucket"])
+    distant = drawn.selectExpr("vertex_a AS src", "vertex_b AS dst").join(edges, ["src", "dst"], "left_anti")
     repeated = distant.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(rate)))))
     return repeated.select(F.xxhash64("src", "dst", "draw").alias("pair"), "src", "dst")
 
 
-def shortest_routes(edges: DataFrame, degrees: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pair, route`` for those pairs that are connected: one shortest path, all being equally likely."""
-    ends = pairs.select("pair", F.expr("stack(2, 1, src, -1, dst) AS (side, vertex)")).join(degrees, "vertex")
+def shortest_routes(members: DataFrame, edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pair, route`` for those pairs that are connected: one shortest path, all being equally likely.
+
+    ``members`` has ``vertex, home, degree``, and ``edges`` are those between different homes.
+    """
+    members, searching = members.select("vertex", "home", "degree"), F.count_if(F.col("role") != "meeting")
+    ends = pairs.select("pair", F.expr("stack(2, 1, src, -1, dst) AS (side, vertex)")).join(members, "vertex")
     start = ends.selectExpr("*", "1D AS paths", "array(vertex) AS route", "'front' AS role")
-    states = [snapshot(start)]
-    onward = split_join(edges.select("src", "dst"), degrees.toDF("dst", "degree"), "dst")
+    state = snapshot(start, searching=searching)
+    arrivals = members.withColumnRenamed("vertex", "dst")
+    onward = split_join(edges.select("src", "dst"), arrivals, "dst").unionByName(arrivals.withColumn("src", _hall()))
     with sender(materialize(onward)) as send:
-        while states[-1].count:
-            states.append(snapshot(_advance(send, states[-1].rows)))
-    met = read_snapshots(states).where(F.col("role") == "meeting")
-    return met.groupBy("pair").agg(_draw_route("pair", "vertex"))
+        while state.figures["searching"]:
+            earlier, state = state, snapshot(_advance(send, state.rows), searching=searching)
+            earlier.discard()
+    return state.rows.groupBy("pair").agg(_draw_route("pair", "vertex"))
+
+
+def _hall() -> Column:
+    """The number, below those of all vertices, from which a step leads to every resident of a home."""
+    return -1 - F.col("home")
 
 
 def _draw_route(*identity: str) -> Column:
@@ -94,12 +105,17 @@ def _advance(send: Step, state: DataFrame) -> DataFrame:
     searching = split_join(state, turns.where("unfinished"), "pair")
     moves = F.col("side") == F.col("turn")
 
+    leaving = (
+        searching.where(moves & in_front)
+        .withColumn("exit", F.explode(F.array("vertex", _hall())))
+        .groupBy("pair", "side", "exit")
+        .agg(F.sum("paths").alias("paths"), _draw_route("pair", "exit", "vertex", "side"))
+    )
     reached = (
-        send(searching.where(moves & in_front).drop("degree"))
+        send(leaving.withColumnRenamed("exit", "vertex"))
         .groupBy("pair", F.col("dst").alias("vertex"))
         .agg(
-            F.max("side").alias("side"),
-            F.max("degree").alias("degree"),
+            *(F.max(name).alias(name) for name in ("side", "home", "degree")),
             F.sum("paths").alias("paths"),
             _draw_route("pair", "src", "dst"),
         )
@@ -118,4 +134,4 @@ def _advance(send: Step, state: DataFrame) -> DataFrame:
         )
     )
     kept = searching.where(~moves | in_front).withColumn("role", F.when(moves, "behind").otherwise(F.col("role")))
-    return arrived.select(*state.columns).union(kept.select(*state.columns))
+    return arrived.select(*state.columns).union(kept.select(*state.columns)).union(state.where("role = 'meeting'"))

@@ -1,39 +1,49 @@
 """Core numbers by repeated h-indices (Lü, Zhou, Zhang and Stanley, 2016)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarspark.graph.messages import Step, out_degrees, sender
-from scholarspark.operators.histograms import h_index, histogram, total
+from scholarspark.graph.messages import Step, sender
+from scholarspark.operators.homes import Homes
+from scholarspark.operators.joins import split_join
 from scholarspark.sources.scratch import snapshot
 
-STEPS_PER_SNAPSHOT = 3
 
-
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """``vertex, degree, core`` for a graph of distinct symmetric edges.
+def core_numbers(homes: Homes) -> DataFrame:
+    """``vertex, degree, core`` for a network of teams.
 
     The core number is the largest ``k`` for which the vertex lies in a subgraph where everyone has
     ``k`` neighbours. Starting from the degrees, each vertex takes the h-index of its neighbours'
     values. The values only fall, and they stop exactly at the core numbers.
+
+    A vertex looks at its neighbours again only when one of them has just fallen below it, and never
+    once it is down to what its home team guarantees. Those who share a home are read as one histogram.
     """
-    # What all vertices would send next falls short of what they just received unless nothing changed.
-    fall = F.sum(F.col("received") - F.col("degree") * F.col("core"))
-    current = snapshot(out_degrees(edges).withColumn("core", F.col("degree")))
-    with sender(edges.select("src", "dst")) as send:
-        while True:
-            values = current.rows
-            for _ in range(STEPS_PER_SNAPSHOT):
-                values = _lower(send, values)
-            earlier, current = current, snapshot(values, fall=fall)
+    start = homes.members(homes.edges).withColumns({"core": F.col("degree"), "fell": F.lit(True)})
+    state = snapshot(start.drop("n_mates"), fallen=F.count("*"))
+    with sender(homes.edges.select("src", "dst")) as send:
+        while state.figures["fallen"]:
+            earlier, state = state, snapshot(_lower(send, state.rows), fallen=F.count_if("fell"))
             earlier.discard()
-            if not current.figures["fall"]:
-                return current.rows.drop("received")
+    return state.rows.select("vertex", "degree", "core")
 
 
 def _lower(send: Step, values: DataFrame) -> DataFrame:
-    return (
-        histogram(send(values.select("vertex", "core")), "dst", "core")
-        .groupBy(F.col("dst").alias("vertex"))
-        .agg(F.sum("n").alias("degree"), h_index("core").alias("core"), total("core").alias("received"))
-    )
+    woken = _woken(send, values)
+    elsewhere = split_join(send(woken.select("vertex")), values.selectExpr("vertex AS dst", "core"), "dst")
+    at_home = split_join(woken, values.groupBy("home", "core").count(), "home")
+    heard = at_home.select("vertex", "core", "count").union(elsewhere.select("src", "core", F.lit(1)))
+    # The histogram of a home includes the vertex itself.
+    n_at_least = F.sum(F.sum("count")).over(Window.partitionBy("vertex").orderBy(F.desc("core"))) - 1
+    supported = heard.groupBy("vertex", "core").agg(F.least("core", n_at_least).alias("supported"))
+    lowered = values.join(supported.groupBy("vertex").agg(F.max("supported").alias("h_index")), "vertex", "left")
+    core = F.least("core", "h_index")
+    return lowered.withColumns({"core": core, "fell": core < F.col("core")}).drop("h_index")
+
+
+def _woken(send: Step, values: DataFrame) -> DataFrame:
+    fallen = values.where("fell")
+    by_edge = send(fallen.select("vertex", "core")).groupBy("dst").agg(F.min("core")).toDF("vertex", "by_edge")
+    by_home = fallen.groupBy("home").agg(F.min("core").alias("by_home"))
+    told = split_join(values.where("core >= team_size").join(by_edge, "vertex", "left"), by_home, "home", "left")
+    return told.where("least(by_edge, by_home) < core").select("vertex", "home")

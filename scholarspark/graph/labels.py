@@ -1,12 +1,13 @@
 """Communities by label propagation (Raghavan, Albert and Kumara, 2007)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.graph.messages import repeat, sender
 from scholarspark.graph.teams import TeamGraph
-from scholarspark.operators.joins import split_join
+from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.ranking import top_per_group
+from scholarspark.sources.scratch import Snapshot, materialize, snapshot
 
 LABEL_ITERATIONS = 5
 
@@ -27,13 +28,14 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
 
 def team_labels(graph: TeamGraph, iterations: int, crowd_above: int = CROWD_ABOVE) -> DataFrame:
     """``propagate_labels`` for the members of teams, with the same result whatever ``crowd_above``."""
-    if graph.seats.where(F.col("team_size") > crowd_above).isEmpty():
-        return propagate_labels(graph.edges, iterations)
-    crowds, edges = graph.split_off_crowds(crowd_above)
+    edges, crowded = graph.edges(crowd_above), graph.seats.where(F.col("team_size") > crowd_above)
+    if crowded.isEmpty():
+        return propagate_labels(edges, iterations)
+    crowds = _Crowds(crowded)
     with sender(edges) as send:
 
         def vote(labels: DataFrame) -> DataFrame:
-            return _winners(_tally_with_crowds(send(labels), crowds.join(labels, "vertex")))
+            return _winners(crowds.tally(send(labels), labels))
 
         return repeat(vote, _start(graph.seats, "vertex"), iterations, store_every=1)
 
@@ -46,20 +48,58 @@ def _tally(messages: DataFrame) -> DataFrame:
     return messages.groupBy(F.col("dst").alias("vertex"), "label").agg(F.sum("weight").alias("votes"))
 
 
-def _tally_with_crowds(messages: DataFrame, voters: DataFrame) -> DataFrame:
-    """``_tally`` plus the votes of crowd mates, for every label that can win.
+class _Crowds:
+    """The votes cast in large teams, from one tally per team.
 
-    A label that reaches a member only through the crowd must be one of its two leading ones: the
-    second matters to those who have to take their own vote off the first.
+    Members with the same seats in large teams form a cohort. They hear the same votes there, so
+    these are added up once for all of them; each then only takes off the ``echo`` of their own.
     """
-    totals = voters.groupBy("team", "label").agg(F.sum("weight").alias("total"))
-    leading = top_per_group(totals, "team", [F.desc("total"), "label"], 2)
-    offered = split_join(voters.drop("label"), leading, "team").selectExpr("vertex AS dst", "label", "0 AS weight")
-    options = _tally(messages.select(*offered.columns).union(offered))
-    options = split_join(options, voters.withColumnRenamed("label", "own"), "vertex", "left")
-    of_mates = F.col("total") - F.when(F.col("label") == F.col("own"), F.col("weight")).otherwise(0)
-    votes = F.col("votes") + F.coalesce(F.col("weight") * of_mates, F.lit(0))
-    return split_join(options, totals, ["team", "label"], "left").select("vertex", "label", votes.alias("votes"))
+
+    def __init__(self, seats: DataFrame):
+        echo = F.sum(F.col("weight") * F.col("weight")).alias("echo")
+        self.members = materialize(seats.groupBy("vertex").agg(_digest("team", "weight").alias("cohort"), echo))
+        of_cohorts = split_join(seats, self.members, "vertex").select("cohort", "team", "weight")
+        self.seats = materialize(of_cohorts.distinct())
+        self._stored: list[Snapshot] = []
+
+    def tally(self, messages: DataFrame, labels: DataFrame) -> DataFrame:
+        """``_tally`` plus the votes in large teams, for every label that can win. Valid until the next call.
+
+        A label that reaches a member only through large teams must be one of the cohort's two
+        leading ones: the second matters to those who have to take their own vote off the first.
+        """
+        for earlier in self._stored:
+            earlier.discard()
+        held = self.members.join(labels, "vertex").groupBy("cohort", "label").count()
+        cast = tiled_join(held, self.seats, "cohort").groupBy("team", "label")
+        totals = snapshot(cast.agg(F.sum(F.col("count") * F.col("weight")).alias("total")))
+        offered = split_join(self.members, self._leading(totals.rows), "cohort")
+        messages = messages.select("dst", "label", "weight").union(offered.select("vertex", "label", F.lit(0)))
+        voters = self.members.join(labels.withColumnRenamed("label", "own"), "vertex")
+        options = snapshot(split_join(_tally(messages), voters, "vertex", "left"))
+        self._stored = [totals, options]
+
+        asked = tiled_join(options.rows.select("cohort", "label").dropna().distinct(), self.seats, "cohort")
+        heard = _heard(split_join(asked, totals.rows, ["team", "label"]))
+        of_others = F.col("heard") - F.when(F.col("label") == F.col("own"), F.col("echo")).otherwise(0)
+        votes = (F.col("votes") + F.coalesce(of_others, F.lit(0))).alias("votes")
+        return split_join(options.rows, heard, ["cohort", "label"], "left").select("vertex", "label", votes)
+
+    def _leading(self, totals: DataFrame) -> DataFrame:
+        """Each cohort's two leading labels. Of those with equal totals everywhere, only the two smallest compete."""
+        profiles = totals.groupBy("label").agg(_digest("team", "total").alias("profile"))
+        contenders = split_join(totals, top_per_group(profiles, "profile", ["label"], 2), "label", "left_semi")
+        heard = _heard(tiled_join(self.seats, contenders, "team"))
+        return top_per_group(heard, "cohort", [F.desc("heard"), "label"], 2)
+
+
+def _heard(seats_and_totals: DataFrame) -> DataFrame:
+    return seats_and_totals.groupBy("cohort", "label").agg(F.sum(F.col("weight") * F.col("total")).alias("heard"))
+
+
+def _digest(*columns: str) -> Column:
+    """Aggregate: 128 bits that identify a set of rows."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in range(2)))
 
 
 def _winners(tallies: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from scholarspark.functions.sampling import uniform_hash
 from scholarspark.graph.components import connected_components
 from scholarspark.graph.messages import Step, sender
 from scholarspark.operators.joins import split_join
-from scholarspark.sources.scratch import materialize, snapshot
+from scholarspark.sources.scratch import Snapshot, materialize, snapshot
 
 # Neighbours that move at the same moment can undo each other's gain, so some sit out each sweep.
 MOVING_SHARE = 0.75
@@ -20,9 +20,9 @@ def improve_communities(edges: DataFrame, seeds: DataFrame, min_gain: float = 0.
     """``vertex, community`` for symmetric weighted edges, at least as modular as ``seeds``.
 
     ``seeds`` gives every vertex a numeric ``community`` to start in. Single vertices move first,
-    then whole communities merge, each for as long as a sweep gains ``min_gain``. Last, communities
-    are split into their connected parts, which never lowers modularity, and each part is named by
-    its smallest vertex.
+    for as long as a sweep gains ``min_gain``. Then the communities become the vertices of a smaller
+    graph and move in turn, level after level, until no two merge. Last, communities are split into
+    their connected parts, which never lowers modularity, and each is named by its smallest vertex.
     """
     strengths = edges.groupBy(F.col("src").alias("vertex")).agg(F.sum("weight").alias("strength"))
     start = snapshot(strengths.join(seeds, "vertex"), weight=F.sum("strength"))
@@ -30,21 +30,26 @@ def improve_communities(edges: DataFrame, seeds: DataFrame, min_gain: float = 0.
         return start.rows.select("vertex", "community")
     total_weight = start.figures["weight"]
 
-    moved = _move_vertices(edges, start.rows, total_weight, min_gain)
-    between = (
-        _with_communities(edges, moved)
-        .where("src_community <> dst_community")
-        .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    groups = moved.groupBy("community").agg(F.sum("strength").alias("strength"))
-    groups = materialize(groups.withColumn("vertex", F.col("community")))
-    merges = _move_vertices(materialize(between), groups, total_weight, min_gain)
-    renames = merges.selectExpr("vertex AS old", "community")
-    merged = materialize(split_join(moved.selectExpr("vertex", "community AS old"), renames, "old"))
+    moved = _move_vertices(edges, start, total_weight, min_gain)
+    assignment, level_edges = moved.rows.select("vertex", "community"), edges
+    while True:
+        level_edges, groups = _coarsen(level_edges, moved.rows)
+        if (moved := _move_vertices(level_edges, groups, total_weight, min_gain)) is groups:
+            break
+        renames = moved.rows.selectExpr("vertex AS old", "community")
+        assignment = split_join(assignment.toDF("vertex", "old"), renames, "old").select("vertex", "community")
+
+    assignment = materialize(assignment)
+    inside = _with_communities(edges.where("src < dst"), assignment).where("src_community = dst_community")
+    return connected_components(assignment, inside).select("vertex", F.col("component").alias("community"))
+
 
-    inside = _with_communities(edges.where("src < dst"), merged).where("src_community = dst_community")
-    return connected_components(merged, inside).select("vertex", F.col("component").alias("community"))
+def _coarsen(edges: DataFrame, state: DataFrame) -> tuple[DataFrame, Snapshot]:
+    """The edges between the communities, and the state in which each is a vertex on its own."""
+    between = _with_communities(edges, state).where("src_community <> dst_community")
+    weights = between.groupBy("src_community", "dst_community").agg(F.sum("weight")).toDF("src", "dst", "weight")
+    groups = state.groupBy("community").agg(F.sum("strength").alias("strength"))
+    return materialize(weights), snapshot(groups.withColumn("vertex", F.col("community")))
 
 
 def _with_communities(edges: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -53,24 +58,27 @@ def _with_communities(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     return edges
 
 
-def _move_vertices(edges: DataFrame, state: DataFrame, total_weight: int, min_gain: float) -> DataFrame:
-    """The best ``vertex, strength, community`` that sweeps reach from ``state``; maybe ``state``.
+def _move_vertices(edges: DataFrame, start: Snapshot, total_weight: int, min_gain: float) -> Snapshot:
+    """The best ``vertex, strength, community`` that sweeps reach, maybe ``start``. All other states are freed.
 
     The search ends when all possible moves together promise less than ``min_gain``. It also ends when
     a sweep gains less than that, unless the vertices with most to gain happened to sit it out.
     """
     sums = {name: F.sum(name) / total_weight for name in ("modularity", "planned", "possible")}
-    best, best_modularity, tried = state, -math.inf, False
+    best, state, best_modularity, tried = start, start, -math.inf, False
     with sender(edges) as send:
         for sweep in count():
-            swept = snapshot(_sweep(send, state, total_weight, sweep), **sums)
+            swept = snapshot(_sweep(send, state.rows.drop(*sums), total_weight, sweep), **sums)
             modularity, planned, possible = (swept.figures[name] for name in sums)
-            gain = modularity - best_modularity
+            gain, beaten = modularity - best_modularity, state
             if gain > 0:
-                best, best_modularity = state, modularity
+                best, best_modularity, beaten = state, modularity, best
+            if beaten is not best:
+                beaten.discard()
             if possible - modularity <= min_gain or (tried and gain <= min_gain):
+                swept.discard()
                 return best
-            state, tried = swept.rows.drop(*sums), planned >= (modularity + possible) / 2
+            state, tried = swept, planned >= (modularity + possible) / 2
 
 
 def _sweep(send: Step, state: DataFrame, total_weight: int, sweep: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Networks in which the members of a team are all linked to each other."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.graph.numbering import number_distinct
-from scholarspark.operators.joins import Keys, key_list, split_join, tiled_join, tiled_self_join
-from scholarspark.operators.pairs import both_directions, partner_counts
-from scholarspark.operators.ranking import best_per_group
+from scholarspark.operators.homes import Homes
+from scholarspark.operators.joins import Keys, key_list, split_join, tiled_self_join
+from scholarspark.operators.pairs import both_directions
 from scholarspark.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ class TeamGraph:
 
     ``vertices`` gives each member a ``vertex`` number, in the order of their names. ``seats`` has
     ``team, team_size, vertex, weight`` for the teams of two or more. Algorithms that can work on
-    seats do so; only the others ask for ``edges``.
+    seats or ``homes`` do so; only the others ask for ``edges``.
     """
 
     vertices: DataFrame
@@ -43,54 +44,22 @@ class TeamGraph:
         seats = split_join(split_join(memberships, teams, team), vertices, member)
         return cls(vertices, materialize(seats.selectExpr("_team AS team", "team_size", "vertex", "weight")))
 
-    @cached_property
-    def edges(self) -> DataFrame:
-        """``src, dst, weight`` in both directions; each shared team adds its seats' product."""
-        return _weighted_edges(tiled_self_join(self.seats, "team", size="team_size").where("vertex_a < vertex_b"))
-
-    def split_off_crowds(self, above: int) -> tuple[DataFrame, DataFrame]:
-        """The seats of crowds, and ``edges`` without what two seats of the same crowd add.
-
-        A crowd is those members of a team of more than ``above`` who have no larger team.
-        """
-        large = self.seats.where(F.col("team_size") > above)
-        crowds = materialize(best_per_group(large, "vertex", [F.desc("team_size"), "team"]).drop("team_size"))
-        marks = crowds.select("team", "vertex", F.lit(True).alias("in_crowd"))
-        seats = materialize(self.seats.drop("team_size").join(marks, ["team", "vertex"], "left").fillna(False))
-        outside = seats.where("NOT in_crowd").drop("in_crowd").toDF("team", "vertex_a", "weight_a")
-        pairs = tiled_join(outside, seats.toDF("team", "vertex_b", "weight_b", "in_crowd"), "team")
-        return crowds, _weighted_edges(pairs.where("in_crowd OR vertex_a < vertex_b"))
-
-    @cached_property
-    def seats_with_homes(self) -> DataFrame:
-        """``team, vertex, home``, where a vertex's home is the largest of its teams."""
-        homes = self.seats.groupBy("vertex").agg(F.max(F.struct("team_size", "team"))["team"].alias("home"))
-        return materialize(split_join(self.seats, homes, "vertex").select("team", "vertex", "home"))
+    def edges(self, largest_team: float = math.inf) -> DataFrame:
+        """``src, dst, weight`` in both directions; each shared team up to that size adds its seats' product."""
+        seats = self.seats.where(F.col("team_size") <= largest_team)
+        pairs = tiled_self_join(seats, "team", size="team_size").where("vertex_a < vertex_b")
+        weights = pairs.groupBy("vertex_a", "vertex_b").agg(F.sum(F.col("weight_a").cast("long") * F.col("weight_b")))
+        return materialize(both_directions(weights.toDF("src", "dst", "weight")))
 
     @cached_property
-    def edges_between_homes(self) -> DataFrame:
-        """``src, dst, dst_home`` in both directions, for the neighbours that have different homes.
-
-        One of two such neighbours is a guest in any team they share, so only guests are paired up.
-        """
-        guests = self.seats_with_homes.where("team <> home").toDF("team", "src", "src_home")
-        met = tiled_join(guests, self.seats_with_homes.toDF("team", "dst", "dst_home"), "team")
-        ends = F.expr("stack(2, src, dst, dst_home, dst, src, src_home)").alias("src", "dst", "dst_home")
-        once = met.where("src_home <> dst_home AND (team = dst_home OR src < dst)")
-        return materialize(once.select(ends).distinct())
+    def homes(self) -> Homes:
+        """The same network without weights, and with the links inside each member's largest team left implicit."""
+        return Homes(self.seats.drop("weight"))
 
     def degrees(self) -> DataFrame:
         """``vertex, degree`` for each vertex that has a neighbour."""
-        counts = partner_counts(self.seats.select("team", "vertex"), "team", "vertex")
-        return counts.withColumnRenamed("n_partners", "degree")
+        return self.homes.members().select("vertex", "degree")
 
     def named(self, values: DataFrame) -> DataFrame:
         """``values``, one row per vertex, with the member's name in place of ``vertex``."""
         return self.vertices.join(values, "vertex").drop("vertex")
-
-
-def _weighted_edges(pairs: DataFrame) -> DataFrame:
-    """From pairs of seats that are each listed once, in either order."""
-    ends = F.least("vertex_a", "vertex_b").alias("src"), F.greatest("vertex_a", "vertex_b").alias("dst")
-    weight = F.sum(F.col("weight_a").cast("long") * F.col("weight_b")).alias("weight")
-    return materialize(both_directions(pairs.groupBy(*ends).agg(weight)))

@@ -29,7 +29,7 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
 
 def team_triangles(graph: TeamGraph) -> DataFrame:
     """``triangles_per_vertex`` for the members of teams."""
-    return _add_up(*_counted(graph), _searched(graph.edges_between_homes))
+    return _add_up(*_counted(graph), _searched(graph.homes.edges))
 
 
 def estimate_triangles(graph: TeamGraph, relative_error: float = 0.01) -> DataFrame:
@@ -40,7 +40,7 @@ def estimate_triangles(graph: TeamGraph, relative_error: float = 0.01) -> DataFr
     makes a standard error of ``relative_error`` or until every edge is examined.
     """
     length = F.size("above").cast("double")
-    lists = snapshot(_upward_lists(graph.edges_between_homes), wedges=F.sum(length * (length - 1) / 2))
+    lists = snapshot(_upward_lists(graph.homes.edges), wedges=F.sum(length * (length - 1) / 2))
 
     def sampled_count(rate: float) -> float:
         chance = F.least(F.lit(1.0), rate * (length - 1))
@@ -75,13 +75,11 @@ def _add_up(*credits: DataFrame) -> DataFrame:
 
 def _counted(graph: TeamGraph) -> list[DataFrame]:
     """Credits for all degrees, and for the triangles with at least two corners in one home."""
-    residents = graph.seats_with_homes.where("team = home")
-    mates = split_join(residents, residents.groupBy("home").agg((F.count("*") - 1).alias("mates")), "home")
-    edges = graph.edges_between_homes
+    edges = graph.homes.edges
     contacts = edges.groupBy("src", "dst_home").agg(F.count("*").alias("contacts"))
     contacted = split_join(edges, contacts.where("contacts > 1"), ["src", "dst_home"])
     return [
-        _credit(mates, "vertex", F.col("mates"), _pairs_among("mates")),
+        _credit(graph.homes.residents, "vertex", F.col("n_mates"), _pairs_among("n_mates")),
         # A vertex closes a triangle with any two of its contacts in another home.
         _credit(contacts, "src", F.col("contacts"), _pairs_among("contacts")),
         _credit(contacted, "dst", triangles=F.col("contacts") - 1),

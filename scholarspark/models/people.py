@@ -18,8 +18,8 @@ from scholarspark.corpus.records import by_source
 from scholarspark.functions.text import fold, fold_name, initial_and_family, is_abbreviated
 from scholarspark.graph.components import connected_components, star_edges
 from scholarspark.graph.numbering import number_distinct
+from scholarspark.operators.homes import partner_counts
 from scholarspark.operators.joins import split_join, tiled_join
-from scholarspark.operators.pairs import partner_counts
 from scholarspark.operators.ranking import best_per_group, rank_descending
 from scholarspark.sources.schemas import Source
 from scholarspark.sources.scratch import materialize
@@ -27,9 +27,6 @@ from scholarspark.sources.scratch import materialize
 # How many times more often than by chance a name's mentions must share each kind of clue.
 MIN_LIFT = {"org": 3, "coauthor": 3, "venue": 50, "keyword": 100}
 
-# Each mention with an organisation vouches for this many without, and so does the name itself.
-VOUCHED_MENTIONS = 5
-
 _PAPER = ["source", "id"]
 _MENTION = [*_PAPER, "author"]
 _FORMS = ["name", "short", "abbreviated"]
@@ -55,13 +52,37 @@ def resolve_people(raw: Mapping[Source, DataFrame]) -> DataFrame:
 
 
 def rank_people(mentions: DataFrame) -> DataFrame:
-    """The persons of ``resolve_people`` by descending papers, with their spellings and co-authors."""
+    """The persons of ``resolve_people`` by descending works, with their spellings and co-authors.
+
+    Each mention needs the ``work`` of its paper, so that a paper which both sources hold counts once.
+    """
     mentions = materialize(mentions)
-    persons = mentions.groupBy("person_id", "person_name", "n_papers")
-    persons = persons.agg(F.count_distinct("author").alias("n_spellings"))
+    persons = mentions.groupBy("person_id", "person_name").agg(
+        F.count_distinct("work").alias("n_works"), F.count_distinct("author").alias("n_spellings")
+    )
     partners = partner_counts(materialize(mentions.select("id", "person_id").distinct()), "id", "person_id")
     described = persons.join(partners.withColumnRenamed("n_partners", "n_coauthors"), "person_id")
-    return rank_descending(described, "n_papers", ["person_name", "person_id"])
+    return rank_descending(described, "n_works", ["person_name", "person_id"])
+
+
+def score_people(mentions: DataFrame, labels: DataFrame) -> DataFrame:
+    """How well the persons agree with labelled pairs of mentions, for equal and for different spellings.
+
+    A pair takes the verdict of most of its labels. Undecided pairs and unknown mentions are left out.
+    """
+    a, b = (F.struct(*(F.col(f"{part}_{end}").alias(part) for part in (*_PAPER, "name"))) for end in "ab")
+    share = F.avg(F.col("same_person").cast("double")).alias("share")
+    pairs = labels.groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).agg(share).where("share <> 0.5")
+    persons = materialize(mentions.select(F.struct(*_PAPER, F.col("author").alias("name")).alias("key"), "person_id"))
+    for end in "ab":
+        pairs = split_join(pairs, persons.toDF(end, f"person_{end}"), end)
+    same, joined = F.col("share") > 0.5, F.col("person_a") == F.col("person_b")
+    return pairs.groupBy(F.expr("a.name = b.name AS same_spelling")).agg(
+        F.count("*").alias("n_pairs"),
+        F.count_if(same).alias("n_same"),
+        F.try_divide(F.count_if(same & joined), F.count_if(joined)).alias("precision"),
+        F.try_divide(F.count_if(same & joined), F.count_if(same)).alias("recall"),
+    )
 
 
 def _bylines(papers: DataFrame) -> DataFrame:
@@ -76,14 +97,13 @@ def _bylines(papers: DataFrame) -> DataFrame:
 
 
 def _doubtful(bylines: DataFrame, form: str) -> DataFrame:
-    """The values of ``name`` or ``short`` that may stand for more than one person."""
+    """The values of ``name`` or ``short`` whose mentions contradict each other, however many these are."""
 
     def varies(text: Column) -> Column:
         code = F.when(text.isNotNull(), F.xxhash64(text))
         return ~F.min(code).eqNullSafe(F.max(code))
 
-    unvouched = F.count("*") > VOUCHED_MENTIONS * (1 + F.count("org"))
-    doubt = varies(F.col("org")) | varies(F.when(~F.col("abbreviated"), F.col("name"))) | unvouched
+    doubt = varies(F.col("org")) | varies(F.when(~F.col("abbreviated"), F.col("name")))
     return bylines.groupBy(form).agg(doubt.alias("doubt")).where("doubt").select(form)
 
 

@@ -3,6 +3,9 @@
 Both follow a short walk: from the author to something they are close to, such as a co-author or a
 field, and on to a candidate. A candidate scores the probability of the likeliest such walk. Every
 author is also close to the corpus as a whole, so popular candidates fill any places left.
+
+Co-authors with the same home team are not paired. The walk goes through the team instead, which
+offers the best of what its residents have outside it.
 """
 
 from functools import reduce
@@ -11,75 +14,125 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.corpus.papers import papers_per
+from scholarspark.functions.records import fingerprint
+from scholarspark.operators.homes import Homes, pairs_between_homes
 from scholarspark.operators.joins import split_join
-from scholarspark.operators.pairs import both_directions, pairs_in_list
 from scholarspark.operators.paths import strongest_paths
 from scholarspark.sources.scratch import materialize
 
-# A joint paper loses this factor of its weight with every year, until it is this many years old.
+# A joint paper loses this factor of its weight with every year.
 YEARLY_DECAY = 0.9
-MAX_AGE = 50
 
 # Papers added to a total before shares are taken, so that one paper alone proves little.
 PRIOR_PAPERS = 3
 
-# How close an author is to the corpus as a whole, against 1 for all co-authors together.
+# How close an author is to the corpus's venues as a whole, against 1 for all co-authors together.
 CORPUS_WEIGHT = 0.5
 
+# The most active stranger is as good a suggestion as the end of a walk with this probability.
+STRANGER_STRENGTH = 0.003
+
+_CORPUS = "corpus"
+
 
 def suggest_coauthors(records: DataFrame, before_year: int, count: int) -> DataFrame:
     """``author, position, suggested``, among those who had co-authors before ``before_year``."""
-    ties = _ties(records, before_year)
-    activity = materialize(ties.groupBy("src").agg(F.sum("weight").alias("weight")))
-    closeness = materialize(_shares(ties))
+    authors, ties = _network(records, before_year)
+    with_mates = authors.where("mate_share > 0")
     first = _append(
-        closeness.select("src", _via("author", "dst"), "share"),
-        activity.select("src", F.lit("corpus"), F.lit(CORPUS_WEIGHT)),
+        ties.select("src", _via("author", "dst"), "share"),
+        _strongest(ties.select("src", _via("residents", "dst_home"), "share")),
+        with_mates.select("author", _via("home", "home"), "mate_share"),
+        authors.select("author", F.lit(_CORPUS), F.lit(STRANGER_STRENGTH)),
     )
     second = _append(
-        closeness.select(_via("author", "src"), "dst", "share"),
-        _shares(activity.select(F.lit("corpus"), "src", "weight")),
+        ties.select(_via("author", "src"), "dst", "share"),
+        with_mates.select(_via("residents", "home"), "author", "mate_share"),
+        _strongest(ties.select(_via("home", "src_home"), "dst", "share")),
+        authors.select(F.lit(_CORPUS), "author", F.col("activity") / authors.agg(F.max("activity")).scalar()),
     )
-    known = _append(ties.select("src", "dst"), activity.select("src", "src"))
-    return _walk(first, second, known, count).toDF("author", "position", "suggested")
+
+    def unknown(offers: DataFrame) -> DataFrame:
+        for end in ("target", "owner"):
+            offers = split_join(offers, authors.select("author", "home").toDF(end, f"{end}_home"), end)
+        tied = ties.select("src", "dst").toDF("owner", "target")
+        return offers.where("owner_home <> target_home").join(tied, ["owner", "target"], "left_anti")
+
+    return _walk(first, second, unknown, count).toDF("author", "position", "suggested")
 
 
 def suggest_venues(records: DataFrame, before_year: int, count: int) -> DataFrame:
     """``author, position, venue``, from where an author's co-authors and fields had published."""
+    authors, ties = _network(records, before_year)
+    with_mates = authors.where("mate_share > 0")
     past = records.where(F.col("year") < before_year)
-    used = materialize(papers_per(past, "author", "venue"))
-    fields = materialize(papers_per(past, "author", "fos"))
+    habits = materialize(_shares(papers_per(past, "author", "venue"), PRIOR_PAPERS).toDF("author", "venue", "share"))
     first = _append(
-        _shares(_ties(records, before_year)).select("src", _via("author", "dst"), "share"),
-        _shares(fields).select("src", _via("field", "dst"), "share"),
-        used.select("author", F.lit("corpus"), F.lit(CORPUS_WEIGHT)).distinct(),
+        ties.select("src", _via("author", "dst"), "share"),
+        with_mates.select("author", _via("home", "home"), "mate_share"),
+        _shares(papers_per(past, "author", "fos")).select("src", _via("field", "dst"), "share"),
+        habits.select("author", F.lit(_CORPUS), F.lit(CORPUS_WEIGHT)).distinct(),
     )
-    published = _append(
-        used.select(_via("author", "author").alias("via"), "venue", "n_papers"),
-        papers_per(past, "fos", "venue").select(_via("field", "fos"), "venue", "n_papers"),
-        used.groupBy("venue").count().select(F.lit("corpus"), "venue", "count"),
+    second = _append(
+        habits.select(_via("author", "author"), "venue", "share"),
+        _strongest(split_join(habits, with_mates, "author").select(_via("home", "home"), "venue", "share")),
+        _shares(papers_per(past, "fos", "venue"), PRIOR_PAPERS).select(_via("field", "src"), "dst", "share"),
+        _shares(habits.groupBy("venue").count().select(F.lit(_CORPUS), "venue", "count"), PRIOR_PAPERS),
     )
-    second = _shares(materialize(published), PRIOR_PAPERS)
-    return _walk(first, second, used.drop("n_papers"), count).toDF("author", "position", "venue")
 
+    def unknown(offers: DataFrame) -> DataFrame:
+        return offers.join(habits.toDF("owner", "target", "share"), ["owner", "target"], "left_anti")
 
-def _ties(records: DataFrame, before_year: int) -> DataFrame:
-    """``src, dst, weight`` for names that shared a record; recent papers and small teams weigh more."""
-    age = F.least(before_year - 1.0 - F.col("year"), F.lit(MAX_AGE))
+    return _walk(first, second, unknown, count).toDF("author", "position", "venue")
+
+
+def _network(records: DataFrame, before_year: int) -> tuple[DataFrame, DataFrame]:
+    """The names that shared a record, and what share of an author's joint work each co-author had.
+
+    Gives ``author, home, activity, mate_share``, the last being the mean over those with the same
+    home, and ``src, src_home, dst, dst_home, share`` for all other co-authors.
+    """
+    homes = Homes(materialize(_seats(records, before_year)))
+    present = split_join(homes.seats, homes.seats.groupBy("team", "home").count(), ["team", "home"])
+    n_mates = F.max("count") - 1
+    total = F.sum(F.col("weight") * (F.col("team_size") - 1))
+    authors = materialize(
+        present.groupBy(F.col("vertex").alias("author"), "home").agg(
+            F.sum("weight").alias("activity"),
+            total.alias("total"),
+            F.try_divide(F.sum(F.col("weight") * (F.col("count") - 1)) / total, n_mates).alias("mate_share"),
+        )
+    )
+    ends = F.expr("stack(2, vertex_a, home_a, vertex_b, home_b, vertex_b, home_b, vertex_a, home_a)")
+    key = ["src", "src_home", "dst", "dst_home"]
+    pairs = pairs_between_homes(homes.seats.drop("team_size"), "team").select(ends.alias(*key), "weight_a")
+    weights = pairs.groupBy(*key).agg(F.sum("weight_a").alias("weight"))
+    ties = split_join(weights, authors.selectExpr("author AS src", "total"), "src")
+    return authors, materialize(ties.selectExpr(*key, "weight / total AS share"))
+
+
+def _seats(records: DataFrame, before_year: int) -> DataFrame:
+    """Each earlier byline as a team, with the ``weight`` of a tie in it. Recent papers and small teams weigh more."""
+    names = F.sort_array(F.array_distinct("authors")).alias("authors")
+    bylines = records.where(F.col("year") < before_year).select("id", "year", names).distinct()
+    size, age = F.size("authors"), before_year - 1.0 - F.col("year")
     # Whole numbers add up the same in any order, so ties fall the same way in every run.
-    weight = F.ceil(1e6 * F.pow(YEARLY_DECAY, age) / F.sqrt(F.array_size("authors")))
-    teams = records.where(F.col("year") < before_year).select("id", "authors", weight.alias("weight"))
-    pairs = pairs_in_list(teams.distinct(), "authors").groupBy("src", "dst")
-    return materialize(both_directions(pairs.agg(F.sum("weight").alias("weight"))))
+    weight = F.floor(1e6 * F.pow(YEARLY_DECAY, age) / F.sqrt(size)) + 1
+    teams = bylines.withColumns({"team": F.base64(fingerprint(bylines.columns)), "team_size": size, "weight": weight})
+    return teams.where(size > 1).select("team", "team_size", "weight", F.explode("authors").alias("vertex"))
 
 
 def _shares(weights: DataFrame, prior: float = 0) -> DataFrame:
     """``src, dst, share`` from three columns of source, target and weight."""
-    weights = weights.toDF("src", "dst", "weight")
+    weights = materialize(weights.toDF("src", "dst", "weight"))
     totals = weights.groupBy("src").agg((F.sum("weight") + prior).alias("total"))
     return split_join(weights, totals, "src").selectExpr("src", "dst", "weight / total AS share")
 
 
+def _strongest(steps: DataFrame) -> DataFrame:
+    return steps.toDF("src", "dst", "share").groupBy("src", "dst").agg(F.max("share"))
+
+
 def _via(kind: str, name: str) -> Column:
     return F.concat(F.lit(f"{kind}:"), name)
 
@@ -88,7 +141,6 @@ def _append(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
-def _walk(first: DataFrame, second: DataFrame, known: DataFrame, count: int) -> DataFrame:
+def _walk(first: DataFrame, second: DataFrame, unknown, count: int) -> DataFrame:
     first, second = first.toDF("owner", "via", "strength"), second.toDF("via", "target", "strength")
-    best = strongest_paths(first, second, known.toDF("owner", "target"), count)
-    return best.select("owner", "position", "target")
+    return strongest_paths(first, second, _CORPUS, unknown, count).select("owner", "position", "target")

@@ -34,30 +34,32 @@ def split_join(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner
     return joined.drop("_route")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, sizes: tuple[str, str] | None = None) -> DataFrame:
     """Inner join in which a key may have many rows on either side or on both.
 
     Adaptive execution judges a task by its input, so it cannot see that a few thousand rows will
     become millions. Here each side of a large key is salted into tiles, and every left tile meets
     every right tile in a cell of its own. The rows of other keys are not copied.
+
+    If all rows already carry their key's numbers of left and right rows, naming those two columns
+    as ``sizes`` saves counting them.
     """
     keys = key_list(keys)
     cells = CELLS_PER_PARTITION * shuffle_partitions(left.sparkSession)
-    n_left, n_right = (F.greatest(F.count_if(F.col("_is_left") == side), F.lit(1.0)) for side in (True, False))
+    counts = sizes or (F.count_if("_is_left"), F.count_if(~F.col("_is_left")))
+    n_left, n_right = (F.greatest(count, F.lit(1.0)) for count in counts)
     tile_rows = F.greatest(F.lit(TILE_ROWS), F.sqrt(n_left * n_right / cells), F.greatest(n_left, n_right) / cells)
-    large = (
-        left.select(*keys, F.lit(True).alias("_is_left"))
-        .union(right.select(*keys, F.lit(False)))
-        .groupBy(*keys)
-        .agg(F.ceil(n_left / tile_rows).alias("_left"), F.ceil(n_right / tile_rows).alias("_right"))
-        .where(F.col("_left") * F.col("_right") > 1)
-    )
+    n_tiles = F.ceil(n_left / tile_rows).alias("_left"), F.ceil(n_right / tile_rows).alias("_right")
+    if sizes:
+        left, right = (rows.select("*", *n_tiles).drop(*sizes) for rows in (left, right))
+    else:
+        sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+        large = sides.groupBy(*keys).agg(*n_tiles).where(F.col("_left") * F.col("_right") > 1)
+        left, right = (split_join(rows, large, keys, "left").fillna(1, ["_left", "_right"]) for rows in (left, right))
     cell = [*keys, "_left", "_right"]
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        counted = split_join(rows, large, keys, "left").fillna(1, [own, other])
-        tiled = counted.withColumn(own, _own_tile(rows, own)).withColumn(other, _every_tile(other))
-        return _pin(tiled, cell)
+        return _pin(rows.withColumn(own, _own_tile(rows, own)).withColumn(other, _every_tile(other)), cell)
 
     joined = in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell)
     return joined.drop("_left", "_right")

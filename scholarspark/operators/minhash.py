@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 from scholarspark.operators.joins import split_join, tiled_join, tiled_self_join
 from scholarspark.operators.overlap import jaccard
 from scholarspark.operators.pairs import unordered_pairs
-from scholarspark.sources.scratch import materialize, snapshot
+from scholarspark.sources.scratch import materialize
 
 # The length of a signature.
 HASHES = 64
 
-# Larger inputs get more bands, which can then be wider and bring fewer unrelated sets together.
-MIN_BANDS = 64
+# More bands can be wider and so bring fewer unrelated sets together, which pays off on very large inputs.
+N_BANDS = 64
 
 # The chance of missing a pair that only just qualifies. It falls quickly for closer pairs.
 MAX_MISS = 0.01
 
 
-def similar_sets(memberships: DataFrame, owner: str, item: str, min_jaccard: float, min_size: int) -> DataFrame:
+def similar_sets(
+    memberships: DataFrame, owner: str, item: str, min_jaccard: float, min_size: int, n_bands: int = N_BANDS
+) -> DataFrame:
     """``a, b, jaccard`` for owners ``a < b`` whose sets are large and similar enough.
 
     ``memberships`` holds each owner's items once. Every index is exact and equal sets are never
@@ -38,11 +40,11 @@ def similar_sets(memberships: DataFrame, owner: str, item: str, min_jaccard: flo
     # With a set's items stored together, its wide signature is shuffled once and not once per task.
     held = materialize(memberships.select(owner, item).toDF("owner", "item").hint("rebalance", "owner"))
     sets = materialize(_signatures(held).where(F.col("size") >= min_size))
-    leaders = snapshot(sets.groupBy("digest", "size", "signature").agg(F.min("owner").alias("leader")))
-    bands = _bands(min_jaccard, max(MIN_BANDS, round(leaders.count**0.25)))
-    close = _measure(_candidates(leaders.rows, bands, min_jaccard), held).where(F.col("jaccard") >= min_jaccard)
+    leaders = materialize(sets.groupBy("digest", "size", "signature").agg(F.min("owner").alias("leader")))
+    bands = _bands(min_jaccard, n_bands)
+    close = _measure(_candidates(leaders, bands, min_jaccard), held).where(F.col("jaccard") >= min_jaccard)
 
-    followers = materialize(split_join(sets, leaders.rows, "digest").select("leader", "owner"))
+    followers = materialize(split_join(sets, leaders, "digest").select("leader", "owner"))
     for end in ("src", "dst"):
         led = materialize(close).withColumnRenamed(end, "leader")
         close = tiled_join(led, followers.toDF("leader", end), "leader").drop("leader")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.joins import TILE_ROWS, Keys, key_list, split_join, tiled_join, tiled_self_join
+from scholarspark.operators.joins import TILE_ROWS, Keys, key_list, tiled_self_join
 from scholarspark.session import shuffle_partitions
-from scholarspark.sources.scratch import materialize
 
 
 def _combinations(memberships: DataFrame, group: Keys, member: str) -> DataFrame:
@@ -47,27 +46,3 @@ def pairs_in_list(rows: DataFrame, array: str) -> DataFrame:
         .select(*others, "src", F.explode(array).alias("dst"))
         .where(F.col("src") < F.col("dst"))
     )
-
-
-def partner_counts(memberships: DataFrame, group: str, member: str) -> DataFrame:
-    """``member, n_partners``: how many distinct others share any group with each member.
-
-    A member's largest group is counted by its size, and only the smaller ones are searched for
-    further partners. One enormous group therefore costs its size and not its square.
-    """
-    sizes = memberships.groupBy(group).agg(F.count("*").alias("size"))
-    largest = materialize(
-        split_join(memberships, sizes, group)
-        .groupBy(member)
-        .agg(F.max_by(group, "size").alias("home"), F.max("size").alias("size"))
-    )
-    elsewhere = split_join(memberships, largest.drop("size"), member).where(F.col(group) != F.col("home"))
-    others = memberships.select(group, F.col(member).alias("partner"))
-    met = tiled_join(elsewhere, others, group).select(member, "home", "partner").distinct()
-    further = (
-        split_join(met, others.withColumnRenamed(group, "home"), ["home", "partner"], "left_anti")
-        .groupBy(member)
-        .agg(F.count("*").alias("further"))
-    )
-    n_partners = F.col("size") - 1 + F.coalesce("further", F.lit(0))
-    return largest.join(further, member, "left").select(member, n_partners.alias("n_partners"))

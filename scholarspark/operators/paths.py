@@ -1,54 +1,69 @@
 """The strongest two-step paths from each owner, found without listing all paths through a hub."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.ranking import number_rows, top_per_group
-from scholarspark.sources.scratch import materialize
+from scholarspark.sources.scratch import materialize, snapshot
+
+# An owner who knows all the leading targets reads this many further pages at a time: eight times as far.
+PAGES_AT_ONCE = 3
 
 
-def strongest_paths(first: DataFrame, second: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    """``owner, target, score, position``: each owner's ``count`` best targets that are not ``known``.
+def strongest_paths(
+    first: DataFrame, second: DataFrame, catch_all: object, unknown: Callable[[DataFrame], DataFrame], count: int
+) -> DataFrame:
+    """``owner, target, score, position``: each owner's ``count`` best targets among those it does not know.
 
-    ``first`` has ``owner, via, strength``, ``second`` has ``via, target, strength`` and ``known``
-    has ``owner, target``; none repeats a pair, and strengths are positive. A target's score is the
-    greatest product of strengths on a path to it, and ties go to the smaller target.
+    ``first`` has ``owner, via, strength`` and ``second`` has ``via, target, strength``; neither
+    repeats a pair, and strengths are positive. The via ``catch_all`` must join every owner to every
+    target. ``unknown`` keeps those rows of ``owner, target`` that may be offered. A target's score
+    is the greatest product of strengths on a path to it, and ties go to the smaller target.
 
-    The result is exact. The few strongest targets of every ``via`` set a bar for each owner. A
-    list is read further only if its next entry could reach that bar, and then no further than the
-    owner's known targets could push the wanted ones down.
+    The result is exact. Each via's targets are ranked into pages of growing length. The first
+    pages, and as much of ``catch_all`` as it takes, set a bar for each owner. A further page is
+    read only if its first entry beats that bar, so the many weak paths through a crowd never are.
     """
-    head = 2 * count
-    first, known = materialize(first.withColumnRenamed("strength", "weight")), materialize(known)
-    ranked = materialize(number_rows(second, "via", [F.desc("strength"), "target"]))
-    score = F.col("weight") * F.col("strength")
-
-    def best(paths: DataFrame) -> DataFrame:
-        scored = paths.groupBy("owner", "target").agg(F.max("score").alias("score"))
-        new = scored.join(known, ["owner", "target"], "left_anti")
-        return top_per_group(new, "owner", [F.desc("score"), "target"], count)
-
-    heads = split_join(first, ranked.where(F.col("position") <= head), "via")
-    leaders = materialize(best(heads.withColumn("score", score)))
-
-    bars = leaders.where(F.col("position") == count).select("owner", F.col("score").alias("bar"))
-    following = ranked.where(F.col("position") == head + 1).select("via", "strength")
-    reaches_bar = F.isnull("bar") | (score >= F.col("bar"))
-    unsettled = split_join(split_join(first, following, "via"), bars, "owner", "left").where(reaches_bar)
-    requests = (
-        split_join(unsettled, known.groupBy("owner").count(), "owner", "left")
-        .withColumn("depth", count + F.coalesce("count", F.lit(0)))
-        .where(F.col("depth") > head)
-        .withColumn("page", F.explode(F.sequence(F.lit(1), _page("depth", head))))
-        .select("owner", "via", "weight", "bar", "depth", "page")
-    )
-    pages = ranked.where(F.col("position") > head).withColumn("page", _page("position", head))
-    tails = tiled_join(materialize(requests), pages, ["via", "page"])
-    tails = tails.where((F.col("position") <= F.col("depth")) & reaches_bar)
-    return best(leaders.drop("position").unionByName(tails.select("owner", "target", score.alias("score"))))
-
-
-def _page(position: str, head: int) -> Column:
-    """Positions after the head fall into pages 1, 2, ..., each twice as long as the one before."""
-    return F.length(F.bin(F.expr(f"({position} - 1) DIV {head}")))
+    first = materialize(first.withColumnRenamed("strength", "weight"))
+    numbered = number_rows(second, "via", [F.desc("strength"), "target"]).withColumn("page", _page(2 * count))
+    lists = snapshot(numbered, last_page=F.max(F.when(F.col("via") == catch_all, F.col("page"))))
+    score = (F.col("weight") * F.col("strength")).alias("score")
+
+    def best(paths: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
+        offers = unknown(paths.select("owner", "target", score)).select("owner", "target", "score")
+        if so_far is not None:
+            offers = offers.unionByName(so_far.drop("position"))
+        scored = offers.groupBy("owner", "target").agg(F.max("score").alias("score"))
+        return top_per_group(scored, "owner", [F.desc("score"), "target"], count)
+
+    def read(requests: DataFrame) -> DataFrame:
+        return tiled_join(requests, lists.rows.where("page > 0"), ["via", "page"])
+
+    leaders = snapshot(best(split_join(first, lists.rows.where("page = 0"), "via")))
+    for page in range(1, (lists.figures["last_page"] or 0) + 1, PAGES_AT_ONCE):
+        served = leaders.rows.where(F.col("position") == count)
+        short = snapshot(first.where(F.col("via") == catch_all).join(served, "owner", "left_anti"))
+        if not short.count:
+            break
+        requests = short.rows.withColumn("page", F.explode(F.sequence(F.lit(page), F.lit(page + PAGES_AT_ONCE - 1))))
+        earlier, leaders = leaders, snapshot(best(read(requests), leaders.rows))
+        earlier.discard()
+
+    bars = leaders.rows.groupBy("owner").agg(F.max(_place(F.col("score"))).alias("bar"))
+    page_tops = lists.rows.where(F.expr(f"page > 0 AND position = shiftleft({count}L, page) + 1"))
+    promising = split_join(split_join(first, page_tops, "via"), bars, "owner").where(_place(score) < F.col("bar"))
+    return best(read(materialize(promising.select("owner", "via", "weight", "page"))), leaders.rows)
+
+
+def _place(score: Column) -> Column:
+    """Sorts offers from the best to the worst."""
+    return F.struct((-score).alias("cost"), "target")
+
+
+def _page(first_length: int) -> Column:
+    """Positions fall into pages 0, 1, 2, ..., each as long as all before it."""
+    before = F.expr(f"(position - 1) DIV {first_length}")
+    return F.when(before == 0, 0).otherwise(F.length(F.bin(before)))

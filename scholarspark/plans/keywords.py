@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.analytics import keywords, network
 from scholarspark.corpus.records import load_records
+from scholarspark.operators.minhash import N_BANDS
 from scholarspark.sources.schemas import CATALOG
 
 
@@ -40,7 +41,7 @@ def keyword_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_authors(
-    spark: SparkSession, data_dir: str, min_jaccard: float = 0.6, min_interests: int = 10
+    spark: SparkSession, data_dir: str, min_jaccard: float = 0.6, min_interests: int = 10, n_bands: int = N_BANDS
 ) -> DataFrame:
     """Pair up authors who use nearly the same keywords. Fewer than 1% of such pairs are missed."""
-    return keywords.similar_authors(load_records(spark, data_dir), min_jaccard, min_interests)
+    return keywords.similar_authors(load_records(spark, data_dir), min_jaccard, min_interests, n_bands)
