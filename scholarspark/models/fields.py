@@ -18,12 +18,10 @@ from scholarspark.sources.scratch import materialize, snapshot
 # A clue seen on this many papers is trusted by half.
 PRIOR_PAPERS = 2
 
-# A clue speaks for a field only if it raises the field's probability by at least this much.
-MIN_EVIDENCE = 0.1
-
-# A paper with more fields than this divides this many votes among them. That keeps a clue from
-# speaking for more than VOTES_PER_PAPER / MIN_EVIDENCE fields.
-VOTES_PER_PAPER = 6
+# Every count of a clue with a field is smoothed: it is lowered by this many papers (absolute
+# discounting) and by this many standard deviations of what chance would give.
+DISCOUNT = 0.5
+DEVIATIONS = 2
 
 # Evidence is weighed by a field's usual share to this power, since a broad field is the safer guess.
 BREADTH_PREFERENCE = 0.25
@@ -66,13 +64,13 @@ def predict_fields(records: DataFrame, holdout_year: int) -> DataFrame:
 
 def _learn(clues: DataFrame, labels: DataFrame, usual: DataFrame) -> DataFrame:
     """``clue, fos, evidence``. Evidence is a decimal, so that sums do not depend on their order."""
-    vote = F.least(F.lit(1), VOTES_PER_PAPER / F.col("count")).alias("vote")
-    votes = materialize(split_join(labels, labels.groupBy("id").count(), "id").select("id", "fos", vote))
-    together = tiled_join(clues, votes, "id").groupBy("clue", "fos").agg(F.sum("vote").alias("together"))
+    together = tiled_join(clues, labels, "id").groupBy("clue", "fos").agg(F.count("*").alias("together"))
     seen = clues.groupBy("clue").agg(F.count("*").alias("seen"))
-    evidence = (F.col("together") - F.col("seen") * F.col("usual")) / (F.col("seen") + PRIOR_PAPERS)
+    expected = F.col("seen") * F.col("usual")
+    noise = DISCOUNT + DEVIATIONS * F.sqrt(expected * (1 - F.col("usual")))
+    evidence = (F.col("together") - expected - noise) / (F.col("seen") + PRIOR_PAPERS)
     return (
         split_join(split_join(together, seen, "clue"), usual, "fos")
-        .where(evidence >= MIN_EVIDENCE)
+        .where(evidence > 0)
         .select("clue", "fos", (evidence * F.pow("usual", BREADTH_PREFERENCE)).cast("decimal(8, 7)").alias("evidence"))
     )

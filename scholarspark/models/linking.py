@@ -7,20 +7,26 @@ check the result.
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark.functions.records import fingerprint
 from scholarspark.functions.text import containment, family_name, fold, fold_name, trigrams, words
-from scholarspark.operators.blocking import blocked_pairs
-from scholarspark.operators.joins import split_join
+from scholarspark.operators.blocking import block_keys, blocked_pairs
+from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.ranking import best_per_group
-from scholarspark.sources.scratch import materialize, snapshot
+from scholarspark.sources.scratch import materialize
 
-# With fewer labelled pairs of either kind than this, all comparisons weigh the same.
-MIN_EXAMPLES = 10
+# The belief that most comparisons agree for one paper, and only half for two, weighs as much as this many labels.
+PRIOR_LABELS = 4
 
-REGULARIZATION = 0.02
+REGULARIZATION = 0.005
+
+# The number of least trigram hashes that stand for a title in the block keys.
+TITLE_HASHES = 12
+
+# A title with this many letters is specific enough to be a block key on its own, unlike "Editorial".
+SPECIFIC_TITLE = 24
 
 _DESCRIPTION = ("title", "families", "keywords", "venue", "year", "page_start", "page_end")
 
@@ -34,13 +40,13 @@ def link_papers(catalog: DataFrame, harvest: DataFrame, labels: DataFrame, min_s
     score = _learn_score(_labelled_pairs(labels, catalog, harvest))
 
     # Papers with one and the same description cannot be told apart, so it is compared only once.
-    distinct_catalog = materialize(catalog.groupBy("row", *_DESCRIPTION).agg(F.min("id").alias("id")))
-    distinct_harvest = materialize(harvest.drop("id").distinct())
-    pairs = blocked_pairs(distinct_harvest, distinct_catalog, _blocks(), _refinements())
-    pairs = split_join(pairs, distinct_harvest.selectExpr("row AS left", "struct(*) AS h"), "left")
-    pairs = split_join(pairs, distinct_catalog.selectExpr("row AS right", "struct(*) AS c"), "right")
+    distinct_catalog = _with_blocks(catalog.groupBy("row", *_DESCRIPTION).agg(F.min("id").alias("id")))
+    distinct_harvest = _with_blocks(harvest.drop("id").distinct())
+    pairs = blocked_pairs(distinct_harvest, distinct_catalog)
+    pairs = split_join(pairs, distinct_harvest.drop("blocks").selectExpr("row AS left", "struct(*) AS h"), "left")
+    pairs = split_join(pairs, distinct_catalog.drop("blocks").selectExpr("row AS right", "struct(*) AS c"), "right")
     scored = materialize(
-        pairs.withColumn("evidence", _evidence()).select(
+        pairs.withColumn("evidence", F.array(*_comparisons())).select(
             F.col("left").alias("row"), F.col("c.id").alias("catalog_id"), score.alias("score")
         )
     )
@@ -65,34 +71,37 @@ def _describe(rows: DataFrame) -> DataFrame:
     return materialize(described.distinct().withColumn("row", fingerprint(_DESCRIPTION)))
 
 
-def _title_minhash(seed: int) -> Column:
-    """A value that two titles share with a probability equal to the overlap of their words."""
-    return F.array_min(F.transform(F.split("title", " "), lambda word: F.xxhash64(F.lit(seed), word)))
+def _with_blocks(descriptions: DataFrame) -> DataFrame:
+    """Store the descriptions with their ``blocks``.
 
+    Each key joins enough parts to stay rare however large the corpus grows, and there are enough
+    keys for some to survive a typo, a lost author, another year or a wholly different title. Two
+    titles share one of their least hashes with a probability equal to the overlap of their trigrams.
+    """
 
-def _blocks() -> Column:
-    """Candidates share their title, or their first author and roughly the year, or year and pages."""
-    lead = F.get("families", 0)
-    keys = [
-        [F.replace("title", F.lit(" "))],
-        # Of two neighbouring years, either the lower or the upper halves are equal.
-        [lead, F.floor(F.col("year") / 2)],
-        [lead, F.ceil(F.col("year") / 2)],
-        [F.col("year"), F.col("page_start"), F.col("page_end")],
+    def least_hash(seed: int) -> Column:
+        return F.array_min(F.transform("grams", lambda gram: F.hash(F.lit(seed), gram)))
+
+    def band(*positions: int) -> list[Column]:
+        return [F.col("least")[position % TITLE_HASHES] for position in positions]
+
+    lead, year, letters = F.get("families", 0), F.col("year"), F.replace("title", F.lit(" "))
+    # Of two neighbouring years, either the lower or the upper halves are equal.
+    rough_years = F.floor(year / 2), F.ceil(year / 2)
+    wide_bands = [band(*range(start, start + 5)) for start in range(0, TITLE_HASHES, 3)]
+    rules = [
+        [F.when(F.length(letters) >= SPECIFIC_TITLE, letters)],
+        [lead, year, F.col("page_start"), F.col("page_end")],
+        [F.col("venue"), year, F.col("page_start"), F.col("page_end")],
+        *([lead, rough_years[at % 2], *band(at, at + 1, at + 3)] for at in range(TITLE_HASHES)),
+        *([family, *wide] for family in (lead, F.array_min("families")) for wide in wide_bands),
     ]
-
-    def block(number: int, parts: list[Column]) -> Column:
-        complete = F.concat(*(part.cast("string") for part in parts)).isNotNull()
-        return F.when(complete, F.xxhash64(F.lit(number), *parts))
-
-    return F.array(*(block(number, parts) for number, parts in enumerate(keys)))
-
-
-def _refinements() -> list[Column]:
-    return [F.struct(F.get("families", 0), _title_minhash(1)), F.struct("year", _title_minhash(2)), F.col("row")]
+    signed = descriptions.withColumn("grams", trigrams("title"))
+    signed = signed.withColumn("least", F.array(*map(least_hash, range(TITLE_HASHES))))
+    return materialize(signed.select(*descriptions.columns, block_keys(rules).alias("blocks")))
 
 
-def _evidence() -> Column:
+def _comparisons() -> list[Column]:
     """How descriptions ``h`` and ``c`` compare: from -1 for a conflict to 1, and 0 where unknown."""
     titles = trigrams("h.title"), trigrams("c.title")
     length_ratio = F.length("h.title") / F.length("c.title")
@@ -105,29 +114,39 @@ def _evidence() -> Column:
         F.expr("abs(double(h.year) - c.year) <= 1"),
         *(F.expr(f"h.{name} = c.{name}") for name in ("title", "year", "page_start", "page_end")),
     ]
-    return F.array(*(F.coalesce(2 * each.cast("double") - 1, F.lit(0.0)) for each in agreements))
+    return [F.coalesce(2 * each.cast("double") - 1, F.lit(0.0)) for each in agreements]
 
 
 def _labelled_pairs(labels: DataFrame, catalog: DataFrame, harvest: DataFrame) -> DataFrame:
-    """``label, evidence`` for the known pairs on which a majority of labels agrees."""
+    """``label, weight, evidence`` for the known pairs on which a majority of labels agrees.
+
+    Every description of the one paper meets every one of the other, and together they weigh 1.
+    """
     majority = F.avg(F.col("same_paper").cast("double")).alias("share")
-    pairs = labels.groupBy("catalog_id", "harvest_id").agg(majority).where(F.col("share") != 0.5)
+    pairs = materialize(labels.groupBy("catalog_id", "harvest_id").agg(majority).where(F.col("share") != 0.5))
     for described, key, side in ((catalog, "catalog_id", "c"), (harvest, "harvest_id", "h")):
-        wanted = split_join(described, pairs.select(F.col(key).alias("id")).distinct(), "id", "left_semi")
-        one_each = best_per_group(wanted, "id", ["row"]).selectExpr(f"id AS {key}", f"struct(*) AS {side}")
-        pairs = split_join(pairs, one_each, key)
-    return pairs.select((F.col("share") > 0.5).cast("double").alias("label"), _evidence().alias("evidence"))
+        counted = split_join(described, described.groupBy("id").count(), "id")
+        pairs = materialize(tiled_join(pairs, counted.selectExpr(f"id AS {key}", f"struct(*) AS {side}"), key))
+    evidence = F.array(*_comparisons()).alias("evidence")
+    return pairs.select(F.expr("double(share > 0.5) AS label"), F.expr("1 / c.count / h.count AS weight"), evidence)
+
+
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    """Pairs that stand for the prior: matches with one conflict, and others in which half the comparisons conflict."""
+    n = len(_comparisons())
+    examples = spark.range(0, n, 1, 1).select("id", F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label"))
+    n_conflicts = F.when(F.col("label") == 1, 1).otherwise(n // 2)
+    evidence = F.array(*(F.when((F.col("id") + at) % n < n_conflicts, -1.0).otherwise(1.0) for at in range(n)))
+    return examples.select("label", F.lit(PRIOR_LABELS / (2 * n)).alias("weight"), evidence.alias("evidence"))
 
 
 def _learn_score(labelled: DataFrame) -> Column:
-    """An expression over ``evidence`` for the probability that a pair is one paper."""
-    examples = snapshot(labelled, same=F.count_if(F.col("label") == 1))
-    if min(examples.figures["same"], examples.count - examples.figures["same"]) < MIN_EXAMPLES:
-        # Even odds when agreements outweigh conflicts by half of all comparisons.
-        terms, intercept = F.col("evidence"), -F.size("evidence") / 2
-    else:
-        training = examples.rows.withColumn("features", array_to_vector("evidence"))
-        model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(training)
-        terms = F.zip_with("evidence", F.lit(model.coefficients.tolist()), lambda value, weight: value * weight)
-        intercept = F.lit(model.intercept)
-    return 1 / (1 + F.exp(-F.aggregate(terms, intercept, lambda total, term: total + term)))
+    """An expression over ``evidence`` for the probability that a pair is one paper.
+
+    The prior makes the fit well defined for any labels, even for none or those of one kind.
+    """
+    examples = materialize(labelled.unionByName(_prior_examples(labelled.sparkSession)))
+    learner = LogisticRegression(regParam=REGULARIZATION, standardization=False, weightCol="weight", tol=1e-4)
+    model = learner.fit(examples.withColumn("features", array_to_vector("evidence")))
+    terms = F.zip_with("evidence", F.lit(model.coefficients.tolist()), lambda value, weight: value * weight)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)))

@@ -1,48 +1,27 @@
 """Candidate pairs for record linkage."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.joins import split_join
-from scholarspark.sources.scratch import snapshot
+from scholarspark.operators.joins import tiled_join
 
-CROWDED_ABOVE = 8
 
+def block_keys(rules: Sequence[Sequence[Column]]) -> Column:
+    """A row's list of keys: a hash for each rule of which it has every part."""
 
-def blocked_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    blocks: Column,
-    refinements: Sequence[Column],
-    crowded_above: int = CROWDED_ABOVE,
-) -> DataFrame:
-    """The distinct ``left, right`` values of ``row`` for rows of the two tables that share a block.
+    def key(number: int, parts: Sequence[Column]) -> Column:
+        return F.when(F.least(*map(F.isnotnull, parts), F.lit(True)), F.xxhash64(F.lit(number), *parts))
 
-    ``blocks`` gives a row's list of block keys. A block with more than ``crowded_above`` right rows
-    is neither paired up nor dropped: it is divided by the first of ``refinements``, its crowded
-    parts by the next, and so on. The last refinement should tell all right rows apart.
+    return F.array_compact(F.array(*(key(number, parts) for number, parts in enumerate(rules))))
+
+
+def blocked_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct ``left, right`` values of ``row`` for rows of two stored tables that share one of their ``blocks``.
+
+    Whether two rows are paired depends on them alone. A crowded block is spread over many tasks.
     """
-    finer = [F.xxhash64(column).alias(f"finer_{level}") for level, column in enumerate(refinements)]
-    left, right = (
-        rows.select(F.col("row").alias(name), F.explode(F.array_compact(blocks)).alias("block"), *finer)
-        for name, rows in (("left", left), ("right", right))
-    )
-
-    def pair_up(some_left: DataFrame, some_right: DataFrame) -> DataFrame:
-        return split_join(some_left, some_right.select("block", "right"), "block").select("left", "right")
-
-    pairs = []
-    for level in range(len(refinements)):
-        crowded = snapshot(right.groupBy("block").count().where(F.col("count") > crowded_above))
-        if not crowded.count:
-            break
-        pairs.append(pair_up(left, split_join(right, crowded.rows, "block", "left_anti")))
-        divided = F.xxhash64("block", f"finer_{level}")
-        left, right = (
-            split_join(side, crowded.rows, "block", "left_semi").withColumn("block", divided)
-            for side in (left, right)
-        )
-    return reduce(DataFrame.union, pairs, pair_up(left, right)).distinct()
+    sides = {"left": left, "right": right}
+    keyed = (rows.select(F.col("row").alias(side), F.explode("blocks").alias("block")) for side, rows in sides.items())
+    return tiled_join(*keyed, "block").select(*sides).distinct()

@@ -11,12 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scholarspark.operators import histograms
-from scholarspark.operators.blocking import blocked_pairs
+from scholarspark.operators.blocking import block_keys, blocked_pairs
+from scholarspark.operators.homes import partner_counts
 from scholarspark.operators.itemsets import frequent_itemsets
 from scholarspark.operators.joins import tiled_join
 from scholarspark.operators.minhash import MAX_MISS, miss_probability, similar_sets
 from scholarspark.operators.overlap import overlapping_sets
-from scholarspark.operators.pairs import ordered_pairs, pairs_in_list, partner_counts
+from scholarspark.operators.pairs import ordered_pairs, pairs_in_list
 from scholarspark.operators.paths import strongest_paths
 from scholarspark.operators.ranking import number_rows
 from tests.comparing import assert_same_rows
@@ -108,9 +109,10 @@ def test_number_rows_continues_across_partitions(memberships, sets):
 
 def test_strongest_paths_look_past_known_targets(spark):
     draw = random.Random(2)
-    first = [(owner, via, draw.choice([0.5, 1.0])) for owner in range(30) for via in draw.sample(range(8), 3)]
+    first = [(owner, via, draw.choice([0.5, 1.0])) for owner in range(30) for via in draw.sample(range(7), 3)]
+    first += [(owner, 7, draw.choice([0.25, 1.0])) for owner in range(30)]
     second = [(via, target, draw.randint(1, 9) / 8) for via in range(8) for target in range(1 + 9 * via)]
-    known = {(owner, target) for owner in range(30) for target in draw.sample(range(64), 2 * owner)}
+    known = {(owner, target) for owner in range(30) for target in draw.sample(range(64), 2 * owner + 6)}
     expected = []
     for owner in range(30):
         weights = {via: strength for start, via, strength in first if start == owner}
@@ -124,15 +126,17 @@ def test_strongest_paths_look_past_known_targets(spark):
     result = strongest_paths(
         table(spark, "owner long, via long, strength double", first),
         table(spark, "via long, target long, strength double", second),
-        table(spark, "owner long, target long", known),
+        catch_all=7,
+        unknown=lambda offers: offers.join(table(spark, "owner long, target long", known), ["owner", "target"], "anti"),
         count=3,
     )
     assert_same_rows(result, expected)
 
 
-def test_a_crowded_block_is_divided_and_not_dropped(spark):
-    right = [(row, "crowded", row % 10) for row in range(30)] + [(30, "small", 0), (31, "small", 1)]
-    left = [(0, "crowded", 7), (1, "small", 7), (2, None, 7)]
+def test_rows_are_paired_by_any_complete_rule_however_crowded(spark):
+    right = [*((row, "crowded", 7) for row in range(300)), (300, "small", 7), (301, "small", None), (302, None, None)]
+    left = [(0, "crowded", 7), (1, "small", None), (2, None, None), (3, "other", 7)]
+    blocks = block_keys([[F.col("title"), F.col("year")], [F.when(F.col("title") == "small", 1)]])
     tables = (table(spark, "row long, title string, year long", rows) for rows in (left, right))
-    pairs = blocked_pairs(*tables, F.array(F.xxhash64("title")), [F.col("year"), F.col("row")])
-    assert_same_rows(pairs, [(0, 7), (0, 17), (0, 27), (1, 30), (1, 31)])
+    pairs = blocked_pairs(*(rows.withColumn("blocks", blocks) for rows in tables))
+    assert_same_rows(pairs, [*((0, row) for row in range(300)), (1, 300), (1, 301)])
