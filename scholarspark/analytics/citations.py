@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.corpus.papers import paper_elements, paper_values
-from scholarspark.graph.numbering import number_distinct
+from scholarspark.graph.cycles import strong_components
+from scholarspark.graph.numbering import name_column, number_distinct
 from scholarspark.graph.pagerank import converged_pagerank
 from scholarspark.operators.histograms import histogram, median
 from scholarspark.operators.joins import split_join, tiled_join
@@ -110,7 +111,18 @@ def couplings(rows: DataFrame, min_shared: int) -> DataFrame:
 
 def pagerank(rows: DataFrame) -> DataFrame:
     """``id, pagerank`` at convergence. An uncited paper has 0.15."""
+    papers, edges = _numbered_graph(rows)
+    return papers.join(converged_pagerank(papers, edges), "vertex").drop("vertex")
+
+
+def cycles(rows: DataFrame) -> DataFrame:
+    """``id, component, component_size``: papers that all reach each other by citations, under their smallest id."""
+    papers, edges = _numbered_graph(rows)
+    return name_column(papers.join(strong_components(papers, edges), "vertex").drop("vertex"), "component", papers)
+
+
+def _numbered_graph(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id, vertex`` for the papers and ``src, dst`` for the citations."""
     papers = number_distinct(rows.select("id"))
     edges = split_join(cited_ids(rows), papers.toDF("id", "src"), "id")
-    edges = materialize(split_join(edges, papers.toDF("ref", "dst"), "ref").select("src", "dst"))
-    return papers.join(converged_pagerank(papers, edges), "vertex").drop("vertex")
+    return papers, materialize(split_join(edges, papers.toDF("ref", "dst"), "ref").select("src", "dst"))

@@ -11,8 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarspark.corpus.records import LIST_OF, distinct_records, explode_lists, flat_row_count, unify
-from scholarspark.functions.records import page_span
+from scholarspark.corpus.records import LIST_OF, distinct_records, explode_lists, flat_row_count, unify, with_page_span
 from scholarspark.operators.ranking import rank_descending
 from scholarspark.sources.schemas import Source
 
@@ -68,7 +67,7 @@ def rank_by_citations(records: DataFrame) -> DataFrame:
 
 def count_page_spans(records: DataFrame) -> DataFrame:
     """``count_papers`` by length in pages; records without usable pages form the null group."""
-    return count_papers(records.withColumn("page_span", page_span()), "page_span")
+    return count_papers(with_page_span(records), "page_span")
 
 
 def mean_page_span(records: DataFrame, key: str) -> DataFrame:
@@ -76,11 +75,11 @@ def mean_page_span(records: DataFrame, key: str) -> DataFrame:
 
     A paper whose records disagree counts once with each length.
     """
-    span = F.col("span").cast("double")
+    span = F.col("page_span").cast("double")
     measured_rows = F.sum(F.when(span.isNotNull(), F.col("n_rows")))
     return (
-        _weighted_rows(records.withColumn("span", page_span()), key, "span")
-        .groupBy(key, "id", "span")
+        _weighted_rows(with_page_span(records), key, "page_span")
+        .groupBy(key, "id", "page_span")
         .agg(F.sum("n_rows").alias("n_rows"))
         .groupBy(key)
         .agg(

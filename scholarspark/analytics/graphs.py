@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from scholarspark.corpus.papers import paper_elements
 from scholarspark.corpus.records import LIST_OF, explode_lists, in_field
 from scholarspark.defaults import FIELD
 from scholarspark.graph.property_graph import Graph
-from scholarspark.operators.joins import split_join, tiled_join
+from scholarspark.operators.joins import split_join, tiled_join, tiled_self_join
 from scholarspark.operators.pairs import both_directions, pairs_in_list
 from scholarspark.sources.scratch import materialize
 
@@ -129,7 +130,12 @@ def _own_links(rows: DataFrame, spec: GraphSpec) -> DataFrame:
 def _pooled_links(rows: DataFrame, spec: GraphSpec) -> DataFrame:
     """What each paper adds to its edges. Where its records differ, so may the two directions."""
     occurrences = paper_elements(rows, *spec.columns)
-    sources = occurrences.withColumnsRenamed({spec.node: "src", spec.relationship: "relationship"})
+    return _links(occurrences.withColumnRenamed(spec.relationship, "relationship"), occurrences, spec)
+
+
+def _links(sources: DataFrame, occurrences: DataFrame, spec: GraphSpec) -> DataFrame:
+    """The links from some occurrences, with their ``relationship`` so named, to all others of their papers."""
+    sources = sources.withColumnRenamed(spec.node, "src")
     targets = occurrences.groupBy("id", F.col(spec.node).alias("dst")).agg(F.count("*").alias("multiplicity"))
     links = tiled_join(sources, targets, "id").where(F.col("src") != F.col("dst"))
     return links.withColumn("n_papers", F.lit(1).cast("long")).select(*spec.edge_key, *_COUNTS)
@@ -173,9 +179,36 @@ def year_volume(records: DataFrame) -> Graph:
     return Graph(records.select(F.col("year").alias("id")).distinct().dropna(), edges.dropna())
 
 
-def count_edges(edges: DataFrame, condition: Column | str) -> DataFrame:
-    """One row: the links that meet ``condition`` (``n_edges``) and their distinct ordered pairs."""
-    return edges.where(condition).agg(
+def edges_meeting(records: DataFrame, spec: GraphSpec, condition: Column | str) -> DataFrame:
+    """The edges of ``build_graph`` that meet ``condition``.
+
+    A condition on ``relationship`` alone is applied before any node is listed. Only the papers
+    with such a relationship are then paired, though with all their records, as each adds to the
+    multiplicity. Any other condition has to wait for the finished edges.
+    """
+    in_scope = records if spec.field is None else in_field(records, spec.field)
+    labelled = explode_lists(in_scope, spec.relationship).withColumnRenamed(spec.relationship, "relationship")
+    if not _resolves(condition, labelled.select("relationship")):
+        return build_graph(records, spec).edges.where(condition)
+    wanted = labelled.where(condition)
+    sources = paper_elements(wanted, spec.node, "relationship", *spec.attributes)
+    occurrences = paper_elements(split_join(in_scope, wanted.select("id"), "id", "left_semi"), *spec.columns)
+    links = _links(sources, occurrences, spec)
+    return links.groupBy(*spec.edge_key).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _resolves(condition: Column | str, rows: DataFrame) -> bool:
+    """Whether a condition names only columns of ``rows``."""
+    try:
+        rows.select(F.expr(condition) if isinstance(condition, str) else condition)
+    except AnalysisException:
+        return False
+    return True
+
+
+def count_edges(edges: DataFrame) -> DataFrame:
+    """One row: the links behind the edges (``n_edges``) and their distinct ordered pairs."""
+    return edges.agg(
         F.coalesce(F.sum("multiplicity"), F.lit(0)).alias("n_edges"),
         F.count_distinct("src", "dst").alias("n_pairs"),
     )
@@ -191,3 +224,20 @@ def count_pairs_with_all(edges: DataFrame, relationships: Sequence[str]) -> Data
         .agg(reduce(operator.and_, has_each).alias("has_all"))
         .agg(F.count_if("has_all").alias("n_pairs"))
     )
+
+
+def shared_relationships(edges: DataFrame) -> DataFrame:
+    """``relationship_a, relationship_b, n_pairs, n_edges`` for the labels that some ordered pair carries together.
+
+    The first label is never the greater, and a label with itself gives its own totals. ``n_edges``
+    sums the multiplicity of those pairs' edges with either label.
+    """
+    weight = F.col("multiplicity") if "multiplicity" in edges.columns else F.lit(1)
+    carried = edges.groupBy("src", "dst", "relationship").agg(F.sum(weight).alias("n"))
+    either = F.col("n_a") + F.when(F.col("relationship_a") != F.col("relationship_b"), F.col("n_b")).otherwise(0)
+    return (
+        tiled_self_join(materialize(carried), ["src", "dst"])
+        .where("relationship_a <= relationship_b")
+        .groupBy("relationship_a", "relationship_b")
+        .agg(F.count("*").alias("n_pairs"), F.sum(either).alias("n_edges"))
+    )

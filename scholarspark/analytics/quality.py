@@ -1,73 +1,16 @@
-"""What the raw data looks like before it is cleaned, and where the sources overlap."""
+"""Where the sources overlap, and which of their papers are one work."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.corpus.papers import paper_values
 from scholarspark.corpus.records import by_source, explode_lists
 from scholarspark.functions.text import letters_and_digits
-from scholarspark.graph.components import connected_components
-from scholarspark.operators.joins import tiled_join
-from scholarspark.sources.json_lines import is_blank
+from scholarspark.graph.components import component_roots
+from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.sources.schemas import CATALOG, HARVEST, SOURCES
 from scholarspark.sources.scratch import materialize
 
-# The JSON type of each kind of value that the census's decoder produces.
-_JSON_TYPES = {
-    tuple: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-
-
-def schema_census(lines: DataFrame) -> DataFrame:
-    """``path, json_type, n_lines``: how many lines of ``json_text`` have such a value at that path.
-
-    Paths look like ``authors[].name``. Lines that are not a JSON object count as ``unreadable``
-    under the empty path, and blank ones are skipped. No Spark function walks a document to any
-    depth, so the walk is Python; each task sends on only its totals per batch.
-    """
-
-    def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Objects become tuples of pairs, which keeps repeated keys; int() refuses NaN and Infinity.
-        decode = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float, parse_constant=int).decode
-
-        def shapes(line: str) -> set[tuple[str, str]]:
-            try:
-                document = decode(line)
-            except (ValueError, RecursionError):
-                document = None
-            if type(document) is not tuple:
-                return {("", "unreadable")}
-            found, pending = set(), list(document)
-            while pending:
-                path, value = pending.pop()
-                found.add((path, _JSON_TYPES[type(value)]))
-                if type(value) is tuple:
-                    pending += [(f"{path}.{key}", child) for key, child in value]
-                elif type(value) is list:
-                    pending += [(f"{path}[]", child) for child in value]
-            return found
-
-        for batch in batches:
-            if counts := Counter(shape for line in batch.column(0).to_pylist() for shape in shapes(line)):
-                # An escape in a key may stand for half a character, which UTF-8 cannot hold.
-                paths = [path.encode(errors="replace").decode() for path, _ in counts]
-                types = [json_type for _, json_type in counts]
-                yield pa.record_batch({"path": paths, "json_type": types, "n": list(counts.values())})
-
-    texts = lines.where(~is_blank()).select("json_text")
-    counted = texts.mapInArrow(count_shapes, "path string, json_type string, n bigint")
-    return counted.groupBy("path", "json_type").agg(F.sum("n").alias("n_lines"))
-
 
 def source_overlap(catalog: DataFrame, harvest: DataFrame) -> DataFrame:
     """``catalog_id, harvest_id, by_doi, by_title`` for the conformed rows that match exactly.
@@ -83,26 +26,36 @@ def source_overlap(catalog: DataFrame, harvest: DataFrame) -> DataFrame:
     )
 
 
+def with_works(rows: DataFrame, catalog: DataFrame, harvest: DataFrame) -> DataFrame:
+    """Add to rows with an ``id`` their ``work``: one id for all that a chain of ``source_overlap`` matches joins.
+
+    The matches are not listed. The holders of a key that both sources have are tied to one of them,
+    so even a placeholder doi costs only as much as it has holders.
+    """
+    keys = by_source({CATALOG: _match_keys(catalog, "dst"), HARVEST: _match_keys(harvest, "dst")})
+    centres = keys.groupBy("key").agg(F.min("dst").alias("src"), (F.min("source") < F.max("source")).alias("in_both"))
+    works = component_roots(split_join(keys, centres.where("in_both"), "key").select("src", "dst"))
+    return split_join(rows, works.toDF("id", "work"), "id", "left").withColumn("work", F.coalesce("work", "id"))
+
+
 def distinct_works(catalog: DataFrame, harvest: DataFrame) -> DataFrame:
     """Per year: the works, how many of them each source and both hold, and the ids they go by.
 
-    Ids that any chain of ``source_overlap`` matches joins are one work, of their earliest year.
+    A work belongs to the earliest year of its papers.
     """
     papers = by_source({CATALOG: paper_values(catalog, "year"), HARVEST: paper_values(harvest, "year")})
-    papers = materialize(papers.withColumnRenamed("id", "vertex"))
-    matches = source_overlap(catalog, harvest).selectExpr("catalog_id AS src", "harvest_id AS dst")
     held_by = (F.bool_or(F.col("source") == source.name).alias(source.name) for source in SOURCES)
     works = (
-        papers.join(connected_components(papers.select("vertex").distinct(), matches), "vertex")
-        .groupBy("component", "component_size")
-        .agg(F.min("year").alias("year"), *held_by)
+        with_works(papers, catalog, harvest)
+        .groupBy("work")
+        .agg(F.min("year").alias("year"), F.count_distinct("id").alias("n_ids"), *held_by)
     )
     return works.groupBy("year").agg(
         F.count("*").alias("n_works"),
         F.count_if("catalog").alias("n_in_catalog"),
         F.count_if("harvest").alias("n_in_harvest"),
         F.count_if(F.col("catalog") & F.col("harvest")).alias("n_in_both"),
-        F.sum("component_size").alias("n_ids"),
+        F.sum("n_ids").alias("n_ids"),
     )
 
 

@@ -12,10 +12,12 @@ from scholarspark.corpus.records import unify
 from scholarspark.defaults import FIELD
 from scholarspark.jobs.catalog_updates import StoredCatalog
 from scholarspark.jobs.graph_export import corpus_to_graphs
+from scholarspark.jobs.inferred_load import MAX_PATHS, describe_records, infer_schema, load_inferred
 from scholarspark.jobs.ingest import ingest
 from scholarspark.plans.index import REPORTS
 from scholarspark.session import build_session
-from scholarspark.sources.json_lines import parse_lines, stream_lines
+from scholarspark.sources.json_lines import parse_lines, read_lines, stream_lines
+from scholarspark.sources.json_shapes import schema_census
 from scholarspark.sources.landing import stream_rows
 from scholarspark.sources.outputs import SaveMode, save_outputs
 from scholarspark.sources.schemas import CATALOG, SOURCES, UPDATE_SCHEMA, Source
@@ -49,6 +51,21 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     ingest(spark, _source_folders(options), options.data_dir, options.mode)
 
 
+def _schema(spark: SparkSession, options: Namespace) -> None:
+    """Show the schema of any folder of JSON lines, without loading it."""
+    lines = read_lines(spark, options.delivery)
+    if options.census:
+        schema_census(lines).orderBy("path", "json_type").show(MAX_PATHS, truncate=False)
+    else:
+        print(infer_schema(lines).treeString())
+
+
+def _load_json(spark: SparkSession, options: Namespace) -> None:
+    """Save any folder of JSON lines as Parquet, under the schema that its values turn out to have."""
+    load_inferred(spark, options.delivery, options.output_dir, options.mode)
+    describe_records(spark, options.output_dir).orderBy("path").show(MAX_PATHS, truncate=False)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run one report on a data folder, and save its result or show the first rows."""
     report = REPORTS[options.report]
@@ -56,8 +73,9 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     if options.save_to is None:
         report(spark, options.data_dir, **arguments).show(truncate=60)
     else:
+        made_from = f"{options.data_dir} {arguments | {'mode': None}}"
         builders = {options.report: lambda: report(spark, options.data_dir, **arguments)}
-        save_outputs(spark, options.save_to, builders, options.mode)
+        save_outputs(spark, options.save_to, builders, options.mode, made_from)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -73,7 +91,7 @@ def _stream_json(spark: SparkSession, options: Namespace) -> None:
     running = []
     for source, path in _source_folders(options).items():
         lines = stream_lines(spark, path, options.files_per_batch)
-        running += start_ingest(lines, source, f"{options.state_dir}/{source.name}", _run(options))
+        running.append(start_ingest(lines, source, f"{options.state_dir}/{source.name}", _run(options)))
     # Waiting for each in turn, a second at a time, raises the error of whichever fails first.
     while running:
         running = [query for query in running if not query.awaitTermination(1)]
@@ -124,7 +142,9 @@ def _add_report(choices, name: str, report: Callable) -> None:
     parser.add_argument("--save-to", metavar="FOLDER", help=f"write the result to FOLDER/{name} as Parquet")
     parser.add_argument("--mode", **_MODE)
     for parameter in _settings(report):
-        if parameter.name != "mode":
+        if parameter.name == "output_dir":
+            parser.add_argument("--output-dir", metavar="FOLDER", required=True, help="where the job's tables go")
+        elif parameter.name != "mode":
             parser.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=parameter.annotation if parameter.annotation in (int, float) else str,
@@ -148,6 +168,9 @@ def _parser() -> ArgumentParser:
     graphs = command("graphs", _graphs, "catalog_dir", "harvest_dir", "output_dir")
     graphs.add_argument("--field", default=FIELD, help="the field of the graph by publisher")
     load = command("ingest", _ingest, "data_dir")
+    schema = command("schema", _schema, "delivery")
+    schema.add_argument("--census", action="store_true", help="count the lines per path and JSON type instead")
+    undeclared = command("load-json", _load_json, "delivery", "output_dir")
     reports = command("report", _report).add_subparsers(dest="report", metavar="REPORT", required=True)
     for name, report in REPORTS.items():
         _add_report(reports, name, report)
@@ -162,7 +185,7 @@ def _parser() -> ArgumentParser:
     updates.add_argument("table", choices=OF_UPDATES)
     updates.add_argument("updates_dir")
 
-    for each in (graphs, load):
+    for each in (graphs, load, undeclared):
         each.add_argument("--mode", **_MODE)
     for each in (load, lines, records):
         for source in SOURCES:

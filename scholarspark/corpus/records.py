@@ -3,16 +3,18 @@
 A record keeps its lists, and a report explodes only those it groups by. Exact copies stay too but
 share a ``record_key``. Reports that count distinct ids never touch that key, so they neither
 shuffle for it nor read the wide columns behind it; the others go through ``distinct_records``.
+Records without the key, such as those of the saved paper table, are distinct already.
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.functions.records import fingerprint, has_element
+from scholarspark.functions.records import fingerprint, has_element, page_span
+from scholarspark.sources.paper_table import holds_only_papers, read_papers
 from scholarspark.sources.schemas import CATALOG, SOURCES, Source
 from scholarspark.sources.tables import read_raw
 
@@ -72,8 +74,8 @@ def missing_columns(source: Source) -> Column:
     return F.concat_ws(",", *(F.when(~_is_present(name, source), name) for name in sorted(source.required)))
 
 
-def conform(raw: DataFrame, source: Source) -> DataFrame:
-    """Every raw row that has an id, complete or not, in the layout of a record.
+def record_layout(present: Sequence[str], source: Source) -> list[Column]:
+    """The columns of a record, from those that are ``present`` in a raw row.
 
     Authors become names, the lists in ``LIST_OF`` lose their nulls, and columns that the source
     lacks are null.
@@ -84,18 +86,18 @@ def conform(raw: DataFrame, source: Source) -> DataFrame:
         "keywords": F.array_compact("keywords"),
         "venue": F.col(source.venue_name),
     }
-    present = raw.columns
 
-    def column(name: str) -> Column | str:
+    def column(name: str) -> Column:
         if name not in present:
             return F.lit(None).cast(CATALOG.schema[name].dataType).alias(name)
-        return derived[name].alias(name) if name in derived else name
+        return derived[name].alias(name) if name in derived else F.col(name)
+
+    return [F.lit(source.name).alias("source"), *map(column, RECORD_COLUMNS), fingerprint(present).alias("record_key")]
 
-    return raw.where(F.col("id").isNotNull()).select(
-        F.lit(source.name).alias("source"),
-        *map(column, RECORD_COLUMNS),
-        fingerprint(present).alias("record_key"),
-    )
+
+def conform(raw: DataFrame, source: Source) -> DataFrame:
+    """Every raw row that has an id, complete or not, in the layout of a record."""
+    return raw.where(F.col("id").isNotNull()).select(*record_layout(raw.columns, source))
 
 
 def clean(raw: DataFrame, source: Source) -> DataFrame:
@@ -115,7 +117,10 @@ def by_source(tables: Mapping[Source, DataFrame]) -> DataFrame:
 
 
 def load_records(spark: SparkSession, data_dir: str, *sources: Source) -> DataFrame:
-    """The records of the given sources in a data folder; of all sources if none is given."""
+    """The records of the given sources, or of all, from a folder's raw tables or else its paper table."""
+    if holds_only_papers(spark, data_dir):
+        papers = read_papers(spark, data_dir)
+        return papers.where(F.col("source").isin([source.name for source in sources])) if sources else papers
     return unify({source: read_raw(spark, data_dir, source) for source in sources or SOURCES})
 
 
@@ -126,9 +131,21 @@ def load_rows(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
 
 def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` once per distinct raw row, even where two such rows agree in all of them."""
+    if "record_key" not in records.columns:
+        return records.select(*columns)
     return records.select("record_key", *columns).distinct().drop("record_key")
 
 
+def with_page_span(records: DataFrame) -> DataFrame:
+    """The records with their ``page_span``, which saved ones have in place of their pages."""
+    return records if "page_span" in records.columns else records.withColumn("page_span", page_span())
+
+
+def with_plausible_years(records: DataFrame, earliest: int, latest: int) -> DataFrame:
+    """All the records, with a ``year`` outside the range made null."""
+    return records.withColumn("year", F.when(F.col("year").between(earliest, latest), F.col("year")))
+
+
 def in_field(records: DataFrame, field: str) -> DataFrame:
     """The records of one field of study, with their other fields taken out."""
     kept = records.where(F.array_contains("fos", field))

@@ -12,3 +12,7 @@ HOLDOUT_YEAR = 2020
 
 # The times of arrival at which one delivery of catalog updates ends and the next begins.
 DELIVERY_CUTOFFS = ("2025-02-01T00:00:00+00:00",)
+
+# Reports that measure time spans treat years outside this range as unknown: 0, 1900 and 9999 are placeholders.
+EARLIEST_YEAR = 1901
+LATEST_YEAR = 2050

@@ -7,7 +7,7 @@ from scholarspark.analytics.graphs import AUTHOR_FIELD, build_graph
 from scholarspark.corpus.records import clean
 from scholarspark.operators.joins import split_join
 from scholarspark.sources.schemas import CATALOG
-from scholarspark.sources.scratch import materialize
+from scholarspark.sources.scratch import materialize, snapshot
 from scholarspark.sources.versioned_table import VersionedTable
 
 
@@ -42,13 +42,18 @@ class StoredCatalog:
         self.table.replace(catalog.where(F.col("id").isNotNull()).distinct().withColumns(never_updated))
 
     def merge(self, delivery: DataFrame) -> DataFrame:
-        """Insert, replace or withdraw each id that has a newer update, and return those updates."""
+        """Insert, replace or withdraw each id that has a newer update, and return those updates.
+
+        A delivery with nothing new writes nothing.
+        """
         updated = self.table.read().where(F.col("update_id").isNotNull())
         applied = updated.select("id", update_order().alias("applied"))
         offered = latest_updates(delivery).join(applied, "id", "left")
         newer = offered.where(F.isnull("applied") | (update_order() > F.col("applied")))
-        self.table.upsert(newer.select(*updated.columns))
-        return newer.drop("applied")
+        changes = snapshot(newer.drop("applied"))
+        if changes.count:
+            self.table.upsert(changes.rows.select(*updated.columns))
+        return changes.rows
 
     def read(self) -> DataFrame:
         """The current raw rows, with the ``update_id`` and ``changed_at`` that made them, if any."""

@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from scholarspark.analytics.citations import resolve
 from scholarspark.corpus.papers import paper_values
-from scholarspark.sources.outputs import SaveMode, pending_outputs, save_outputs
+from scholarspark.sources.outputs import OutputRun, SaveMode, side_by_side
 from scholarspark.sources.scratch import materialize
 
 OUTPUTS = ["citation/vertices", "citation/edges", "citation/unresolved"]
 
 
-def export_citations(rows: DataFrame, folder: str, mode: SaveMode = "error") -> None:
+def export_citations(rows: DataFrame, folder: str, mode: SaveMode = "error", made_from: str = "") -> None:
     """Write the papers as vertices, the citations as edges, and ``id, ref`` for each unknown id."""
-    if not pending_outputs(rows.sparkSession, folder, OUTPUTS, mode):
+    run = OutputRun(rows.sparkSession, folder, OUTPUTS, mode)
+    if not (pending := [name for name in OUTPUTS if run.is_pending(name, made_from)]):
         return
     listed = materialize(resolve(rows))
-    builders = (
-        lambda: paper_values(rows, "year", "n_citation"),
-        lambda: listed.where("known").selectExpr("id AS src", "ref AS dst", "'cites' AS relationship"),
-        lambda: listed.where("NOT known").select("id", "ref"),
+    tables = (
+        paper_values(rows, "year", "n_citation"),
+        listed.where("known").selectExpr("id AS src", "ref AS dst", "'cites' AS relationship"),
+        listed.where("NOT known").select("id", "ref"),
     )
-    save_outputs(rows.sparkSession, folder, dict(zip(OUTPUTS, builders)), mode)
+    side_by_side(rows.sparkSession, lambda name: run.save(name, tables[OUTPUTS.index(name)], made_from), pending)
 
 
 def reconcile_citations(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark.analytics.graphs import GraphSpec, build_graph, standard_graphs
-from scholarspark.corpus.records import unify
+from scholarspark.corpus.records import LIST_OF, unify
 from scholarspark.defaults import FIELD
 from scholarspark.graph.property_graph import Graph
 from scholarspark.jobs.ingest import ingest
-from scholarspark.sources.outputs import SaveMode, pending_outputs, save_outputs, side_by_side
+from scholarspark.sources.folders import Folder
+from scholarspark.sources.outputs import OutputRun, SaveMode, check_mode, save_outputs, side_by_side
 from scholarspark.sources.schemas import CATALOG, HARVEST
+from scholarspark.sources.scratch import materialize
 
 
 def export_graphs(
@@ -21,34 +23,46 @@ def export_graphs(
     folder: str,
     mode: SaveMode = "error",
     parts: Sequence[str] = Graph._fields,
+    made_from: str = "",
 ) -> list[str]:
     """Build and write the graphs, and return the outputs that this call wrote.
 
-    After a stop, ``mode="resume"`` leaves finished outputs untouched and writes the rest anew.
+    After a stop, ``mode="resume"`` leaves untouched what the stopped run finished, provided that
+    the graph's specification and ``made_from``, which names the input, are the same. It writes
+    everything else anew, including outputs that are left from an earlier run.
     """
     spark = records.sparkSession
-    outputs = {f"{spec.name}/{part}": spec for spec in specs for part in parts}
-    pending = pending_outputs(spark, folder, list(outputs), mode)
+    run = OutputRun(spark, folder, [f"{spec.name}/{part}" for spec in specs for part in parts], mode)
+    origins = {spec: f"{spec} of {made_from}" for spec in specs}
+    pending = {spec: [part for part in parts if run.is_pending(f"{spec.name}/{part}", origins[spec])] for spec in specs}
+    unfinished = [spec for spec in specs if pending[spec]]
+    if len(unfinished) > 1:
+        needed = {"fos", *(LIST_OF.get(name, name) for spec in unfinished for name in spec.columns)}
+        records = materialize(records.select("id", *sorted(needed)))
 
     def export(spec: GraphSpec) -> None:
-        save_graph(build_graph(records, spec), folder, spec.name, mode, parts)
+        graph = build_graph(records, spec)._asdict()
+        side_by_side(spark, lambda part: run.save(f"{spec.name}/{part}", graph[part], origins[spec]), pending[spec])
 
-    side_by_side(spark, export, dict.fromkeys(outputs[name] for name in pending))
-    return pending
+    side_by_side(spark, export, unfinished)
+    return [f"{spec.name}/{part}" for spec in specs for part in pending[spec]]
 
 
-def save_graph(
-    graph: Graph, folder: str, name: str, mode: SaveMode = "error", parts: Sequence[str] = Graph._fields
-) -> None:
-    """Write the vertices and the edges of any graph, or only one of these ``parts``."""
-    builders = {f"{name}/{part}": partial(getattr, graph, part) for part in parts}
-    save_outputs(graph.edges.sparkSession, folder, builders, mode)
+def save_graph(graph: Graph, folder: str, name: str, mode: SaveMode = "error", made_from: str = "") -> None:
+    """Write the vertices and the edges of any graph."""
+    builders = {f"{name}/{part}": partial(getattr, graph, part) for part in Graph._fields}
+    save_outputs(graph.edges.sparkSession, folder, builders, mode, made_from)
 
 
-def read_graph(spark: SparkSession, folder: str, name: str) -> Graph:
+def read_graph(spark: SparkSession, folder: str, name: str = ".") -> Graph:
+    """The graph saved as ``name`` below a folder, or in the folder itself."""
     return Graph(*(spark.read.parquet(f"{folder}/{name}/{part}") for part in Graph._fields))
 
 
+def holds_graph(spark: SparkSession, folder: str) -> bool:
+    return all(Folder(spark, f"{folder}/{part}").exists() for part in Graph._fields)
+
+
 def read_vertices(spark: SparkSession, folder: str, specs: Sequence[GraphSpec]) -> DataFrame:
     """The saved vertices of several graphs in one table; attributes that a graph lacks are null."""
     tables = (
@@ -93,7 +107,7 @@ def corpus_to_graphs(
     """
     specs, graph_dir = standard_graphs(field), f"{output_dir}/graphs"
     # Refuse before the load starts, rather than after it.
-    pending_outputs(spark, graph_dir, [spec.name for spec in specs], mode)
+    check_mode(spark, graph_dir, [spec.name for spec in specs], mode)
     load = ingest(spark, {CATALOG: catalog_dir, HARVEST: harvest_dir}, f"{output_dir}/corpus", mode)
-    export_graphs(unify(load.raw), specs, graph_dir, mode)
+    export_graphs(unify(load.raw), specs, graph_dir, mode, made_from=f"{catalog_dir} {harvest_dir} {load.run_id}")
     return summarize_graphs(spark, graph_dir, specs)

@@ -4,16 +4,17 @@ import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.analytics.counts import stage_counts
 from scholarspark.corpus.records import FLAT_COLUMNS, LIST_OF, clean, flatten
 from scholarspark.sources.folders import Folder
-from scholarspark.sources.json_lines import parse_lines, read_lines, unreadable_lines
-from scholarspark.sources.outputs import SaveMode, save_outputs
+from scholarspark.sources.json_lines import read_lines, readable_rows, sort_source_lines, unreadable_lines
+from scholarspark.sources.outputs import OutputRun, SaveMode, side_by_side
 from scholarspark.sources.schemas import Source
+from scholarspark.sources.scratch import snapshot
 from scholarspark.sources.tables import read_raw
 
 log = logging.getLogger(__name__)
@@ -21,10 +22,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """Each source's raw rows as they were saved, and the number of rows at each stage of cleaning."""
+    """Each source's raw rows as they were saved, the rows at each stage of cleaning, and the run that saved them."""
 
     raw: Mapping[Source, DataFrame]
     row_counts: Mapping[str, int]
+    run_id: str
 
     def flat_rows(self, source: Source) -> DataFrame:
         """One source's flat rows, with only the columns that the source has."""
@@ -40,16 +42,27 @@ def ingest(
     Lines that cannot be read go to ``<source>_unreadable.parquet`` with the name of their file. The
     raw, flat and unified row counts are logged and kept in ``<sources>_counts.json``.
     """
-    builders = {}
-    for source, path in deliveries.items():
-        lines = read_lines(spark, path)
-        builders[f"{source.table}.parquet"] = partial(parse_lines, lines, source)
-        builders[f"{source.name}_unreadable.parquet"] = partial(unreadable_lines, lines)
-    save_outputs(spark, data_dir, builders, mode)
+    outputs = {source: (f"{source.table}.parquet", f"{source.name}_unreadable.parquet") for source in deliveries}
+    run = OutputRun(spark, data_dir, chain(*outputs.values()), mode)
+
+    def load(source: Source) -> None:
+        path = str(deliveries[source])
+        save_sorted_lines(sort_source_lines(read_lines(spark, path), source), run, outputs[source], path)
+
+    side_by_side(spark, load, deliveries)
 
     raw = {source: read_raw(spark, data_dir, source) for source in deliveries}
     row_counts = dict(sorted(stage_counts(raw).collect()))
     sources = "_".join(source.name for source in deliveries)
     Folder(spark, data_dir).write_note(f"{sources}_counts.json", json.dumps(row_counts, indent=2))
     log.info("Loaded %s: %s", data_dir, row_counts)
-    return Load(raw, row_counts)
+    return Load(raw, row_counts, run.id)
+
+
+def save_sorted_lines(sorted_lines: DataFrame, run: OutputRun, outputs: tuple[str, str], delivery: str) -> None:
+    """Save the rows and the unreadable lines as the two ``outputs``, reading the delivery once at most."""
+    parts = dict(zip(outputs, (readable_rows, unreadable_lines)))
+    if pending := [name for name in outputs if run.is_pending(name, delivery)]:
+        stored = snapshot(sorted_lines, partition_by=["readable"])
+        side_by_side(stored.rows.sparkSession, lambda name: run.save(name, parts[name](stored.rows), delivery), pending)
+        stored.discard()

@@ -1,41 +1,50 @@
-"""The published table of both sources' cleaned records, ready for questions that no report answers."""
+"""Cleaning the sources once into the paper table, and making many reports from it."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from scholarspark.corpus.records import distinct_records
-from scholarspark.functions.records import page_span
-from scholarspark.sources.versioned_table import VersionedTable
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
-COLUMNS = (
-    "source",
-    "id",
-    "title",
-    "authors",
-    "fos",
-    "keywords",
-    "lang",
-    "n_citation",
-    "publisher",
-    "venue",
-    "year",
-    "page_span",
-)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scholarspark.corpus.records import distinct_records, unify, with_page_span
+from scholarspark.sources.outputs import OutputRun, SaveMode, side_by_side
+from scholarspark.sources.paper_table import PAPER_TABLE, holds_only_papers
+from scholarspark.sources.schemas import PAPER_SCHEMA
+from scholarspark.sources.tables import read_sources
 
-def _table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, ["source", "id"])
+Report = Callable[[SparkSession, str], DataFrame]
 
 
-def publish_papers(records: DataFrame, folder: str) -> None:
-    """Write one row per distinct record, partitioned by year.
+def publish_papers(spark: SparkSession, data_dir: str, run: OutputRun) -> None:
+    """Write one row per distinct record of the raw tables, unless the run has done so already.
 
-    Each run writes a new version, so repeating it leaves the same rows and a failure leaves the
-    last good table. Rebalancing splits a crowded year over many tasks and joins up sparse ones.
+    Rebalancing splits a crowded year over many tasks and joins up sparse ones.
     """
-    rows = distinct_records(records.withColumn("page_span", page_span()), *COLUMNS)
-    _table(records.sparkSession, folder).replace(rows.hint("rebalance", "year"), partition_by=["year"])
+    if run.is_pending(PAPER_TABLE, data_dir):
+        rows = distinct_records(with_page_span(unify(read_sources(spark, data_dir))), *PAPER_SCHEMA.names)
+        run.save(PAPER_TABLE, rows.hint("rebalance", "year"), data_dir, partition_by=["year"])
 
 
-def read_papers(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest published table. A filter on ``year`` reads only the matching partitions."""
-    return _table(spark, folder).read()
+def publish_reports(
+    spark: SparkSession, data_dir: str, folder: str, reports: Mapping[str, Report], mode: SaveMode, settings: str = ""
+) -> DataFrame:
+    """Save each report to ``<folder>/reports/<name>``, and read them back as one table with a ``report`` column.
+
+    The reports read only the paper table. That is written to ``<folder>/papers`` first, unless
+    ``data_dir`` already holds one in place of raw tables. ``settings`` tells a resumed run whether
+    the finished reports are the ones it is asked for.
+    """
+    outputs = {f"reports/{name}": name for name in reports}
+    is_clean = holds_only_papers(spark, data_dir)
+    run = OutputRun(spark, folder, outputs if is_clean else [PAPER_TABLE, *outputs], mode)
+    if not is_clean:
+        publish_papers(spark, data_dir, run)
+    made_from = f"{data_dir} {settings}"
+
+    def publish(output: str) -> None:
+        if run.is_pending(output, made_from):
+            run.save(output, reports[outputs[output]](spark, data_dir if is_clean else folder), made_from)
+
+    side_by_side(spark, publish, outputs)
+    saved = (spark.read.parquet(f"{folder}/{path}").withColumn("report", F.lit(name)) for path, name in outputs.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), saved)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.analytics import authors, fields, organisations, venues
-from scholarspark.corpus.records import load_records
+from scholarspark.corpus.records import load_records, with_plausible_years
+from scholarspark.defaults import EARLIEST_YEAR, LATEST_YEAR
 from scholarspark.sources.outputs import SaveMode, output_folder, save_outputs
 from scholarspark.sources.schemas import CATALOG
 from scholarspark.sources.tables import read_sources
@@ -29,9 +30,14 @@ def new_collaborations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.new_collaborations(load_records(spark, data_dir))
 
 
-def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each year's new authors, to see what share of them still publishes in later years."""
-    return authors.retention(load_records(spark, data_dir))
+def author_retention(
+    spark: SparkSession, data_dir: str, earliest_year: int = EARLIEST_YEAR, latest_year: int = LATEST_YEAR
+) -> DataFrame:
+    """Follow each year's new authors, to see what share of them still publishes in later years.
+
+    A year outside the given range counts as unknown, and authors who have no other form the null cohort.
+    """
+    return authors.retention(with_plausible_years(load_records(spark, data_dir), earliest_year, latest_year))
 
 
 def organisation_collaborations(spark: SparkSession, data_dir: str, min_papers: int = 2) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarspark.analytics import citations, venues
-from scholarspark.corpus.records import load_rows
+from scholarspark.analytics import citations, disruption, venues
+from scholarspark.corpus.records import load_rows, with_plausible_years
+from scholarspark.defaults import EARLIEST_YEAR, LATEST_YEAR
 from scholarspark.jobs.citation_export import export_citations, reconcile_citations
 from scholarspark.sources.outputs import SaveMode, output_folder
 from scholarspark.sources.schemas import CATALOG
@@ -14,7 +15,7 @@ def export_citation_graph(
 ) -> DataFrame:
     """Save the citation graph, and set each paper's citations in it beside the count it reports."""
     folder = output_folder(spark, output_dir)
-    export_citations(load_rows(spark, data_dir, CATALOG), folder, mode)
+    export_citations(load_rows(spark, data_dir, CATALOG), folder, mode, data_dir)
     return reconcile_citations(spark, folder)
 
 
@@ -28,9 +29,16 @@ def field_citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.field_flows(load_rows(spark, data_dir, CATALOG))
 
 
-def citation_age_by_field(spark: SparkSession, data_dir: str, recent_years: int = 5) -> DataFrame:
-    """Show how quickly each field moves on, by the age of the papers it cites."""
-    return citations.ages_by_field(load_rows(spark, data_dir, CATALOG), recent_years)
+def citation_age_by_field(
+    spark: SparkSession,
+    data_dir: str,
+    recent_years: int = 5,
+    earliest_year: int = EARLIEST_YEAR,
+    latest_year: int = LATEST_YEAR,
+) -> DataFrame:
+    """Show how quickly each field moves on, by the age of the papers it cites. Implausible years give no age."""
+    rows = with_plausible_years(load_rows(spark, data_dir, CATALOG), earliest_year, latest_year)
+    return citations.ages_by_field(rows, recent_years)
 
 
 def cocitation_pairs(spark: SparkSession, data_dir: str, min_together: int = 2) -> DataFrame:
@@ -51,3 +59,13 @@ def author_self_citation(spark: SparkSession, data_dir: str) -> DataFrame:
 def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score papers by PageRank, so that a citation from an influential paper counts for more."""
     return citations.pagerank(load_rows(spark, data_dir, CATALOG))
+
+
+def paper_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each paper by whether later work cites it in place of its sources (1) or along with them (-1)."""
+    return disruption.disruption(load_rows(spark, data_dir, CATALOG))
+
+
+def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the papers that cite one another in a circle, a sign of wrong refs or of joint publication."""
+    return citations.cycles(load_rows(spark, data_dir, CATALOG))

@@ -2,13 +2,18 @@
 
 ``n_papers`` counts distinct ids. ``n_rows`` counts flat rows, of which a record has one per
 field, keyword and author. Harvest papers have no field of study and form the null group.
+The data folder may hold the saved paper table in place of the raw ones, which is much cheaper.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.analytics import counts
 from scholarspark.corpus.records import in_field, load_records
 from scholarspark.defaults import FIELD
+from scholarspark.jobs.paper_table import publish_reports
+from scholarspark.sources.outputs import SaveMode, output_folder
 from scholarspark.sources.schemas import CATALOG, HARVEST
 
 
@@ -101,3 +106,24 @@ def mean_span_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count papers and authors by year, field and language, with all subtotals."""
     return counts.cube(load_records(spark, data_dir))
+
+
+def corpus_to_reports_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: SaveMode = "error", field: str = FIELD
+) -> DataFrame:
+    """Clean the sources once, save that table, and save fifteen counts, rankings and page reports made from it.
+
+    All of them are returned as one table, in which the columns that a report lacks are null.
+    """
+    general = [
+        *(papers_by_field, papers_by_year, papers_by_year_field, papers_by_author_field),
+        *(papers_by_venue, papers_by_language, citation_histogram_by_field),
+        *(author_ranking, citation_ranking, keyword_ranking),
+        *(page_span_histogram, mean_span_by_language, mean_span_by_field),
+    ]
+    reports = {report.__name__: report for report in general}
+    reports |= {report.__name__: partial(report, field=field) for report in (papers_in_field, field_timeline)}
+    return publish_reports(spark, data_dir, output_folder(spark, output_dir), reports, mode, settings=field).select(
+        *("report", "fos", "year", "id", "title", "author", "keyword", "venue", "lang", "n_citation", "page_span"),
+        *("n_papers", "n_rows", "rank", "avg_span", "avg_span_rows"),
+    )

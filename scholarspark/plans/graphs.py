@@ -1,47 +1,51 @@
 """Building, saving and querying the graphs of authors, keywords and years.
 
 An export writes ``<output_dir>/<graph>/vertices`` and ``.../edges``. It refuses to touch existing
-output unless ``mode`` is ``overwrite`` or ``resume``.
+output unless ``mode`` is ``overwrite`` or ``resume``. A query takes such a ``<output_dir>/<graph>``
+as its data folder, and then builds nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarspark.analytics import graphs
 from scholarspark.corpus.records import load_records
 from scholarspark.defaults import EDGE_FILTER, FIELD, SHARED_FIELDS
 from scholarspark.graph.property_graph import Measures
-from scholarspark.jobs.graph_export import export_graphs, read_graph, read_vertices, save_graph
+from scholarspark.jobs.graph_export import export_graphs, holds_graph, read_graph, read_vertices, save_graph
 from scholarspark.sources.outputs import SaveMode, output_folder
-from scholarspark.sources.schemas import CATALOG
+from scholarspark.sources.schemas import CATALOG, Source
 
 
-def _export(records: DataFrame, spec: graphs.GraphSpec, output_dir: str | None, mode: SaveMode) -> DataFrame:
-    folder = output_folder(records.sparkSession, output_dir)
-    export_graphs(records, [spec], folder, mode)
-    return read_graph(records.sparkSession, folder, spec.name).edges
+def _export(
+    spark: SparkSession, data_dir: str, spec: graphs.GraphSpec, output_dir: str | None, mode: SaveMode, *sources: Source
+) -> DataFrame:
+    folder = output_folder(spark, output_dir)
+    export_graphs(load_records(spark, data_dir, *sources), [spec], folder, mode, made_from=data_dir)
+    return read_graph(spark, folder, spec.name).edges
 
 
 def export_author_field_graph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: SaveMode = "error"
 ) -> DataFrame:
     """Save the graph of co-authors by field of study, and return its edges."""
-    return _export(load_records(spark, data_dir, CATALOG), graphs.AUTHOR_FIELD, output_dir, mode)
+    return _export(spark, data_dir, graphs.AUTHOR_FIELD, output_dir, mode, CATALOG)
 
 
 def export_author_keyword_graph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: SaveMode = "error"
 ) -> DataFrame:
     """Save the graph of co-authors by keyword and paper, and return its edges."""
-    return _export(load_records(spark, data_dir), graphs.AUTHOR_KEYWORD, output_dir, mode)
+    return _export(spark, data_dir, graphs.AUTHOR_KEYWORD, output_dir, mode)
 
 
 def export_keyword_field_graph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: SaveMode = "error"
 ) -> DataFrame:
     """Save the graph of keywords used together, by field, author and paper, and return its edges."""
-    return _export(load_records(spark, data_dir, CATALOG), graphs.KEYWORD_FIELD, output_dir, mode)
+    return _export(spark, data_dir, graphs.KEYWORD_FIELD, output_dir, mode, CATALOG)
 
 
 def export_keyword_publisher_graph(
@@ -52,7 +56,7 @@ def export_keyword_publisher_graph(
     field: str = FIELD,
 ) -> DataFrame:
     """Save the graph of keywords used together in one field, by publisher, and return its edges."""
-    return _export(load_records(spark, data_dir, CATALOG), graphs.keyword_publisher(field), output_dir, mode)
+    return _export(spark, data_dir, graphs.keyword_publisher(field), output_dir, mode, CATALOG)
 
 
 def export_graph_vertices(
@@ -64,7 +68,7 @@ def export_graph_vertices(
 ) -> DataFrame:
     """Save only the vertices of the four graphs, and return them in one table."""
     folder, specs = output_folder(spark, output_dir), graphs.standard_graphs(field)
-    export_graphs(load_records(spark, data_dir), specs, folder, mode, parts=["vertices"])
+    export_graphs(load_records(spark, data_dir), specs, folder, mode, parts=["vertices"], made_from=data_dir)
     return read_vertices(spark, folder, specs).select("graph", "id", "author", "title", "year", "n_citation")
 
 
@@ -73,7 +77,7 @@ def year_volume_graph(
 ) -> DataFrame:
     """Save the graph with a vertex per year and the year's volume on a loop, and return the loops."""
     folder = output_folder(spark, output_dir)
-    save_graph(graphs.year_volume(load_records(spark, data_dir)), folder, "year_volume", mode)
+    save_graph(graphs.year_volume(load_records(spark, data_dir)), folder, "year_volume", mode, data_dir)
     return read_graph(spark, folder, "year_volume").edges
 
 
@@ -82,22 +86,40 @@ def year_volume_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.year_volume(load_records(spark, data_dir)).vertices
 
 
+def _author_edges(spark: SparkSession, data_dir: str, condition: Column | str) -> DataFrame:
+    if holds_graph(spark, data_dir):
+        return read_graph(spark, data_dir).edges.where(condition)
+    return graphs.edges_meeting(load_records(spark, data_dir, CATALOG), graphs.AUTHOR_FIELD, condition)
+
+
 def edge_count_by_relationship(spark: SparkSession, data_dir: str, condition: str = EDGE_FILTER) -> DataFrame:
-    """Count the links and author pairs in the graph by field that meet an SQL condition."""
-    edges = graphs.build_graph(load_records(spark, data_dir, CATALOG), graphs.AUTHOR_FIELD).edges
-    return graphs.count_edges(edges, condition)
+    """Count the links and pairs that meet an SQL condition, in a saved graph or the author graph by field."""
+    return graphs.count_edges(_author_edges(spark, data_dir, condition))
 
 
 def pairs_with_all_relationships(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = SHARED_FIELDS
 ) -> DataFrame:
-    """Count the ordered pairs of authors who have written together in every one of some fields."""
-    edges = graphs.build_graph(load_records(spark, data_dir, CATALOG), graphs.AUTHOR_FIELD).edges
-    return graphs.count_pairs_with_all(edges, fields)
+    """Count the ordered pairs linked in each of some fields, in a saved graph or the author graph by field."""
+    return graphs.count_pairs_with_all(_author_edges(spark, data_dir, F.col("relationship").isin(*fields)), fields)
+
+
+def saved_graph_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count a saved graph's edges per label, and tell which labels link the same pairs of vertices.
+
+    Given papers instead of a saved graph, it first saves their author graph by field for the length of the session.
+    """
+    if holds_graph(spark, data_dir):
+        return graphs.shared_relationships(read_graph(spark, data_dir).edges)
+    return graphs.shared_relationships(export_author_field_graph(spark, data_dir))
 
 
 def keyword_graph_measures(spark: SparkSession, data_dir: str, field: str = FIELD) -> DataFrame:
-    """Give each keyword in one field's graph by publisher its degree, triangles, PageRank and community."""
-    measures = Measures(graphs.build_graph(load_records(spark, data_dir, CATALOG), graphs.keyword_publisher(field)))
+    """Give each keyword its degree, triangles, PageRank and community, in a saved graph or a field's by publisher."""
+    if holds_graph(spark, data_dir):
+        graph = read_graph(spark, data_dir)
+    else:
+        graph = graphs.build_graph(load_records(spark, data_dir, CATALOG), graphs.keyword_publisher(field))
+    measures = Measures(graph)
     joined = measures.triangle_count().join(measures.pagerank(), "id").join(measures.label_propagation(), "id")
     return joined.withColumnRenamed("id", "keyword")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scholarspark.analytics.quality import with_works
 from scholarspark.corpus.records import load_records, load_rows
 from scholarspark.defaults import HOLDOUT_YEAR
 from scholarspark.models import citations, fields, linking, people, suggestions, topics
 from scholarspark.sources.schemas import CATALOG, HARVEST
-from scholarspark.sources.tables import read_match_labels, read_sources
+from scholarspark.sources.tables import read_match_labels, read_mention_labels, read_sources
 
 
 def predict_paper_field(spark: SparkSession, data_dir: str, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
@@ -50,5 +51,11 @@ def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank persons rather than names by output, so that a name with many bearers does not lead."""
-    return people.rank_people(people.resolve_people(read_sources(spark, data_dir)))
+    """Rank persons rather than names by distinct works, so that neither namesakes nor shared papers add up."""
+    catalog, harvest = (load_rows(spark, data_dir, source) for source in (CATALOG, HARVEST))
+    return people.rank_people(with_works(disambiguate_authors(spark, data_dir), catalog, harvest))
+
+
+def disambiguation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the precision and recall of the persons found, on pairs of mentions that were labelled by hand."""
+    return people.score_people(disambiguate_authors(spark, data_dir), read_mention_labels(spark, data_dir))

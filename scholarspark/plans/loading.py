@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.analytics import counts, quality
-from scholarspark.corpus.records import by_source, flatten, load_records, load_rows
-from scholarspark.jobs import audits, paper_table
-from scholarspark.sources.outputs import SaveMode, output_folder
+from scholarspark.corpus.records import by_source, flatten, load_rows, unify
+from scholarspark.jobs import audits
+from scholarspark.jobs.paper_table import publish_papers
+from scholarspark.sources.json_shapes import schema_census
+from scholarspark.sources.outputs import OutputRun, SaveMode, output_folder
+from scholarspark.sources.paper_table import PAPER_TABLE, read_papers
 from scholarspark.sources.schemas import CATALOG, HARVEST, SOURCES
-from scholarspark.sources.tables import read_archived_lines, read_sources
+from scholarspark.sources.tables import read_delivery, read_sources
 
 
 def unify_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten both cleaned sources into one table: a row per record, field, keyword and author."""
-    return flatten(load_records(spark, data_dir))
+    return flatten(unify(read_sources(spark, data_dir)))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +24,12 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every path and JSON type in the unparsed deliveries, and how many lines are unreadable."""
-    lines = {source: read_archived_lines(spark, data_dir, source) for source in SOURCES}
-    return by_source({source: quality.schema_census(lines[source]) for source in SOURCES})
+    """Show every path and JSON type in the unparsed deliveries, and how many lines are unreadable.
+
+    A source's delivery is the folder of JSON-lines files with its name, or else its table of archived lines.
+    """
+    lines = {source: read_delivery(spark, data_dir, source) for source in SOURCES}
+    return by_source({source: schema_census(lines[source]) for source in SOURCES})
 
 
 def duplicate_record_audit(
@@ -41,10 +47,13 @@ def incomplete_record_quarantine(
 
 
 def build_paper_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the cleaned records of both sources, partitioned by year, and read them back."""
+    """Save the cleaned records of both sources as ``<output_dir>/papers``, by year, and read them back.
+
+    A rerun replaces the table. ``output_dir`` can then serve as the data folder of any report on cleaned records.
+    """
     folder = output_folder(spark, output_dir)
-    paper_table.publish_papers(load_records(spark, data_dir), folder)
-    return paper_table.read_papers(spark, folder)
+    publish_papers(spark, data_dir, OutputRun(spark, folder, [PAPER_TABLE], "overwrite"))
+    return read_papers(spark, folder)
 
 
 def cross_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

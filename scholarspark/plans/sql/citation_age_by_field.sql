@@ -1,4 +1,4 @@
-WITH years AS (SELECT id, min(year) AS year FROM catalog_papers GROUP BY id),
+WITH years AS (SELECT id, min(year) AS year FROM catalog_papers WHERE year BETWEEN 1901 AND 2050 GROUP BY id),
 ages AS (
     SELECT c.id, citing.year - cited.year AS age
     FROM citations c JOIN years citing ON citing.id = c.id JOIN years cited ON cited.id = c.ref)

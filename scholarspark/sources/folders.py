@@ -41,8 +41,12 @@ class Folder:
         finally:
             stream.close()
 
-    def read_note(self, name: str) -> str:
-        stream = self._files.open(self.child(name)._location)
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file in the folder; none if there is no such file."""
+        note = self.child(name)
+        if not note.exists():
+            return None
+        stream = self._files.open(note._location)
         try:
             return stream.readAllBytes().decode()
         finally:

@@ -46,25 +46,52 @@ def is_json_object() -> Column:
     """Whether ``json_text`` is one complete JSON object with nothing after it.
 
     Spark's parser stops after the first value of a text. The line is therefore put into a list
-    before a marker, which is the second element only if the line is exactly one value.
+    before a seal, which is the second element only if the line is exactly one value. The seal is
+    the line's own digest, which the line cannot contain. No value of the line is built meanwhile.
     """
-    listed = F.concat(F.lit("["), "json_text", F.lit(', {"end_of_line": true}]'))
-    values = F.from_json(listed, "array<struct<end_of_line: boolean>>", _STRICT)
-    return values.eqNullSafe(F.array(*(F.struct(F.lit(end).alias("end_of_line")) for end in (None, True))))
+    seal = F.md5("json_text")
+    listed = F.concat(F.lit("["), "json_text", F.lit(', {"line digest": "'), seal, F.lit('"}]'))
+    values = F.from_json(listed, "array<struct<`line digest`: string>>", _STRICT)
 
+    def is_object_and_seal(pair: Column) -> Column:
+        return F.get(pair, 0).isNotNull() & F.get(pair, 1)["line digest"].eqNullSafe(seal)
+
+    # Passing the list to a function keeps it from being parsed again for the second test.
+    return F.exists(F.array(values), is_object_and_seal)
 
-def parse_lines(lines: DataFrame, source: Source) -> DataFrame:
-    """One raw row of ``source`` per readable line.
 
-    Text columns take any value as text. Other mistyped or missing fields are null, and unknown
-    fields are ignored.
+def sort_lines(lines: DataFrame, keyed: StructType, named: StructType) -> DataFrame:
+    """For each line that is not blank, in one pass: is it ``readable``, and its ``row`` or else itself as ``reject``.
+
+    ``keyed`` is the row's schema under its JSON keys, and ``named`` the same under its column
+    names. Text columns take any value as text, a number in its shortest form. Other mistyped or
+    missing fields are null, as is a list with a mistyped element, and unknown fields are ignored.
     """
+    # This name is longer than any field's, so none is taken for Spark's column of damaged records.
+    options = {"columnNameOfCorruptRecord": "_" + max(keyed.names, key=len)}
+    readable = F.col("readable")
+    # Behind a generator, an expression is not evaluated again for each later filter.
+    checked = lines.where(~is_blank()).withColumn("readable", F.explode_outer(F.array(is_json_object())))
+    row = F.when(readable, F.from_json("json_text", keyed, options).cast(named))
+    reject = F.when(~readable, F.struct("file_name", "json_text"))
+    return checked.select("readable", F.explode_outer(F.array(row)).alias("row"), reject.alias("reject"))
+
+
+def sort_source_lines(lines: DataFrame, source: Source) -> DataFrame:
+    """``sort_lines`` with the schema of a source."""
     keyed = [StructField(source.json_keys.get(each.name, each.name), each.dataType) for each in source.schema]
-    parsed = lines.where(is_json_object()).select(F.from_json("json_text", StructType(keyed)).alias("row"))
-    # Unpacking with a generator keeps later filters from parsing the line again for each column.
-    return parsed.select(F.inline(F.array("row"))).toDF(*source.schema.names)
+    return sort_lines(lines, StructType(keyed), source.schema)
+
 
+def readable_rows(sorted_lines: DataFrame) -> DataFrame:
+    return sorted_lines.where("readable").select("row.*")
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor a JSON object, with the files they came from."""
-    return lines.where(~is_blank() & ~is_json_object()).select("file_name", "json_text")
+
+def unreadable_lines(sorted_lines: DataFrame) -> DataFrame:
+    """``file_name, json_text`` of the lines that are neither blank nor a JSON object."""
+    return sorted_lines.where("NOT readable").select("reject.*")
+
+
+def parse_lines(lines: DataFrame, source: Source) -> DataFrame:
+    """One raw row of ``source`` per readable line."""
+    return readable_rows(sort_source_lines(lines, source))

@@ -1,13 +1,20 @@
-"""Writing the Parquet outputs of a job."""
+"""Writing the Parquet outputs of a job, so that a stopped run can be finished.
 
-from collections.abc import Callable, Iterable, Mapping
+Before its first write, a run leaves a random id in the output folder. Each finished output is then
+stamped with that id and with what it was made from. A resumed run keeps only the outputs with the
+right stamp, so it never mistakes those of an older run, or of other settings, for its own.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Literal, TypeVar, get_args
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarspark.sources.folders import Folder, marking_writer
+from scholarspark.sources.folders import Folder
 from scholarspark.sources.scratch import scratch_folder
 
 SaveMode = Literal["error", "overwrite", "resume"]
@@ -15,26 +22,50 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 4
 
+# Spark's readers skip files whose names begin with an underscore.
+RUN_NOTE = "_run"
+STAMP_NOTE = "_stamp.json"
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or a scratch folder for callers who only want a job's returned rows."""
     return scratch_folder(spark, "output").path if output_dir is None else str(output_dir)
 
 
-def pending_outputs(spark: SparkSession, folder: str, names: list[str], mode: SaveMode) -> list[str]:
-    """Which of the outputs below ``folder`` are to be written.
-
-    ``error`` refuses if any exists, ``overwrite`` replaces them all, and ``resume`` keeps those
-    that an earlier run on the same input finished.
-    """
+def check_mode(spark: SparkSession, folder: str, names: Iterable[str], mode: SaveMode) -> None:
+    """Refuse an unknown mode, and in mode ``error`` any of these outputs that exists."""
     if mode not in get_args(SaveMode):
         raise ValueError(f"mode must be one of {get_args(SaveMode)}, not {mode!r}")
-    root = Folder(spark, folder)
-    if mode == "resume":
-        return [name for name in names if not root.child(name).is_finished()]
-    if mode == "error" and (taken := [name for name in names if root.child(name).exists()]):
+    if mode == "error" and (taken := [name for name in names if Folder(spark, f"{folder}/{name}").exists()]):
         raise FileExistsError(f"{folder} already holds {', '.join(taken)}; ask to overwrite or resume")
-    return names
+
+
+class OutputRun:
+    """A run that writes the outputs ``names`` below a folder, one run at a time.
+
+    ``error`` refuses if any of them exists, ``overwrite`` replaces them all, and ``resume``
+    continues the folder's last run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str], mode: SaveMode):
+        check_mode(spark, folder, names, mode)
+        self._root, self._mode = Folder(spark, folder), mode
+        self.id = self._root.read_note(RUN_NOTE) if mode == "resume" else None
+        if not self.id:
+            self.id = uuid.uuid4().hex
+            self._root.write_note(RUN_NOTE, self.id)
+
+    def is_pending(self, name: str, made_from: str = "") -> bool:
+        return self._root.child(name).read_note(STAMP_NOTE) != self._stamp(made_from)
+
+    def save(self, name: str, rows: DataFrame, made_from: str = "", partition_by: Sequence[str] = ()) -> None:
+        output = self._root.child(name)
+        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.mode("error" if self._mode == "error" else "overwrite").parquet(output.path)
+        output.write_note(STAMP_NOTE, self._stamp(made_from))
+
+    def _stamp(self, made_from: str) -> str:
+        return json.dumps({"run": self.id, "made_from": made_from})
 
 
 def save_outputs(
@@ -42,19 +73,12 @@ def save_outputs(
     folder: str,
     builders: Mapping[str, Callable[[], DataFrame]],
     mode: SaveMode = "error",
-) -> list[str]:
-    """Write each builder's table to ``folder/<name>`` and return the names written.
-
-    A builder is called only if its output is pending.
-    """
-
-    def write(name: str) -> None:
-        writer = marking_writer(builders[name]())
-        writer.mode("error" if mode == "error" else "overwrite").parquet(f"{folder}/{name}")
-
-    names = pending_outputs(spark, folder, list(builders), mode)
-    side_by_side(spark, write, names)
-    return names
+    made_from: str = "",
+) -> None:
+    """Write each builder's table to ``folder/<name>`` in one run. Only pending outputs are built."""
+    run = OutputRun(spark, folder, builders, mode)
+    pending = [name for name in builders if run.is_pending(name, made_from)]
+    side_by_side(spark, lambda name: run.save(name, builders[name](), made_from), pending)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[T], object], arguments: Iterable[T]) -> None:

@@ -116,3 +116,24 @@ UPDATE_SCHEMA = StructType(
 LINE_SCHEMA = _struct(line_id=_NUMBER, file_name=_TEXT, json_text=_TEXT)
 
 MATCH_LABEL_SCHEMA = _struct(label_id=_NUMBER, catalog_id=_TEXT, harvest_id=_TEXT, same_paper=BooleanType())
+
+MENTION_LABEL_SCHEMA = _struct(
+    label_id=_NUMBER,
+    **{f"{part}_{side}": _TEXT for side in "ab" for part in ("source", "id", "name")},
+    same_person=BooleanType(),
+)
+
+PAPER_SCHEMA = _struct(
+    source=_TEXT,
+    id=_TEXT,
+    title=_TEXT,
+    authors=_TEXTS,
+    fos=_TEXTS,
+    keywords=_TEXTS,
+    lang=_TEXT,
+    n_citation=_NUMBER,
+    publisher=_TEXT,
+    venue=_TEXT,
+    year=_NUMBER,
+    page_span=_NUMBER,
+)

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,15 +34,18 @@ class ScratchFolder(Folder):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder.
+
+    Only a session whose tasks all run in this process may leave it unset. The system's temporary
+    folder is then as shared as any other, and no setting is changed.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scholarspark-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @cache
@@ -88,12 +92,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
 
 
-def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
+def snapshot(rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -> Snapshot:
     """Like ``materialize``, and count the rows and evaluate the aggregates in the same pass."""
     observation = Observation()
     aggregates = [column.alias(name) for name, column in {"count": F.count("*"), **figures}.items()]
     folder = scratch_folder(rows.sparkSession, "table")
-    stored = _store(rows.observe(observation, *aggregates), folder)
+    stored = _store(rows.observe(observation, *aggregates), folder, partition_by)
     return Snapshot(stored, observation.get, folder)
 
 

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scholarspark.sources.schemas import LINE_SCHEMA, MATCH_LABEL_SCHEMA, SOURCES, UPDATE_SCHEMA, Source
+from scholarspark.sources.folders import Folder
+from scholarspark.sources.json_lines import read_lines
+from scholarspark.sources.schemas import (
+    LINE_SCHEMA,
+    MATCH_LABEL_SCHEMA,
+    MENTION_LABEL_SCHEMA,
+    SOURCES,
+    UPDATE_SCHEMA,
+    Source,
+)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
@@ -25,6 +34,12 @@ def read_archived_lines(spark: SparkSession, data_dir: str, source: Source) -> D
     return _read(spark, data_dir, f"{source.name}_lines", LINE_SCHEMA)
 
 
+def read_delivery(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+    """One source's unparsed lines, from the files in ``<data_dir>/<source>`` or else from their archive."""
+    files = Folder(spark, f"{data_dir}/{source.name}")
+    return read_lines(spark, files.path) if files.exists() else read_archived_lines(spark, data_dir, source)
+
+
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, changed and withdrawn catalog records."""
     return _read(spark, data_dir, "catalog_updates", UPDATE_SCHEMA)
@@ -33,3 +48,8 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_match_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-made labels saying whether a catalog paper and a harvest paper are the same."""
     return _read(spark, data_dir, "match_labels", MATCH_LABEL_SCHEMA)
+
+
+def read_mention_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-made labels saying whether two names on two papers are the same person."""
+    return _read(spark, data_dir, "mention_labels", MENTION_LABEL_SCHEMA)

@@ -1,38 +1,46 @@
 """Loading JSON-lines files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scholarspark.corpus.records import clean
-from scholarspark.sources.json_lines import parse_lines, unreadable_lines
-from scholarspark.sources.schemas import CATALOG, Source
+from scholarspark.corpus.records import is_complete, record_layout
+from scholarspark.sources.json_lines import sort_source_lines, unreadable_lines
+from scholarspark.sources.schemas import CATALOG, LINE_SCHEMA, Source
 from scholarspark.streaming.repeats import drop_repeats
 from scholarspark.streaming.running import CATCH_UP, RunOptions, start
 
 
-def start_ingest(lines: DataFrame, source: Source, folder: str, run: RunOptions = CATCH_UP) -> list[StreamingQuery]:
-    """Append new clean records to ``<folder>/records`` and bad lines to ``<folder>/unreadable``.
+def start_ingest(lines: DataFrame, source: Source, folder: str, run: RunOptions = CATCH_UP) -> StreamingQuery:
+    """Append new clean records, and bad lines, to two partitions of ``<folder>/loaded``, reading each file once.
 
-    ``lines`` comes from ``stream_lines``. The state is one digest per record. Spark's file sink
+    ``lines`` comes from ``stream_lines``. The state is one digest per row. Spark's file sink
     commits each batch exactly once, so a restart with the same folder loses and repeats nothing.
     """
-    outputs = {
-        "records": drop_repeats(clean(parse_lines(lines, source), source), "record_key"),
-        "unreadable": unreadable_lines(lines),
-    }
-    queries = []
-    for name, rows in outputs.items():
-        writer = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
-        queries.append(start(lines.sparkSession, writer, f"{folder}/checkpoints/{name}", run))
-    return queries
+    writer = drop_repeats(_records_and_rejects(lines, source), "record_key").writeStream.format("parquet")
+    writer = writer.partitionBy("readable").option("path", f"{folder}/loaded")
+    return start(lines.sparkSession, writer, f"{folder}/checkpoint", run)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records loaded so far, ready for any report."""
-    schema = clean(spark.createDataFrame([], CATALOG.schema), CATALOG).schema
-    return spark.read.schema(schema).parquet(f"{folder}/records")
+    """The records loaded so far, ready for any report. They are distinct and so need no key."""
+    return _read_loaded(spark, folder).where("readable").drop("record_key", "reject", "readable")
 
 
 def read_unreadable(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, json_text`` of the lines set aside so far."""
-    return spark.read.schema("file_name string, json_text string").parquet(f"{folder}/unreadable")
+    return unreadable_lines(_read_loaded(spark, folder))
+
+
+def _records_and_rejects(lines: DataFrame, source: Source) -> DataFrame:
+    readable = F.col("readable")
+    rows = sort_source_lines(lines, source).select("row.*", "reject", readable)
+    kept = rows.where(~readable | (is_complete(source) & F.col("id").isNotNull()))
+    # A key of its own keeps a bad line from being taken for a repeat.
+    key = F.when(readable, F.col("record_key")).otherwise(F.expr("binary(uuid())"))
+    return kept.select(*record_layout(source.schema.names, source), "reject", readable).withColumn("record_key", key)
+
+
+def _read_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    schema = _records_and_rejects(spark.createDataFrame([], LINE_SCHEMA), CATALOG).schema
+    return spark.read.schema(schema).parquet(f"{folder}/loaded")

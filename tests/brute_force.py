@@ -37,6 +37,19 @@ def components(graph: Neighbours, vertices: Iterable) -> dict:
     return found
 
 
+def strong_components(edges: Iterable[tuple], vertices: Iterable) -> dict:
+    """For each vertex, the smallest and the number of those that it reaches and that reach it."""
+    onward, back, found = defaultdict(set), defaultdict(set), {}
+    for src, dst in edges:
+        onward[src].add(dst)
+        back[dst].add(src)
+    for vertex in sorted(vertices):
+        if vertex not in found:
+            members = distances(onward, vertex).keys() & distances(back, vertex).keys()
+            found |= dict.fromkeys(members, (vertex, len(members)))
+    return found
+
+
 def triangles(graph: Neighbours) -> dict:
     return {vertex: sum(b in graph[a] for a, b in combinations(others, 2)) for vertex, others in graph.items()}
 

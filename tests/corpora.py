@@ -13,7 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scholarspark.corpus.records import clean
-from scholarspark.sources.schemas import CATALOG, HARVEST, LINE_SCHEMA, MATCH_LABEL_SCHEMA, UPDATE_SCHEMA
+from scholarspark.sources.schemas import (
+    CATALOG,
+    HARVEST,
+    LINE_SCHEMA,
+    MATCH_LABEL_SCHEMA,
+    MENTION_LABEL_SCHEMA,
+    UPDATE_SCHEMA,
+)
 
 CS = "Computer Science"
 START = datetime(2025, 1, 30, tzinfo=UTC)
@@ -82,6 +89,7 @@ def write_data_folder(
         "harvest_papers": (harvest, HARVEST.schema),
         "catalog_updates": (updates, UPDATE_SCHEMA),
         "match_labels": (labels, MATCH_LABEL_SCHEMA),
+        "mention_labels": ((), MENTION_LABEL_SCHEMA),
         "catalog_lines": (archived(catalog_lines), LINE_SCHEMA),
         "harvest_lines": (archived(harvest_lines), LINE_SCHEMA),
     }
@@ -153,6 +161,9 @@ BROKEN_LINES = [
     '{"id": "one"}, {"id": "two"}',
     '[{"id": "in a list"}]',
     '{"id": "one"}, 2] and more',
+    '{"id": "2"}, {"end_of_line": true}] junk',
+    '{"id": "2"}, {"line digest": "forged"}] junk',
+    '{"line digest": ["no" "comma"]}',
     """{"id": 'single quotes'}""",
     '{"id": "a raw\ttab"}',
     '"text"',

@@ -5,11 +5,11 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from scholarspark.analytics.quality import schema_census
 from scholarspark.corpus.records import clean, distinct_records, flat_row_count, flatten, missing_columns
 from scholarspark.functions.records import page_span
 from scholarspark.functions.text import fold_name, initial_and_family, letters_and_digits, words
-from scholarspark.sources.json_lines import parse_lines, read_lines, unreadable_lines
+from scholarspark.sources.json_lines import parse_lines, read_lines, sort_source_lines, unreadable_lines
+from scholarspark.sources.json_shapes import schema_census
 from scholarspark.sources.schemas import CATALOG
 from tests.comparing import assert_same_rows
 from tests.corpora import BROKEN_LINES, catalog_row, raw_rows, records, table, write_lines
@@ -17,7 +17,7 @@ from tests.corpora import BROKEN_LINES, catalog_row, raw_rows, records, table, w
 
 def test_broken_lines_are_set_aside_with_their_file(spark, tmp_path):
     lines = read_lines(spark, write_lines(tmp_path / "broken.json", BROKEN_LINES))
-    rejected = unreadable_lines(lines).collect()
+    rejected = unreadable_lines(sort_source_lines(lines, CATALOG)).collect()
     assert [row.json_text for row in rejected] == [line for line in BROKEN_LINES if line.strip() not in ("", "{}")]
     assert all(row.file_name.endswith("/broken.json") for row in rejected)
     assert parse_lines(lines, CATALOG).count() == 1
@@ -30,12 +30,24 @@ def test_a_mistyped_field_spoils_only_itself(spark, tmp_path):
     assert filled == {"id": "7", "refs": ["a", None], "title": "T"}
 
 
+def test_no_key_makes_a_good_line_unreadable(spark, tmp_path):
+    lines = ['{"id": "1", "end_of_line": true}', '{"id": "2", "line digest": {}}', '{"id": "3", "_corrupt_record": 1}']
+    rows = parse_lines(read_lines(spark, write_lines(tmp_path / "keys.json", lines)), CATALOG)
+    assert [row.id for row in rows.collect()] == ["1", "2", "3"]
+
+
+def test_numbers_become_their_shortest_text_and_a_stray_element_spoils_its_list(spark, tmp_path):
+    line = '{"authors": [{"name": "Ann"}, "Bob"], "page_start": 12.10, "page_end": "12.10", "keywords": ["a", 1]}'
+    (row,) = parse_lines(read_lines(spark, write_lines(tmp_path / "one.json", [line])), CATALOG).collect()
+    assert (row.authors, row.page_start, row.page_end, row.keywords) == (None, "12.1", "12.10", ["a", "1"])
+
+
 def test_files_may_be_nested_compressed_or_have_windows_line_ends(spark, tmp_path):
     write_lines(tmp_path / "nested" / "a.json", ['{"id": "a"}\r', "\r"])
     (tmp_path / "b.json.gz").write_bytes(gzip.compress(b'{"id": "b"}'))
     lines = read_lines(spark, str(tmp_path))
     assert sorted(row.id for row in parse_lines(lines, CATALOG).collect()) == ["a", "b"]
-    assert unreadable_lines(lines).isEmpty()
+    assert unreadable_lines(sort_source_lines(lines, CATALOG)).isEmpty()
 
 
 def test_the_census_walks_to_any_depth_and_counts_a_line_once(spark):
@@ -53,6 +65,12 @@ def test_the_census_walks_to_any_depth_and_counts_a_line_once(spark):
     assert_same_rows(schema_census(table(spark, "json_text string", zip(texts))), expected)
 
 
+def test_the_census_has_no_depth_limit(spark):
+    texts = ['{"a": ' * 8 + "1" + "}" * 8] * 2 + ['{"a": {}}']
+    expected = [(".".join("a" * depth), "object" if depth < 8 else "number", 2 + (depth == 1)) for depth in range(1, 9)]
+    assert_same_rows(schema_census(table(spark, "json_text string", zip(texts))), expected)
+
+
 def test_missing_columns_are_named_in_order(spark):
     rows = [
         catalog_row("empty text is a value", [""], title="", refs=[]),

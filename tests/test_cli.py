@@ -42,6 +42,22 @@ def test_a_report_with_options_runs_on_an_ingested_folder(spark, deliveries, tmp
     assert_same_rows(saved, [("Computer Science", "Ann"), ("Economics", "Cy"), ("Marketing", "Cy")])
 
 
+def test_a_report_that_saves_must_be_told_where(tiny_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "export_author_field_graph", tiny_dir])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
+def test_a_delivery_can_be_inspected_before_it_is_loaded(spark, deliveries, tmp_path, capsys):
+    main(["schema", deliveries[1]])
+    assert "|-- raw: string" in capsys.readouterr().out
+    main(["schema", deliveries[1], "--census"])
+    assert "|venue.raw|null|1|" in capsys.readouterr().out.replace(" ", "")
+    assert ("harvest", "venue.raw", "null", 1) in REPORTS["json_schema_census"](spark, str(tmp_path)).collect()
+    main(["load-json", deliveries[1], str(tmp_path / "loaded")])
+    assert "|year|integer|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_ingest_needs_a_source(tmp_path):
     with pytest.raises(SystemExit, match="--catalog"):
         main(["ingest", str(tmp_path)])

@@ -9,13 +9,14 @@ import pytest
 from scholarspark.graph import components
 from scholarspark.graph.betweenness import shortest_routes
 from scholarspark.graph.cores import core_numbers
+from scholarspark.graph.cycles import strong_components
 from scholarspark.graph.labels import team_labels
-from scholarspark.graph.messages import out_degrees
 from scholarspark.graph.modularity import improve_communities
 from scholarspark.graph.numbering import name_column
 from scholarspark.graph.property_graph import Graph, Measures
 from scholarspark.graph.teams import TeamGraph
 from scholarspark.graph.triangles import estimate_triangles, team_triangles
+from scholarspark.operators.homes import Homes
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.corpora import table
@@ -80,23 +81,25 @@ def test_components_of_long_chains_that_span_many_tasks(spark):
 
 
 def test_core_numbers_wait_for_a_long_tail_to_peel_off(spark):
-    pairs = [*combinations(range(5), 2), *pairwise(range(4, 16))]
-    cores = core_numbers(numbered_edges(spark, pairs)).select("vertex", "core")
+    graph = team_graph(spark, [*combinations(range(5), 2), *pairwise(range(4, 16))])
+    cores = graph.named(core_numbers(graph.homes)).drop("degree")
     assert_same_rows(cores, [(vertex, 4 if vertex < 5 else 1) for vertex in range(16)])
 
 
-def test_triangles_of_overlapping_and_repeated_teams(spark):
+def test_triangles_and_cores_of_overlapping_and_repeated_teams(spark):
     draw = random.Random(5)
     teams = [draw.sample(range(250), size) for size in (150, 100, 70, *(draw.randint(2, 6) for _ in range(150)))]
     graph = team_graph(spark, teams + teams[:5])
-    expected = brute_force.triangles(brute_force.neighbours(pair for team in teams for pair in combinations(team, 2)))
-    assert_same_rows(graph.named(team_triangles(graph)).drop("degree"), expected.items())
+    linked = brute_force.neighbours(pair for team in teams for pair in combinations(team, 2))
+    assert_same_rows(graph.named(team_triangles(graph)).drop("degree"), brute_force.triangles(linked).items())
+    assert_same_rows(graph.named(core_numbers(graph.homes)).drop("degree"), brute_force.core_numbers(linked).items())
 
 
 @pytest.mark.parametrize("iterations", [1, 3])
 def test_crowds_vote_as_their_pairs_would(spark, iterations):
     draw = random.Random(6)
     teams = [{member: draw.randint(1, 3) for member in draw.sample(range(300), draw.randint(2, 7))} for _ in range(120)]
+    teams += [dict(list(team.items())[number % 2 :]) for number, team in enumerate(teams[:40])]
     seats = [(number, *seat) for number, team in enumerate(teams) for seat in team.items()]
     graph = TeamGraph.build(table(spark, "paper long, member long, weight long", seats), "paper", "member")
     found = name_column(graph.named(team_labels(graph, iterations, crowd_above=3)), "label", graph.vertices)
@@ -116,10 +119,12 @@ def test_triangles_are_estimated_from_part_of_a_dense_graph(spark):
 def test_all_shortest_routes_are_equally_likely(spark):
     routes = [(0, 1, 3, 6), (0, 2, 3, 6), (0, 4, 5, 6)]
     others = [(1, 2), (0, 7, 8, 9, 6), (10, 11)]
-    edges = numbered_edges(spark, {pair for route in routes + others for pair in pairwise(route)})
+    teams = [(0, 1, 2), (1, 2, 3), *(pair for route in routes + others for pair in pairwise(route))]
+    seats = [(number, len(team), vertex) for number, team in enumerate(teams) for vertex in team]
+    homes = Homes(table(spark, "team long, team_size long, vertex long", seats))
     unconnected = (-1, 0, 10)
     pairs = table(spark, "pair long, src long, dst long", [unconnected, *((number, 0, 6) for number in range(1500))])
-    drawn = Counter(tuple(sorted(row.route)) for row in shortest_routes(edges, out_degrees(edges), pairs).collect())
+    drawn = Counter(tuple(sorted(row.route)) for row in shortest_routes(homes.members(), homes.edges, pairs).collect())
     assert drawn == pytest.approx(dict.fromkeys(routes, 500), abs=75)
 
 
@@ -128,3 +133,22 @@ def test_communities_part_two_cliques_joined_by_an_edge(spark):
     seeds = table(spark, "vertex long, community long", [(vertex, int(vertex > 3)) for vertex in range(12)])
     found = improve_communities(numbered_edges(spark, pairs), seeds)
     assert_same_rows(found, [(vertex, 0 if vertex < 6 else 6) for vertex in range(12)])
+
+
+def test_communities_keep_merging_level_after_level(spark):
+    """Chains of eight start as pairs. One level of merging gives 64 fours, and only the next joins those."""
+    links = [(vertex - 1, vertex, (12, 100, 30, 100)[vertex % 4]) for vertex in range(256) if vertex % 8]
+    edges = table(spark, "src long, dst long, weight long", links + [(b, a, weight) for a, b, weight in links])
+    seeds = table(spark, "vertex long, community long", [(vertex, vertex // 2) for vertex in range(256)])
+    sizes = Counter(community for _, community in improve_communities(edges, seeds).collect())
+    assert list(sizes.values()).count(8) > 16
+
+
+@pytest.mark.parametrize("task_edges", [8, 1000])
+def test_strong_components_whether_or_not_the_graph_is_cut(spark, task_edges):
+    draw = random.Random(7)
+    circles = [[vertex, *range(vertex + 1, vertex + draw.randint(2, 5)), vertex] for vertex in range(0, 60, 5)]
+    edges = [edge for circle in circles for edge in pairwise(circle)] + [draw.sample(range(60), 2) for _ in range(16)]
+    found = strong_components(spark.range(62).toDF("vertex"), table(spark, "src long, dst long", edges), task_edges)
+    expected = brute_force.strong_components(edges, range(62))
+    assert_same_rows(found, [(vertex, *component) for vertex, component in expected.items()])

@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk, and what happens when they are stopped or run again."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,12 +13,15 @@ from scholarspark.corpus.records import clean, load_records
 from scholarspark.jobs.catalog_updates import StoredAuthorGraph, StoredCatalog
 from scholarspark.jobs.graph_export import export_graphs, read_graph
 from scholarspark.jobs.ingest import ingest
-from scholarspark.plans import citations, graphs, loading
+from scholarspark.plans import citations, counts, graphs, loading
+from scholarspark.plans.definitions import SQL_FOLDER, read_definitions
+from scholarspark.sources.outputs import OutputRun
 from scholarspark.sources.schemas import CATALOG, HARVEST, UPDATE_SCHEMA
 from scholarspark.sources.tables import read_raw, read_updates
 from scholarspark.sources.versioned_table import VersionedTable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.corpora import as_json, catalog_row, raw_rows, records, table, tiny_corpus, update_row, write_lines
+from tests.runs import Run
 
 
 def file_times(folder: Path) -> dict:
@@ -61,6 +65,38 @@ def test_a_resumed_export_keeps_finished_outputs_and_replaces_unfinished_ones(sp
     assert [part.count() for part in read_graph(spark, str(tmp_path), last.name)] == [3, 4]
 
 
+def test_a_stopped_overwrite_and_a_resume_equal_a_fresh_run(spark, tiny_dir, tmp_path, monkeypatch):
+    specs, folder, save = standard_graphs(), str(tmp_path), OutputRun.save
+    export_graphs(load_records(spark, tiny_dir), specs, folder)
+    newer = records(spark, catalog_row("x", ["Xi", "Yo"], keywords=["new", "words"]))
+
+    def save_first_graph_only(run, name, *arguments):
+        if not name.startswith(specs[0].name):
+            raise OSError("stopped on purpose")
+        save(run, name, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(OutputRun, "save", save_first_graph_only)
+        export_graphs(newer, specs, folder, "overwrite")
+    assert len(export_graphs(newer, specs, folder, "resume")) == 6
+    for spec in specs:
+        for saved, fresh in zip(read_graph(spark, folder, spec.name), build_graph(newer, spec)):
+            assert_same_rows(saved, fresh)
+    assert export_graphs(newer, specs, folder, "resume") == []
+    rewritten = export_graphs(newer, standard_graphs("Economics"), folder, "resume")
+    assert rewritten == ["keyword_publisher/vertices", "keyword_publisher/edges"]
+
+
+def test_queries_read_a_saved_graph_and_leave_it_unchanged(spark, odd_dir, tmp_path):
+    graphs.export_author_field_graph(spark, odd_dir, str(tmp_path))
+    saved, before = str(tmp_path / "author_field"), file_times(tmp_path)
+    conditions = ["relationship <> 'Economics'", "relationship = 'Marketing' AND n_papers > 1 AND src < dst"]
+    reports = [partial(graphs.edge_count_by_relationship, condition=condition) for condition in conditions]
+    for report in (*reports, graphs.pairs_with_all_relationships, graphs.saved_graph_relationships):
+        assert_same_rows(report(spark, saved), report(spark, odd_dir))
+    assert file_times(tmp_path) == before
+
+
 def test_each_graph_saves_only_its_own_vertex_columns(spark, tiny_dir, tmp_path):
     graphs.export_graph_vertices(spark, tiny_dir, str(tmp_path))
     for spec in standard_graphs():
@@ -88,7 +124,21 @@ def test_unknown_cited_ids_are_saved_apart(spark, odd_dir, tmp_path):
 def test_the_paper_table_is_partitioned_and_safe_to_rerun(spark, tiny_dir, tmp_path):
     first = loading.build_paper_table(spark, tiny_dir, str(tmp_path)).collect()
     assert_same_rows(loading.build_paper_table(spark, tiny_dir, str(tmp_path)), first)
-    assert {folder.name for folder in tmp_path.rglob("year=*")} == {"year=2015", "year=2016", "year=2017"}
+    assert {folder.name for folder in tmp_path.glob("papers/year=*")} == {"year=2015", "year=2016", "year=2017"}
+    assert spark.read.parquet(str(tmp_path / "papers")).count() == len(first)
+
+
+def test_all_reports_follow_from_the_saved_table_alone(spark, odd_dir, tmp_path):
+    result = counts.corpus_to_reports_run(spark, odd_dir, str(tmp_path / "first")).collect()
+    saved, definitions = sorted((tmp_path / "first/reports").iterdir()), read_definitions(SQL_FOLDER)
+    assert len(saved) == 15
+    for folder in saved:
+        run = Run.of(folder.name, odd_dir, spark.read.parquet(str(folder)))
+        assert_matches_sql(run, definitions[run.name])
+        assert_same_rows([[row[name] for name, _ in run.dtypes] for row in result if row.report == run.name], run.rows)
+    again = counts.corpus_to_reports_run(spark, str(tmp_path / "first"), str(tmp_path / "second"))
+    assert_same_rows(again, result)
+    assert not (tmp_path / "second/papers").exists()
 
 
 def test_late_and_repeated_deliveries_undo_nothing(spark, tmp_path):
@@ -99,6 +149,7 @@ def test_late_and_repeated_deliveries_undo_nothing(spark, tmp_path):
     for delivery in (newer, older, older):
         stored.merge(raw_rows(spark, delivery, UPDATE_SCHEMA))
     assert_same_rows(stored.read().select("id", "year"), [("a", 5), ("c", 1), ("c", 2), ("d", 4)])
+    assert stored.table.version == 2
 
 
 def test_a_refreshed_graph_equals_a_rebuilt_one_even_if_refreshed_twice(spark, odd_dir, tmp_path):

@@ -1,19 +1,23 @@
 """Each model gives well-formed answers on any input, and good ones on data it has not seen."""
 
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import islice
+from string import ascii_lowercase
 
 import pytest
 
 from scholarspark.models.citations import predict_citations
 from scholarspark.models.fields import predict_fields
+from scholarspark.models.linking import link_papers
 from scholarspark.models.people import rank_people, resolve_people
 from scholarspark.models.suggestions import suggest_coauthors
-from scholarspark.sources.schemas import CATALOG
+from scholarspark.plans import learning
+from scholarspark.sources.schemas import CATALOG, MATCH_LABEL_SCHEMA
 from tests.comparing import assert_same_rows, select
-from tests.corpora import catalog_row, raw_rows, records
+from tests.corpora import as_harvest, catalog_row, raw_rows, records, write_data_folder
 from tests.runs import runs
 
 
@@ -162,6 +166,38 @@ def test_links_agree_with_the_dois_that_they_never_saw(run):
     assert len(links & agreeing) >= 0.75 * len(agreeing)
 
 
+def link(spark, catalog: list[dict], harvest: list[dict], verdicts=()) -> list:
+    labels = raw_rows(spark, [dict(zip(MATCH_LABEL_SCHEMA.names, (0, *each))) for each in verdicts], MATCH_LABEL_SCHEMA)
+    return sorted(link_papers(records(spark, *catalog), records(spark, *harvest), labels, min_score=0.5).collect())
+
+
+def by_one_author(count: int) -> list[dict]:
+    """Papers of one author, venue and year, whose titles are made-up words."""
+    draw = random.Random(8)
+    titles = (" ".join("".join(draw.choices(ascii_lowercase, k=7)) for _ in range(5)) for _ in range(count))
+    return [catalog_row(f"c{number}", ["Wei Wang"], title=title) for number, title in enumerate(titles)]
+
+
+def with_typo(row: dict) -> dict:
+    at = int(row["id"][1:]) * 4 % 39
+    return row | {"id": f"h{row['id'][1:]}", "title": f"{row['title'][:at]}0{row['title'][at + 1 :]}"}
+
+
+def test_unrelated_papers_do_not_change_a_link(spark):
+    catalog = by_one_author(1009)
+    harvest = [with_typo(row) for row in catalog[:9]]
+    alone = link(spark, catalog[:9], harvest)
+    assert [row[:2] for row in alone] == [(f"h{number}", f"c{number}") for number in range(9)]
+    assert_same_rows(link(spark, catalog, harvest), alone)
+
+
+def test_even_a_few_labels_of_one_kind_move_the_scores(spark):
+    catalog = by_one_author(3)
+    harvest = [with_typo(row) for row in catalog]
+    untaught, taught = link(spark, catalog, harvest), link(spark, catalog, harvest, [("c0", "h0", True)])
+    assert all(after.score > before.score + 0.01 for before, after in zip(untaught, taught))
+
+
 @runs("disambiguate_authors")
 def test_every_named_mention_belongs_to_one_person(run):
     mentions = r"""
@@ -191,9 +227,32 @@ def test_namesakes_are_parted_and_spellings_united(spark):
         catalog_row(str(number), authors=[{"name": name, "org": org} for name, org in byline])
         for number, byline in enumerate(bylines)
     ]
-    ranking = rank_people(resolve_people({CATALOG: raw_rows(spark, rows)})).drop("person_id")
+    mentions = resolve_people({CATALOG: raw_rows(spark, rows)})
+    ranking = rank_people(mentions.withColumn("work", mentions.id)).drop("person_id")
     expected = [("Oak, Zoe", 3, 3, 1, 1), ("Wei Li", 3, 2, 1, 1), ("Ann Ash", 2, 1, 1, 3), ("WEI  LI", 2, 2, 1, 3)]
-    assert ranking.where("n_papers > 1").collect() == expected
+    assert ranking.where("n_works > 1").collect() == expected
+
+
+def test_the_number_of_mentions_does_not_decide_how_a_name_is_treated(spark):
+    rows = [
+        catalog_row(f"{name} {number}", [name], venue=f"{name} {number}", keywords=[f"{name} {number}"])
+        for name, count in {"Five Times": 5, "Six Times": 6, "Many Times": 40}.items()
+        for number in range(count)
+    ]
+    assert resolve_people({CATALOG: raw_rows(spark, rows)}).select("author", "person_id").distinct().count() == 3
+
+
+def test_a_paper_that_both_sources_hold_is_one_work_of_its_author(spark, tmp_path):
+    shared = catalog_row("c1", ["Ann Ash"], doi="10.0/shared")
+    harvest = [as_harvest(shared | {"id": "h1", "title": "Written otherwise"})]
+    data_dir = write_data_folder(tmp_path, [shared, catalog_row("c2", ["Ann Ash"])], harvest)
+    assert learning.person_ranking(spark, data_dir).drop("person_id").collect() == [("Ann Ash", 2, 1, 0, 1)]
+
+
+@runs("disambiguation_quality", on=["sample"])
+def test_persons_agree_with_the_labelled_pairs(run):
+    assert len(run.rows) == 2
+    assert all(row.precision >= 0.8 and row.recall >= 0.6 for row in run.rows)
 
 
 def test_own_citations_do_not_move_an_estimate(spark):

@@ -74,6 +74,14 @@ def test_citation_pagerank_converges(run):
     assert dict(run.rows) == pytest.approx(expected, rel=1e-8)
 
 
+@runs("citation_cycles")
+def test_citation_cycles(run):
+    papers = [key for (key,) in select(run.data_dir, "SELECT DISTINCT id FROM catalog_papers WHERE id IS NOT NULL")]
+    expected = brute_force.strong_components(select(run.data_dir, "SELECT id, ref FROM citations"), papers)
+    assert_same_rows(run.rows, [(paper, *component) for paper, component in expected.items()])
+    assert max(row.component_size for row in run.rows) > 1
+
+
 @runs("keyword_communities")
 def test_keyword_communities_are_connected_and_beat_grouping_by_field(run):
     held = "(SELECT DISTINCT id, keyword FROM catalog_flat)"
@@ -91,7 +99,7 @@ def test_keyword_communities_are_connected_and_beat_grouping_by_field(run):
     inside = brute_force.neighbours((a, b) for a, b in weights if found[a] == found[b])
     assert found == {keyword: name for keyword, (name, _) in brute_force.components(inside, found).items()}
     by_field = dict(select(run.data_dir, commonest_fields))
-    assert brute_force.modularity(weights, found) >= brute_force.modularity(weights, by_field)
+    assert brute_force.modularity(weights, found) > brute_force.modularity(weights, by_field) + 0.005
 
 
 @runs("keyword_graph_measures")

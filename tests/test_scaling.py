@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.analytics.disruption import disruption
+from scholarspark.analytics.quality import distinct_works
 from scholarspark.graph.messages import sender
 from scholarspark.graph.teams import TeamGraph
 from scholarspark.graph.triangles import team_triangles
+from scholarspark.operators.homes import partner_counts
 from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.overlap import overlapping_sets
-from scholarspark.operators.pairs import ordered_pairs, partner_counts
-from scholarspark.plans import bibliometrics, counts, loading, network
+from scholarspark.operators.pairs import ordered_pairs
+from scholarspark.plans import bibliometrics, counts, graphs, loading, network
 from scholarspark.sources.scratch import shared_root, snapshot
 from scholarspark.streaming.repeats import thin_out
 
@@ -61,6 +64,32 @@ def test_both_sides_of_a_pair_join_share_one_shuffle(spark, small_dir):
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("report", [graphs.edge_count_by_relationship, graphs.pairs_with_all_relationships])
+def test_edge_counts_filter_by_field_before_they_list_authors(spark, small_dir, report):
+    def author_explodes(node):
+        if node.simpleString(100).startswith("Generate explode(authors"):
+            yield node.toString()
+        for number in range(node.children().size()):
+            yield from author_explodes(node.children().apply(number))
+
+    below = list(author_explodes(report(spark, small_dir)._jdf.queryExecution().optimizedPlan()))
+    assert below and all(re.search("Filter .*Economics", plan) for plan in below)
+
+
+def test_a_placeholder_doi_is_not_paired_up(spark):
+    def papers(prefix: str) -> DataFrame:
+        columns = "'n/a' AS doi", "'' AS title", "2000L AS year", "array('Ann') AS authors"
+        return spark.range(50_000).selectExpr(f"concat('{prefix}', id) AS id", *columns)
+
+    assert distinct_works(papers("c"), papers("h")).collect() == [(2000, 1, 1, 1, 1, 100_000)]
+
+
+def test_those_who_cite_the_same_classics_are_not_paired_up(spark):
+    papers = spark.range(200_000).selectExpr("string(id) AS id", "id % 2 AS year", "array('one', 'two') AS refs")
+    counts = disruption(papers).groupBy("n_bypassing").count()
+    assert sorted(counts.collect()) == [(0, 100_000), (100_000, 100_000)]
+
+
 def test_the_pairs_of_one_large_group_are_spread_over_the_tasks(spark):
     members = spark.range(1000).withColumn("team", F.col("id") < 1000)
     assert largest_task_share(ordered_pairs(members, "team", "id")) < 0.3

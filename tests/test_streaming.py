@@ -5,14 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scholarspark.corpus.records import clean
+from scholarspark.corpus.records import clean, unify
 from scholarspark.sources.json_lines import stream_lines
 from scholarspark.sources.landing import stream_rows
-from scholarspark.sources.schemas import CATALOG, UPDATE_SCHEMA
+from scholarspark.sources.schemas import CATALOG, HARVEST, SOURCES, UPDATE_SCHEMA
 from scholarspark.sources.versioned_table import VersionedTable
 from scholarspark.streaming import ingest, live_tables
 from tests.comparing import assert_same_rows
-from tests.corpora import CS, START, as_json, catalog_row, raw_rows, update_row, write_lines
+from tests.corpora import CS, START, as_harvest, as_json, catalog_row, raw_rows, update_row, write_lines
 
 FIRST = catalog_row("a", ["Ann", "Bob", "Ann"])
 PAPER_DELIVERIES = [
@@ -46,6 +46,17 @@ def test_counts_recognise_a_copy_after_a_restart(spark, tmp_path):
     assert_same_rows(counts, [(2014, CS, 1, 4), (2015, CS, 2, 10), (2016, CS, 1, 4)])
 
 
+def test_both_sources_stream_into_one_table_of_counts(spark, tmp_path):
+    for rows in PAPER_DELIVERIES:
+        for source, delivery in ((CATALOG, rows), (HARVEST, map(as_harvest, rows[:2]))):
+            raw_rows(spark, delivery, source.schema).write.mode("append").parquet(str(tmp_path / source.name))
+        streams = {source: stream_rows(spark, tmp_path / source.name, source.schema) for source in SOURCES}
+        live_tables.YEAR_FIELD_COUNTS.start(unify(streams), str(tmp_path)).awaitTermination()
+    of_catalog = [(2014, CS, 1, 4), (2015, CS, 2, 10), (2016, CS, 1, 4)]
+    of_harvest = [(2014, None, 1, 4), (2015, None, 1, 6), (2016, None, 1, 4)]
+    assert_same_rows(live_tables.YEAR_FIELD_COUNTS.read(spark, str(tmp_path)), of_catalog + of_harvest)
+
+
 def test_a_revision_moves_the_years_of_a_link_but_adds_no_paper(spark, tmp_path):
     links = replay(spark, live_tables.COAUTHOR_LINKS, PAPER_DELIVERIES, tmp_path)
     assert_same_rows(links, [("Ann", "Bob", 2, 2014, 2015), ("Bob", "Cy", 1, 2016, 2016)])
@@ -75,14 +86,13 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path,
 def test_files_are_loaded_once_and_copies_dropped_across_restarts(spark, tmp_path):
     # The lines that are not JSON are made up for this test.
     files = {
-        "first.json": [as_json(FIRST), "not json", ""],
+        "first.json": [as_json(FIRST), "not json", "", "not json"],
         "second.json": [as_json(FIRST, sort_keys=True), as_json(FIRST | {"doi": "10.0/x"}), '{"id": "cut'],
     }
     for name, lines in files.items():
         landing = write_lines(tmp_path / "landing" / name, lines)
-        for query in ingest.start_ingest(stream_lines(spark, landing), CATALOG, str(tmp_path)):
-            query.awaitTermination()
+        ingest.start_ingest(stream_lines(spark, landing), CATALOG, str(tmp_path)).awaitTermination()
     assert_same_rows(ingest.read_records(spark, str(tmp_path)).select("id", "doi"), [("a", None), ("a", "10.0/x")])
     rejected = ingest.read_unreadable(spark, str(tmp_path)).collect()
     named = [(Path(file_name).name, text) for file_name, text in rejected]
-    assert_same_rows(named, [("first.json", "not json"), ("second.json", '{"id": "cut')])
+    assert_same_rows(named, [*[("first.json", "not json")] * 2, ("second.json", '{"id": "cut')])

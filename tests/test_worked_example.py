@@ -2,13 +2,14 @@
 
 import pytest
 
+from scholarspark.analytics.disruption import disruption
 from scholarspark.analytics.graphs import standard_graphs
 from scholarspark.corpus.records import load_records
 from scholarspark.jobs.graph_export import export_graphs, summarize_graphs
-from scholarspark.plans import counts, graphs, network
+from scholarspark.plans import bibliometrics, counts, graphs, network
 from scholarspark.plans.index import REPORTS
 from tests.comparing import assert_same_rows
-from tests.corpora import CS
+from tests.corpora import CS, catalog_row, records, write_data_folder
 
 EXPECTED = {
     "stage_row_counts": [
@@ -68,3 +69,18 @@ def test_field_and_edge_filter_are_arguments(spark, tiny_dir):
     assert counts.papers_in_field(spark, tiny_dir, "Marketing").collect() == [("m3", "Marketing", 2)]
     impossible = "relationship = 'Economics' AND relationship = 'Marketing'"
     assert graphs.edge_count_by_relationship(spark, tiny_dir, impossible).collect() == [(0, 0)]
+
+
+def test_a_junk_year_moves_nobody_into_another_cohort(spark, tmp_path):
+    papers = [(["Ann", "Bob"], 2010), (["Ann"], 2012), (["Ann", "Cy"], 0), (["Bob"], 1900), (["Bob", "Cy"], 9999)]
+    rows = [catalog_row(str(number), names, year=year) for number, (names, year) in enumerate(papers)]
+    retention = bibliometrics.author_retention(spark, write_data_folder(tmp_path, rows))
+    assert_same_rows(retention, [(2010, 0, 2, 1.0), (2010, 2, 1, 0.5), (None, None, 1, 1.0)])
+
+
+@pytest.mark.parametrize("n_classics", [0, 1, 63])
+def test_disruption_of_a_paper_with_two_sources(spark, n_classics):
+    later = {"alone": ["p"], "alone 2": ["p", "x"], "together": ["p", "a", "b"], "past 1": ["a", "b"], "past 2": ["b"]}
+    rows = [catalog_row(key, refs=refs, year=2001) for key, refs in later.items()]
+    rows += [catalog_row(key, refs=["a", "b", "p"], year=2000) for key in ("p", "same year")]
+    assert disruption(records(spark, *rows), n_classics).where("id = 'p'").first() == ("p", 2, 1, 2, 0.2)
