@@ -6,6 +6,8 @@ part of one stage at most. All stages but the last return the columns that they
 every stage turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from scholarspark.llm.line_dedup import remove_boilerplate
 from scholarspark.llm.mixing import mix_documents
 from scholarspark.llm.sentence_pieces import encode_texts
 from scholarspark.llm.simhash import drop_near_duplicates
+from scholarspark.session import build_session
 from scholarspark.sources.scratch import snapshot
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if earlier is not None:
             earlier.discard()
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output_dir", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)

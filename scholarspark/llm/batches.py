@@ -38,6 +38,12 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def is_any_of(data: np.ndarray, characters: bytes) -> np.ndarray:
+    """Mark the bytes that are one of these ASCII characters."""
+    marks = np.bincount(np.frombuffer(characters, np.uint8), minlength=256).astype(bool)
+    return np.frombuffer(data.tobytes().translate(marks.tobytes()), bool)
+
+
 def cut_texts(data: np.ndarray, offsets: np.ndarray, cut_before: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before the marked bytes. Gives the segments, each distinct one stored once, and offsets into them."""
     is_edge = np.append(cut_before, True)

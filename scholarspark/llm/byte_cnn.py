@@ -89,10 +89,11 @@ class ByteCNN:
     def probabilities(self, texts: pa.Array, pair_tables: np.ndarray) -> np.ndarray:
         """Each text's mean over its windows, weighted by their letters so that tables of numbers have no say."""
         windows, owners = self._windows(texts)
-        starts = range(0, len(windows), WINDOWS_AT_ONCE)
-        pooled = np.concatenate([self._max_pool(windows[at : at + WINDOWS_AT_ONCE], pair_tables) for at in starts])
-        weighted = self._head(pooled.astype(np.float64))[1] * (_letter_bytes(windows)[:, None] + 1e-9)
-        totals = np.add.reduceat(weighted, np.searchsorted(owners, np.arange(len(texts))))
+        totals = np.zeros((len(texts), len(self.class_bias)))
+        for start in range(0, len(windows), WINDOWS_AT_ONCE):
+            some = slice(start, start + WINDOWS_AT_ONCE)
+            _, odds = self._head(self._max_pool(windows[some], pair_tables).astype(np.float64))
+            np.add.at(totals, owners[some], odds * (_letter_bytes(windows[some])[:, None] + 1e-9))
         return totals / totals.sum(axis=1, keepdims=True)
 
     def _max_pool(self, windows: np.ndarray, pair_tables: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,11 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` once however often it is used inside lambda functions."""
+    return F.transform(F.array(value), use)[0]
+
+
 def count_up_to(ascending: Column, value: Column, length: int) -> Column:
     """How many elements of a sorted array of at most ``length`` are no greater than ``value``: a binary search."""
     steps = constant([1 << bit for bit in reversed(range(length.bit_length()))], "array<int>")
@@ -68,8 +73,3 @@ def count_up_to(ascending: Column, value: Column, length: int) -> Column:
         return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
 
     return F.aggregate(steps, F.lit(0), advance)
-
-
-def chance(*values: Column) -> Column:
-    """A number from 0 to 1 that looks random but follows from the values, so a retried task draws it again."""
-    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarspark.functions.sampling import uniform_hash
 from scholarspark.llm.batches import by_bytes
 from scholarspark.llm.byte_cnn import ByteCNN, Design
-from scholarspark.llm.columns import chance, column, constant, text_of, with_fields
+from scholarspark.llm.columns import column, constant, text_of, with_fields
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -79,7 +80,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score``, judged from the whole text and nothing else.
+    """Add ``lang_pred`` and its probability ``score``, judged from the whole text, however long, and nothing else.
 
     A text that is null, empty or without a letter is ``und`` with score 0, as is every text if
     the model has no language. A tie goes to the language that sorts first. Every row is kept,
@@ -108,7 +109,7 @@ def _balanced_sample(labelled: DataFrame, per_language: int, excerpt_chars: int,
     last_start = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     start = F.pmod(F.hash(F.lit(seed), "text"), last_start + 1) + 1
     drawn = (
-        labelled.withColumn("draw", chance(F.lit(seed), F.col("text")))
+        labelled.withColumn("draw", uniform_hash(F.lit(seed), F.col("text")))
         .where((F.col("draw") < rates[F.col("label")]) & F.col("text").rlike(LETTER))
         .select("label", "draw", F.substring("text", start, excerpt_chars).alias("excerpt"))
         .distinct()

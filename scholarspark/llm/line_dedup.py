@@ -9,10 +9,10 @@ once at most, to meet the positions they lose. Only built-in functions touch the
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.llm.columns import WHITE_SPACE, column, packed, row_digest, unpacked
+from scholarspark.llm.columns import WHITE_SPACE, column, let, packed, row_digest, unpacked
 from scholarspark.operators.joins import split_join
 from scholarspark.sources.scratch import materialize, snapshot
 
@@ -35,8 +35,9 @@ def remove_boilerplate(
     Lines end at line feeds and are compared without their outer white space. Blank lines stay,
     and what stays keeps its order and spelling. All rows without a site count as one site, and
     repeated rows add none. A null text stays null with 0 lines; a text that loses every line
-    becomes empty. Every row is kept, whether or not its id is null or unique, and columns with
-    the two new names are replaced. An empty table stays empty.
+    becomes empty, and a very long one takes time in proportion. Every row is kept, whether or not
+    its id is null or unique, and columns with the two new names are replaced. An empty table
+    stays empty.
     """
     document = row_digest(id_col, text_col).alias("document")
     lines = F.split(column(text_col), "\n")
@@ -52,15 +53,13 @@ def remove_boilerplate(
     removals = materialize(hits.groupBy("document").agg(F.collect_set("position").alias("positions")))
     occurrences.discard()
 
-    text = F.col("row")[text_col]
     joined = split_join(docs.select(packed(docs.columns), document), removals, "document", "left")
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
-    shortened = F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n")
-    results = {text_col: F.when(F.col("positions").isNull(), text).otherwise(shortened)}
+    text, positions = F.col("row")[text_col], F.col("positions")
+    results = {text_col: F.when(positions.isNull(), text).otherwise(_without_lines(text, positions))}
     if with_counts:
-        for name, array in (("n_lines", "lines"), ("n_removed", "positions")):
+        for name, array in (("n_lines", F.split(text, "\n")), ("n_removed", positions)):
             results[name] = F.coalesce(F.array_size(array), F.lit(0)).cast("long")
-    return unpacked(joined.withColumn("lines", F.split(text, "\n")), results)
+    return unpacked(joined, results)
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
@@ -76,3 +75,11 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True))
     return confirmed.unionByName(likely.where(is_certain).withColumn("is_exact", F.lit(False)))
+
+
+def _without_lines(text: Column, positions: Column) -> Column:
+    def staying(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.transform(others, lambda position: F.get(lines, position))
+
+    return F.array_join(let(F.split(text, "\n"), staying), "\n")

@@ -26,7 +26,9 @@ from scholarspark.operators.joins import CELLS_PER_PARTITION, split_join
 from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize
 
+# The plan, with a quota for each source and shard, goes to every task. These bound it to some megabytes.
 MAX_SOURCES = 100_000
+MAX_QUOTAS = 2_000_000
 
 # Blocks shrink until the smallest target spans this many, which bounds its rounding error.
 LEAST_BLOCKS = 200
@@ -92,9 +94,10 @@ def mix_spans(
 
     A span is ``shard, block, first_word, n_words``, where ``block`` is the source's block in which
     it begins. The spans of a source and shard add up to exactly their quota of blocks. A null or
-    empty text has size 0 and no span. Null is a source like any other, ids may be null or shared,
-    and a repeated row counts once per copy. Every row is kept, an empty table stays empty, and the
-    same rows and recipe give the same result however they are partitioned.
+    empty text has size 0 and no span, and a very long one runs through several blocks or shards.
+    Null is a source like any other, ids may be null or shared, and a repeated row counts once per
+    copy. Hashes settle ties, so the same rows and recipe give the same result however they are
+    partitioned. Every row is kept, and an empty table stays empty.
 
     The columns in ``carry`` (all by default) are stored once, shuffled once and returned, except
     that the four results replace their namesakes.
@@ -125,6 +128,8 @@ def mix_documents(
 
 def plan_sources(sources: Sequence[tuple[int, str | None, int]], recipe: Recipe) -> list[SourcePlan]:
     """Targets, quotas and starting blocks for ``key, name, words`` of each source, given in key order."""
+    if len(sources) * recipe.n_shards > MAX_QUOTAS:
+        raise ValueError(f"{len(sources)} sources in {recipe.n_shards} shards need more than {MAX_QUOTAS} quotas")
     sizes = [size for _, _, size in sources]
     caps = [recipe.max_epochs * size for size in sizes]
     targets = capped_shares(recipe.budget * sum(sizes), [recipe.weights.get(name, 0) for _, name, _ in sources], caps)

@@ -74,8 +74,8 @@ def judge_quality(
     About ``sample_rows`` documents decide the order of the rules, and nothing else. As that order
     rests on measured times, a document with several faults may name another of them in a rerun.
     A null text counts as empty: all its measures are 0 and the default rules find it too short.
-    Every row is kept, repeats too, and columns with the new names are replaced. An empty table
-    stays empty.
+    A very long text is measured whole, and one that is exactly at a rule's limit passes. Every row
+    is returned, repeats too, and columns with the new names are replaced. An empty table stays empty.
     """
     estimates = estimate_rules(docs, rules, text_col=text_col, report=report, sample_rows=sample_rows, seed=seed)
     ordered = cascade_order(estimates)

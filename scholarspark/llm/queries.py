@@ -103,6 +103,20 @@ def document_token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+REPORTS = (
+    nearest_vectors,
+    document_languages,
+    document_licenses,
+    document_shards,
+    documents_without_boilerplate,
+    piece_round_trips,
+    document_quality,
+    source_mix,
+    simhash_groups,
+    document_token_counts,
+)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 

@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.llm.columns import column, constant, packed, unpacked
-from scholarspark.llm.splitters import KeyRange, cut_ranges, range_number, unique_key
+from scholarspark.llm.splitters import MAX_RANGES, KeyRange, cut_ranges, range_number, unique_key
 from scholarspark.sources.scratch import snapshot
 
 RANGES_PER_SHARD = 128
 RANGE_BYTES = 256 << 20
 
+# With more shards than this, each would consist of too few ranges to be balanced.
+MAX_SHARDS = MAX_RANGES // 64
+
 # A border between shards may move by this share of a shard to keep equal keys together.
 GROUP_TOLERANCE = 0.02
 
@@ -45,8 +48,8 @@ def shard_documents(
     The columns in ``carry`` (all by default) are stored once, shuffled once and returned, except
     that the three results replace their namesakes.
     """
-    if n_shards < 1:
-        raise ValueError("n_shards must be at least 1")
+    if not 1 <= n_shards <= MAX_SHARDS:
+        raise ValueError(f"n_shards must be from 1 to {MAX_SHARDS}; write_shards divides a shard into further files")
     text = column(text_col)
     group = F.xxhash64(F.lit(seed), text) if key is None else key
     size = (F.coalesce(F.octet_length(text).cast("long"), F.lit(0)) + 1).alias("weight")

@@ -41,7 +41,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in ``max_distance`` bits or fewer. Null, empty and blank texts
     have fingerprint 0 and link like any other. A row with a null id links too but names no group,
     so a group of only such rows has a null name. Rows are never linked for sharing an id. Repeated
-    rows are all returned, other columns are ignored, and an empty table stays empty.
+    rows are all returned, other columns are ignored, and an empty table stays empty. Every shingle
+    of even a very long text has its vote.
     """
     rows = docs.select(column(id_col).alias("doc_id"), fingerprint(text_of(text_col), shingle_words))
     grouped = _with_group_minimum(materialize(rows), "doc_id", max_distance)

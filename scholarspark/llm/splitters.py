@@ -16,7 +16,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.llm.columns import chance, constant, count_up_to
+from scholarspark.functions.sampling import uniform_hash
+from scholarspark.llm.columns import constant, count_up_to
 
 KEY_PARTS = 3
 SAMPLES_PER_RANGE = 16
@@ -98,7 +99,7 @@ def _sample(rows: DataFrame, ranges: list[KeyRange], depths: list[int], target:
         .where(depth > 0)
         .groupBy("number", F.slice("key", 1, depth).alias("prefix"))
         .agg(F.sum("weight").alias("weight"))
-        .where(chance(F.lit(seed), F.col("prefix")) * spacing < F.col("weight"))
+        .where(uniform_hash(F.lit(seed), F.col("prefix")) * spacing < F.col("weight"))
     )
     return sorted(drawn.withColumn("weight", F.greatest("weight", F.lit(spacing))).collect())
 

@@ -33,17 +33,12 @@ class TextBatch:
         """How many of each text's bytes are marked."""
         return np.diff(np.searchsorted(np.flatnonzero(is_marked), self.offsets))
 
-    def is_any_of(self, characters: bytes) -> np.ndarray:
-        """Mark the bytes that are one of these ASCII characters."""
-        marks = bytes(byte in characters for byte in range(256))
-        return np.frombuffer(self.data.tobytes().translate(marks), bool)
-
 
 Measure = Callable[[TextBatch], np.ndarray]
 
 
 def _characters(characters: bytes) -> Measure:
-    return lambda batch: batch.count_marked(batch.is_any_of(characters))
+    return lambda batch: batch.count_marked(batches.is_any_of(batch.data, characters))
 
 
 def _matches(pattern: str) -> Measure:
@@ -51,7 +46,7 @@ def _matches(pattern: str) -> Measure:
 
 
 def _words(batch: TextBatch) -> np.ndarray:
-    is_space = batch.is_any_of(WHITE_SPACE.encode())
+    is_space = batches.is_any_of(batch.data, WHITE_SPACE.encode())
     follows_gap = np.append(True, is_space)
     follows_gap[batch.offsets] = True
     return batch.count_marked(follows_gap[:-1] & ~is_space)

@@ -43,7 +43,7 @@ def top_k(
     *,
     id_col: str = "vec_id",
     vector_col: str = "vector",
-    block_rows: int = 32_768,
+    block_values: int = 1 << 21,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, ties to the smaller id.
 
@@ -53,16 +53,21 @@ def top_k(
     A repeated candidate takes one rank per copy; a repeated query is asked once, and different
     queries with one id share one ranking. An empty table gives no rows. Components so large that
     a score might not fit 64 bits raise an error.
+
+    A shard or block holds about ``block_values`` components, which bounds a task's memory and
+    does not affect the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
-    asked = snapshot(_usable(queries, id_col, vector_col).distinct())
+    dimensions = F.max(F.size("vector"))
+    asked = snapshot(_usable(queries, id_col, vector_col).distinct(), dimensions=dimensions)
     # No more than k copies of a row can be ranked, so one much-repeated row cannot overfill a shard.
     copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))).alias("copy")
     counted = _usable(candidates, id_col, vector_col).groupBy("id", "vector").count()
-    stored = snapshot(counted.select("id", "vector", copies).drop("copy"))
+    stored = snapshot(counted.select("id", "vector", copies).drop("copy"), dimensions=dimensions)
 
+    block_rows = block_values / max(rows.figures["dimensions"] or 1 for rows in (asked, stored))
     n_blocks = max(math.ceil(asked.count / block_rows), 1)
     n_shards = max(math.ceil(stored.count / block_rows), spark.sparkContext.defaultParallelism // n_blocks, 1)
 
@@ -127,7 +132,7 @@ class SortedLists:
 def _merge(ids: np.ndarray, scores: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray):
     """Each query's k best among its old results and a matrix of new scores."""
     n_queries, k = ids.shape
-    query, entrant = np.nonzero(new_scores >= scores[:, -1:])
+    query, entrant = np.nonzero(new_scores + (new_ids < ids[:, -1:]) > scores[:, -1:])
     owners = np.concatenate([np.repeat(np.arange(n_queries), k), query])
     all_ids = np.concatenate([ids, new_ids[entrant]], axis=None)
     all_scores = np.concatenate([scores, new_scores[query, entrant]], axis=None)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarspark.llm import queries
+from scholarspark.llm.__main__ import main
 from scholarspark.llm.language_id import identify_languages, train_language_model
 from scholarspark.llm.license_scan import scan_licenses
 from scholarspark.llm.line_dedup import remove_boilerplate
@@ -68,3 +69,8 @@ def test_plan(spark, small_dir, report, absent):
     plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(f"{absent}|Cartesian|NestedLoop|ExistingRDD", plan)
     assert plan.count("EvalPython") <= 1
+
+
+def test_a_report_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["document_shards", small_dir, str(tmp_path / "manifest")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "manifest")), queries.document_shards(spark, small_dir))

@@ -48,3 +48,5 @@ def test_a_text_may_lose_very_many_lines(spark):
     rows = [document(1, "\n".join(shared), source="a"), document(2, "\nown\n".join(shared), source="b")]
     result = remove_boilerplate(frame(spark, rows), min_sites=2).select("doc_id", "text")
     assert sorted(result.collect()) == [(1, ""), (2, "\n".join(["own"] * 49_999))]
+    # Spark copies the expression into a filter, where the text must still be split only once.
+    assert result.where("text <> ''").count() == 1

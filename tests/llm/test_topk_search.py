@@ -48,7 +48,7 @@ def test_many_shards_and_blocks_with_repeated_and_uneven_vectors(spark):
     rows += [(500, [4, 4, 4, 4, 4])] * 40
     unusable = [(None, [9]), (600, None), (601, [9, None])]
     asked, stored = (spark.createDataFrame(some + unusable, SCHEMA) for some in (rows[::3], rows))
-    assert_same_rows(top_k(asked, stored, 3, block_rows=16), brute_force(rows[:121:3], rows, 3))
+    assert_same_rows(top_k(asked, stored, 3, block_values=80), brute_force(rows[:121:3], rows, 3))
 
 
 def test_fewer_candidates_than_k_and_scores_beyond_doubles(spark):
