@@ -1,5 +1,7 @@
 """Passing values along edges again and again, without shuffling the edges each time."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -22,12 +24,18 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
 
 
-def _find_hubs(edges: DataFrame, n_edges: int, partitions: int) -> list[int]:
-    """The sources whose edges would fill over half a partition: fewer than two per partition."""
-    threshold = max(n_edges / partitions, MIN_EDGES_PER_PARTITION) / 2
-    if n_edges <= threshold:
-        return []
-    return [row.vertex for row in out_degrees(edges).where(F.col("degree") > threshold).collect()]
+def _find_hubs(edges: DataFrame, n_edges: int, partitions: int) -> dict[int, list[int]]:
+    """The sources whose edges would fill over half a partition, by the number of salts that they need.
+
+    There are fewer than two per partition. Each gets a power of two, in proportion to its edges.
+    """
+    per_partition = max(n_edges / partitions, MIN_EDGES_PER_PARTITION)
+    if n_edges <= per_partition / 2:
+        return {}
+    hubs = defaultdict(list)
+    for vertex, degree in out_degrees(edges).where(F.col("degree") > per_partition / 2).collect():
+        hubs[2 ** math.ceil(math.log2(CELLS_PER_PARTITION * partitions * degree / n_edges))].append(vertex)
+    return hubs
 
 
 @contextmanager
@@ -45,18 +53,16 @@ def sender(edges: DataFrame) -> Iterator[Step]:
         yield lambda state: edges.join(state.withColumnRenamed("vertex", "src"), "src")
         return
 
-    is_hub = F.col("src").isin(hubs)
-    salts = CELLS_PER_PARTITION * partitions
+    salts = F.coalesce(*(F.when(F.col("src").isin(some), count) for count, some in hubs.items()), F.lit(1))
     keys = ["src", "_salt"] if hubs else ["src"]
     if hubs:
-        edges = edges.withColumn("_salt", F.when(is_hub, F.pmod(F.hash("dst"), F.lit(salts))).otherwise(0))
+        edges = edges.withColumn("_salt", F.pmod(F.hash("dst"), salts))
     placed = edges.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
     def send(state: DataFrame) -> DataFrame:
         state = state.withColumnRenamed("vertex", "src")
         if hubs:
-            last_salt = F.when(is_hub, salts - 1).otherwise(0)
-            state = state.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+            state = state.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return placed.join(state.hint("merge"), keys).drop("_salt")
 
     placed.persist(StorageLevel.MEMORY_AND_DISK)
