@@ -102,7 +102,7 @@ def mix_spans(
     The columns in ``carry`` (all by default) are stored once, shuffled once and returned, except
     that the four results replace their namesakes.
     """
-    mixed = _mix(docs, recipe, text_col, source_col, id_col, carry or docs.columns)
+    mixed = _mix(_keyed(docs, carry or docs.columns, text_col, source_col, id_col, recipe.seed), recipe)
     return unpacked(mixed, {name: F.col(name) for name in ("size", "source_size", "target", "spans")})
 
 
@@ -119,11 +119,16 @@ def mix_documents(
 
     A source thereby misses its quota by at most one document. Texts without a word are left out.
     The shard is added as ``shard_col``, in place of any namesake, unless that is ``None``.
+
+    No text is stored or shuffled. Neighbours on a ring go to the same shards, so the mix comes down
+    to about one key range per quota, in which a second scan looks up each document.
     """
-    middle = F.floor(F.col("size") / 2)
-    holding = F.filter("spans", lambda span: (middle - span["first_word"]).between(0, span["n_words"] - 1))
-    copies = _mix(docs, recipe, text_col, source_col, id_col, docs.columns).withColumn("span", F.explode(holding))
-    return unpacked(copies, {shard_col: F.col("span.shard")} if shard_col else {})
+    keyed = _keyed(docs, docs.columns, text_col, source_col, id_col, recipe.seed)
+    starts, shards = _stretches(_mix(keyed.drop("row"), recipe))
+    stretch = count_up_to(constant(starts, "array<array<long>>"), F.col("key"), len(starts)) - 1
+    shard = F.explode(F.get(constant(shards, "array<array<int>>"), stretch))
+    copies = keyed.where(F.col("row")[text_col].rlike(WORD)).withColumn("shard", shard)
+    return unpacked(copies, {shard_col: F.col("shard")} if shard_col else {})
 
 
 def plan_sources(sources: Sequence[tuple[int, str | None, int]], recipe: Recipe) -> list[SourcePlan]:
@@ -148,14 +153,17 @@ def plan_sources(sources: Sequence[tuple[int, str | None, int]], recipe: Recipe)
     return plans
 
 
-def _mix(docs: DataFrame, recipe: Recipe, text_col: str, source_col: str, id_col: str, carry: Sequence[str]):
-    spark = docs.sparkSession
+def _keyed(docs: DataFrame, carry: Sequence[str], text_col: str, source_col: str, id_col: str, seed: int) -> DataFrame:
+    """``row, source, key, size``. The keys order the documents by source, and then at random."""
     text, source = text_of(text_col), column(source_col)
-    key = unique_key(F.xxhash64(source), F.xxhash64(F.lit(recipe.seed), column(id_col), text))
+    key = unique_key(F.xxhash64(source), F.xxhash64(F.lit(seed), column(id_col), text))
     size = F.regexp_count(text, F.lit(WORD)).cast("long")
-    rows = materialize(docs.select(packed(carry), source.alias("source"), key, size.alias("size")))
-    rows = rows.withColumn("source_key", F.col("key")[0])
+    return docs.select(packed(carry), source.alias("source"), key, size.alias("size"))
+
 
+def _mix(keyed: DataFrame, recipe: Recipe) -> DataFrame:
+    spark = keyed.sparkSession
+    rows = materialize(keyed).withColumn("source_key", F.col("key")[0])
     sources = _collect_sources(rows.groupBy("source_key", "source").agg(F.sum("size")))
     plans = [asdict(plan) for plan in plan_sources(sorted(sources), recipe)]
     plan_table = spark.range(1, numPartitions=1).select(F.inline(constant(plans, PLANS_TYPE)))
@@ -163,6 +171,22 @@ def _mix(docs: DataFrame, recipe: Recipe, text_col: str, source_col: str, id_col
     return planned.withColumn("spans", _spans(recipe))
 
 
+def _stretches(mixed: DataFrame) -> tuple[list[list[int]], list[list[int]]]:
+    """The keys at which the shards of the documents' middle words change, and the shards from each key on."""
+    middle = F.floor(F.col("size") / 2)
+    holding = F.filter("spans", lambda span: (middle - span["first_word"]).between(0, span["n_words"] - 1))
+    is_past_origin = F.col("words_before") + middle >= F.col("origin")
+    stretches = mixed.where("size > 0").groupBy("source_key", is_past_origin, holding["shard"].alias("shards"))
+    bounded = stretches.agg(F.min("key").alias("first"), F.max("key").alias("last")).select("first", "last", "shards")
+    starts, shard_lists, previous = [], [], []
+    for first, last, shards in sorted(bounded.collect()):
+        # The last part of a key is needed only to divide the copies of one repeated row.
+        starts.append(first if first[:-1] == previous[:-1] else first[:-1])
+        shard_lists.append(shards)
+        previous = last
+    return starts, shard_lists
+
+
 def _collect_sources(sources: DataFrame) -> list:
     rows = sources.limit(MAX_SOURCES + 1).collect()
     if len(rows) > MAX_SOURCES:

@@ -56,22 +56,29 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Exactly one row, unchanged, from each group that ``near_duplicate_groups`` finds.
 
     It is the row with the smallest id, null last. Among rows with that id a hash of the text
     decides, and among rows equal in both, any one stays. An empty table stays empty.
+
+    The digests of up to ``max_broadcast_rows`` duplicates, some tens of bytes each, go to every task.
+    If there are more, the texts are shuffled once to meet them, with the same result.
     """
     document = row_digest(id_col, text_col).alias("document")
     precedence = F.struct(column(id_col).isNull().alias("no_id"), column(id_col).alias("id"), document)
     rows = docs.select(precedence.alias("precedence"), fingerprint(text_of(text_col), shingle_words))
-    firsts = _with_group_minimum(materialize(rows), "precedence", max_distance).where("precedence = minimum")
-    is_repeated = F.col("count") > 1
-    keepers = snapshot(firsts.groupBy("precedence.document").count(), n_repeated=F.count_if(is_repeated))
-
-    kept = split_join(docs.select(packed(docs.columns), document), keepers.rows, "document")
-    if keepers.figures["n_repeated"]:
-        kept = kept.where(~is_repeated).unionByName(kept.where(is_repeated).dropDuplicates(["document"]))
+    grouped = _with_group_minimum(materialize(rows), "precedence", max_distance)
+    counted = grouped.groupBy("precedence.document", F.expr("precedence = minimum AS is_first")).count()
+    # Only rows that go, or that are first but repeated, need a verdict.
+    verdicts = snapshot(counted.where("NOT is_first OR count > 1").drop("count"), n_repeated=F.count_if("is_first"))
+    lookup = F.broadcast(verdicts.rows) if verdicts.count <= max_broadcast_rows else verdicts.rows
+
+    judged = split_join(docs.select(packed(docs.columns), document), lookup, "document", "left")
+    kept = judged.where(F.isnull("is_first"))
+    if verdicts.figures["n_repeated"]:
+        kept = kept.unionByName(judged.where("is_first").dropDuplicates(["document"]))
     return unpacked(kept, {})
 
 

@@ -43,7 +43,7 @@ class KeyRange:
 
 
 def unique_key(group: Column, order: Column) -> Column:
-    """A key that sorts by ``group``, then ``order``. Its last part tells repeated rows apart: store it before use."""
+    """A key that sorts by ``group``, then ``order``. Its last part is the row's place in the scan, for repeats."""
     parts = (F.coalesce(part.cast("long"), F.lit(-(2**63))) for part in (group, order))
     return F.array(*parts, F.monotonically_increasing_id()).alias("key")
 

@@ -4,7 +4,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scholarspark.llm import queries
@@ -41,6 +41,7 @@ def test_textbook_apportionment():
     assert capped_shares(100, [1, 1, 2, 0], [10, 99, 99, 99]) == [10, 30, 60, 0]
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 50), st.integers(0, 60)), max_size=6), st.integers(0, 150))
 def test_shortcut_equals_giving_seats_one_by_one(parties, seats):
     votes, limits, won = [vote for vote, _ in parties], [limit for _, limit in parties], [0] * len(parties)
@@ -102,3 +103,16 @@ def test_impossible_recipes_are_refused():
     for settings in ({"weights": {"a": -1}}, {"weights": {}, "max_epochs": 0}):
         with pytest.raises(ValueError):
             Recipe(**settings)
+
+
+def test_whole_documents_follow_their_middle_words_without_a_shuffle(spark):
+    docs = frame(spark, [*ROWS, document(700, " ", source="small"), document(701, None, source="small")])
+    expected = [
+        (row.doc_id, span.shard)
+        for row in mix_spans(docs, RECIPE).collect()
+        for span in row.spans
+        if span.first_word <= row.size // 2 < span.first_word + span.n_words
+    ]
+    mixed = mix_documents(docs, RECIPE)
+    assert_same_rows(mixed.select("doc_id", "shard"), expected)
+    assert "Exchange" not in mixed._jdf.queryExecution().executedPlan().toString()

@@ -92,9 +92,11 @@ def test_edits_chain_into_one_group(spark):
     assert len(all_links([row.fingerprint for row in result], 4)) < 60 * 59 / 2
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("limit", [0, 1000], ids=["shuffled", "broadcast"])
+def test_exactly_one_row_of_each_group_stays(spark, limit):
     rows = [*awkward_documents(), document(4000, prose(4000), source="elsewhere")]
-    kept = drop_near_duplicates(frame(spark, rows)).collect()
+    kept = drop_near_duplicates(frame(spark, rows), max_broadcast_rows=limit).collect()
     expected = {(name, value) for doc_id, value, name in brute_force(rows) if doc_id == name}
     assert_same_rows([(row.doc_id, f"{plain_fingerprint(row.text):016x}") for row in kept], expected)
     assert set(kept) <= set(rows)
