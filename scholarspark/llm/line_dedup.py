@@ -3,8 +3,8 @@
 A line that one site repeats may well be content, but one that many sites share rarely is. Each
 task sketches the sites of the lines it sees with HyperLogLog, and the aggregation merges the
 sketches, so even the commonest line costs one small row per task. Only lines whose estimate lies
-near the threshold have their sites counted exactly. Lines travel as 64-bit hashes; the texts move
-once at most, to meet the positions they lose. Only built-in functions touch the rows.
+near the threshold have their sites counted exactly. Lines travel as 64-bit hashes, and only
+built-in functions touch the rows.
 """
 
 import math
@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.llm.columns import WHITE_SPACE, column, let, packed, row_digest, unpacked
+from scholarspark.llm.columns import WHITE_SPACE, column, constant, count_up_to, let, packed, row_digest, unpacked
 from scholarspark.operators.joins import split_join
 from scholarspark.sources.scratch import materialize, snapshot
 
@@ -29,6 +29,7 @@ def remove_boilerplate(
     id_col: str = "doc_id",
     sketch_bits: int = 10,
     with_counts: bool = True,
+    max_broadcast_lines: int = 200_000,
 ) -> DataFrame:
     """Remove every line that ``min_sites`` or more sites hold; ``with_counts`` adds ``n_lines`` and ``n_removed``.
 
@@ -38,28 +39,37 @@ def remove_boilerplate(
     becomes empty, and a very long one takes time in proportion. Every row is kept, whether or not
     its id is null or unique, and columns with the two new names are replaced. An empty table
     stays empty.
+
+    Up to ``max_broadcast_lines`` hashes of boilerplate go to every task, and no text moves. If there
+    are more, the texts are shuffled once to meet the positions they lose, with the same result.
     """
     document = row_digest(id_col, text_col).alias("document")
-    lines = F.split(column(text_col), "\n")
-    trimmed = F.btrim("line", F.lit(WHITE_SPACE))
+    site, lines = F.xxhash64(column(site_col)).alias("site"), F.split(column(text_col), "\n").alias("lines")
     occurrences = snapshot(
-        docs.select(document, F.xxhash64(column(site_col)).alias("site"), lines.alias("lines"))
+        docs.select(document, site, lines)
         .select("document", "site", F.posexplode_outer("lines").alias("position", "line"))
-        .where(trimmed != "")
-        .withColumn("line", F.xxhash64(trimmed))
+        .where(_trimmed(F.col("line")) != "")
+        .withColumn("line", F.xxhash64(_trimmed(F.col("line"))))
     )
-    boilerplate = widespread_lines(occurrences.rows, min_sites, sketch_bits).select("line")
-    hits = split_join(occurrences.rows, boilerplate, "line", "left_semi")
-    removals = materialize(hits.groupBy("document").agg(F.collect_set("position").alias("positions")))
+    boilerplate = snapshot(widespread_lines(occurrences.rows, min_sites, sketch_bits).select("line"))
+
+    rows, text = docs.select(packed(docs.columns), document), F.col("row")[text_col]
+    if boilerplate.count <= max_broadcast_lines:
+        staying = _lines_except(text, sorted(line for (line,) in boilerplate.rows.collect()))
+    else:
+        hits = split_join(occurrences.rows, boilerplate.rows, "line", "left_semi")
+        removals = materialize(hits.groupBy("document").agg(F.collect_set("position").alias("positions")))
+        rows = split_join(rows, removals, "document", "left")
+        staying = _lines_not_at(text, F.coalesce("positions", F.array()))
     occurrences.discard()
 
-    joined = split_join(docs.select(packed(docs.columns), document), removals, "document", "left")
-    text, positions = F.col("row")[text_col], F.col("positions")
-    results = {text_col: F.when(positions.isNull(), text).otherwise(_without_lines(text, positions))}
+    results = {text_col: F.array_join("staying", "\n")}
     if with_counts:
-        for name, array in (("n_lines", F.split(text, "\n")), ("n_removed", positions)):
-            results[name] = F.coalesce(F.array_size(array), F.lit(0)).cast("long")
-    return unpacked(joined, results)
+        n_lines = F.array_size(F.split(text, "\n")).cast("long")
+        counts = {"n_lines": n_lines, "n_removed": n_lines - F.array_size("staying")}
+        results |= {name: F.coalesce(count, F.lit(0)) for name, count in counts.items()}
+    # Behind a generator, the lines are not sifted again for a caller's filter on the new text.
+    return unpacked(rows.withColumn("staying", F.explode_outer(F.array(staying))), results)
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
@@ -77,9 +87,21 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
     return confirmed.unionByName(likely.where(is_certain).withColumn("is_exact", F.lit(False)))
 
 
-def _without_lines(text: Column, positions: Column) -> Column:
-    def staying(lines: Column) -> Column:
-        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
-        return F.transform(others, lambda position: F.get(lines, position))
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
+def _lines_except(text: Column, sorted_hashes: list[int]) -> Column:
+    hashes = constant(sorted_hashes, "array<long>")
+
+    def is_listed(value: Column) -> Column:
+        return F.get(hashes, count_up_to(hashes, value, len(sorted_hashes)) - 1).eqNullSafe(value)
+
+    return F.filter(F.split(text, "\n"), lambda line: ~let(F.xxhash64(_trimmed(line)), is_listed))
+
+
+def _lines_not_at(text: Column, positions: Column) -> Column:
+    def others(lines: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions), lambda at: lines[at])
 
-    return F.array_join(let(F.split(text, "\n"), staying), "\n")
+    return let(F.split(text, "\n"), others)

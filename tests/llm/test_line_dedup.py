@@ -7,9 +7,12 @@ from scholarspark.llm.line_dedup import remove_boilerplate, widespread_lines
 from tests.comparing import assert_same_rows
 from tests.llm.documents import document, frame
 
+both_ways = pytest.mark.parametrize("limit", [0, 100_000], ids=["shuffled", "broadcast"])
+
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_worked_example(spark):
+@both_ways
+def test_worked_example(spark, limit):
     rows = [
         document(1, "Menu\nfirst\n\nOur motto\nMenu\n", source="a"),
         document(2, "Our motto\n\n menu\nOn two sites", source="a"),
@@ -18,7 +21,7 @@ def test_worked_example(spark):
         *[document(3, "Our motto", source="a")] * 3,
         document(4, None, source="c"),
     ]
-    result = remove_boilerplate(frame(spark, rows), min_sites=3).select("doc_id", "text", "n_lines", "n_removed")
+    result = remove_boilerplate(frame(spark, rows), min_sites=3, max_broadcast_lines=limit)
     expected = [
         (1, "first\n\nOur motto\n", 6, 2),
         (2, "Our motto\n\n menu\nOn two sites", 4, 0),
@@ -27,7 +30,7 @@ def test_worked_example(spark):
         *[(3, "Our motto", 1, 0)] * 3,
         (4, None, 0, 0),
     ]
-    assert_same_rows(result, expected)
+    assert_same_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
 
 def test_exact_counts_decide_where_sketches_err(spark):
@@ -43,10 +46,10 @@ def test_exact_counts_decide_where_sketches_err(spark):
     assert (far.line, far.is_exact) == (4000, False)
 
 
-def test_a_text_may_lose_very_many_lines(spark):
+@both_ways
+def test_a_text_may_lose_very_many_lines(spark, limit):
     shared = [f"shared {n}" for n in range(50_000)]
     rows = [document(1, "\n".join(shared), source="a"), document(2, "\nown\n".join(shared), source="b")]
-    result = remove_boilerplate(frame(spark, rows), min_sites=2).select("doc_id", "text")
+    result = remove_boilerplate(frame(spark, rows), min_sites=2, max_broadcast_lines=limit).select("doc_id", "text")
     assert sorted(result.collect()) == [(1, ""), (2, "\n".join(["own"] * 49_999))]
-    # Spark copies the expression into a filter, where the text must still be split only once.
     assert result.where("text <> ''").count() == 1
