@@ -2,7 +2,7 @@
 
 A licence may fill a document or be one sentence in it, so the whole text and each paragraph, line
 and sentence are compared with the templates. Two exact tests come before a comparison. A passage
-must hold a cue word, without which no template can be reached; and since Dice is at most
+must hold a cue bigram, without which no template can be reached; and since Dice is at most
 ``2 * min(a, b) / (a + b)`` for sets of sizes ``a`` and ``b``, only templates of a similar size remain.
 """
 
@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.llm.columns import constant, text_of
+from scholarspark.llm.columns import constant, let, text_of
 from scholarspark.llm.license_templates import TEMPLATES
 
 # What ends a paragraph (a line with at most comment marks), a line, and a sentence across or within lines.
@@ -37,20 +37,21 @@ def scan_licenses(
     ``templates`` pairs a licence with one of its wordings. A passage counts for its closest
     template, if that reaches ``min_dice``. ``matches`` has one ``license, dice, passage`` per
     licence, closest first; ties go to the licence, then the passage, that sorts first. A text
-    that is null, empty or without a match gets no matches and two nulls. Every row is kept,
-    repeats too, and columns with the three names are replaced. An empty table stays empty.
+    that is null, empty or without a match gets no matches and two nulls, and a very long one is
+    scanned to its end in linear time. Every row is kept, repeats too, and columns with the three
+    names are replaced. An empty table stays empty.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     bigram_sets = _template_bigrams(docs.sparkSession, templates)
-    cues = sorted({word for _, bigrams in bigram_sets for word in cue_words(bigrams, min_dice)})
+    cues = {cue for _, bigrams in bigram_sets for cue in cue_bigrams(bigrams, min_dice)}
     known = constant(
-        [{"license": name, "bigrams": sorted(map(" ".join, bigrams))} for name, bigrams in bigram_sets],
+        [{"license": name, "bigrams": sorted(bigrams)} for name, bigrams in bigram_sets],
         "array<struct<license: string, bigrams: array<string>>>",
     )
 
     def has_cue(text: Column) -> Column:
-        return F.exists(normalised_words(text), lambda word: word.isin(cues))
+        return let(normalised_words(text), lambda words: _holds_any(words, cues))
 
     text = text_of(text_col)
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in PASSAGE_BREAKS)))
@@ -67,33 +68,35 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]++"), 0)
 
 
-def cue_words(bigrams: set[tuple[str, str]], min_dice: float) -> list[str]:
-    """A template's longest words, so many that its bigrams without any of them are too few for a match."""
+def cue_bigrams(bigrams: set[str], min_dice: float) -> list[str]:
+    """A template's longest and so rarest bigrams, so many that the others are too few for a match."""
     needed = math.ceil(len(bigrams) * min_dice / (2 - min_dice) - SLACK)
-    cues = []
-    while bigrams and len(bigrams) >= needed:
-        cues.append(max((word for bigram in bigrams for word in bigram), key=lambda word: (len(word), word)))
-        bigrams = {bigram for bigram in bigrams if cues[-1] not in bigram}
-    return cues
+    return sorted(bigrams, key=lambda bigram: (-len(bigram), bigram))[: len(bigrams) - needed + 1]
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[tuple[str, set]]:
     """Normalise the templates with the very expression that normalises the documents."""
     wordings = constant([wording for _, wording in templates], "array<string>")
     (word_lists,) = spark.range(1, numPartitions=1).select(F.transform(wordings, normalised_words)).first()
-    return [(name, set(pairwise(words))) for (name, _), words in zip(templates, word_lists, strict=True) if words[1:]]
+    bigram_sets = (set(map(" ".join, pairwise(words))) for words in word_lists)
+    return [(name, bigrams) for (name, _), bigrams in zip(templates, bigram_sets, strict=True) if bigrams]
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)``, evaluating ``value`` once however often it is used inside lambda functions."""
-    return F.transform(F.array(value), use)[0]
+def _holds_any(words: Column, bigrams: set[str]) -> Column:
+    """Whether the words hold one of the bigrams. A bigram is put together only if its first word fits."""
+    first_words = sorted({bigram.split()[0] for bigram in bigrams})
+
+    def begins_one(word: Column, at: Column) -> Column:
+        return word.isin(first_words) & F.concat_ws(" ", word, F.get(words, at + 1)).isin(sorted(bigrams))
+
+    return F.size(F.filter(words, begins_one)) > 0
 
 
 def _with_bigrams(passage: Column) -> Column:
     def bigrams(words: Column) -> Column:
         return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat_ws(" ", F.get(words, at), word))
 
-    return F.struct(passage.alias("text"), F.array_distinct(_once(normalised_words(passage), bigrams)).alias("bigrams"))
+    return F.struct(passage.alias("text"), F.array_distinct(let(normalised_words(passage), bigrams)).alias("bigrams"))
 
 
 def _closest(passage: Column, templates: Column, min_dice: float) -> Column:
