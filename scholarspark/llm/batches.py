@@ -6,6 +6,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand over 2 MB at a time, unless the session has chosen a size of its own.
+
+    The default is tens of megabytes, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
 
 
 def balanced_slices(sizes: np.ndarray, limit: int) -> list[slice]:

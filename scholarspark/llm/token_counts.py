@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import product, repeat
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +23,24 @@ from scholarspark.llm import batches
 from scholarspark.llm.columns import text_of
 
 BATCH_BYTES = 4 << 20
-BYTES_PER_CALL = 16 << 10
+BYTES_PER_CALL = 2 << 10
 
 # A task remembers the lengths of this many segments, each of at most this many bytes.
 REMEMBERED_SEGMENTS = 600_000
 REMEMBERED_BYTES = 32
 
 # The characters before which a text might be cut, from the boldest choice to the most careful.
-SEPARATOR_CHOICES = (b" \t\n\r", b" ", b"")
+SEPARATOR_CHOICES = (b" \t\n\r.,;:!?)", b" \t\n\r", b" ", b"")
 
 # Every three of these in a row make a text on which a choice of separators is tried.
-PROBE_PARTS = ["a", "The", "'s", "7", ".", ");", "é", "中", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\u3000", "▁"]
+PROBE_PARTS = ["The", "'s", ";:", "!?", "  ", "\r\n", *"a7.,)é中 \n\t\xa0\u3000▁"]
 
 
 @dataclass(frozen=True)
 class TokenCounter:
     """A tokenizer file's content, which travels with the tasks, and where its texts are safe to cut.
 
-    A cut lies before one of the ``separators``, and only if no white space comes before that.
+    A cut lies before one of the ``separators``; ``safe_cuts`` says where exactly.
     """
 
     content: bytes
@@ -76,8 +77,9 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, *, text_col: str = "tex
     """Add each text's UTF-8 ``n_bytes`` and its ``n_tokens``, as the library counts the uncut text.
 
     A special token's string inside a text is treated as the library treats it by default. A null
-    or empty text has 0 of both. Every row is kept, repeats too, and columns with the two names
-    are replaced. An empty table stays empty.
+    or empty text has 0 of both. A very long text is counted in full; a stretch of it without a safe
+    boundary is encoded in one piece. Every row is kept, repeats too, and columns with the two
+    names are replaced. An empty table stays empty.
     """
 
     @F.arrow_udf("long")
@@ -88,6 +90,7 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, *, text_col: str = "tex
         for texts in batches.by_bytes(text_batches, BATCH_BYTES):
             yield pa.array(counting.count(texts))
 
+    batches.limit_batch_bytes(docs.sparkSession)
     text = text_of(text_col)
     return docs.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": token_count(text)})
 
@@ -129,12 +132,13 @@ SPACE_ENDINGS = _space_endings()
 
 
 def safe_cuts(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> np.ndarray:
-    """Mark each separator that follows something other than white space and is not its text's last byte."""
-    cut_before = np.zeros(len(data), bool)
-    for separator in separators:
-        cut_before |= data == separator
-    cut_before[:2] = False
-    cut_before[offsets[offsets > 0] - 1] = False
-    at = np.flatnonzero(cut_before)
-    cut_before[at] = ~SPACE_ENDINGS[data[at - 2], data[at - 1]]
-    return cut_before
+    """Mark the separators that end a word: white space after anything else, and punctuation after a letter.
+
+    A text's last byte is never marked, so a space is never left as a segment of its own.
+    """
+    is_separator = batches.is_any_of(data, separators).copy()
+    is_separator[:2] = is_separator[offsets[offsets > 0] - 1] = False
+    at = np.flatnonzero(is_separator)
+    after_letter = batches.is_any_of(data[at - 1], ascii_letters.encode())
+    is_separator[at] = np.where(data[at] <= ord(" "), ~SPACE_ENDINGS[data[at - 2], data[at - 1]], after_letter)
+    return is_separator

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.llm import queries
 from scholarspark.llm.__main__ import main
+from scholarspark.llm.batches import limit_batch_bytes
 from scholarspark.llm.language_id import identify_languages, train_language_model
 from scholarspark.llm.license_scan import scan_licenses
 from scholarspark.llm.line_dedup import remove_boilerplate
@@ -74,3 +75,13 @@ def test_plan(spark, small_dir, report, absent):
 def test_a_report_runs_from_the_command_line(spark, small_dir, tmp_path):
     main(["document_shards", small_dir, str(tmp_path / "manifest")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "manifest")), queries.document_shards(spark, small_dir))
+
+
+def test_a_batch_size_that_the_session_chose_is_respected(spark, configure):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: "9m"})
+    limit_batch_bytes(spark)
+    assert spark.conf.get(setting) == "9m"
+    spark.conf.unset(setting)
+    limit_batch_bytes(spark)
+    assert spark.conf.get(setting) == "2m"
