@@ -7,11 +7,11 @@ carries the relationship and attributes of the first. Equal links collapse into
 """
 
 import operator
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,10 +186,10 @@ def edges_meeting(records: DataFrame, spec: GraphSpec, condition: Column | str)
     with such a relationship are then paired, though with all their records, as each adds to the
     multiplicity. Any other condition has to wait for the finished edges.
     """
+    if _may_use(condition, {*spec.edge_key, *_COUNTS} - {"relationship"}):
+        return build_graph(records, spec).edges.where(condition)
     in_scope = records if spec.field is None else in_field(records, spec.field)
     labelled = explode_lists(in_scope, spec.relationship).withColumnRenamed(spec.relationship, "relationship")
-    if not _resolves(condition, labelled.select("relationship")):
-        return build_graph(records, spec).edges.where(condition)
     wanted = labelled.where(condition)
     sources = paper_elements(wanted, spec.node, "relationship", *spec.attributes)
     occurrences = paper_elements(split_join(in_scope, wanted.select("id"), "id", "left_semi"), *spec.columns)
@@ -197,13 +197,9 @@ def edges_meeting(records: DataFrame, spec: GraphSpec, condition: Column | str)
     return links.groupBy(*spec.edge_key).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _resolves(condition: Column | str, rows: DataFrame) -> bool:
-    """Whether a condition names only columns of ``rows``."""
-    try:
-        rows.select(F.expr(condition) if isinstance(condition, str) else condition)
-    except AnalysisException:
-        return False
-    return True
+def _may_use(condition: Column | str, columns: set[str]) -> bool:
+    """Whether a condition's text holds a star or any of these names, be it only inside a string."""
+    return not {"*", *columns}.isdisjoint(re.findall(r"\w+|\*", str(condition).lower()))
 
 
 def count_edges(edges: DataFrame) -> DataFrame:

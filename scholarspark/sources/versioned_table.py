@@ -44,9 +44,9 @@ class VersionedTable:
         parts = self._live_parts()
         return parts[-1].version if parts else None
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may hold several rows per key."""
-        self._write(rows, self._next_version(), "full", partition_by)
+        self._write(rows, self._next_version(), "full")
 
     def upsert(self, rows: DataFrame, delete: Column | None = None, version: int | None = None) -> None:
         """Let each row replace all stored rows with its key, or remove them where ``delete`` holds.
@@ -97,11 +97,11 @@ class VersionedTable:
         version = self.version
         return 0 if version is None else version + 1
 
-    def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = self._folder.child(f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}")
-        # Parquet files record neither the types of partition columns nor an empty partitioned table.
+        # With the schema at hand, a read need not start a job for each part to look it up.
         folder.write_note("schema.json", rows.schema.json())
-        marking_writer(rows).partitionBy(*partition_by).parquet(f"{folder.path}/rows")
+        marking_writer(rows).parquet(f"{folder.path}/rows")
 
     def _read(self, part: _Part) -> DataFrame:
         schema = StructType.fromJson(json.loads(Folder(self._spark, part.path).read_note("schema.json")))
