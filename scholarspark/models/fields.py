@@ -20,8 +20,8 @@ PRIOR_PAPERS = 2
 
 # Every count of a clue with a field is smoothed: it is lowered by this many papers (absolute
 # discounting) and by this many standard deviations of what chance would give.
-DISCOUNT = 0.5
-DEVIATIONS = 2
+DISCOUNT = 0.75
+DEVIATIONS = 3
 
 # Evidence is weighed by a field's usual share to this power, since a broad field is the safer guess.
 BREADTH_PREFERENCE = 0.25
