@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.functions.sampling import uniform_hash
-from scholarspark.llm.batches import by_bytes
+from scholarspark.llm.batches import by_bytes, limit_batch_bytes
 from scholarspark.llm.byte_cnn import ByteCNN, Design
 from scholarspark.llm.columns import column, constant, text_of, with_fields
 
@@ -86,6 +86,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
     the model has no language. A tie goes to the language that sorts first. Every row is kept,
     repeats too, and columns with the two names are replaced. An empty table stays empty.
     """
+    limit_batch_bytes(docs.sparkSession)
     return with_fields(docs, model.prediction(text_of(text_col)).dropFields("has_letter"))
 
 
@@ -96,6 +97,7 @@ def keep_identified(
 
     Texts without a letter always go. A model that has no language rejects nothing else.
     """
+    limit_batch_bytes(docs.sparkSession)
     prediction = model.prediction(text_of(text_col))
     return docs.where(prediction["has_letter"] & (prediction["score"] >= (min_score if model.languages else 0)))
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.llm.batches import by_bytes
+from scholarspark.llm.batches import by_bytes, limit_batch_bytes
 from scholarspark.llm.columns import text_of, with_fields
 from scholarspark.llm.text_measures import TextBatch
 
@@ -91,6 +91,7 @@ def judge_quality(
                 [*measures, passed == len(ordered), names.take(passed)], [*report, "kept", "rejected_by"]
             )
 
+    limit_batch_bytes(docs.sparkSession)
     return with_fields(docs, verdict(text_of(text_col)))
 
 

@@ -23,7 +23,7 @@ from scholarspark.llm.prefix_table import MergeVocabulary, PrefixTableEncoder
 # The character that stands for a space in pieces.
 SPACE_MARK = "▁"
 
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 3 << 20
 
 
 class PieceModel:
@@ -105,6 +105,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, *, text_col: str = "text",
             fields = {"ids": ids, "decoded": model.decode(ids)} if decode else {"ids": ids}
             yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    batches.limit_batch_bytes(docs.sparkSession)
     return with_fields(docs, encode_pieces(text_of(text_col)))
 
 
@@ -121,6 +122,7 @@ def decode_ids(rows: DataFrame, model: PieceModel, *, ids_col: str = "ids") -> D
             for part in batches.balanced_slices(4 * id_lists.value_lengths().to_numpy().astype(np.int64), BATCH_BYTES):
                 yield model.decode(id_lists[part])
 
+    batches.limit_batch_bytes(rows.sparkSession)
     ids = F.coalesce(F.array_compact(column(ids_col).cast("array<int>")), F.array())
     return rows.withColumn("decoded", decode_pieces(ids))
 
