@@ -69,13 +69,16 @@ def converged_pagerank(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank converges only for 0 <= damping < 1 and a positive tolerance")
     least = 1 - damping
-    arrivals = [snapshot(_all_at(vertices, least))]
-    with sender(_with_shares(edges.withColumn("weight", F.lit(1)), damping)) as send:
-        while arrivals[-1].count:
-            moving = arrivals[-1].rows
-            for _ in range(STRIDE):
-                moving = _summed(_passed_on(send, moving))
-            arrivals.append(snapshot(moving.where(F.col("pagerank") > tolerance * least)))
+    shares = _with_shares(edges.withColumn("weight", F.lit(1)), damping)
+    with sender(shares) as send:
+        arrivals = [snapshot(_all_at(vertices, least))]
+        arrivals.append(snapshot(_after_a_stride(send, arrivals[0].rows)))
+        # Rank started everywhere, so a vertex that has just received none will never receive any again.
+        in_use = split_join(shares, arrivals[1].rows.selectExpr("vertex AS src"), "src", "left_semi")
+        with sender(materialize(in_use)) as send_on:
+            while arrivals[-1].count:
+                moving = _after_a_stride(send_on, arrivals[-1].rows)
+                arrivals.append(snapshot(moving.where(F.col("pagerank") > tolerance * least)))
         stored = materialize(_summed(read_snapshots(arrivals)))
         return repeat(lambda ranks: _summed(stored.union(_passed_on(send, ranks))), stored, STRIDE - 1, STRIDE)
 
@@ -95,5 +98,11 @@ def _passed_on(send: Step, ranks: DataFrame) -> DataFrame:
     return send(ranks).selectExpr("dst AS vertex", "pagerank * share AS pagerank")
 
 
+def _after_a_stride(send: Step, amounts: DataFrame) -> DataFrame:
+    for _ in range(STRIDE):
+        amounts = _summed(_passed_on(send, amounts))
+    return amounts
+
+
 def _summed(amounts: DataFrame) -> DataFrame:
     return amounts.groupBy("vertex").agg(F.sum("pagerank").alias("pagerank"))

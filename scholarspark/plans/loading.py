@@ -8,7 +8,7 @@ from scholarspark.jobs import audits
 from scholarspark.jobs.paper_table import publish_papers
 from scholarspark.sources.json_shapes import schema_census
 from scholarspark.sources.outputs import OutputRun, SaveMode, output_folder
-from scholarspark.sources.paper_table import PAPER_TABLE, read_papers
+from scholarspark.sources.paper_table import PAPER_TABLE, holds_own_papers, read_papers
 from scholarspark.sources.schemas import CATALOG, HARVEST, SOURCES
 from scholarspark.sources.tables import read_delivery, read_sources
 
@@ -49,10 +49,12 @@ def incomplete_record_quarantine(
 def build_paper_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the cleaned records of both sources as ``<output_dir>/papers``, by year, and read them back.
 
-    A rerun replaces the table. ``output_dir`` can then serve as the data folder of any report on cleaned records.
+    A rerun replaces the table, but nothing else of that name. ``output_dir`` can then serve as the
+    data folder of any report on cleaned records.
     """
     folder = output_folder(spark, output_dir)
-    publish_papers(spark, data_dir, OutputRun(spark, folder, [PAPER_TABLE], "overwrite"))
+    mode = "overwrite" if holds_own_papers(spark, folder) else "error"
+    publish_papers(spark, data_dir, OutputRun(spark, folder, [PAPER_TABLE], mode))
     return read_papers(spark, folder)
 
 

@@ -6,7 +6,7 @@ It holds each distinct record once, so reports that read it neither clean nor lo
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.sources.folders import Folder
-from scholarspark.sources.outputs import STAMP_NOTE
+from scholarspark.sources.outputs import RUN_NOTE, STAMP_NOTE
 from scholarspark.sources.schemas import PAPER_SCHEMA, SOURCES
 
 PAPER_TABLE = "papers"
@@ -20,6 +20,13 @@ def read_papers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAPER_SCHEMA).parquet(table.path).select(*PAPER_SCHEMA.names)
 
 
+def holds_own_papers(spark: SparkSession, folder: str) -> bool:
+    """Whether ``<folder>/papers`` is the work of an earlier run, finished or not, and so safe to replace."""
+    root = Folder(spark, folder)
+    entries = root.child(PAPER_TABLE).names()
+    return root.child(RUN_NOTE).exists() and all(name.startswith(("year=", "_", ".")) for name in entries)
+
+
 def holds_only_papers(spark: SparkSession, folder: str) -> bool:
     """Whether the folder has a paper table, and no raw tables that might be newer."""
     root = Folder(spark, folder)

@@ -29,6 +29,12 @@ STAR = [("j", leaf) for leaf in "klm"]
 COUPLE = [("n", "o")]
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(configure):
+    """Three partitions spread the rows as well as eight, and the many steps here are quicker."""
+    configure({"spark.sql.shuffle.partitions": "3"})
+
+
 def symmetric(pairs) -> list[tuple]:
     return [edge for a, b in pairs for edge in ((a, b), (b, a))]
 

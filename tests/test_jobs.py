@@ -128,6 +128,13 @@ def test_the_paper_table_is_partitioned_and_safe_to_rerun(spark, tiny_dir, tmp_p
     assert spark.read.parquet(str(tmp_path / "papers")).count() == len(first)
 
 
+def test_a_foreign_folder_is_not_taken_for_the_paper_table(spark, tiny_dir, tmp_path):
+    write_lines(tmp_path / "papers" / "draft.txt", ["keep me"])
+    with pytest.raises(FileExistsError):
+        loading.build_paper_table(spark, tiny_dir, str(tmp_path))
+    assert (tmp_path / "papers" / "draft.txt").exists()
+
+
 def test_all_reports_follow_from_the_saved_table_alone(spark, odd_dir, tmp_path):
     result = counts.corpus_to_reports_run(spark, odd_dir, str(tmp_path / "first")).collect()
     saved, definitions = sorted((tmp_path / "first/reports").iterdir()), read_definitions(SQL_FOLDER)
