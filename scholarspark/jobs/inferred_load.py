@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from scholarspark.jobs.ingest import save_sorted_lines
 from scholarspark.sources.json_lines import read_lines, sort_lines
-from scholarspark.sources.json_shapes import UNREADABLE, count_shapes
+from scholarspark.sources.json_shapes import value_kinds
 from scholarspark.sources.outputs import OutputRun, SaveMode
 
 # More paths than this mean that keys are used as data, which no table of columns can hold.
@@ -31,8 +31,7 @@ def infer_schema(lines: DataFrame) -> T.StructType:
     Only the last value of a repeated key counts. Integers widen to doubles. A field with any other
     conflict, or with only nulls or empty objects, is a string that keeps its values as JSON text.
     """
-    shapes = count_shapes(lines, last_key_wins=True).where(F.col("kind") != UNREADABLE)
-    found = shapes.groupBy("steps").agg(F.collect_set("kind")).limit(MAX_PATHS + 1).collect()
+    found = value_kinds(lines).limit(MAX_PATHS + 1).collect()
     if len(found) > MAX_PATHS:
         raise ValueError(f"The lines have more than {MAX_PATHS} paths; the schema census shows where they multiply")
     kinds: dict[Steps, set[str]] = defaultdict(set)

@@ -5,11 +5,10 @@ per path are shuffled. A pass opens several levels, and further passes follow fo
 that are nested more deeply.
 
 The parser hands over every value as text, in which the string ``"1"`` and the number ``1`` look
-alike. All strings and keys are therefore given a leading ``s`` beforehand.
+alike. Every string is therefore reduced to ``s`` beforehand, which also makes most elements of
+an array equal, and keys gain a leading ``s`` in the same step.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +19,9 @@ LEVELS_PER_PASS = 3
 
 UNREADABLE = "unreadable"
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_SHAPES = "array<struct<steps: array<string>, kind: string>>"
+# A JSON string. Its content is captured only if it is a key.
+_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING_LITERAL = rf'"(?:({_CONTENT})(?="\s*+:)|{_CONTENT})"'
 
 
 def schema_census(lines: DataFrame) -> DataFrame:
@@ -30,71 +30,76 @@ def schema_census(lines: DataFrame) -> DataFrame:
     Paths look like ``authors[].name``. Every value of a repeated key counts. Lines that are not a
     JSON object count as ``unreadable`` under the empty path, and blank ones are skipped.
     """
+    counted = _count_shapes(lines, for_columns=False)
+    return counted.select(F.substr("path", F.lit(2)).alias("path"), F.col("kind").alias("json_type"), "n_lines")
 
-    def describe(shape: Column) -> Column:
-        kind = shape["kind"]
-        json_type = F.when(kind == "integer", "number").when(kind == "empty object", "object").otherwise(kind)
-        path = F.substr(F.array_join(shape["steps"], ""), F.lit(2))
-        return F.struct(path.alias("path"), json_type.alias("json_type"))
 
-    return count_shapes(lines, describe)
+def value_kinds(lines: DataFrame) -> DataFrame:
+    """``steps, kinds``: what a column for each path of the readable lines would have to hold.
 
+    A step is ``[]``, or a dot and a key. The kinds are the JSON types, and the narrower ``integer``
+    (within 64 bits) and ``empty object``. Only the last value of a repeated key counts.
+    """
 
-def count_shapes(
-    lines: DataFrame, describe: Callable[[Column], Column] = lambda shape: shape, last_key_wins: bool = False
-) -> DataFrame:
-    """``steps, kind, n_lines``, or the ``n_lines`` for each struct that ``describe`` makes of the first two.
+    def decoded(step: Column) -> Column:
+        key = F.unhex(F.substr(step, F.lit(2))).cast("string")
+        return F.when(step == "[]", step).otherwise(F.concat(F.lit("."), key))
 
-    A step is ``[]`` or a dot and a key. The kinds are the JSON types, and the narrower ``integer``
-    (within 64 bits) and ``empty object``.
-    """
-    no_steps = F.array().cast("array<string>").alias("steps")
+    steps = F.transform(F.regexp_extract_all("path", F.lit(r"\[\]|\.[0-9A-F]*"), 0), decoded)
+    readable = _count_shapes(lines, for_columns=True).where(F.col("kind") != UNREADABLE)
+    return readable.groupBy(steps.alias("steps")).agg(F.collect_set("kind").alias("kinds"))
+
+
+def _count_shapes(lines: DataFrame, for_columns: bool) -> DataFrame:
+    """``kind, path, n_lines``. Paths ``for_columns`` spell keys in hexadecimal, so that none looks like two steps."""
     marked = F.when(is_json_object(), F.regexp_replace("json_text", _STRING_LITERAL, '"s$1"'))
-    roots = lines.where(~is_blank()).select(F.ltrim(marked, F.lit(" \t\r\n")).alias("text"))
-    failure = F.array(F.struct(no_steps, F.lit(UNREADABLE).alias("kind")))
+    roots = lines.where(~is_blank()).select(F.lit("").alias("path"), F.ltrim(marked, F.lit(" \t\r\n")).alias("text"))
     walks = roots.select(
-        F.filter(failure, lambda _: F.isnull("text")).alias("found"),
-        F.filter(F.array(F.struct(no_steps, "text")), lambda _: F.isnotnull("text")).alias("pending"),
+        F.array_compact(F.array(F.when(F.isnull("text"), f"{UNREADABLE}:"))).alias("found"),
+        F.array_compact(F.array(F.when(F.isnotnull("text"), F.struct("path", "text")))).alias("pending"),
+        F.lit(1).alias("n_lines"),
     )
     passes = []
     while not passes or passes[-1].figures["unfinished"]:
         for _ in range(LEVELS_PER_PASS):
-            walks = _open_level(walks, last_key_wins)
+            walks = _open_level(walks, for_columns)
         is_finished = F.size("pending") == 0
         outcomes = walks.select(
-            F.explode_outer(F.when(is_finished, F.array_distinct(F.transform("found", describe)))).alias("shape"),
+            F.explode_outer(F.when(is_finished, F.array_distinct("found"))).alias("shape"),
             F.when(~is_finished, F.struct("found", "pending")).alias("walk"),
-            "n_lines" if passes else F.lit(1).alias("n_lines"),
+            "n_lines",
         )
         totals = outcomes.groupBy("shape", "walk").agg(F.sum("n_lines").alias("n_lines"))
         passes.append(snapshot(totals, unfinished=F.count("walk")))
         walks = passes[-1].rows.where(F.isnotnull("walk")).select("walk.*", "n_lines")
-    counted = read_snapshots(passes).where(F.isnotnull("shape"))
-    return counted.groupBy("shape").agg(F.sum("n_lines").alias("n_lines")).select("shape.*", "n_lines")
+    parts = F.split("shape", ":", 2)
+    shapes = read_snapshots(passes).where(F.isnotnull("shape"))
+    return shapes.groupBy(parts[0].alias("kind"), parts[1].alias("path")).agg(F.sum("n_lines").alias("n_lines"))
 
 
-def _open_level(walks: DataFrame, last_key_wins: bool) -> DataFrame:
-    """Add the values inside the ``pending`` objects and arrays to what is ``found``; the nested ones are pending."""
-    values = F.flatten(F.transform("pending", lambda container: _values_in(container, last_key_wins)))
-    shapes = F.transform("values", lambda value: F.struct(value["steps"], _kind(value["text"]))).cast(_SHAPES)
-    nested = F.filter("values", lambda value: F.left(value["text"], F.lit(1)).isin("{", "["))
+def _open_level(walks: DataFrame, for_columns: bool) -> DataFrame:
+    """Add ``kind:path`` for each value inside the ``pending`` objects and arrays to what is ``found``."""
+    values = F.flatten(F.transform("pending", lambda container: _values_in(container, for_columns)))
+    shapes = F.transform("values", lambda value: F.concat_ws(":", _kind(value["text"], for_columns), value["path"]))
+    nested = F.filter("values", lambda value: value["text"].startswith("{") | value["text"].startswith("["))
     opened = walks.withColumn("values", values)
     return opened.withColumns({"found": F.concat("found", shapes), "pending": nested}).drop("values")
 
 
-def _values_in(container: Column, last_key_wins: bool) -> Column:
-    def value(step: Column, text: Column) -> Column:
-        return F.struct(F.array_append(container["steps"], step).alias("steps"), text.alias("text"))
+def _values_in(container: Column, for_columns: bool) -> Column:
+    def value(text: Column, *step: Column) -> Column:
+        return F.struct(F.concat(container["path"], *step).alias("path"), text.alias("text"))
 
-    def members(entries: Column) -> Column:
-        return F.transform(entries, lambda entry: value(F.overlay(entry["key"], F.lit("."), 1), entry["value"]))
+    def member(entry: Column) -> Column:
+        key = F.substr(entry["key"], F.lit(2))
+        return value(entry["value"], F.lit("."), F.hex(key) if for_columns else key)
 
     text = container["text"]
     entries = F.map_entries(F.from_json(text, "map<string, string>"))
-    if last_key_wins:
+    if for_columns:
         entries = F.transform(F.array(entries), _last_of_each_key)[0]
-    elements = F.transform(F.from_json(text, "array<string>"), lambda element: value(F.lit("[]"), element))
-    return F.when(text.startswith("{"), members(entries)).otherwise(elements)
+    elements = F.transform(F.array_distinct(F.from_json(text, "array<string>")), lambda each: value(each, F.lit("[]")))
+    return F.when(text.startswith("{"), F.transform(entries, member)).otherwise(elements)
 
 
 def _last_of_each_key(entries: Column) -> Column:
@@ -103,14 +108,15 @@ def _last_of_each_key(entries: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
 
-def _kind(text: Column) -> Column:
+def _kind(text: Column, for_columns: bool) -> Column:
+    narrow = F.lit(for_columns)
     return (
-        F.when(text.isNull(), "null")
-        .when(text.startswith("s"), "string")
-        .when(text == "{}", "empty object")
+        F.when(text.startswith("s"), "string")
+        .when(text.isNull(), "null")
+        .when(narrow & (text == "{}"), "empty object")
         .when(text.startswith("{"), "object")
         .when(text.startswith("["), "array")
         .when(text.isin("true", "false"), "boolean")
-        .when(text.try_cast("long").isNotNull(), "integer")
+        .when(narrow & text.try_cast("long").isNotNull(), "integer")
         .otherwise("number")
     )
