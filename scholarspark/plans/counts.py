@@ -116,14 +116,22 @@ def corpus_to_reports_run(
     All of them are returned as one table, in which the columns that a report lacks are null.
     """
     general = [
-        *(papers_by_field, papers_by_year, papers_by_year_field, papers_by_author_field),
-        *(papers_by_venue, papers_by_language, citation_histogram_by_field),
-        *(author_ranking, citation_ranking, keyword_ranking),
-        *(page_span_histogram, mean_span_by_language, mean_span_by_field),
+        papers_by_field,
+        papers_by_year,
+        papers_by_year_field,
+        papers_by_author_field,
+        papers_by_venue,
+        papers_by_language,
+        citation_histogram_by_field,
+        author_ranking,
+        citation_ranking,
+        keyword_ranking,
+        page_span_histogram,
+        mean_span_by_language,
+        mean_span_by_field,
     ]
     reports = {report.__name__: report for report in general}
     reports |= {report.__name__: partial(report, field=field) for report in (papers_in_field, field_timeline)}
-    return publish_reports(spark, data_dir, output_folder(spark, output_dir), reports, mode, settings=field).select(
-        *("report", "fos", "year", "id", "title", "author", "keyword", "venue", "lang", "n_citation", "page_span"),
-        *("n_papers", "n_rows", "rank", "avg_span", "avg_span_rows"),
-    )
+    saved = publish_reports(spark, data_dir, output_folder(spark, output_dir), reports, mode, settings=field)
+    keys = ("fos", "year", "id", "title", "author", "keyword", "venue", "lang", "n_citation", "page_span")
+    return saved.select("report", *keys, "n_papers", "n_rows", "rank", "avg_span", "avg_span_rows")
