@@ -3,12 +3,17 @@
 An Arrow function regroups its texts into batches of equal bytes and cuts them at boundaries that
 no token can span. The library encodes the segments in bulk, and only their lengths are kept. So
 no encoding of a long text is ever held, and a segment that recurs, as most words do, is encoded once.
+
+Text without spaces, such as Chinese or encoded data, leaves long segments. These are cut again,
+where a run of letters or of digits ends.
 """
 
 import os
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import product, repeat
+from itertools import pairwise, product, repeat
 from pathlib import Path
 from string import ascii_letters
 
@@ -25,6 +30,12 @@ from scholarspark.llm.columns import text_of
 BATCH_BYTES = 4 << 20
 BYTES_PER_CALL = 2 << 10
 
+# A longer segment is encoded in parts of about this many characters; the libraries need hundreds of bytes for each.
+PART_CHARS = 4 << 10
+
+# The last character of a run of letters or of digits.
+RUN_END = re.compile(r"[^\W\d](?=[\W\d])|\d(?=\D)")
+
 # A task remembers the lengths of this many segments, each of at most this many bytes.
 REMEMBERED_SEGMENTS = 600_000
 REMEMBERED_BYTES = 32
@@ -33,34 +44,61 @@ REMEMBERED_BYTES = 32
 SEPARATOR_CHOICES = (b" \t\n\r.,;:!?)", b" \t\n\r", b" ", b"")
 
 # Every three of these in a row make a text on which a choice of separators is tried.
-PROBE_PARTS = ["The", "'s", ";:", "!?", "  ", "\r\n", *"a7.,)é中 \n\t\xa0\u3000▁"]
+PROBE_PARTS = ["The", "'s", ";:", "!?", "  ", "\r\n", *"a7.,)+é中。 \n\t\xa0\u3000▁"]
 
 
 @dataclass(frozen=True)
 class TokenCounter:
     """A tokenizer file's content, which travels with the tasks, and where its texts are safe to cut.
 
-    A cut lies before one of the ``separators``; ``safe_cuts`` says where exactly.
+    A cut lies before one of the ``separators``; ``safe_cuts`` says where exactly. With ``cuts_runs``, a long
+    segment is also cut after a run of letters or digits, unless the two characters there are ``spanned`` by a token.
     """
 
     content: bytes
     is_sentencepiece: bool
     separators: bytes = b""
+    cuts_runs: bool = False
+    spanned: frozenset[str] = frozenset()
 
     @classmethod
     def from_file(cls, path: str) -> "TokenCounter":
-        """Read a ``.json`` or ``.model`` file, and choose the most separators that change no count of the probes."""
+        """Read a ``.json`` or ``.model`` file, and choose the most cuts that change no count of the probes."""
         suffix = Path(path).suffix
         if suffix not in (".json", ".model"):
             raise ValueError(f"{path} is neither a tokenizers file (.json) nor a SentencePiece file (.model)")
         uncut = cls(Path(path).read_bytes(), suffix == ".model")
         added = {} if uncut.is_sentencepiece else Tokenizer.from_buffer(uncut.content).get_added_tokens_decoder()
         with_added = [f"a {token.content} a" for token in added.values()]
-        probes = pa.array([*map("".join, product(PROBE_PARTS, repeat=3)), *with_added])
+        probes = [*map("".join, product(PROBE_PARTS, repeat=3)), *with_added]
         encoded_lengths = uncut.load_library()
-        expected = encoded_lengths(probes.to_pylist())
-        choices = (replace(uncut, separators=separators) for separators in SEPARATOR_CHOICES)
-        return next(each for each in choices if _Counting(each, encoded_lengths).count(probes).tolist() == expected)
+        expected = encoded_lengths(probes)
+
+        def counts_alike(counter: TokenCounter, part_chars: int = PART_CHARS) -> bool:
+            return _Counting(counter, encoded_lengths, part_chars).count(pa.array(probes)).tolist() == expected
+
+        by_words = next(filter(counts_alike, (replace(uncut, separators=each) for each in SEPARATOR_CHOICES)))
+        spanned = {_around(token, end.end()).lower() for token in uncut.tokens() for end in RUN_END.finditer(token)}
+        by_runs = replace(by_words, cuts_runs=True, spanned=frozenset(spanned))
+        return by_runs if counts_alike(by_runs, part_chars=1) else by_words
+
+    def tokens(self) -> list[str]:
+        """The text of every token, special ones included."""
+        if self.is_sentencepiece:
+            processor = SentencePieceProcessor(model_proto=self.content)
+            return processor.id_to_piece(list(range(processor.get_piece_size())))
+        tokenizer = Tokenizer.from_buffer(self.content)
+        return [tokenizer.decode([token], skip_special_tokens=False) for token in tokenizer.get_vocab().values()]
+
+    def run_cuts(self, segment: str, part_chars: int) -> Iterator[int]:
+        """Safe positions in a segment, each the first that lies ``part_chars`` or more after the one before."""
+        earliest = part_chars
+        while self.cuts_runs and (end := RUN_END.search(segment, earliest - 1)):
+            at = end.end()
+            is_safe = _differ_in_kind(pair := _around(segment, at)) and pair.lower() not in self.spanned
+            if is_safe:
+                yield at
+            earliest = at + (part_chars if is_safe else 1)
 
     def load_library(self) -> Callable[[list[str]], list[int]]:
         """A function from texts to their numbers of tokens, with nothing added, cut off or padded."""
@@ -78,8 +116,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, *, text_col: str = "tex
 
     A special token's string inside a text is treated as the library treats it by default. A null
     or empty text has 0 of both. A very long text is counted in full; a stretch of it without a safe
-    boundary is encoded in one piece. Every row is kept, repeats too, and columns with the two
-    names are replaced. An empty table stays empty.
+    boundary, such as one run of letters, is encoded in one piece. Every row is kept, repeats too,
+    and columns with the two names are replaced. An empty table stays empty.
     """
 
     @F.arrow_udf("long")
@@ -98,8 +136,10 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, *, text_col: str = "tex
 class _Counting:
     """Counts batch after batch, remembering the lengths of short segments."""
 
-    def __init__(self, counter: TokenCounter, encoded_lengths: Callable[[list[str]], list[int]]):
-        self.counter, self.encoded_lengths = counter, encoded_lengths
+    def __init__(
+        self, counter: TokenCounter, encoded_lengths: Callable[[list[str]], list[int]], part_chars: int = PART_CHARS
+    ):
+        self.counter, self.encoded_lengths, self.part_chars = counter, encoded_lengths, part_chars
         self.known: dict[bytes, int] = {}
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -112,12 +152,35 @@ class _Counting:
 
         new = np.flatnonzero(lengths < 0)
         sizes = np.diff(batches.to_bytes(segments.dictionary)[1])[new]
-        for part in batches.balanced_slices(sizes, BYTES_PER_CALL):
-            lengths[new[part]] = self.encoded_lengths([segment[skip:].decode() for segment in distinct[new[part]]])
+        is_long = sizes > self.part_chars
+        short, long = new[~is_long], new[is_long]
+        for part in batches.balanced_slices(sizes[~is_long], BYTES_PER_CALL):
+            lengths[short[part]] = self.encoded_lengths([segment[skip:].decode() for segment in distinct[short[part]]])
+        lengths[long] = [self._count_in_parts(segment[skip:].decode()) for segment in distinct[long]]
         worth_keeping = new[sizes <= REMEMBERED_BYTES][: REMEMBERED_SEGMENTS - len(self.known)]
         self.known.update(zip(distinct[worth_keeping], lengths[worth_keeping].tolist(), strict=True))
         return batches.sums_between(lengths[segments.indices.to_numpy()], segment_offsets)
 
+    def _count_in_parts(self, segment: str) -> int:
+        """Each later part repeats the character before it, whose own count is then taken off.
+
+        That cancels whatever the library adds at the start of a text.
+        """
+        cuts = list(self.counter.run_cuts(segment, self.part_chars))
+        parts = (segment[start - 1 : stop] for start, stop in pairwise([1, *cuts, len(segment)]))
+        overlaps = self.encoded_lengths([segment[at - 1] for at in cuts])
+        return sum(self.encoded_lengths([part])[0] for part in parts) - sum(overlaps)
+
+
+def _around(text: str, at: int) -> str:
+    return text[at - 1 : at + 1]
+
+
+def _differ_in_kind(pair: str) -> bool:
+    """A letter or number, then another visible kind. Old Unicode tables decide, as every library knows these."""
+    before, after = (unicodedata.ucd_3_2_0.category(character)[0] for character in pair)
+    return before in "LN" and after in "LNPS" and before != after
+
 
 def _space_endings() -> np.ndarray:
     """For two bytes in a row: could they be the end of white space, or of SentencePiece's mark for it?"""

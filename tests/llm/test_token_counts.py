@@ -1,17 +1,21 @@
 """Counting cut texts gives what the libraries count for whole ones."""
 
+from base64 import b64encode
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers
 
 from scholarspark.llm import queries
 from scholarspark.llm.batches import balanced_slices
-from scholarspark.llm.token_counts import TokenCounter, count_tokens
+from scholarspark.llm.token_counts import PART_CHARS, TokenCounter, count_tokens
 from tests.llm.documents import AWKWARD_TEXTS, prose, read_folder, texts_frame
 
+TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+
 
 def library_counts(path, texts):
     texts = [text or "" for text in texts]
@@ -27,7 +31,7 @@ def test_report_matches_the_library(spark, any_dir, tokenizer_dir):
     assert queries.document_token_counts(spark, any_dir).collect() == expected
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize("name", TOKENIZERS)
 def test_cuts_are_safe(spark, tokenizer_dir, name):
     parts = [*" \t\n\r\x0b\x1c\x85\xa0  　▁.;'sé7中́", "  ", "the", "'ll", "<|endoftext|>"]
     rng = np.random.default_rng(6)
@@ -38,6 +42,26 @@ def test_cuts_are_safe(spark, tokenizer_dir, name):
     assert [count for (count,) in counted] == library_counts(tokenizer_dir / name, texts)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_long_texts_without_spaces_are_counted_in_small_parts(spark, tokenizer_dir, name):
+    rng = np.random.default_rng(7)
+    parts = [*"中文かな。、，İΣé́_²½٣7+/'’🙂", "42", "the", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "<s>", "<0x41>"]
+    texts = [b64encode(rng.bytes(100_000)).decode(), *("".join(rng.choice(parts, 20_000)) for _ in range(10))]
+    counter = TokenCounter.from_file(tokenizer_dir / name)
+    assert all(np.diff([0, *counter.run_cuts(text, PART_CHARS), len(text)]).max() < 2 * PART_CHARS for text in texts)
+    counted = count_tokens(texts_frame(spark, texts), counter).orderBy("doc_id").select("n_tokens").collect()
+    assert [count for (count,) in counted] == library_counts(tokenizer_dir / name, texts)
+
+
+def test_no_run_is_cut_where_a_token_or_the_normaliser_spans_its_end(tmp_path):
+    tokenizer = Tokenizer(models.BPE({"x": 0, "1": 1, "x1": 2, "a": 3, "7": 4}, [("x", "1")]))
+    tokenizer.save(str(tmp_path / "spanning.json"))
+    assert list(TokenCounter.from_file(tmp_path / "spanning.json").run_cuts("x1x1x1", 1)) == [2, 4]
+    tokenizer.normalizer = normalizers.Replace("aa7", "x")
+    tokenizer.save(str(tmp_path / "rewriting.json"))
+    assert not TokenCounter.from_file(tmp_path / "rewriting.json").cuts_runs
+
+
 def test_texts_stay_whole_if_tokens_span_spaces_and_nothing_is_truncated(spark, tmp_path):
     tokenizer = Tokenizer(models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")]))
     tokenizer.enable_truncation(2)
