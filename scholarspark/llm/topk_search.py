@@ -52,7 +52,7 @@ def top_k(
     Rows with a null id, vector or component take no part. A shorter vector is padded with zeros.
     A repeated candidate takes one rank per copy; a repeated query is asked once, and different
     queries with one id share one ranking. An empty table gives no rows. Components so large that
-    a score might not fit 64 bits raise an error.
+    a score or its bound might not fit 64 bits raise an error.
 
     A shard or block holds about ``block_values`` components, which bounds a task's memory and
     does not affect the result.
@@ -150,7 +150,8 @@ def _search_cell(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     query_ids = block["id"].to_numpy()
     ids, scores = np.zeros((len(block), k), np.int64), np.full((len(block), k), NO_SCORE)
     if len(block) and len(shard):
-        matrix = _exact_matrix(pa.concat_arrays(block["vector"].chunks + shard["vector"].chunks))
+        matrix = _padded_rows(pa.concat_arrays(block["vector"].chunks + shard["vector"].chunks))
+        matrix = matrix.astype(_exact_type(matrix[: len(block)], matrix[len(block) :]))
         queries, lists = matrix[: len(block)], SortedLists(shard["id"].to_numpy(), matrix[len(block) :])
         for start in range(0, len(block), QUERIES_PER_PASS):
             some = slice(start, start + QUERIES_PER_PASS)
@@ -159,13 +160,16 @@ def _search_cell(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": query_ids[np.nonzero(found)[0]], "vec_id": ids[found], "score": scores[found]})
 
 
-def _exact_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors as rows: doubles, which multiply fastest, unless a score could exceed their 53 exact bits."""
+def _padded_rows(vectors: pa.ListArray) -> np.ndarray:
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
     matrix[enumerate_runs(lengths)] = values
-    doubles = matrix.astype(np.float64)
-    largest_score = np.einsum("ij,ij->i", doubles, doubles).max()
-    if largest_score >= 0.999 * 2.0**63:
+    return matrix
+
+
+def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """Doubles, which multiply fastest, unless a score or a bound could exceed their 53 exact bits."""
+    largest_sum = (np.abs(queries, dtype=np.float64) @ np.abs(vectors, dtype=np.float64).max(axis=0)).max()
+    if largest_sum >= 0.999 * 2.0**63:
         raise OverflowError("The vectors are too long for 64-bit scores; quantize them with a smaller scale.")
-    return doubles if largest_score < 2.0**52 else matrix
+    return np.float64 if largest_sum < 2.0**52 else np.int64

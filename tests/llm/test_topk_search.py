@@ -57,6 +57,12 @@ def test_fewer_candidates_than_k_and_scores_beyond_doubles(spark):
     assert_same_rows(top_k(vectors, vectors, 5), brute_force(rows, rows, 5))
 
 
+def test_one_huge_candidate_is_scored_exactly_against_small_queries(spark):
+    rows = [(0, [3, 5]), (1, [-2, 1]), (2, [2**58 + 1, 1]), (3, [1, 1])]
+    asked, stored = (spark.createDataFrame(some, SCHEMA) for some in (rows[:2], rows))
+    assert sorted(top_k(asked, stored, 5).collect()) == list(brute_force(rows[:2], rows, 5))
+
+
 def test_scores_that_cannot_fit_are_refused(spark):
     vectors = spark.createDataFrame([(0, [2**40]), (1, [2**40])], SCHEMA)
     with pytest.raises(PythonException, match="smaller scale"):
