@@ -24,6 +24,9 @@ MATCHES_TYPE = "array<struct<license: string, dice: double, passage: string>>"
 # Keeps a rounding error from pruning a template whose coefficient is exactly the threshold.
 SLACK = 1e-9
 
+# Templates go to every task, so a folder of them may hold this much at most.
+MAX_TEMPLATE_BYTES = 16 << 20
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -62,6 +65,16 @@ def scan_licenses(
     return docs.withColumn("matches", matches).withColumns({"license": best["license"], "dice": best["dice"]})
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Whole licences as templates, from a folder with one file ``<licence>.txt`` for each."""
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.txt")
+    (n_bytes,) = files.select(F.sum("length")).first()
+    if (n_bytes or 0) > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"{folder} holds {n_bytes} bytes of templates, more than {MAX_TEMPLATE_BYTES}")
+    name = F.regexp_extract("path", r"([^/]+)\.txt$", 1)
+    return sorted(map(tuple, files.select(name, text_of("content")).collect()))
+
+
 def normalised_words(text: Column) -> Column:
     """Runs of letters and digits in lower case, with one spelling of "license"."""
     lowered = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))

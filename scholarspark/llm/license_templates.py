@@ -91,6 +91,7 @@ TEXTS = [
     ("BSD-2-Clause", _BSD_CLAUSES + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     ("BSD-3-Clause", _BSD_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
+    ("GPL-1.0", _GNU_HEADER.format(name="General Public License", version="1").replace(" of the License", "")),
     ("GPL-2.0", _GNU_HEADER.format(name="General Public License", version="2")),
     ("GPL-3.0", _GNU_HEADER.format(name="General Public License", version="3")),
     (
@@ -98,6 +99,7 @@ TEXTS = [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
+    ("LGPL-2.0", _GNU_HEADER.format(name="Library General Public License", version="2")),
     ("LGPL-2.1", _GNU_HEADER.format(name="Lesser General Public License", version="2.1")),
     ("LGPL-3.0", _GNU_HEADER.format(name="Lesser General Public License", version="3")),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
@@ -107,8 +109,28 @@ TEXTS = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+# The headings with which the full texts of long licences begin.
+HEADINGS = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "BSL-1.0": "Boost Software License, Version 1.0, August 17th, 2003",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "PSF-2.0": "Python Software Foundation License, Version 2",
+}
+
 TEMPLATES = [
     *((spdx, f"{lead_in} {name}") for spdx, names in NAMES.items() for name in names for lead_in in LEAD_INS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
+    *HEADINGS.items(),
     *TEXTS,
 ]

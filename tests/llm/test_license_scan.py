@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 
 from scholarspark.llm import queries
-from scholarspark.llm.license_scan import PASSAGE_BREAKS, scan_licenses
+from scholarspark.llm.license_scan import PASSAGE_BREAKS, read_templates, scan_licenses
 from scholarspark.llm.license_templates import TEMPLATES, TEXTS
 from tests.llm.documents import prose, read_folder, texts_frame
 
@@ -69,6 +69,35 @@ def test_licences_are_found_in_any_position_and_layout(spark):
     assert [[match.license for match in row.matches] for row in found] == list(cases.values())
 
 
+def test_long_licences_are_told_apart_by_their_headings(spark):
+    headings = {
+        "Apache-2.0": "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/",
+        "GPL-3.0": "   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007",
+        "LGPL-3.0": "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007",
+        "LGPL-2.0": "   GNU LIBRARY GENERAL PUBLIC LICENSE\r\n   Version 2, June 1991",
+    }
+    found = scan_licenses(texts_frame(spark, [f"{heading}\n\n{prose(4, 2_000)}" for heading in headings.values()]))
+    assert [names for (names,) in found.select("matches.license").collect()] == [[name] for name in headings]
+
+
+def test_whole_licences_from_a_folder(spark, tmp_path, monkeypatch):
+    # These licences are made up for the test.
+    wordings = {"First-1.0": prose(5, 3_000), "Second-2.0+": prose(6, 300)}
+    for name, wording in wordings.items():
+        (tmp_path / f"{name}.txt").write_text(wording)
+    (tmp_path / "index.json").write_text("{}")
+    templates = read_templates(spark, str(tmp_path))
+    assert templates == list(wordings.items())
+
+    texts = [f"{prose(7, 200)}\n{prose(5, 2_800)}", prose(6, 300).upper(), prose(5, 1_000)]
+    found = scan_licenses(texts_frame(spark, texts), templates=templates).collect()
+    assert [row.license for row in found] == [*wordings, None]
+
+    monkeypatch.setattr("scholarspark.llm.license_scan.MAX_TEMPLATE_BYTES", 1_000)
+    with pytest.raises(ValueError, match="bytes of templates"):
+        read_templates(spark, str(tmp_path))
+
+
 def test_own_templates_and_ties(spark):
     templates = [("b", "do as you please"), ("a", "Do as you please!"), ("too short", "word")]
     found = scan_licenses(texts_frame(spark, ["do as you please", "word"]), templates=templates)
