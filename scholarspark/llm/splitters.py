@@ -2,7 +2,8 @@
 
 Keys are drawn with a chance in proportion to their weight, and the sample's quantiles become
 splitters. The ranges are then weighed exactly, and any that is overfull is sampled and divided
-again. Only the sample and one row per range are collected, whatever the size of the table.
+again. Only the sample and one row per range are collected, whatever the size of the table, and
+only the sample and the keys of overfull ranges are shuffled.
 
 A table here has a positive ``weight`` and a unique ``key``, an array of three integers. Splitters
 are the shortest prefixes of a key that do the job, so rows that agree on a key's first part stay
@@ -11,7 +12,7 @@ in one range unless they overfill it.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,16 +56,17 @@ def cut_ranges(rows: DataFrame, n_ranges: int, seed: int, least_parts: int = 1)
     """
     ranges = _weigh(rows, [()])
     target = sum(each.weight for each in ranges) / min(n_ranges, MAX_RANGES)
-    while True:
+    for attempt in count(1):
         depths = [
             max(each.shared_parts + 1, least_parts) if each.weight > OVERFULL * target and each.n_rows > 1 else 0
             for each in ranges
         ]
         if not any(depths):
             return ranges
-        seed += 1
+        draw = _draw_rows if attempt == 1 else _draw_prefixes
+        sample = draw(_with_prefixes(rows, ranges, depths), target / SAMPLES_PER_RANGE, seed + attempt)
         starts = {each.start for each in ranges}
-        for _, drawn in groupby(_sample(rows, ranges, depths, target, seed), key=lambda row: row.number):
+        for _, drawn in groupby(sorted(sample.collect()), key=lambda row: row.number):
             starts.update(_quantiles(((tuple(row.prefix), row.weight) for row in drawn), target))
         ranges = _weigh(rows, sorted(starts))
 
@@ -90,18 +92,31 @@ def _weigh(rows: DataFrame, starts: list[tuple[int, ...]]) -> list[KeyRange]:
     return ranges
 
 
-def _sample(rows: DataFrame, ranges: list[KeyRange], depths: list[int], target: float, seed: int) -> list:
-    """Sorted ``number, prefix, weight`` from the ranges with a depth. A drawn prefix also stands for those skipped."""
-    spacing = target / SAMPLES_PER_RANGE
+def _with_prefixes(rows: DataFrame, ranges: list[KeyRange], depths: list[int]) -> DataFrame:
+    """The rows of the ranges with a depth, with their range's ``number`` and a ``prefix`` of that many key parts."""
     depth = F.get(constant(depths, "array<int>"), F.col("number"))
-    drawn = (
-        rows.withColumn("number", range_number(ranges))
-        .where(depth > 0)
-        .groupBy("number", F.slice("key", 1, depth).alias("prefix"))
-        .agg(F.sum("weight").alias("weight"))
-        .where(uniform_hash(F.lit(seed), F.col("prefix")) * spacing < F.col("weight"))
-    )
-    return sorted(drawn.withColumn("weight", F.greatest("weight", F.lit(spacing))).collect())
+    numbered = rows.withColumn("number", range_number(ranges))
+    return numbered.where(depth > 0).withColumn("prefix", F.slice("key", 1, depth))
+
+
+def _draw_rows(rows: DataFrame, spacing: float, seed: int) -> DataFrame:
+    """Sample in the scan. A key's last part varies with the partitioning, and so has no say."""
+    return _per_prefix(_draw(rows, F.slice("key", 1, KEY_PARTS - 1), spacing, seed))
+
+
+def _draw_prefixes(rows: DataFrame, spacing: float, seed: int) -> DataFrame:
+    """Sample after summing, which cannot miss a light row that is repeated very often."""
+    return _draw(_per_prefix(rows), F.col("prefix"), spacing, seed)
+
+
+def _draw(rows: DataFrame, identity: Column, spacing: float, seed: int) -> DataFrame:
+    """About one row for each ``spacing`` of weight. A drawn row also stands for those skipped."""
+    drawn = rows.where(uniform_hash(F.lit(seed), identity) * spacing < F.col("weight"))
+    return drawn.withColumn("weight", F.greatest("weight", F.lit(spacing)))
+
+
+def _per_prefix(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("number", "prefix").agg(F.sum("weight").alias("weight"))
 
 
 def _quantiles(sample: Iterable[tuple[tuple[int, ...], float]], target: float) -> Iterator[tuple[int, ...]]:
