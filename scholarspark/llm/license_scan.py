@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark.llm.columns import constant, let, text_of
-from scholarspark.llm.license_templates import TEMPLATES
+from scholarspark.llm.license_templates import NO_GRANT, TEMPLATES
 
 # What ends a paragraph (a line with at most comment marks), a line, and a sentence across or within lines.
 PASSAGE_BREAKS = (r"\n[ \t\r#*/;-]*+\n", r"\n", r"(?<=[.!?])\s++", r"(?<=[.!?])\s++|\n")
@@ -35,11 +35,12 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_dice: float = 0.8,
 ) -> DataFrame:
-    """Add ``matches``, the licences found, and the ``license`` and ``dice`` of the closest one.
+    """Add ``matches``, the licences found, and the ``license`` and ``dice`` of the first one.
 
     ``templates`` pairs a licence with one of its wordings. A passage counts for its closest
     template, if that reaches ``min_dice``. ``matches`` has one ``license, dice, passage`` per
-    licence, closest first; ties go to the licence, then the passage, that sorts first. A text
+    licence, closest first; ties go to the licence, then the passage, that sorts first. "All rights
+    reserved" comes last however close it is, since many licences begin with those words. A text
     that is null, empty or without a match gets no matches and two nulls, and a very long one is
     scanned to its end in linear time. Every row is kept, repeats too, and columns with the three
     names are replaced. An empty table stays empty.
@@ -60,7 +61,8 @@ def scan_licenses(
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in PASSAGE_BREAKS)))
     described = F.transform(F.filter(passages, has_cue), _with_bigrams)
     hits = F.flatten(F.transform(described, lambda passage: _closest(passage, known, min_dice)))
-    matches = F.when(has_cue(text), _best_per_license(hits)).otherwise(F.array().cast(MATCHES_TYPE))
+    found = let(_best_per_license(hits), _grants_first)
+    matches = F.when(has_cue(text), found).otherwise(F.array().cast(MATCHES_TYPE))
     best = F.get("matches", 0)
     return docs.withColumn("matches", matches).withColumns({"license": best["license"], "dice": best["dice"]})
 
@@ -127,6 +129,11 @@ def _closest(passage: Column, templates: Column, min_dice: float) -> Column:
     return F.slice(F.sort_array(reached), 1, 1)
 
 
+def _grants_first(matches: Column) -> Column:
+    grants = F.filter(matches, lambda match: match["license"] != NO_GRANT)
+    return F.concat(grants, F.filter(matches, lambda match: match["license"] == NO_GRANT))
+
+
 def _best_per_license(hits: Column) -> Column:
     def add_if_new(kept: Column, hit: Column) -> Column:
         match = F.array(F.struct(hit["license"], -hit["order"], hit["passage"])).cast(MATCHES_TYPE)

@@ -1,5 +1,8 @@
 """The wording by which common licences are recognised, under their SPDX identifiers."""
 
+# What holds where no licence is granted.
+NO_GRANT = "LicenseRef-All-Rights-Reserved"
+
 # The names by which a one-line notice calls each licence.
 NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
@@ -102,7 +105,7 @@ TEXTS = [
     ("LGPL-2.0", _GNU_HEADER.format(name="Library General Public License", version="2")),
     ("LGPL-2.1", _GNU_HEADER.format(name="Lesser General Public License", version="2.1")),
     ("LGPL-3.0", _GNU_HEADER.format(name="Lesser General Public License", version="3")),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (NO_GRANT, "All rights reserved."),
     ("MIT", _MIT_GRANT),
     ("MIT", _MIT_GRANT + _MIT_CONDITIONS),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),

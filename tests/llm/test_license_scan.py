@@ -10,7 +10,7 @@ import pytest
 
 from scholarspark.llm import queries
 from scholarspark.llm.license_scan import PASSAGE_BREAKS, read_templates, scan_licenses
-from scholarspark.llm.license_templates import TEMPLATES, TEXTS
+from scholarspark.llm.license_templates import NO_GRANT, TEMPLATES, TEXTS
 from tests.llm.documents import prose, read_folder, texts_frame
 
 
@@ -31,7 +31,7 @@ def brute_force(text, min_dice=0.8):
     for negated, name, passage in sorted(best):
         if -negated >= min_dice:
             matches.setdefault(name, (name, -negated, passage))
-    return list(matches.values())
+    return sorted(matches.values(), key=lambda match: match[0] == NO_GRANT)
 
 
 def test_report_matches_brute_force(spark, any_dir):
@@ -62,6 +62,7 @@ def test_licences_are_found_in_any_position_and_layout(spark):
         f"# A tool\n#\n{header}\n#\n{prose(1)}": ["GPL-2.0"],
         f"{prose(2, 30_000)}. RELEASED UNDER THE MIT LICENCE! {prose(3)}": ["MIT"],
         "Licensed under CC BY-SA 4.0.\nAll rights reserved": ["CC-BY-SA-4.0", "LicenseRef-All-Rights-Reserved"],
+        f"All rights reserved.\n\n{full_text.replace('Software', 'Font', 1)}": ["MIT", NO_GRANT],
         "She was released under the terms of her driving license.": [],
         "This work is licensed under the Frobnicator License.": [],
     }
