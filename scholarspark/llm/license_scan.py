@@ -64,7 +64,9 @@ def scan_licenses(
     found = let(_best_per_license(hits), _grants_first)
     matches = F.when(has_cue(text), found).otherwise(F.array().cast(MATCHES_TYPE))
     best = F.get("matches", 0)
-    return docs.withColumn("matches", matches).withColumns({"license": best["license"], "dice": best["dice"]})
+    # Without a generator, Spark scans in-memory rows before it has parsed the templates and hashed the cues.
+    scanned = docs.withColumn("matches", F.explode_outer(F.array(matches)))
+    return scanned.withColumns({"license": best["license"], "dice": best["dice"]})
 
 
 def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
@@ -99,12 +101,11 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 def _holds_any(words: Column, bigrams: set[str]) -> Column:
     """Whether the words hold one of the bigrams. A bigram is put together only if its first word fits."""
-    first_words = sorted({bigram.split()[0] for bigram in bigrams})
-
-    def begins_one(word: Column, at: Column) -> Column:
-        return word.isin(first_words) & F.concat_ws(" ", word, F.get(words, at + 1)).isin(sorted(bigrams))
-
-    return F.size(F.filter(words, begins_one)) > 0
+    first_words = {bigram.split()[0] for bigram in bigrams}
+    # As SQL, thousands of literals reach the JVM in one call. Normalised words hold nothing to escape.
+    firsts, pairs = (", ".join(f"'{each}'" for each in sorted(values) or [""]) for values in (first_words, bigrams))
+    is_one = F.expr(f"(word, follower) -> word IN ({firsts}) AND concat_ws(' ', word, follower) IN ({pairs})")
+    return F.array_contains(F.call_function("zip_with", words, F.slice(words, 2, F.size(words)), is_one), True)
 
 
 def _with_bigrams(passage: Column) -> Column:

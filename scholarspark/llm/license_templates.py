@@ -1,5 +1,7 @@
 """The wording by which common licences are recognised, under their SPDX identifiers."""
 
+from importlib.resources import files
+
 # What holds where no licence is granted.
 NO_GRANT = "LicenseRef-All-Rights-Reserved"
 
@@ -131,9 +133,17 @@ HEADINGS = {
     "PSF-2.0": "Python Software Foundation License, Version 2",
 }
 
+# Licences from their first word to their last, one file ``licenses/<licence>.txt`` for each.
+WHOLE_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files(__package__) / "licenses").iterdir(), key=lambda file: file.name)
+    if file.name.endswith(".txt")
+}
+
 TEMPLATES = [
     *((spdx, f"{lead_in} {name}") for spdx, names in NAMES.items() for name in names for lead_in in LEAD_INS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *HEADINGS.items(),
     *TEXTS,
+    *WHOLE_TEXTS.items(),
 ]

@@ -10,8 +10,8 @@ import pytest
 
 from scholarspark.llm import queries
 from scholarspark.llm.license_scan import PASSAGE_BREAKS, read_templates, scan_licenses
-from scholarspark.llm.license_templates import NO_GRANT, TEMPLATES, TEXTS
-from tests.llm.documents import prose, read_folder, texts_frame
+from scholarspark.llm.license_templates import NO_GRANT, TEMPLATES, TEXTS, WHOLE_TEXTS
+from tests.llm.documents import document, prose, read_folder, texts_frame, write_folder
 
 
 @cache
@@ -81,6 +81,15 @@ def test_long_licences_are_told_apart_by_their_headings(spark):
     assert [names for (names,) in found.select("matches.license").collect()] == [[name] for name in headings]
 
 
+@pytest.mark.parametrize("title_lines", [0, 2], ids=["with_title", "without_title"])
+def test_long_licences_are_found_by_their_bodies_without_blank_lines(spark, tmp_path, title_lines):
+    names = """Apache-2.0 Artistic-1.0-Perl BSL-1.0 CC-BY-SA-4.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 ISC
+        LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 PSF-2.0 Unlicense""".split()
+    texts = ["\n".join([*filter(str.strip, WHOLE_TEXTS[name].splitlines())][title_lines:]) for name in names]
+    folder = write_folder(tmp_path, [document(n, text) for n, text in enumerate(texts)])
+    assert [row.license for row in queries.document_licenses(spark, folder).collect()] == names
+
+
 def test_whole_licences_from_a_folder(spark, tmp_path, monkeypatch):
     # These licences are made up for the test.
     wordings = {"First-1.0": prose(5, 3_000), "Second-2.0+": prose(6, 300)}
