@@ -4,6 +4,9 @@ A licence may fill a document or be one sentence in it, so the whole text and ea
 and sentence are compared with the templates. Two exact tests come before a comparison. A passage
 must hold a cue bigram, without which no template can be reached; and since Dice is at most
 ``2 * min(a, b) / (a + b)`` for sets of sizes ``a`` and ``b``, only templates of a similar size remain.
+
+A licence may also be part of a sentence, or span several paragraphs of a longer text. A window of as
+many words as a template has therefore slides over each text that holds enough of that template's bigrams.
 """
 
 import math
@@ -13,12 +16,18 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.llm.columns import constant, let, text_of
+from scholarspark.llm.columns import constant, count_up_to, let, text_of
 from scholarspark.llm.license_templates import NO_GRANT, TEMPLATES
 
 # What ends a paragraph (a line with at most comment marks), a line, and a sentence across or within lines.
 PASSAGE_BREAKS = (r"\n[ \t\r#*/;-]*+\n", r"\n", r"(?<=[.!?])\s++", r"(?<=[.!?])\s++|\n")
 
+# In a template of up to this many words, one other word may name another licence, so a window must equal it.
+NOTICE_WORDS = 20
+
+# A word as it is written, with what follows it. In lower case, a dotted capital I ends in a mark and so ends a word.
+WRITTEN_WORD = r"(?:[\p{L}\p{N}&&[^\u0130]]*+\u0130|[\p{L}\p{N}]++)[^\p{L}\p{N}]*+"
+
 MATCHES_TYPE = "array<struct<license: string, dice: double, passage: string>>"
 
 # Keeps a rounding error from pruning a template whose coefficient is exactly the threshold.
@@ -38,20 +47,24 @@ def scan_licenses(
     """Add ``matches``, the licences found, and the ``license`` and ``dice`` of the first one.
 
     ``templates`` pairs a licence with one of its wordings. A passage counts for its closest
-    template, if that reaches ``min_dice``. ``matches`` has one ``license, dice, passage`` per
-    licence, closest first; ties go to the licence, then the passage, that sorts first. "All rights
-    reserved" comes last however close it is, since many licences begin with those words. A text
-    that is null, empty or without a match gets no matches and two nulls, and a very long one is
-    scanned to its end in linear time. Every row is kept, repeats too, and columns with the three
-    names are replaced. An empty table stays empty.
+    template, if that reaches ``min_dice``. So does each template's closest window, unless a closer
+    one covers most of it; a window must equal a template of up to ``NOTICE_WORDS`` words.
+
+    ``matches`` has one ``license, dice, passage`` per licence, closest first; ties go to the licence,
+    then the passage, that sorts first, windows last. "All rights reserved" comes last however close
+    it is, since many licences begin with those words. A text that is null, empty or without a match
+    gets no matches and two nulls, and a very long one is scanned to its end in nearly linear time.
+    Every row is kept, repeats too, and columns with the three names are replaced. An empty table
+    stays empty.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     bigram_sets = _template_bigrams(docs.sparkSession, templates)
-    cues = {cue for _, bigrams in bigram_sets for cue in cue_bigrams(bigrams, min_dice)}
+    cues = {cue for _, bigrams, _ in bigram_sets for cue in cue_bigrams(bigrams, min_dice)}
+    vocabulary = constant(sorted({bigram for _, bigrams, _ in bigram_sets for bigram in bigrams}), "array<string>")
     known = constant(
-        [{"license": name, "bigrams": sorted(bigrams)} for name, bigrams in bigram_sets],
-        "array<struct<license: string, bigrams: array<string>>>",
+        [{"license": name, "bigrams": sorted(bigrams), "n_words": n_words} for name, bigrams, n_words in bigram_sets],
+        "array<struct<license: string, bigrams: array<string>, n_words: int>>",
     )
 
     def has_cue(text: Column) -> Column:
@@ -61,7 +74,8 @@ def scan_licenses(
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in PASSAGE_BREAKS)))
     described = F.transform(F.filter(passages, has_cue), _with_bigrams)
     hits = F.flatten(F.transform(described, lambda passage: _closest(passage, known, min_dice)))
-    found = let(_best_per_license(hits), _grants_first)
+    window_hits = let(_closest_windows(text, known, vocabulary, min_dice), lambda windows: _window_hits(text, windows))
+    found = let(_best_per_license(F.concat(hits, window_hits)), _grants_first)
     matches = F.when(has_cue(text), found).otherwise(F.array().cast(MATCHES_TYPE))
     best = F.get("matches", 0)
     # Without a generator, Spark scans in-memory rows before it has parsed the templates and hashed the cues.
@@ -91,12 +105,12 @@ def cue_bigrams(bigrams: set[str], min_dice: float) -> list[str]:
     return sorted(bigrams, key=lambda bigram: (-len(bigram), bigram))[: len(bigrams) - needed + 1]
 
 
-def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[tuple[str, set]]:
-    """Normalise the templates with the very expression that normalises the documents."""
+def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[tuple[str, set, int]]:
+    """Each template's licence, bigrams and number of words, by the very expression that normalises the documents."""
     wordings = constant([wording for _, wording in templates], "array<string>")
     (word_lists,) = spark.range(1, numPartitions=1).select(F.transform(wordings, normalised_words)).first()
-    bigram_sets = (set(map(" ".join, pairwise(words))) for words in word_lists)
-    return [(name, bigrams) for (name, _), bigrams in zip(templates, bigram_sets, strict=True) if bigrams]
+    named = zip((name for name, _ in templates), word_lists, strict=True)
+    return [(name, set(map(" ".join, pairwise(words))), len(words)) for name, words in named if len(words) > 1]
 
 
 def _holds_any(words: Column, bigrams: set[str]) -> Column:
@@ -108,11 +122,19 @@ def _holds_any(words: Column, bigrams: set[str]) -> Column:
     return F.array_contains(F.call_function("zip_with", words, F.slice(words, 2, F.size(words)), is_one), True)
 
 
-def _with_bigrams(passage: Column) -> Column:
+def _bigrams_in_order(text: Column) -> Column:
     def bigrams(words: Column) -> Column:
         return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat_ws(" ", F.get(words, at), word))
 
-    return F.struct(passage.alias("text"), F.array_distinct(let(normalised_words(passage), bigrams)).alias("bigrams"))
+    return let(normalised_words(text), bigrams)
+
+
+def _with_bigrams(passage: Column) -> Column:
+    return F.struct(passage.alias("text"), F.array_distinct(_bigrams_in_order(passage)).alias("bigrams"))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _closest(passage: Column, templates: Column, min_dice: float) -> Column:
@@ -124,12 +146,106 @@ def _closest(passage: Column, templates: Column, min_dice: float) -> Column:
     def hit(template: Column) -> Column:
         shared = F.size(F.array_intersect(passage["bigrams"], template["bigrams"]))
         dice = 2 * shared / (size + F.size(template["bigrams"]))
-        return F.struct((-dice).alias("order"), template["license"].alias("license"), passage["text"].alias("passage"))
+        return _struct(order=-dice, license=template["license"], is_window=F.lit(False), passage=passage["text"])
 
     reached = F.filter(F.transform(similar_size, hit), lambda each: -each["order"] >= min_dice)
     return F.slice(F.sort_array(reached), 1, 1)
 
 
+def _closest_windows(text: Column, templates: Column, vocabulary: Column, min_dice: float) -> Column:
+    """Each template's closest window that is close enough. ``vocabulary`` has the bigrams of all templates."""
+
+    def least_dice(template: Column) -> Column:
+        return F.when(template["n_words"] <= NOTICE_WORDS, 1.0).otherwise(min_dice)
+
+    def within_reach(held: Column) -> Column:
+        def shares_enough(template: Column) -> Column:
+            needed = F.size(template["bigrams"]) * least_dice(template) / (2 - least_dice(template)) - SLACK
+            return (F.size(held) >= needed) & (F.size(F.array_intersect(held, template["bigrams"])) >= needed)
+
+        return F.filter(templates, shares_enough)
+
+    def search(bigrams: Column, candidates: Column) -> Column:
+        def slide_all(spaced: Column) -> Column:
+            return F.transform(candidates, lambda template: _closest_window(spaced, template, least_dice(template)))
+
+        searched = F.when(F.size(candidates) > 0, bigrams)
+        return F.filter(let(_with_gaps(searched), slide_all), lambda window: window.isNotNull())
+
+    def windows(bigrams: Column) -> Column:
+        candidates = let(F.array_intersect(vocabulary, bigrams), within_reach)
+        return let(candidates, lambda each: search(bigrams, each))
+
+    return let(_bigrams_in_order(text), windows)
+
+
+def _with_gaps(bigrams: Column) -> Column:
+    """The bigrams in their order, each with the distance to its nearest copy ``before`` and ``after`` it, or null."""
+
+    def measure(ordered: Column) -> Column:
+        def with_gaps(own: Column, rank: Column) -> Column:
+            before, after = (
+                F.when(other["bigram"] == own["bigram"], F.abs(other["at"] - own["at"]))
+                for other in (F.get(ordered, rank - 1), F.get(ordered, rank + 1))
+            )
+            return _struct(at=own["at"], bigram=own["bigram"], before=before, after=after)
+
+        return F.sort_array(F.transform(ordered, with_gaps))
+
+    return let(F.sort_array(F.transform(bigrams, lambda bigram, at: _struct(bigram=bigram, at=at))), measure)
+
+
+def _closest_window(spaced: Column, template: Column, least_dice: Column) -> Column:
+    """The first of the windows that come closest to the template, or null if that is below ``least_dice``.
+
+    At each step one bigram enters and one leaves. Either counts only if no copy of it lies between the two.
+    """
+    own, width = template["bigrams"], F.least(template["n_words"] - 1, F.size(spaced))
+
+    def mark(each: Column) -> Column:
+        enters, leaves = (F.coalesce(each[side] >= width, F.lit(True)).cast("int") for side in ("before", "after"))
+        is_shared = F.get(own, count_up_to(own, each["bigram"], MAX_TEMPLATE_BYTES) - 1).eqNullSafe(each["bigram"])
+        return _struct(at=each["at"], enters=enters, leaves=leaves, is_shared=is_shared.cast("int"))
+
+    def slide(marked: Column) -> Column:
+        def step(state: Column, new: Column) -> Column:
+            start = new["at"] - width + 1
+            lost, was_shared = (F.coalesce(F.get(marked, start - 1)[key], F.lit(0)) for key in ("leaves", "is_shared"))
+            size = state["size"] + new["enters"] - lost
+            shared = state["shared"] + new["enters"] * new["is_shared"] - lost * was_shared
+            window = F.when(start >= 0, _struct(order=-2 * shared / (size + F.size(own)), start=start))
+            return _struct(size=size, shared=shared, best=F.least(state["best"], window))
+
+        no_window = _struct(order=F.lit(0.0), start=F.lit(0))
+        return F.aggregate(marked, _struct(size=F.lit(0), shared=F.lit(0), best=no_window), step)["best"]
+
+    def describe(best: Column) -> Column:
+        rank = _struct(order=best["order"], shortness=-width, license=template["license"])
+        window = _struct(rank=rank, start=best["start"], stop=best["start"] + width + 1)
+        return F.when(-best["order"] >= least_dice, window)
+
+    return let(let(F.transform(spaced, mark), slide), describe)
+
+
+def _window_hits(text: Column, windows: Column) -> Column:
+    """Hits for the windows. Related licences share most of their words, so one that a better one mostly covers goes."""
+
+    def is_covered(window: Column) -> Column:
+        def covers(other: Column) -> Column:
+            common = F.least(window["stop"], other["stop"]) - F.greatest(window["start"], other["start"])
+            return (other["rank"] < window["rank"]) & (2 * common > window["stop"] - window["start"])
+
+        return F.exists(windows, covers)
+
+    def hit(window: Column) -> Column:
+        rank, start, stop = window["rank"], window["start"], window["stop"]
+        written = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WRITTEN_WORD), 0), start + 1, stop - start), "")
+        passage = F.regexp_extract(written, r"(?s)^.*[\p{L}\p{N}]", 0)
+        return _struct(order=rank["order"], license=rank["license"], is_window=F.lit(True), passage=passage)
+
+    return F.transform(F.filter(windows, lambda window: ~is_covered(window)), hit)
+
+
 def _grants_first(matches: Column) -> Column:
     grants = F.filter(matches, lambda match: match["license"] != NO_GRANT)
     return F.concat(grants, F.filter(matches, lambda match: match["license"] == NO_GRANT))

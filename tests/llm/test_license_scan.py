@@ -3,32 +3,72 @@
 import random
 import re
 import textwrap
+from collections import Counter
 from functools import cache
 from itertools import pairwise
 
 import pytest
 
 from scholarspark.llm import queries
-from scholarspark.llm.license_scan import PASSAGE_BREAKS, read_templates, scan_licenses
+from scholarspark.llm.license_scan import NOTICE_WORDS, PASSAGE_BREAKS, read_templates, scan_licenses
 from scholarspark.llm.license_templates import NO_GRANT, TEMPLATES, TEXTS, WHOLE_TEXTS
 from tests.llm.documents import document, prose, read_folder, texts_frame, write_folder
 
 
+@cache
+def normalised(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
 @cache
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return set(pairwise(normalised(text)))
+
+
+@cache
+def closest_window(text, template):
+    """The negated coefficient, start and stop of the best of all windows that are as long as the template."""
+    pairs, own, inside, shared, scored = list(pairwise(normalised(text))), bigrams(template), Counter(), 0, []
+    width = min(len(normalised(template)) - 1, len(pairs))
+    for at, pair in enumerate(pairs):
+        shared += pair in own and pair not in inside
+        inside[pair] += 1
+        if at >= width - 1:
+            start = at - width + 1
+            scored.append((-2 * shared / (len(inside) + len(own)), start, at + 2))
+            inside[pairs[start]] -= 1
+            if not inside[pairs[start]]:
+                del inside[pairs[start]]
+                shared -= pairs[start] in own
+    return min(scored)
+
+
+def window_hits(text, min_dice):
+    windows = []
+    for name, template in TEMPLATES:
+        if bigrams(text) & bigrams(template):
+            negated, start, stop = closest_window(text, template)
+            if -negated >= (1 if len(normalised(template)) <= NOTICE_WORDS else min_dice):
+                windows.append(((negated, start - stop, name), start, stop))
+    written = list(re.finditer(r"[^\W_İ]*İ|[^\W_]+", text))
+    return [
+        (rank[0], rank[2], True, text[written[start].start() : written[stop - 1].end()])
+        for rank, start, stop in windows
+        if not any(other < rank and 2 * (min(stop, to) - max(start, at)) > stop - start for other, at, to in windows)
+    ]
 
 
 def brute_force(text, min_dice=0.8):
-    """Every passage against every template."""
+    """Every passage and every window against every template."""
     text = text or ""
-    best = []
+    best = window_hits(text, min_dice)
     for passage in {text, *(part for pattern in PASSAGE_BREAKS for part in re.split(pattern, text, flags=re.ASCII))}:
         own = bigrams(passage)
         scored = ((-2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), name, passage) for name, t in TEMPLATES)
-        best.append(min(scored))
+        negated, name, _ = min(scored)
+        best.append((negated, name, False, passage))
     matches = {}
-    for negated, name, passage in sorted(best):
+    for negated, name, _, passage in sorted(best):
         if -negated >= min_dice:
             matches.setdefault(name, (name, -negated, passage))
     return sorted(matches.values(), key=lambda match: match[0] == NO_GRANT)
@@ -70,6 +110,27 @@ def test_licences_are_found_in_any_position_and_layout(spark):
     assert [[match.license for match in row.matches] for row in found] == list(cases.values())
 
 
+def test_licences_are_found_inside_sentences_and_across_paragraphs(spark):
+    # The notices and their holders are made up for the test.
+    two, three = (re.sub(r"(?<=[a-z][.:])\s+", "\n\n", dict(TEXTS)[f"BSD-{n}-Clause"]) for n in (2, 3))
+    untitled = WHOLE_TEXTS["LGPL-3.0"].split("\n", 2)[2]
+    cases = {
+        "İzmir's software is Released under the MIT Licence, as before.": ["MIT"],
+        "This software is released under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme Ltd, all rights reserved.": [NO_GRANT],
+        f"{two}\n\n{prose(8, 300)}": ["BSD-2-Clause"],
+        f"{prose(9, 300)} {two.replace('copyright holder', 'author')} {prose(8, 300)}": ["BSD-2-Clause"],
+        f"{prose(9, 300)} {three} {prose(8, 300)}": ["BSD-3-Clause"],
+        f"{three} {prose(8, 300)} {two}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{prose(9, 2_000)}\n{untitled}{prose(8, 2_000)}": ["LGPL-3.0"],
+        "As far as we know this work is licensed under the Frobnicator License and no other.": [],
+    }
+    found = scan_licenses(texts_frame(spark, list(cases))).collect()
+    assert [[match.license for match in row.matches] for row in found] == list(cases.values())
+    assert found[0].matches == [("MIT", 1.0, "Released under the MIT Licence")]
+    assert [row.matches for row in found] == [brute_force(text) for text in cases]
+
+
 def test_long_licences_are_told_apart_by_their_headings(spark):
     headings = {
         "Apache-2.0": "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/",
