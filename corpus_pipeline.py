@@ -32,8 +32,11 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, recount ``n_chars``, and drop texts left without a word."""
-    stripped = remove_boilerplate(docs, with_counts=False)
+    """Remove the lines that many sources share, recount ``n_chars``, and drop texts without a word.
+
+    A text whose every line is shared stays whole, for the next stage to keep one of its copies.
+    """
+    stripped = remove_boilerplate(docs, with_counts=False, keep_copied_texts=True)
     return stripped.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -29,6 +29,7 @@ def remove_boilerplate(
     id_col: str = "doc_id",
     sketch_bits: int = 10,
     with_counts: bool = True,
+    keep_copied_texts: bool = False,
     max_broadcast_lines: int = 200_000,
 ) -> DataFrame:
     """Remove every line that ``min_sites`` or more sites hold; ``with_counts`` adds ``n_lines`` and ``n_removed``.
@@ -40,6 +41,9 @@ def remove_boilerplate(
     its id is null or unique, and columns with the two new names are replaced. An empty table
     stays empty.
 
+    A text that was copied to many sites has no other lines. With ``keep_copied_texts``, a text that
+    would keep only blank lines loses none, so that a later search for duplicates can keep one copy.
+
     Up to ``max_broadcast_lines`` hashes of boilerplate go to every task, and no text moves. If there
     are more, the texts are shuffled once to meet the positions they lose, with the same result.
     """
@@ -62,6 +66,8 @@ def remove_boilerplate(
         rows = split_join(rows, removals, "document", "left")
         staying = _lines_not_at(text, F.coalesce("positions", F.array()))
     occurrences.discard()
+    if keep_copied_texts:
+        staying = let(staying, lambda kept: F.when(_all_blank(kept), F.split(text, "\n")).otherwise(kept))
 
     results = {text_col: F.array_join("staying", "\n")}
     if with_counts:
@@ -91,6 +97,10 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE))
 
 
+def _all_blank(lines: Column) -> Column:
+    return F.forall(lines, lambda line: _trimmed(line) == "")
+
+
 def _lines_except(text: Column, sorted_hashes: list[int]) -> Column:
     hashes = constant(sorted_hashes, "array<long>")
 

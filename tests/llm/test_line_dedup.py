@@ -33,6 +33,13 @@ def test_worked_example(spark, limit):
     assert_same_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
 
+@both_ways
+def test_copied_texts_can_be_kept_whole(spark, limit):
+    rows = [document(1, "x\n\ny", source="a"), document(2, "x\nown\ny", source="b"), document(3, None)]
+    result = remove_boilerplate(frame(spark, rows), min_sites=2, keep_copied_texts=True, max_broadcast_lines=limit)
+    assert_same_rows(result.select("doc_id", "text", "n_removed"), [(1, "x\n\ny", 0), (2, "own", 2), (3, None, 0)])
+
+
 def test_exact_counts_decide_where_sketches_err(spark):
     spreads = [10, 1000, *range(1990, 2010), 4000]
     lines = spark.createDataFrame([(spread,) for spread in spreads], "line long")

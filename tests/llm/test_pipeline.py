@@ -13,6 +13,7 @@ from tests.llm.documents import (
     SCHEMA,
     awkward_documents,
     clean_documents,
+    document,
     frame,
     prose,
     with_clashing_columns,
@@ -51,6 +52,13 @@ def test_one_copy_stays(after):
     assert [ids[doc_id] for doc_id in (3000, 3001, 4000, 4001, None)] == [1, 0, 1, 2, 1]
 
 
+def test_one_copy_stays_of_a_text_that_many_sources_hold(spark, awkward_dir):
+    copied = f"{prose(1)}\n\n{prose(2)}"
+    rows = [*(document(n, copied, source=f"s{n}") for n in range(12)), document(20, f"{prose(3)}\n{prose(1)}")]
+    stripped = corpus_pipeline.strip_boilerplate(spark, frame(spark, [*rows, document(21, " \n")]), awkward_dir)
+    assert_same_rows(corpus_pipeline.deduplicate(spark, stripped, awkward_dir), [rows[0], document(20, prose(3))])
+
+
 def test_the_mix_repeats_documents_at_most_twice(after):
     copies = Counter(after["source_mixing"])
     assert set(copies) <= set(after["simhash_dedup"]) and max(copies.values()) == 2
