@@ -18,10 +18,9 @@ from scholarspark.sources.scratch import materialize, snapshot
 # A clue seen on this many papers is trusted by half.
 PRIOR_PAPERS = 2
 
-# Every count of a clue with a field is smoothed: it is lowered by this many papers (absolute
-# discounting) and by this many standard deviations of what chance would give.
-DISCOUNT = 0.75
-DEVIATIONS = 3
+# Every count of a clue with a field is lowered by this many standard deviations of what chance would
+# give. Both weaker and stronger smoothing predict held-out years less accurately.
+DEVIATIONS = 1
 
 # Evidence is weighed by a field's usual share to this power, since a broad field is the safer guess.
 BREADTH_PREFERENCE = 0.25
@@ -67,7 +66,7 @@ def _learn(clues: DataFrame, labels: DataFrame, usual: DataFrame) -> DataFrame:
     together = tiled_join(clues, labels, "id").groupBy("clue", "fos").agg(F.count("*").alias("together"))
     seen = clues.groupBy("clue").agg(F.count("*").alias("seen"))
     expected = F.col("seen") * F.col("usual")
-    noise = DISCOUNT + DEVIATIONS * F.sqrt(expected * (1 - F.col("usual")))
+    noise = DEVIATIONS * F.sqrt(expected * (1 - F.col("usual")))
     evidence = (F.col("together") - expected - noise) / (F.col("seen") + PRIOR_PAPERS)
     return (
         split_join(split_join(together, seen, "clue"), usual, "fos")

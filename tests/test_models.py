@@ -84,6 +84,13 @@ def test_predicted_fields_beat_the_commonest_field(run):
     assert hits >= 1.5 * sum(commonest in fields[row.id] for row in held_out)
 
 
+def test_a_clue_on_three_papers_of_a_broad_field_decides(spark):
+    common = [catalog_row(f"c{n}", fos=["Common"], title="Notes", venue="General") for n in range(12)]
+    broad = [catalog_row(f"b{n}", fos=["Broad"], title="Notes", venue="Niche") for n in range(3)]
+    later = catalog_row("later", fos=["Broad"], title="Notes", venue="Niche", year=2020)
+    assert predict_fields(records(spark, *common, *broad, later), 2020).collect() == [("later", "test", "Broad")]
+
+
 @runs("predict_citations")
 def test_every_paper_gets_a_finite_citation_estimate(run):
     logs = select(run.data_dir, "SELECT id, ln(1 + greatest(max(n_citation), 0)) FROM catalog_records GROUP BY id")
