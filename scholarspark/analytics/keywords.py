@@ -69,7 +69,7 @@ def dominant_pairs(records: DataFrame, min_share: float) -> DataFrame:
 
 def similar_authors(records: DataFrame, min_jaccard: float, min_interests: int, n_bands: int) -> DataFrame:
     """Pairs of authors whose sets of keywords are large enough and nearly the same."""
-    interests = explode_lists(records, "author", "keyword").select("author", "keyword").distinct()
+    interests = explode_lists(records, "author", "keyword")
     pairs = similar_sets(interests, "author", "keyword", min_jaccard, min_interests, n_bands)
     return pairs.toDF("author_a", "author_b", "jaccard")
 

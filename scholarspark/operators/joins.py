@@ -1,6 +1,5 @@
 """Joins that do not leave a hot key to one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +25,15 @@ def split_join(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner
 
     Spark broadcasts the lookup if it finds it small. Otherwise adaptive execution splits the hot
     partitions, but only if neither the aggregation before the join nor the one after it shares
-    the join's partitioning. Adding a hash of the keys to the join keys makes sure of that.
+    the join's partitioning. Comparing a hash of the keys as well makes sure of that. The hash is
+    part of the condition and not of the rows, so it is not shuffled.
     """
     keys = key_list(keys)
-    route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    sought = [f"_lookup_{key}" for key in keys]
+    others = ("`{}`".format(name.replace("`", "``")) for name in rows.columns if name not in keys)
+    equal = [*(F.col(a) == F.col(b) for a, b in zip(keys, sought)), F.hash(*keys) == F.hash(*sought)]
+    joined = rows.select(*keys, *others).join(lookup.withColumnsRenamed(dict(zip(keys, sought))), equal, how)
+    return joined.drop(*sought)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, sizes: tuple[str, str] | None = None) -> DataFrame:
@@ -39,23 +41,24 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, sizes: tuple[str,
 
     Adaptive execution judges a task by its input, so it cannot see that a few thousand rows will
     become millions. Here each side of a large key is salted into tiles, and every left tile meets
-    every right tile in a cell of its own. The rows of other keys are not copied.
+    every right tile in a cell of its own. A key gets cells in proportion to its share of the work,
+    so the rows of keys that cannot hold up a task are not copied.
 
     If all rows already carry their key's numbers of left and right rows, naming those two columns
     as ``sizes`` saves counting them.
     """
     keys = key_list(keys)
-    cells = CELLS_PER_PARTITION * shuffle_partitions(left.sparkSession)
-    counts = sizes or (F.count_if("_is_left"), F.count_if(~F.col("_is_left")))
-    n_left, n_right = (F.greatest(count, F.lit(1.0)) for count in counts)
-    tile_rows = F.greatest(F.lit(TILE_ROWS), F.sqrt(n_left * n_right / cells), F.greatest(n_left, n_right) / cells)
-    n_tiles = F.ceil(n_left / tile_rows).alias("_left"), F.ceil(n_right / tile_rows).alias("_right")
     if sizes:
+        n_tiles = _tile_counts(*sizes, F.lit(_n_cells(left)))
         left, right = (rows.select("*", *n_tiles).drop(*sizes) for rows in (left, right))
     else:
-        sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-        large = sides.groupBy(*keys).agg(*n_tiles).where(F.col("_left") * F.col("_right") > 1)
-        left, right = (split_join(rows, large, keys, "left").fillna(1, ["_left", "_right"]) for rows in (left, right))
+        left, right = _keyed(left, keys), _keyed(right, keys)
+        shared = left.select(*keys).union(right.select(*keys)).schema
+        code = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in shared))
+        sides = left.select(code.alias("_code"), F.lit(True).alias("_is_left")).union(right.select(code, F.lit(False)))
+        counts = sides.groupBy("_code").agg(F.count_if("_is_left"), F.count_if(~F.col("_is_left")))
+        large = _largest_keys(counts).select("_code", *_tile_counts("_left", "_right", F.col("_cells")))
+        left, right = (_with_tiles(rows, code, large) for rows in (left, right))
     cell = [*keys, "_left", "_right"]
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -73,16 +76,19 @@ def tiled_self_join(rows: DataFrame, keys: Keys, size: str | None = None) -> Dat
     """
     keys = key_list(keys)
     values = [name for name in rows.columns if name not in (*keys, size)]
-    sized = rows
-    if size is None:
-        size = "_size"
-        large = rows.groupBy(*keys).agg(F.count("*").alias(size)).where(F.col(size) > TILE_ROWS)
-        sized = split_join(rows, large, keys, "left").fillna(1, size)
-    most_tiles = math.isqrt(2 * CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+
+    def n_tiles(count: str, cells: Column) -> Column:
+        return F.least(F.ceil(F.col(count) / TILE_ROWS), F.ceil(F.sqrt(2 * cells))).alias("_tiles")
+
+    if size:
+        sized = rows.select("*", n_tiles(size, F.lit(_n_cells(rows))))
+    else:
+        rows, code = _keyed(rows, keys), F.xxhash64(*keys)
+        counts = rows.groupBy(code.alias("_code")).count().select("_code", "count", "count")
+        sized = _with_tiles(rows, code, _largest_keys(counts).select("_code", n_tiles("_left", F.col("_cells"))))
     cell = [*keys, "_low", "_high"]
     tiled = (
-        sized.withColumn("_tiles", F.least(F.ceil(F.col(size) / TILE_ROWS), F.lit(most_tiles)))
-        .select("*", _own_tile(rows, "_tiles").alias("_own"), _every_tile("_tiles").alias("_other"))
+        sized.select("*", _own_tile(rows, "_tiles").alias("_own"), _every_tile("_tiles").alias("_other"))
         .withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
     )
     pinned = _pin(tiled.select(*cell, "_own", *values), cell)
@@ -91,6 +97,42 @@ def tiled_self_join(rows: DataFrame, keys: Keys, size: str | None = None) -> Dat
     return a.join(b, cell).where(one_from_each_tile).drop("_low", "_high", "_own_a", "_own_b")
 
 
+def _keyed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that can match. With one filter for all its readers, Spark computes the table once."""
+    for key in keys:
+        rows = rows.where(F.isnotnull(key))
+    return rows
+
+
+def _n_cells(rows: DataFrame) -> int:
+    return CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _largest_keys(counts: DataFrame) -> DataFrame:
+    """``_code, _left, _right, _cells`` of the keys worth cutting, from each key's hash and rows on either side.
+
+    They are at most as many as the cells. Any other key has less than one cell's share of the work
+    and is joined in one piece.
+    """
+    cells, columns = _n_cells(counts), ["_code", "_left", "_right"]
+    work = (F.col("_left") + 1) * (F.col("_right") + 1)
+    large = counts.toDF(*columns).where(F.greatest("_left", "_right") > TILE_ROWS)
+    largest = large.orderBy(work.desc(), "_code").limit(cells)
+    listed = largest.agg(F.collect_list(F.struct(*columns)).alias("_keys"), F.sum(work).alias("_work"))
+    return listed.select(F.inline("_keys"), "_work").select(*columns, (work / F.col("_work") * cells).alias("_cells"))
+
+
+def _tile_counts(left: str, right: str, cells: Column) -> tuple[Column, Column]:
+    n_left, n_right = (F.greatest(count, F.lit(1.0)) for count in (left, right))
+    tile_rows = F.greatest(F.lit(TILE_ROWS), F.sqrt(n_left * n_right / cells), F.greatest(n_left, n_right) / cells)
+    return F.ceil(n_left / tile_rows).alias("_left"), F.ceil(n_right / tile_rows).alias("_right")
+
+
+def _with_tiles(rows: DataFrame, code: Column, large: DataFrame) -> DataFrame:
+    """Add the numbers of tiles from ``large``, or 1 for a key that it lacks."""
+    return rows.join(F.broadcast(large), code == F.col("_code"), "left").drop("_code").fillna(1, large.columns[1:])
+
+
 def _own_tile(rows: DataFrame, tiles: str) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), F.col(tiles))
 

@@ -9,12 +9,14 @@ join on items, this stays near linear even when every item has many holders. Spa
 import math
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarspark.operators.bitmaps import WORDS, bitmap, shared_at_most
 from scholarspark.operators.joins import split_join, tiled_join, tiled_self_join
 from scholarspark.operators.overlap import jaccard
 from scholarspark.operators.pairs import unordered_pairs
+from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize
 
 # The length of a signature.
@@ -32,15 +34,17 @@ def similar_sets(
 ) -> DataFrame:
     """``a, b, jaccard`` for owners ``a < b`` whose sets are large and similar enough.
 
-    ``memberships`` holds each owner's items once. Every index is exact and equal sets are never
+    ``memberships`` may repeat an owner's items. Every index is exact and equal sets are never
     missed. Owners of equal sets take part in the search as one, through their ``leader``.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    # With a set's items stored together, its wide signature is shuffled once and not once per task.
-    held = materialize(memberships.select(owner, item).toDF("owner", "item").hint("rebalance", "owner"))
-    sets = materialize(_signatures(held).where(F.col("size") >= min_size))
-    leaders = materialize(sets.groupBy("digest", "size", "signature").agg(F.min("owner").alias("leader")))
+    held = memberships.select(owner, item).toDF("owner", "item")
+    # With a set's items brought together first, no part of its wide signature is shuffled.
+    together = held.repartition(shuffle_partitions(held.sparkSession), "owner").distinct()
+    sets = materialize(_signatures(together).where(F.col("size") >= min_size))
+    distinct = sets.groupBy("digest", "size", "signature", *WORDS).agg(F.min("owner").alias("leader"))
+    leaders = materialize(distinct.sortWithinPartitions("leader").withColumn("number", F.monotonically_increasing_id()))
     bands = _bands(min_jaccard, n_bands)
     close = _measure(_candidates(leaders, bands, min_jaccard), held).where(F.col("jaccard") >= min_jaccard)
 
@@ -81,31 +85,39 @@ def _signatures(held: DataFrame) -> DataFrame:
             F.count("*").alias("size"),
             F.expr(f"array({least_hashes})").alias("signature"),
             F.array(F.bit_xor("code"), F.bit_xor(F.xxhash64(F.lit(1), "item"))).alias("digest"),
+            *bitmap("item"),
         )
     )
 
 
 def _candidates(leaders: DataFrame, bands: list[list[int]], min_jaccard: float) -> DataFrame:
-    """``src, dst, size_a, size_b`` for leaders that share a band, the smaller set first."""
+    """``src, dst, size_a, size_b`` for leaders that share a band and may qualify, the smaller set first.
+
+    One common item can decide a whole band, and so bring a share of all its holders together.
+    Their bitmaps rule such pairs out in the task that forms them, before any is shuffled.
+    """
     key = F.xxhash64("band", *(F.expr(f"signature[band[{index}]]") for index in range(len(bands[0]))))
     positions = F.from_json(F.lit(str(bands)), "array<array<int>>")
-    keyed = leaders.withColumn("band", F.explode(positions)).select("leader", key.alias("key"))
-    shared = split_join(keyed, keyed.groupBy("key").count().where("count > 1"), "key")
-    met = tiled_self_join(shared, "key", size="count").where("leader_a < leader_b")
-    pairs = met.selectExpr("leader_a AS src", "leader_b AS dst").distinct()
-    for end in ("src", "dst"):
-        sized = leaders.select(F.col("leader").alias(end), F.struct("size", "leader").alias(f"{end}_set"))
-        pairs = split_join(pairs, sized, end)
+    keyed = leaders.withColumn("band", F.explode(positions)).select("number", key.alias("key"))
+    shared = keyed.withColumn("count", F.count("*").over(Window.partitionBy("key"))).where("count > 1")
+    described = split_join(shared, leaders.select("number", "leader", "size", *WORDS), "number").drop("number")
+    a, b = (F.struct(F.col(f"size_{end}").alias("size"), F.col(f"leader_{end}").alias("leader")) for end in "ab")
     return (
-        pairs.selectExpr("least(src_set, dst_set) AS a", "greatest(src_set, dst_set) AS b")
-        .where(F.col("a.size") / F.col("b.size") >= min_jaccard)
+        tiled_self_join(described, "key", size="count")
+        .withColumn("n_shared", shared_at_most())
+        .where((F.col("leader_a") < F.col("leader_b")) & (jaccard() >= min_jaccard))
+        .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
         .selectExpr("a.leader AS src", "b.leader AS dst", "a.size AS size_a", "b.size AS size_b")
+        .distinct()
     )
 
 
 def _measure(candidates: DataFrame, held: DataFrame) -> DataFrame:
     """``src, dst, jaccard``, by looking up each item of the smaller set in the larger."""
-    sought = tiled_join(materialize(candidates), held.toDF("src", "item"), "src")
+    candidates = materialize(candidates)
+    compared = candidates.select(F.explode(F.array("src", "dst")).alias("owner")).distinct()
+    held = materialize(split_join(held, compared, "owner", "left_semi").distinct())
+    sought = tiled_join(candidates, held.toDF("src", "item"), "src")
     shared = split_join(sought, held.toDF("dst", "item"), ["dst", "item"], "left_semi")
     counted = shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))
     return counted.select("src", "dst", jaccard().alias("jaccard"))
