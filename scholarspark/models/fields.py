@@ -1,8 +1,7 @@
 """Guessing a paper's field of study from its title, keywords and venue.
 
 The model is a table that says how much likelier than usual each term or venue makes each field.
-Training is a count and prediction a join, so neither the vocabulary nor the number of fields has
-to fit on one machine.
+Training is a count and prediction a join, so the model does not have to fit on one machine.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,11 @@ from pyspark.sql import functions as F
 
 from scholarspark.corpus.papers import paper_elements
 from scholarspark.functions.text import fold
+from scholarspark.graph.numbering import name_column, number_distinct
 from scholarspark.models.terms import terms
 from scholarspark.operators.joins import split_join, tiled_join
-from scholarspark.operators.ranking import best_per_group
+from scholarspark.operators.totals import best_totals
+from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize, snapshot
 
 # A clue seen on this many papers is trusted by half.
@@ -39,37 +40,42 @@ def predict_fields(records: DataFrame, holdout_year: int) -> DataFrame:
         .otherwise("test")
     )
     is_training = F.col("role") == "training"
-    papers = snapshot(records.groupBy("id").agg(role.alias("role")), training=F.count_if(is_training))
+    roles = records.groupBy("id").agg(role.alias("role")).sortWithinPartitions("id")
+    papers = snapshot(roles.withColumn("paper", F.monotonically_increasing_id()), training=F.count_if(is_training))
     others = papers.rows.where(~is_training)
     if not papers.figures["training"]:
-        return others.withColumn("predicted_fos", F.lit(None).cast("string"))
+        return others.select("id", "role", F.lit(None).cast("string").alias("predicted_fos"))
 
-    clue = F.explode(F.array_append(terms(), F.concat(F.lit("venue:"), fold("venue")))).alias("clue")
-    clues = materialize(split_join(records.select("id", clue).distinct(), papers.rows, "id"), partition_by=["role"])
-    labels = materialize(split_join(paper_elements(records, "fos"), papers.rows.where(is_training), "id", "left_semi"))
-    usual = materialize(labels.groupBy("fos").agg((F.count("*") / papers.figures["training"]).alias("usual")))
-    commonest = usual.orderBy(F.desc("usual"), "fos").first().fos
+    clues = materialize(_clues(records, papers.rows), partition_by=["role"])
+    labels = materialize(split_join(paper_elements(records, "fos"), papers.rows.where(is_training), "id").drop("id"))
+    fields = number_distinct(labels.groupBy("fos").count())
+    commonest = fields.orderBy(F.desc("count"), "fos").first().fos
 
-    model = _learn(clues.where(is_training), labels, usual)
-    scores = (
-        split_join(clues.where(~is_training), model, "clue")
-        .groupBy("id", "fos")
-        .agg(F.sum("evidence").alias("score"))
-    )
-    best = best_per_group(scores, "id", [F.desc("score"), "fos"])
+    numbered = split_join(labels, fields, "fos").selectExpr("paper", "vertex AS field", "count AS field_papers")
+    model = _learn(clues.where(is_training).drop("role"), materialize(numbered), papers.figures["training"])
+    held = clues.where(~is_training).selectExpr("paper AS owner", "clue AS item")
+    best = best_totals(held, model.toDF("item", "target", "weight")).toDF("paper", "fos")
     predicted = F.coalesce("fos", F.lit(commonest)).alias("predicted_fos")
-    return others.join(best, "id", "left").select("id", "role", predicted)
+    return others.join(name_column(best, "fos", fields.drop("count")), "paper", "left").select("id", "role", predicted)
+
 
+def _clues(records: DataFrame, papers: DataFrame) -> DataFrame:
+    """``paper, role, clue``, once each. A record's clues travel to their paper as one list."""
+    listed = records.select("id", F.array_append(terms(), F.concat(F.lit("venue:"), fold("venue"))).alias("clues"))
+    together = listed.repartition(shuffle_partitions(records.sparkSession), "id").join(papers, "id")
+    return together.select("id", "paper", "role", F.explode_outer("clues").alias("clue")).dropna().distinct().drop("id")
 
-def _learn(clues: DataFrame, labels: DataFrame, usual: DataFrame) -> DataFrame:
-    """``clue, fos, evidence``. Evidence is a decimal, so that sums do not depend on their order."""
-    together = tiled_join(clues, labels, "id").groupBy("clue", "fos").agg(F.count("*").alias("together"))
+
+def _learn(clues: DataFrame, labels: DataFrame, n_papers: int) -> DataFrame:
+    """``clue, field, evidence``. Evidence is in whole ten-millionths, so that sums do not depend on their order."""
+    pairs = tiled_join(clues, labels, "paper")
+    together = pairs.groupBy("clue", "field", "field_papers").agg(F.count("*").alias("together"))
     seen = clues.groupBy("clue").agg(F.count("*").alias("seen"))
-    expected = F.col("seen") * F.col("usual")
-    noise = DEVIATIONS * F.sqrt(expected * (1 - F.col("usual")))
+    usual = F.col("field_papers") / n_papers
+    expected = F.col("seen") * usual
+    noise = DEVIATIONS * F.sqrt(expected * (1 - usual))
     evidence = (F.col("together") - expected - noise) / (F.col("seen") + PRIOR_PAPERS)
-    return (
-        split_join(split_join(together, seen, "clue"), usual, "fos")
-        .where(evidence > 0)
-        .select("clue", "fos", (evidence * F.pow("usual", BREADTH_PREFERENCE)).cast("decimal(8, 7)").alias("evidence"))
-    )
+    weighed = (evidence * F.pow(usual, BREADTH_PREFERENCE)).cast("decimal(8, 7)")
+    # A clue has at most one row per field, so no key of this join is hot.
+    telling = together.join(seen, "clue").where(evidence > 0)
+    return telling.select("clue", "field", (weighed * 10**7).cast("int").alias("evidence"))

@@ -1,12 +1,17 @@
 """Jobs give the right answer while moving little data. All papers, names and texts here are made up for the tests."""
 
+import random
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scholarspark.models.fields import predict_fields
 from scholarspark.operators.joins import tiled_join
 from scholarspark.operators.minhash import similar_sets
+from scholarspark.operators.totals import best_totals
 from tests.comparing import assert_same_rows
 from tests.corpora import table
 
@@ -57,3 +62,36 @@ def test_sets_that_only_share_common_items_are_ruled_out_in_place(spark):
     memberships = table(spark, "owner long, item long", [*rows, *((-1, item) for item in range(15))])
     with moving_at_most(spark, 100_000, "Records"):
         assert_same_rows(similar_sets(memberships, "owner", "item", 0.6, 10), [(-1, 0, 15 / 16)])
+
+
+def test_best_totals_equal_the_full_sums(spark):
+    draw = random.Random(3)
+    weights = [
+        (item, target, draw.choice([0, 1, 5, 80, 90, 1000]))
+        for item in range(40)
+        for target in draw.sample(range(12), item % 12)
+    ]
+    holdings = {owner: draw.sample(range(45), 1 + owner % 20) for owner in range(300)}
+    expected = []
+    for owner, items in holdings.items():
+        totals = Counter()
+        for item, target, weight in weights:
+            if item in items:
+                totals[target] += weight
+        if totals:
+            expected.append((owner, max(sorted(totals), key=totals.get)))
+    held = table(spark, "owner long, item long", [(owner, item) for owner in holdings for item in holdings[owner]])
+    assert_same_rows(best_totals(held, table(spark, "item long, target long, weight long", weights)), expected)
+
+
+def test_a_clue_to_many_fields_is_not_scored_against_them_all(spark):
+    papers = spark.range(4000).selectExpr(
+        "string(id) AS id",
+        "if(id BETWEEN 300 AND 1499, 2020, 2000) AS year",
+        "if(id < 1500, 'vague', 'other') AS title",
+        "array('') AS keywords",
+        "if(id < 1500, string(id % 300), 'Other') AS venue",
+    )
+    with moving_at_most(spark, 150_000, "Records"):
+        predicted = predict_fields(papers.withColumn("fos", F.array("venue")), 2020)
+        assert_same_rows(predicted, [(str(n), "test", str(n % 300)) for n in range(300, 1500)])
