@@ -6,18 +6,23 @@ author is also close to the corpus as a whole, so popular candidates fill any pl
 
 Co-authors with the same home team are not paired. The walk goes through the team instead, which
 offers the best of what its residents have outside it.
+
+The walks are many, so they are made on numbers, which rise in the order of the names they stand for.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.corpus.papers import papers_per
+from scholarspark.corpus.records import explode_lists
 from scholarspark.functions.records import fingerprint
+from scholarspark.graph.numbering import name_column, number_distinct
 from scholarspark.operators.homes import Homes, pairs_between_homes
 from scholarspark.operators.joins import split_join
 from scholarspark.operators.paths import strongest_paths
+from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize
 
 # A joint paper loses this factor of its weight with every year.
@@ -32,68 +37,82 @@ CORPUS_WEIGHT = 0.5
 # The most active stranger is as good a suggestion as the end of a walk with this probability.
 STRANGER_STRENGTH = 0.003
 
-_CORPUS = "corpus"
+_KINDS = ("author", "residents", "home", "field")
+_CORPUS = -1
 
 
 def suggest_coauthors(records: DataFrame, before_year: int, count: int) -> DataFrame:
     """``author, position, suggested``, among those who had co-authors before ``before_year``."""
-    authors, ties = _network(records, before_year)
+    past = records.where(F.col("year") < before_year)
+    names = _numbers(past, "author")
+    authors, ties = _network(past, names, before_year)
     with_mates = authors.where("mate_share > 0")
     first = _append(
-        ties.select("src", _via("author", "dst"), "share"),
-        _strongest(ties.select("src", _via("residents", "dst_home"), "share")),
-        with_mates.select("author", _via("home", "home"), "mate_share"),
-        authors.select("author", F.lit(_CORPUS), F.lit(STRANGER_STRENGTH)),
-    )
+        ties.select("src", "src_home", _via("author", "dst"), "share"),
+        _strongest(ties.select("src", "src_home", _via("residents", "dst_home"), "share")),
+        with_mates.select("author", "home", _via("home", "home"), "mate_share"),
+        authors.select("author", "home", F.lit(_CORPUS), F.lit(STRANGER_STRENGTH)),
+    ).toDF("owner", "owner_home", "via", "strength")
     second = _append(
-        ties.select(_via("author", "src"), "dst", "share"),
-        with_mates.select(_via("residents", "home"), "author", "mate_share"),
-        _strongest(ties.select(_via("home", "src_home"), "dst", "share")),
-        authors.select(F.lit(_CORPUS), "author", F.col("activity") / authors.agg(F.max("activity")).scalar()),
-    )
+        ties.select(_via("author", "src"), "dst", "dst_home", "share"),
+        with_mates.select(_via("residents", "home"), "author", "home", "mate_share"),
+        _strongest(ties.select(_via("home", "src_home"), "dst", "dst_home", "share")),
+        authors.select(F.lit(_CORPUS), "author", "home", F.col("activity") / authors.agg(F.max("activity")).scalar()),
+    ).toDF("via", "target", "target_home", "strength")
 
     def unknown(offers: DataFrame) -> DataFrame:
-        for end in ("target", "owner"):
-            offers = split_join(offers, authors.select("author", "home").toDF(end, f"{end}_home"), end)
-        tied = ties.select("src", "dst").toDF("owner", "target")
-        return offers.where("owner_home <> target_home").join(tied, ["owner", "target"], "left_anti")
+        return _without(offers.where("owner_home <> target_home"), ties.select("src", "dst"))
 
-    return _walk(first, second, unknown, count).toDF("author", "position", "suggested")
+    found = strongest_paths(first, second, _CORPUS, unknown, count)
+    return _named(found, names, names).toDF("author", "position", "suggested")
 
 
 def suggest_venues(records: DataFrame, before_year: int, count: int) -> DataFrame:
     """``author, position, venue``, from where an author's co-authors and fields had published."""
-    authors, ties = _network(records, before_year)
-    with_mates = authors.where("mate_share > 0")
     past = records.where(F.col("year") < before_year)
-    habits = materialize(_shares(papers_per(past, "author", "venue"), PRIOR_PAPERS).toDF("author", "venue", "share"))
+    numbers = {column: _numbers(past, column) for column in ("author", "venue", "fos")}
+
+    def shares(src: str, dst: str, prior: float = 0) -> DataFrame:
+        counts = papers_per(past, src, dst)
+        for end in (dst, src):
+            counts = split_join(counts, numbers[end], end).drop(end).withColumnRenamed("vertex", end)
+        return _shares(counts.select(src, dst, "n_papers"), prior)
+
+    authors, ties = _network(past, numbers["author"], before_year)
+    with_mates = authors.where("mate_share > 0")
+    habits = materialize(shares("author", "venue", PRIOR_PAPERS).toDF("author", "venue", "share"))
     first = _append(
         ties.select("src", _via("author", "dst"), "share"),
         with_mates.select("author", _via("home", "home"), "mate_share"),
-        _shares(papers_per(past, "author", "fos")).select("src", _via("field", "dst"), "share"),
+        shares("author", "fos").select("src", _via("field", "dst"), "share"),
         habits.select("author", F.lit(_CORPUS), F.lit(CORPUS_WEIGHT)).distinct(),
-    )
+    ).toDF("owner", "via", "strength")
     second = _append(
         habits.select(_via("author", "author"), "venue", "share"),
         _strongest(split_join(habits, with_mates, "author").select(_via("home", "home"), "venue", "share")),
-        _shares(papers_per(past, "fos", "venue"), PRIOR_PAPERS).select(_via("field", "src"), "dst", "share"),
+        shares("fos", "venue", PRIOR_PAPERS).select(_via("field", "src"), "dst", "share"),
         _shares(habits.groupBy("venue").count().select(F.lit(_CORPUS), "venue", "count"), PRIOR_PAPERS),
-    )
+    ).toDF("via", "target", "strength")
 
     def unknown(offers: DataFrame) -> DataFrame:
-        return offers.join(habits.toDF("owner", "target", "share"), ["owner", "target"], "left_anti")
+        return _without(offers, habits.select("author", "venue"))
 
-    return _walk(first, second, unknown, count).toDF("author", "position", "venue")
+    found = strongest_paths(first, second, _CORPUS, unknown, count)
+    return _named(found, numbers["author"], numbers["venue"]).toDF("author", "position", "venue")
 
 
-def _network(records: DataFrame, before_year: int) -> tuple[DataFrame, DataFrame]:
+def _numbers(past: DataFrame, column: str) -> DataFrame:
+    return number_distinct(explode_lists(past, column).select(column))
+
+
+def _network(past: DataFrame, names: DataFrame, before_year: int) -> tuple[DataFrame, DataFrame]:
     """The names that shared a record, and what share of an author's joint work each co-author had.
 
     Gives ``author, home, activity, mate_share``, the last being the mean over those with the same
     home, and ``src, src_home, dst, dst_home, share`` for all other co-authors.
     """
-    homes = Homes(materialize(_seats(records, before_year)))
-    present = split_join(homes.seats, homes.seats.groupBy("team", "home").count(), ["team", "home"])
+    homes = Homes(_seats(past, names, before_year))
+    present = homes.seats.withColumn("count", F.count("*").over(Window.partitionBy("team", "home")))
     n_mates = F.max("count") - 1
     total = F.sum(F.col("weight") * (F.col("team_size") - 1))
     authors = materialize(
@@ -111,15 +130,15 @@ def _network(records: DataFrame, before_year: int) -> tuple[DataFrame, DataFrame
     return authors, materialize(ties.selectExpr(*key, "weight / total AS share"))
 
 
-def _seats(records: DataFrame, before_year: int) -> DataFrame:
+def _seats(past: DataFrame, names: DataFrame, before_year: int) -> DataFrame:
     """Each earlier byline as a team, with the ``weight`` of a tie in it. Recent papers and small teams weigh more."""
-    names = F.sort_array(F.array_distinct("authors")).alias("authors")
-    bylines = records.where(F.col("year") < before_year).select("id", "year", names).distinct()
     size, age = F.size("authors"), before_year - 1.0 - F.col("year")
+    bylines = past.select("id", "year", F.sort_array(F.array_distinct("authors")).alias("authors")).where(size > 1)
+    teams = number_distinct(bylines.select(F.base64(fingerprint(bylines.columns)).alias("digest"), "year", "authors"))
     # Whole numbers add up the same in any order, so ties fall the same way in every run.
     weight = F.floor(1e6 * F.pow(YEARLY_DECAY, age) / F.sqrt(size)) + 1
-    teams = bylines.withColumns({"team": F.base64(fingerprint(bylines.columns)), "team_size": size, "weight": weight})
-    return teams.where(size > 1).select("team", "team_size", "weight", F.explode("authors").alias("vertex"))
+    seats = teams.select("vertex", size, weight, F.explode("authors")).toDF("team", "team_size", "weight", "author")
+    return split_join(seats, names, "author").drop("author")
 
 
 def _shares(weights: DataFrame, prior: float = 0) -> DataFrame:
@@ -130,17 +149,24 @@ def _shares(weights: DataFrame, prior: float = 0) -> DataFrame:
 
 
 def _strongest(steps: DataFrame) -> DataFrame:
-    return steps.toDF("src", "dst", "share").groupBy("src", "dst").agg(F.max("share"))
+    return steps.groupBy(*steps.drop("share").columns).agg(F.max("share"))
 
 
-def _via(kind: str, name: str) -> Column:
-    return F.concat(F.lit(f"{kind}:"), name)
+def _via(kind: str, number: str) -> Column:
+    return (F.col(number) * len(_KINDS) + _KINDS.index(kind)).alias("via")
 
 
 def _append(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
-def _walk(first: DataFrame, second: DataFrame, unknown, count: int) -> DataFrame:
-    first, second = first.toDF("owner", "via", "strength"), second.toDF("via", "target", "strength")
-    return strongest_paths(first, second, _CORPUS, unknown, count).select("owner", "position", "target")
+def _without(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The best offer of each pair that is not ``known``. One shuffle by owner serves this and the ranking after it."""
+    pair = ["owner", "target"]
+    both = offers.select(*pair, "score").unionByName(known.toDF(*pair), allowMissingColumns=True)
+    grouped = both.repartition(shuffle_partitions(both.sparkSession), "owner").groupBy(*pair)
+    return grouped.agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new")).where("is_new")
+
+
+def _named(found: DataFrame, owners: DataFrame, targets: DataFrame) -> DataFrame:
+    return name_column(name_column(found.select("owner", "position", "target"), "target", targets), "owner", owners)

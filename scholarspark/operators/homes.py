@@ -7,7 +7,7 @@ costs its size. So does each further paper of that team, times the few who live
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.operators.joins import Keys, key_list, split_join, tiled_join
@@ -18,8 +18,8 @@ class Homes:
     """A network given by distinct seats: ``team, team_size, vertex`` and any other columns."""
 
     def __init__(self, seats: DataFrame):
-        homes = seats.groupBy("vertex").agg(F.max(F.struct("team_size", "team"))["team"].alias("home"))
-        self.seats = materialize(split_join(seats, homes, "vertex"))
+        home = F.max(F.struct("team_size", "team")).over(Window.partitionBy("vertex"))["team"].alias("home")
+        self.seats = materialize(seats.select("vertex", *seats.drop("vertex").columns, home))
 
     @property
     def residents(self) -> DataFrame:
@@ -53,18 +53,15 @@ def pairs_between_homes(rows: DataFrame, group: Keys) -> DataFrame:
     """
     group = key_list(group)
     values = [name for name in rows.columns if name not in group]
-    mixed = (
-        rows.groupBy(*group, "home")
-        .count()
-        .groupBy(*group)
-        .agg(
-            F.max(F.struct("count", "home"))["home"].alias("_commonest"),
-            (F.sum("count") - F.max("count")).alias("_others"),
-            F.sum("count").alias("_all"),
-        )
-        .where("_others > 0")
-    )
-    marked = split_join(rows, mixed, group).withColumn("_commonest", F.expr("home = _commonest"))
+    whole = Window.partitionBy(*group)
+    counted = rows.repartition(*group).withColumn("_mates", F.count("*").over(Window.partitionBy(*group, "home")))
+    commonest, size = F.max(F.struct("_mates", "home")).over(whole), F.count("*").over(whole)
+    marked = counted.select(
+        *rows.columns,
+        (F.col("home") == commonest["home"]).alias("_commonest"),
+        (size - commonest["_mates"]).alias("_others"),
+        size.alias("_all"),
+    ).where("_others > 0")
     a, b = (marked.withColumnsRenamed({name: f"{name}_{end}" for name in (*values, "_commonest")}) for end in "ab")
     pairs = tiled_join(a.where("NOT _commonest_a"), b, group, sizes=("_others", "_all"))
     return pairs.where("_commonest_b OR home_a < home_b").drop("_commonest_a", "_commonest_b")

@@ -20,8 +20,9 @@ def strongest_paths(
 
     ``first`` has ``owner, via, strength`` and ``second`` has ``via, target, strength``; neither
     repeats a pair, and strengths are positive. The via ``catch_all`` must join every owner to every
-    target. ``unknown`` keeps those rows of ``owner, target`` that may be offered. A target's score
-    is the greatest product of strengths on a path to it, and ties go to the smaller target.
+    target. ``unknown`` keeps those rows of ``owner, target, score`` that may be offered, and
+    sees any further columns of the two tables too. A target's score is the greatest product of
+    strengths on a path to it, and ties go to the smaller target.
 
     The result is exact. Each via's targets are ranked into pages of growing length. The first
     pages, and as much of ``catch_all`` as it takes, set a bar for each owner. A further page is
@@ -32,13 +33,14 @@ def strongest_paths(
     lists = snapshot(numbered, last_page=F.max(F.when(F.col("via") == catch_all, F.col("page"))))
     score = (F.col("weight") * F.col("strength")).alias("score")
 
-    def best(paths: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
-        offers = unknown(paths.select("owner", "target", score)).select("owner", "target", "score")
-        if so_far is not None:
-            offers = offers.unionByName(so_far.drop("position"))
+    def ranked(offers: DataFrame) -> DataFrame:
         scored = offers.groupBy("owner", "target").agg(F.max("score").alias("score"))
         return top_per_group(scored, "owner", [F.desc("score"), "target"], count)
 
+    def best(paths: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
+        found = ranked(unknown(paths.select("*", score)))
+        return found if so_far is None else ranked(found.unionByName(so_far).repartition("owner"))
+
     def read(requests: DataFrame) -> DataFrame:
         return tiled_join(requests, lists.rows.where("page > 0"), ["via", "page"])
 
@@ -55,7 +57,7 @@ def strongest_paths(
     bars = leaders.rows.groupBy("owner").agg(F.max(_place(F.col("score"))).alias("bar"))
     page_tops = lists.rows.where(F.expr(f"page > 0 AND position = shiftleft({count}L, page) + 1"))
     promising = split_join(split_join(first, page_tops, "via"), bars, "owner").where(_place(score) < F.col("bar"))
-    return best(read(materialize(promising.select("owner", "via", "weight", "page"))), leaders.rows)
+    return best(read(materialize(promising.select(*first.columns, "page"))), leaders.rows)
 
 
 def _place(score: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.models.fields import predict_fields
+from scholarspark.models.suggestions import suggest_coauthors
 from scholarspark.operators.joins import tiled_join
 from scholarspark.operators.minhash import similar_sets
 from scholarspark.operators.totals import best_totals
@@ -95,3 +96,8 @@ def test_a_clue_to_many_fields_is_not_scored_against_them_all(spark):
     with moving_at_most(spark, 150_000, "Records"):
         predicted = predict_fields(papers.withColumn("fos", F.array("venue")), 2020)
         assert_same_rows(predicted, [(str(n), "test", str(n % 300)) for n in range(300, 1500)])
+
+
+def test_walks_to_coauthors_do_not_carry_names(spark):
+    with moving_at_most(spark, 7_000_000, "Bytes"):
+        assert len(suggest_coauthors(ring_of_papers(spark, 1000), 2020, 5).collect()) == 5000
