@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.corpus.papers import paper_values
 from scholarspark.corpus.records import by_source, explode_lists
+from scholarspark.functions.records import fingerprint
 from scholarspark.functions.text import letters_and_digits
 from scholarspark.graph.components import component_roots
 from scholarspark.operators.joins import split_join, tiled_join
@@ -19,8 +20,9 @@ def source_overlap(catalog: DataFrame, harvest: DataFrame) -> DataFrame:
     the title. All three are part of the join key, so stock titles such as ``Editorial`` pair up
     only where they do match.
     """
-    matches = tiled_join(_match_keys(catalog, "catalog_id"), _match_keys(harvest, "harvest_id"), "key")
-    by_doi = F.col("key.doi").isNotNull()
+    sides = _match_keys(catalog, "catalog_id"), _match_keys(harvest, "harvest_id")
+    matches = tiled_join(*(materialize(keys.distinct()) for keys in sides), ["key", "is_doi"])
+    by_doi = F.col("is_doi")
     return matches.groupBy("catalog_id", "harvest_id").agg(
         F.bool_or(by_doi).alias("by_doi"), F.bool_or(~by_doi).alias("by_title")
     )
@@ -32,7 +34,7 @@ def with_works(rows: DataFrame, catalog: DataFrame, harvest: DataFrame) -> DataF
     The matches are not listed. The holders of a key that both sources have are tied to one of them,
     so even a placeholder doi costs only as much as it has holders.
     """
-    keys = by_source({CATALOG: _match_keys(catalog, "dst"), HARVEST: _match_keys(harvest, "dst")})
+    keys = materialize(by_source({CATALOG: _match_keys(catalog, "dst"), HARVEST: _match_keys(harvest, "dst")}))
     centres = keys.groupBy("key").agg(F.min("dst").alias("src"), (F.min("source") < F.max("source")).alias("in_both"))
     works = component_roots(split_join(keys, centres.where("in_both"), "key").select("src", "dst"))
     return split_join(rows, works.toDF("id", "work"), "id", "left").withColumn("work", F.coalesce("work", "id"))
@@ -64,5 +66,5 @@ def _match_keys(rows: DataFrame, id_name: str) -> DataFrame:
     titled = rows.select("id", letters_and_digits("title").alias("title"), "year", "authors")
     titles = explode_lists(titled, "author").where("title <> '' AND author <> '' AND year IS NOT NULL")
     keys = dois.unionByName(titles, allowMissingColumns=True)
-    key = F.struct("doi", "title", "year", "author").alias("key")
-    return materialize(keys.select(F.col("id").alias(id_name), key).distinct())
+    key = fingerprint(["doi", "title", "year", "author"]).alias("key")
+    return keys.select(F.col("id").alias(id_name), key, F.isnotnull("doi").alias("is_doi"))

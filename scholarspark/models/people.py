@@ -11,7 +11,7 @@ whom it shares most clues. No step compares the mentions of a name pairwise.
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.corpus.records import by_source
@@ -20,7 +20,7 @@ from scholarspark.graph.components import connected_components, star_edges
 from scholarspark.graph.numbering import number_distinct
 from scholarspark.operators.homes import partner_counts
 from scholarspark.operators.joins import split_join, tiled_join
-from scholarspark.operators.ranking import best_per_group, rank_descending
+from scholarspark.operators.ranking import best_per_group, number_groups, rank_descending
 from scholarspark.sources.schemas import Source
 from scholarspark.sources.scratch import materialize
 
@@ -56,12 +56,12 @@ def rank_people(mentions: DataFrame) -> DataFrame:
 
     Each mention needs the ``work`` of its paper, so that a paper which both sources hold counts once.
     """
-    mentions = materialize(mentions)
-    persons = mentions.groupBy("person_id", "person_name").agg(
-        F.count_distinct("work").alias("n_works"), F.count_distinct("author").alias("n_spellings")
-    )
-    partners = partner_counts(materialize(mentions.select("id", "person_id").distinct()), "id", "person_id")
-    described = persons.join(partners.withColumnRenamed("n_partners", "n_coauthors"), "person_id")
+    numbered = number_groups(mentions, "person_id", "person")
+    counts = {"n_works": _n_distinct("work", "person_id"), "n_spellings": _n_distinct("author", "person_id")}
+    columns = ["person", "person_id", "person_name", *counts]
+    seats = materialize(numbered.withColumns(counts).select("id", *columns).distinct())
+    partners = partner_counts(seats, "id", "person").withColumnRenamed("n_partners", "n_coauthors")
+    described = seats.select(*columns).dropDuplicates(["person"]).join(partners, "person").drop("person")
     return rank_descending(described, "n_works", ["person_name", "person_id"])
 
 
@@ -107,6 +107,13 @@ def _doubtful(bylines: DataFrame, form: str) -> DataFrame:
     return bylines.groupBy(form).agg(doubt.alias("doubt")).where("doubt").select(form)
 
 
+def _n_distinct(column: str, group: str) -> Column:
+    """The number of different values of a null-free column in each row's group."""
+    whole = Window.partitionBy(group)
+    ascending, descending = (F.dense_rank().over(whole.orderBy(order(column))) for order in (F.asc, F.desc))
+    return ascending.cast("long") + descending - 1
+
+
 def _clue(kind: str, text: Column | str) -> tuple[Column, Column]:
     return F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), text).alias("clue")
 

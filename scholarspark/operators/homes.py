@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.operators.joins import Keys, key_list, split_join, tiled_join
+from scholarspark.operators.ranking import number_groups
 from scholarspark.sources.scratch import materialize
 
 
@@ -69,6 +70,6 @@ def pairs_between_homes(rows: DataFrame, group: Keys) -> DataFrame:
 
 def partner_counts(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """``member, n_partners``: how many distinct others share any group with each member."""
-    seats = memberships.select(group, member).toDF("team", "vertex")
-    sized = split_join(seats, seats.groupBy("team").agg(F.count("*").alias("team_size")), "team")
+    seats = number_groups(memberships.select(group, member).toDF("group", "vertex").dropna(), "group", "team")
+    sized = seats.select("team", "vertex", F.count("*").over(Window.partitionBy("group")).alias("team_size"))
     return Homes(sized).members().select("vertex", "degree").toDF(member, "n_partners")

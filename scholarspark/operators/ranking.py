@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.operators.histograms import histogram, n_at_least
 from scholarspark.operators.joins import Keys, key_list, split_join
+from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -59,6 +60,13 @@ def number_rows(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
     return sliced.join(offsets, [*keys, "_slice"]).select(*rows.columns, position)
 
 
+def number_groups(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Partition the rows by ``key``, and add a ``number`` that can stand for it. It is the same when a task reruns."""
+    together = rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+    counted = together.withColumn(number, F.monotonically_increasing_id())
+    return counted.withColumn(number, F.min(number).over(Window.partitionBy(key)))
+
+
 def with_shares(rows: DataFrame, keys: Keys, value: str) -> DataFrame:
     """Add each row's ``share`` of its group's total and the group's ``concentration``.
 

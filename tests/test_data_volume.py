@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.models.fields import predict_fields
+from scholarspark.models.people import rank_people
 from scholarspark.models.suggestions import suggest_coauthors
 from scholarspark.operators.joins import tiled_join
 from scholarspark.operators.minhash import similar_sets
@@ -101,3 +102,10 @@ def test_a_clue_to_many_fields_is_not_scored_against_them_all(spark):
 def test_walks_to_coauthors_do_not_carry_names(spark):
     with moving_at_most(spark, 7_000_000, "Bytes"):
         assert len(suggest_coauthors(ring_of_papers(spark, 1000), 2020, 5).collect()) == 5000
+
+
+def test_coauthors_of_persons_are_counted_without_their_digests(spark):
+    listed = ring_of_papers(spark, 2000).selectExpr("id", "id AS work", "explode(authors) AS author")
+    mentions = listed.selectExpr("*", "md5(author) AS person_id", "author AS person_name")
+    with moving_at_most(spark, 3_500_000, "Bytes"):
+        assert Counter(row[2:] for row in rank_people(mentions).collect()) == {(3, 1, 4, 1): 2000}
