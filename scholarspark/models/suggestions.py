@@ -73,7 +73,7 @@ def suggest_venues(records: DataFrame, before_year: int, count: int) -> DataFram
     numbers = {column: _numbers(past, column) for column in ("author", "venue", "fos")}
 
     def shares(src: str, dst: str, prior: float = 0) -> DataFrame:
-        counts = papers_per(past, src, dst)
+        counts = papers_per(past.repartition(shuffle_partitions(past.sparkSession), "id"), src, dst)
         for end in (dst, src):
             counts = split_join(counts, numbers[end], end).drop(end).withColumnRenamed("vertex", end)
         return _shares(counts.select(src, dst, "n_papers"), prior)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.people import rank_people
-from scholarspark.models.suggestions import suggest_coauthors
+from scholarspark.models.suggestions import suggest_coauthors, suggest_venues
 from scholarspark.operators.joins import tiled_join
 from scholarspark.operators.minhash import similar_sets
 from scholarspark.operators.totals import best_totals
@@ -104,6 +104,11 @@ def test_walks_to_coauthors_do_not_carry_names(spark):
         assert len(suggest_coauthors(ring_of_papers(spark, 1000), 2020, 5).collect()) == 5000
 
 
+def test_walks_to_venues_do_not_carry_names(spark):
+    with moving_at_most(spark, 8_000_000, "Bytes"):
+        assert len(suggest_venues(ring_of_papers(spark, 1000), 2020, 5).collect()) == 5000
+
+
 def test_coauthors_of_persons_are_counted_without_their_digests(spark):
     listed = ring_of_papers(spark, 2000).selectExpr("id", "id AS work", "explode(authors) AS author")
     mentions = listed.selectExpr("*", "md5(author) AS person_id", "author AS person_name")
