@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.analytics.counts import count_papers
@@ -22,6 +22,7 @@ from scholarspark.defaults import FIELD
 from scholarspark.graph.property_graph import Graph
 from scholarspark.operators.joins import split_join, tiled_join, tiled_self_join
 from scholarspark.operators.pairs import both_directions, pairs_in_list
+from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize
 
 _COUNTS = ("n_papers", "multiplicity")
@@ -86,25 +87,33 @@ def build_graph(records: DataFrame, spec: GraphSpec) -> Graph:
 
 
 def _graph_records(records: DataFrame, spec: GraphSpec) -> DataFrame:
-    """The distinct ids and graph's columns of the records that have them all, with lists as sorted sets."""
+    """The ids and graph's columns of the records that have them all, with lists as sorted sets."""
     if spec.field is not None:
         records = in_field(records, spec.field)
     lists = [LIST_OF[name] for name in spec.columns if name in LIST_OF]
     values = [name for name in ("id", *spec.columns) if name not in LIST_OF]
     sets = [F.sort_array(F.array_distinct(name)).alias(name) for name in lists]
     filled = reduce(operator.and_, (F.array_size(name) > 0 for name in lists))
-    return records.where(filled).dropna(subset=values).select(*values, *sets).distinct()
+    return records.where(filled).dropna(subset=values).select(*values, *sets)
 
 
 def _mark_alone(rows: DataFrame, spec: GraphSpec) -> DataFrame:
-    """Add ``alone``. A collision of hashes only sends a record the longer way."""
-    keys = [F.xxhash64(*columns) for columns in (["id"], spec.paper_attributes) if columns]
-    repeated = rows.select(F.explode(F.array(*keys)).alias("key")).groupBy("key").count().where("count > 1")
-    marked = rows.withColumn("alone", F.lit(True))
-    for key in keys:
-        marked = split_join(marked.withColumn("key", key), repeated, "key", "left")
-        marked = marked.select(*rows.columns, (F.col("alone") & F.isnull("count")).alias("alone"))
-    return marked
+    """The distinct rows with ``alone``. A collision of hashes only sends a record the longer way.
+
+    An id that shares its paper attributes with another gets an empty row for company, so the wide
+    rows are shuffled only once.
+    """
+    if spec.paper_attributes:
+        keyed = rows.select("id", F.xxhash64(*spec.paper_attributes).alias("key"))
+        shared = keyed.groupBy("key").agg((F.min("id") < F.max("id")).alias("shared")).where("shared")
+        rows = rows.unionByName(split_join(keyed, shared, "key", "left_semi").drop("key"), allowMissingColumns=True)
+    alone = F.count("*").over(Window.partitionBy("id")) == 1
+    return _together(rows, "id").distinct().withColumn("alone", alone).where(F.isnotnull(LIST_OF[spec.node]))
+
+
+def _together(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by a part of the next grouping key. Rows that repeat long texts then stay adjacent and compress."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _of_linked_papers(rows: DataFrame, spec: GraphSpec) -> DataFrame:
@@ -129,7 +138,7 @@ def _own_links(rows: DataFrame, spec: GraphSpec) -> DataFrame:
 
 def _pooled_links(rows: DataFrame, spec: GraphSpec) -> DataFrame:
     """What each paper adds to its edges. Where its records differ, so may the two directions."""
-    occurrences = paper_elements(rows, *spec.columns)
+    occurrences = paper_elements(_together(rows, "id"), *spec.columns)
     return _links(occurrences.withColumnRenamed(spec.relationship, "relationship"), occurrences, spec)
 
 
@@ -163,7 +172,8 @@ def _collapse(links: DataFrame, spec: GraphSpec) -> DataFrame:
         "stack(2, src, dst, n_papers, multiplicity, dst, src, n_papers_back, multiplicity_back)"
     )
     return (
-        links.groupBy(*spec.edge_key)
+        _together(links, "src", *(spec.paper_attributes or ["dst"]))
+        .groupBy(*spec.edge_key)
         .agg(*sums)
         .select(directions.alias("src", "dst", *_COUNTS), "relationship", *spec.attributes)
         .where(F.col("n_papers") > 0)

@@ -61,7 +61,7 @@ class OutputRun:
     def save(self, name: str, rows: DataFrame, made_from: str = "", partition_by: Sequence[str] = ()) -> None:
         output = self._root.child(name)
         writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("error" if self._mode == "error" else "overwrite").parquet(output.path)
+        writer.mode("error" if self._mode == "error" else "overwrite").parquet(output.path, compression="zstd")
         output.write_note(STAMP_NOTE, self._stamp(made_from))
 
     def _stamp(self, made_from: str) -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.people import rank_people
 from scholarspark.models.suggestions import suggest_coauthors, suggest_venues
@@ -114,3 +115,8 @@ def test_coauthors_of_persons_are_counted_without_their_digests(spark):
     mentions = listed.selectExpr("*", "md5(author) AS person_id", "author AS person_name")
     with moving_at_most(spark, 3_500_000, "Bytes"):
         assert Counter(row[2:] for row in rank_people(mentions).collect()) == {(3, 1, 4, 1): 2000}
+
+
+def test_titles_are_shuffled_once_to_build_a_graph(spark):
+    with moving_at_most(spark, 1_500_000, "Bytes"):
+        assert build_graph(ring_of_papers(spark, 2000), AUTHOR_KEYWORD).vertices.count() == 6000
