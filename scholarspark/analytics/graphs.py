@@ -20,7 +20,7 @@ from scholarspark.corpus.papers import paper_elements
 from scholarspark.corpus.records import LIST_OF, explode_lists, in_field
 from scholarspark.defaults import FIELD
 from scholarspark.graph.property_graph import Graph
-from scholarspark.operators.joins import split_join, tiled_join, tiled_self_join
+from scholarspark.operators.joins import grouped_self_join, split_join, tiled_join
 from scholarspark.operators.pairs import both_directions, pairs_in_list
 from scholarspark.session import shuffle_partitions
 from scholarspark.sources.scratch import materialize
@@ -239,10 +239,10 @@ def shared_relationships(edges: DataFrame) -> DataFrame:
     sums the multiplicity of those pairs' edges with either label.
     """
     weight = F.col("multiplicity") if "multiplicity" in edges.columns else F.lit(1)
-    carried = edges.groupBy("src", "dst", "relationship").agg(F.sum(weight).alias("n"))
+    carried = _together(edges, "src", "dst").groupBy("src", "dst", "relationship").agg(F.sum(weight).alias("n"))
     either = F.col("n_a") + F.when(F.col("relationship_a") != F.col("relationship_b"), F.col("n_b")).otherwise(0)
     return (
-        tiled_self_join(materialize(carried), ["src", "dst"])
+        grouped_self_join(carried, ["src", "dst"])
         .where("relationship_a <= relationship_b")
         .groupBy("relationship_a", "relationship_b")
         .agg(F.count("*").alias("n_pairs"), F.sum(either).alias("n_edges"))

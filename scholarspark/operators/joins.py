@@ -1,8 +1,9 @@
 """Joins that do not leave a hot key to one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.session import shuffle_partitions
@@ -97,6 +98,18 @@ def tiled_self_join(rows: DataFrame, keys: Keys, size: str | None = None) -> Dat
     return a.join(b, cell).where(one_from_each_tile).drop("_low", "_high", "_own_a", "_own_b")
 
 
+def grouped_self_join(rows: DataFrame, keys: Keys) -> DataFrame:
+    """``tiled_self_join`` for rows that are partitioned by ``keys`` already: only large keys are shuffled again."""
+    keys = key_list(keys)
+    values = [name for name in rows.columns if name not in keys]
+    sized = _keyed(rows, keys).withColumn("_size", F.count("*").over(Window.partitionBy(*keys)))
+    is_small = F.col("_size") <= TILE_ROWS
+    pairs = sized.where(is_small).groupBy(*keys).agg(F.collect_list(F.struct(*values)).alias("_rows"))
+    for end in "ab":
+        pairs = pairs.select("*", F.inline("_rows").alias(*(f"{name}_{end}" for name in values)))
+    return pairs.drop("_rows").unionByName(tiled_self_join(sized.where(~is_small), keys, size="_size"))
+
+
 def _keyed(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows that can match. With one filter for all its readers, Spark computes the table once."""
     for key in keys:

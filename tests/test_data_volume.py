@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph
+from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.people import rank_people
 from scholarspark.models.suggestions import suggest_coauthors, suggest_venues
@@ -120,3 +120,11 @@ def test_coauthors_of_persons_are_counted_without_their_digests(spark):
 def test_titles_are_shuffled_once_to_build_a_graph(spark):
     with moving_at_most(spark, 1_500_000, "Bytes"):
         assert build_graph(ring_of_papers(spark, 2000), AUTHOR_KEYWORD).vertices.count() == 6000
+
+
+def test_edges_are_shuffled_once_to_pair_their_relationships(spark):
+    edges = spark.range(5000).selectExpr("id AS src", "-id AS dst", "explode(sequence(1, if(id = 0, 70, 2)))")
+    pairs = {(a, b): 5000 if b <= 2 else 1 for a in range(1, 71) for b in range(a, 71)}
+    with moving_at_most(spark, 20_000, "Records"):
+        found = shared_relationships(edges.toDF("src", "dst", "relationship"))
+        assert_same_rows(found, [(a, b, n, n if a == b else 2 * n) for (a, b), n in pairs.items()])
