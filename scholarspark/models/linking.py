@@ -42,12 +42,13 @@ def link_papers(catalog: DataFrame, harvest: DataFrame, labels: DataFrame, min_s
     # Papers with one and the same description cannot be told apart, so it is compared only once.
     distinct_catalog = _with_blocks(catalog.groupBy("row", *_DESCRIPTION).agg(F.min("id").alias("id")))
     distinct_harvest = _with_blocks(harvest.drop("id").distinct())
-    pairs = blocked_pairs(distinct_harvest, distinct_catalog)
-    pairs = split_join(pairs, distinct_harvest.drop("blocks").selectExpr("row AS left", "struct(*) AS h"), "left")
-    pairs = split_join(pairs, distinct_catalog.drop("blocks").selectExpr("row AS right", "struct(*) AS c"), "right")
+    sides = (rows.selectExpr("number AS row", "blocks") for rows in (distinct_harvest, distinct_catalog))
+    pairs = blocked_pairs(*sides)
+    pairs = split_join(pairs, distinct_harvest.drop("blocks").selectExpr("number AS left", "struct(*) AS h"), "left")
+    pairs = split_join(pairs, distinct_catalog.drop("blocks").selectExpr("number AS right", "struct(*) AS c"), "right")
     scored = materialize(
         pairs.withColumn("evidence", F.array(*_comparisons())).select(
-            F.col("left").alias("row"), F.col("c.id").alias("catalog_id"), score.alias("score")
+            "h.row", F.col("c.id").alias("catalog_id"), score.alias("score")
         )
     )
 
@@ -58,7 +59,7 @@ def link_papers(catalog: DataFrame, harvest: DataFrame, labels: DataFrame, min_s
 
 
 def _describe(rows: DataFrame) -> DataFrame:
-    """Each paper's distinct descriptions, with a digest of the description as ``row``."""
+    """Each row's id and description, with a digest of the description as ``row``."""
     families = F.transform("authors", lambda name: family_name(fold_name(name)))
     texts = ("title", "venue", "page_start", "page_end")
     described = rows.select(
@@ -68,11 +69,11 @@ def _describe(rows: DataFrame) -> DataFrame:
         F.array_distinct(words(F.concat_ws(" ", "keywords"))).alias("keywords"),
         *(fold(name).alias(name) for name in texts),
     ).replace("", None, subset=list(texts))
-    return materialize(described.distinct().withColumn("row", fingerprint(_DESCRIPTION)))
+    return materialize(described.withColumn("row", fingerprint(_DESCRIPTION)))
 
 
 def _with_blocks(descriptions: DataFrame) -> DataFrame:
-    """Store the descriptions with their ``blocks``.
+    """Store the descriptions with their ``blocks``, and a short ``number`` to go into each of these.
 
     Each key joins enough parts to stay rare however large the corpus grows, and there are enough
     keys for some to survive a typo, a lost author, another year or a wholly different title. Two
@@ -96,6 +97,7 @@ def _with_blocks(descriptions: DataFrame) -> DataFrame:
         *([lead, rough_years[at % 2], *band(at, at + 1, at + 3)] for at in range(TITLE_HASHES)),
         *([family, *wide] for family in (lead, F.array_min("families")) for wide in wide_bands),
     ]
+    descriptions = descriptions.sortWithinPartitions("row").withColumn("number", F.monotonically_increasing_id())
     signed = descriptions.withColumn("grams", trigrams("title"))
     signed = signed.withColumn("least", F.array(*map(least_hash, range(TITLE_HASHES))))
     return materialize(signed.select(*descriptions.columns, block_keys(rules).alias("blocks")))
@@ -125,7 +127,8 @@ def _labelled_pairs(labels: DataFrame, catalog: DataFrame, harvest: DataFrame) -
     majority = F.avg(F.col("same_paper").cast("double")).alias("share")
     pairs = materialize(labels.groupBy("catalog_id", "harvest_id").agg(majority).where(F.col("share") != 0.5))
     for described, key, side in ((catalog, "catalog_id", "c"), (harvest, "harvest_id", "h")):
-        counted = split_join(described, described.groupBy("id").count(), "id")
+        labelled = materialize(split_join(described, pairs.selectExpr(f"{key} AS id"), "id", "left_semi").distinct())
+        counted = split_join(labelled, labelled.groupBy("id").count(), "id")
         pairs = materialize(tiled_join(pairs, counted.selectExpr(f"id AS {key}", f"struct(*) AS {side}"), key))
     evidence = F.array(*_comparisons()).alias("evidence")
     return pairs.select(F.expr("double(share > 0.5) AS label"), F.expr("1 / c.count / h.count AS weight"), evidence)

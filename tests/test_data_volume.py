@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
 from scholarspark.models.fields import predict_fields
+from scholarspark.models.linking import link_papers
 from scholarspark.models.people import rank_people
 from scholarspark.models.suggestions import suggest_coauthors, suggest_venues
 from scholarspark.operators.joins import tiled_join
@@ -128,3 +129,11 @@ def test_edges_are_shuffled_once_to_pair_their_relationships(spark):
     with moving_at_most(spark, 20_000, "Records"):
         found = shared_relationships(edges.toDF("src", "dst", "relationship"))
         assert_same_rows(found, [(a, b, n, n if a == b else 2 * n) for (a, b), n in pairs.items()])
+
+
+def test_linking_moves_whole_descriptions_only_a_few_times(spark):
+    papers = ring_of_papers(spark, 1000).selectExpr("*", "id AS page_start", "id AS page_end")
+    labels = table(spark, "catalog_id string, harvest_id string, same_paper boolean", [("1", "1", True)])
+    with moving_at_most(spark, 4_000_000, "Bytes"):
+        links = link_papers(papers, papers.where("id < 50"), labels, 0.5)
+        assert_same_rows(links.drop("score"), [(str(n), str(n)) for n in range(50)])
