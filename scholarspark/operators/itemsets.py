@@ -5,11 +5,12 @@ it a billion sets, and it holds the list of frequent items in one process. This
 item at a time with joins instead (after AprioriTid; Agrawal and Srikant, 1994).
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.graph.numbering import number_distinct
 from scholarspark.operators.joins import split_join, tiled_self_join
 from scholarspark.sources.scratch import materialize
 
@@ -28,26 +29,37 @@ def frequent_itemsets(
         raise ValueError("min_support must be at least 1 and max_size at least 2")
     support = F.count("*") + F.bit_count(F.max("giants"))
 
-    def frequent_among(occurrences: DataFrame) -> DataFrame:
-        counted = occurrences.groupBy("head", "last").agg(support.alias("support"))
-        return materialize(counted.where(F.col("support") >= min_support))
+    def frequent_among(occurrences: DataFrame, *key: str) -> DataFrame:
+        return occurrences.groupBy(*key).agg(support.alias("support")).where(F.col("support") >= min_support)
 
-    # A set is its sorted items: the list ``head`` followed by ``last``.
     held = _set_giants_aside(materialize(memberships.select(basket, item).toDF("basket", "last")), min_support)
-    occurrences = held.withColumn("head", F.slice(F.array("last"), 1, 0))
-    frequent = frequent_among(occurrences)
-    found = []
+    items = number_distinct(frequent_among(held, "last").select("last"))
+    baskets = number_distinct(held.select("basket"))
+    for column, numbers in (("basket", baskets), ("last", items)):
+        held = split_join(held, numbers, column).drop(column).withColumnRenamed("vertex", column)
+
+    # A set is the numbers of its sorted items: the columns ``head`` followed by ``last``.
+    places = [f"item_{place}" for place in range(max_size)]
+    kept, found = held, []
     for size in range(2, max_size + 1):
-        kept = materialize(split_join(occurrences, frequent, ["head", "last"], "left_semi"))
-        grown = tiled_self_join(kept, ["basket", "head"]).where("last_a < last_b")
+        head = places[: size - 1]
+        grown = tiled_self_join(materialize(kept), ["basket", *head[:-1]]).where("last_a < last_b")
         occurrences = grown.selectExpr(
-            "basket", "array_append(head, last_a) AS head", "last_b AS last", "giants_a & giants_b AS giants"
+            "basket", *head[:-1], f"last_a AS {head[-1]}", "last_b AS last", "giants_a & giants_b AS giants"
         )
         if size < max_size:
             occurrences = materialize(occurrences)
-        frequent = frequent_among(occurrences)
-        found.append(frequent.selectExpr("array_append(head, last) AS items", "support"))
-    return reduce(DataFrame.unionByName, found)
+        frequent = materialize(frequent_among(occurrences, *head, "last"))
+        kept = split_join(occurrences, frequent, [*head, "last"], "left_semi")
+        found.append(frequent.withColumnRenamed("last", places[size - 1]))
+    return _spelled_out(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found), places, items)
+
+
+def _spelled_out(sets: DataFrame, places: list[str], items: DataFrame) -> DataFrame:
+    """``items, support`` from sets of numbers, whose last ``places`` may be empty."""
+    for place in reversed(places):
+        sets = split_join(sets, items.toDF(f"{place}_name", place), place, "left").drop(place)
+    return sets.select(F.array_compact(F.array(*(f"{place}_name" for place in places))).alias("items"), "support")
 
 
 def _set_giants_aside(held: DataFrame, min_support: int) -> DataFrame:

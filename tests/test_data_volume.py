@@ -13,6 +13,7 @@ from scholarspark.models.fields import predict_fields
 from scholarspark.models.linking import link_papers
 from scholarspark.models.people import rank_people
 from scholarspark.models.suggestions import suggest_coauthors, suggest_venues
+from scholarspark.operators.itemsets import frequent_itemsets
 from scholarspark.operators.joins import tiled_join
 from scholarspark.operators.minhash import similar_sets
 from scholarspark.operators.totals import best_totals
@@ -137,3 +138,10 @@ def test_linking_moves_whole_descriptions_only_a_few_times(spark):
     with moving_at_most(spark, 4_000_000, "Bytes"):
         links = link_papers(papers, papers.where("id < 50"), labels, 0.5)
         assert_same_rows(links.drop("score"), [(str(n), str(n)) for n in range(50)])
+
+
+def test_subsets_do_not_carry_the_names_of_their_items(spark):
+    memberships = spark.range(4800).selectExpr("id DIV 8 AS basket", f"{text('id DIV 24 * 8 + id % 8')} AS item")
+    with moving_at_most(spark, 18_000_000, "Bytes"):
+        found = frequent_itemsets(memberships, "basket", "item", 3, 4).collect()
+    assert Counter((len(items), support) for items, support in found) == {(2, 3): 5600, (3, 3): 11200, (4, 3): 14000}
