@@ -1,8 +1,9 @@
 """Finding all pairs of sets that overlap enough, without pairing the holders of common items."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarspark.operators.bitmaps import WORDS, bitmap, shared_at_most
 from scholarspark.operators.joins import split_join, tiled_self_join
 from scholarspark.operators.ranking import top_per_group
 from scholarspark.sources.scratch import materialize
@@ -43,13 +44,21 @@ def jaccard() -> Column:
 
 
 def _summaries(held: DataFrame, most_aside: int) -> DataFrame:
-    """Per owner: the set's ``size``, one hash bit per item, and the list of items set ``aside``."""
-    common = held.groupBy("item").count().where(F.col("count") > COMMON_ABOVE)
-    commonest = top_per_group(split_join(held, common, "item"), "owner", [F.desc("count"), "item"], most_aside)
-    aside = commonest.groupBy("owner").agg(F.collect_list("item").alias("aside"))
-    bit = F.expr("shiftleft(1L, pmod(hash(item), 64))")
-    sets = held.groupBy("owner").agg(F.count("*").alias("size"), F.bit_or(bit).alias("bits"))
-    return sets.join(aside, "owner", "left").withColumn("aside", F.coalesce("aside", F.array()))
+    """Per owner: the set's ``size`` and bitmap, the items set ``aside``, and hash bits of these and all common ones."""
+    common = split_join(held, held.groupBy("item").count().where(F.col("count") > COMMON_ABOVE), "item")
+    place = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("count"), "item"))
+    bit, is_aside = F.expr("shiftleft(1L, pmod(hash(item, 1), 64))"), F.col("place") <= most_aside
+    aside = (
+        common.withColumn("place", place)
+        .groupBy("owner")
+        .agg(
+            F.collect_list(F.when(is_aside, F.col("item"))).alias("aside"),
+            F.bit_or(F.when(is_aside, bit)).alias("aside_bits"),
+            F.bit_or(bit).alias("common_bits"),
+        )
+    )
+    sets = held.groupBy("owner").agg(F.count("*").alias("size"), *bitmap("item")).join(aside, "owner", "left")
+    return sets.withColumn("aside", F.coalesce("aside", F.array())).fillna(0, ["aside_bits", "common_bits"])
 
 
 def _candidates(held: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
@@ -57,16 +66,16 @@ def _candidates(held: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
     kept = (
         split_join(held, sets.where(F.col("size") >= min_shared), "owner")
         .where(~F.array_contains("aside", F.col("item")))
-        .select("item", "owner", "size", "bits", F.size("aside").alias("n_aside"))
+        .select("item", "owner", "size", *WORDS, "aside_bits", "common_bits", F.size("aside").alias("n_aside"))
     )
-    # Every hash bit that only one set has stands for at least one item that the other lacks.
-    at_most = F.expr("least(size_a - bit_count(bits_a & ~bits_b), size_b - bit_count(bits_b & ~bits_a))")
+    # An item set aside can be shared only if the other set has its bit.
+    in_question = (F.expr(f"n_aside_{a} - bit_count(aside_bits_{a} & ~common_bits_{b})") for a, b in ("ab", "ba"))
     return (
         tiled_self_join(kept, "item")
         .withColumnsRenamed({"owner_a": "a", "owner_b": "b"})
-        .where((F.col("a") < F.col("b")) & (at_most >= min_shared))
+        .where((F.col("a") < F.col("b")) & (shared_at_most() >= min_shared))
         # Both set items aside in the same order, so one's list has all that are shared and uncounted.
-        .groupBy(*_PAIR, F.greatest("n_aside_a", "n_aside_b").alias("n_aside"))
+        .groupBy(*_PAIR, F.greatest(*in_question).alias("n_aside"))
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") + F.col("n_aside") >= min_shared)
     )

@@ -16,6 +16,7 @@ from scholarspark.models.suggestions import suggest_coauthors, suggest_venues
 from scholarspark.operators.itemsets import frequent_itemsets
 from scholarspark.operators.joins import tiled_join
 from scholarspark.operators.minhash import similar_sets
+from scholarspark.operators.overlap import overlapping_sets
 from scholarspark.operators.totals import best_totals
 from tests.comparing import assert_same_rows
 from tests.corpora import table
@@ -145,3 +146,11 @@ def test_subsets_do_not_carry_the_names_of_their_items(spark):
     with moving_at_most(spark, 18_000_000, "Bytes"):
         found = frequent_itemsets(memberships, "basket", "item", 3, 4).collect()
     assert Counter((len(items), support) for items, support in found) == {(2, 3): 5600, (3, 3): 11200, (4, 3): 14000}
+
+
+def test_sets_with_different_common_items_are_not_looked_up(spark):
+    items = "id DIV 30, -1 - id % 31, -100 - id % 37"
+    memberships = spark.range(1500).selectExpr("id AS owner", f"explode(array({items})) AS item")
+    padding = spark.range(30_000).selectExpr("id % 1500", "id + 1000")
+    with moving_at_most(spark, 330_000, "Records"):
+        assert overlapping_sets(memberships.union(padding), "owner", "item", 3).collect() == []
