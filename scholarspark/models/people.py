@@ -73,7 +73,8 @@ def score_people(mentions: DataFrame, labels: DataFrame) -> DataFrame:
     a, b = (F.struct(*(F.col(f"{part}_{end}").alias(part) for part in (*_PAPER, "name"))) for end in "ab")
     share = F.avg(F.col("same_person").cast("double")).alias("share")
     pairs = labels.groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).agg(share).where("share <> 0.5")
-    persons = materialize(mentions.select(F.struct(*_PAPER, F.col("author").alias("name")).alias("key"), "person_id"))
+    keyed = mentions.select(F.struct(*_PAPER, F.col("author").alias("name")).alias("key"), "person_id")
+    persons = materialize(split_join(keyed, labels.select(F.explode(F.array(a, b)).alias("key")), "key", "left_semi"))
     for end in "ab":
         pairs = split_join(pairs, persons.toDF(end, f"person_{end}"), end)
     same, joined = F.col("share") > 0.5, F.col("person_a") == F.col("person_b")

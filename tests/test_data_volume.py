@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.linking import link_papers
-from scholarspark.models.people import rank_people
+from scholarspark.models.people import rank_people, score_people
 from scholarspark.models.suggestions import suggest_coauthors, suggest_venues
 from scholarspark.operators.itemsets import frequent_itemsets
 from scholarspark.operators.joins import tiled_join
@@ -154,3 +154,11 @@ def test_sets_with_different_common_items_are_not_looked_up(spark):
     padding = spark.range(30_000).selectExpr("id % 1500", "id + 1000")
     with moving_at_most(spark, 330_000, "Records"):
         assert overlapping_sets(memberships.union(padding), "owner", "item", 3).collect() == []
+
+
+def test_only_labelled_mentions_are_stored_for_scoring(spark):
+    mentions = spark.range(20_000).selectExpr("'s' AS source", "id", "'Ann' AS author", "id DIV 2 AS person_id")
+    ends = (f"{value} AS {part}_{end}" for end in "ab" for part, value in (("source", "'s'"), ("name", "'Ann'")))
+    labels = spark.range(1, 3).selectExpr(*ends, "0L AS id_a", "id AS id_b", "true AS same_person")
+    with moving_at_most(spark, 28_000, "Records"):
+        assert_same_rows(score_people(mentions, labels), [(True, 2, 2, 1.0, 0.5)])
