@@ -21,6 +21,7 @@ from scholarspark.graph.numbering import number_distinct
 from scholarspark.operators.homes import partner_counts
 from scholarspark.operators.joins import split_join, tiled_join
 from scholarspark.operators.ranking import best_per_group, number_groups, rank_descending
+from scholarspark.session import shuffle_partitions
 from scholarspark.sources.schemas import Source
 from scholarspark.sources.scratch import materialize
 
@@ -44,11 +45,10 @@ def resolve_people(raw: Mapping[Source, DataFrame]) -> DataFrame:
             for source, rows in raw.items()
         }
     ).where(F.col("id").isNotNull())
-    bylines = materialize(_bylines(papers))
-    in_doubt = materialize(split_join(bylines, _doubtful(bylines, "short"), "short", "left_semi"))
-    settled = _settle(in_doubt, materialize(_paper_clues(papers, bylines)))
-    mentions = bylines.drop("org").distinct().join(settled, _MENTION, "left")
-    return _name_people(materialize(mentions.withColumn("person_id", F.coalesce("person_id", F.md5("short")))))
+    bylines = materialize(_bylines(papers).withColumn("doubt", _in_doubt("short")), partition_by=["doubt"])
+    settled = _settle(bylines.where("doubt"), materialize(_paper_clues(papers, bylines)))
+    plain = bylines.where("NOT doubt").select(*_MENTION, "abbreviated", F.col("short").alias("known_as"))
+    return _name_people(plain.unionByName(settled))
 
 
 def rank_people(mentions: DataFrame) -> DataFrame:
@@ -87,25 +87,27 @@ def score_people(mentions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _bylines(papers: DataFrame) -> DataFrame:
-    """Each distinct mention and ``org``, with the folded ``name`` and its ``short`` form."""
+    """Each distinct mention and ``org``, with the folded ``name`` and its ``short`` form, which partitions them."""
     return (
         papers.select(*_PAPER, F.inline("authors").alias("author", "org"))
-        .distinct()
-        .withColumns({"name": fold_name("author"), "org": F.nullif(fold("org"), F.lit(""))})
-        .withColumns({"short": initial_and_family("name"), "abbreviated": is_abbreviated("name")})
         .where(F.col("author").rlike(r"[\p{L}\p{Nd}]"))
+        .withColumn("name", fold_name("author"))
+        .withColumn("short", initial_and_family("name"))
+        .repartition(shuffle_partitions(papers.sparkSession), "short")
+        .distinct()
+        .withColumns({"org": F.nullif(fold("org"), F.lit("")), "abbreviated": is_abbreviated("name")})
     )
 
 
-def _doubtful(bylines: DataFrame, form: str) -> DataFrame:
-    """The values of ``name`` or ``short`` whose mentions contradict each other, however many these are."""
+def _in_doubt(form: str) -> Column:
+    """Whether the mentions with a byline's ``name`` or ``short`` form contradict each other."""
+    bearers = Window.partitionBy(form)
 
     def varies(text: Column) -> Column:
         code = F.when(text.isNotNull(), F.xxhash64(text))
-        return ~F.min(code).eqNullSafe(F.max(code))
+        return ~F.min(code).over(bearers).eqNullSafe(F.max(code).over(bearers))
 
-    doubt = varies(F.col("org")) | varies(F.when(~F.col("abbreviated"), F.col("name")))
-    return bylines.groupBy(form).agg(doubt.alias("doubt")).where("doubt").select(form)
+    return varies(F.col("org")) | varies(F.when(~F.col("abbreviated"), F.col("name")))
 
 
 def _n_distinct(column: str, group: str) -> Column:
@@ -131,11 +133,11 @@ def _paper_clues(papers: DataFrame, bylines: DataFrame) -> DataFrame:
         rows.toDF(*_PAPER, "text").where("text <> ''").select(*_PAPER, *_clue(kind, "text"))
         for kind, rows in texts.items()
     )
-    return reduce(DataFrame.union, clues).distinct()
+    return reduce(DataFrame.union, clues).repartition(shuffle_partitions(papers.sparkSession), *_PAPER).distinct()
 
 
 def _settle(bylines: DataFrame, paper_clues: DataFrame) -> DataFrame:
-    """The ``person_id`` of each mention in ``bylines``: a digest of the person's first mention."""
+    """Each mention in ``bylines`` with what its person is ``known_as``: the text of their first mention."""
     mentions = number_distinct(bylines.select(*_MENTION, *_FORMS))
     own_name = _clue("coauthor", "short")[1]
     around = tiled_join(mentions, paper_clues.where("kind <> 'org'"), _PAPER).where(F.col("clue") != own_name)
@@ -143,14 +145,15 @@ def _settle(bylines: DataFrame, paper_clues: DataFrame) -> DataFrame:
     clues = materialize(around.unionByName(own_org).select("vertex", *_FORMS, "kind", "clue"))
     telling = materialize(_telling(clues, mentions, paper_clues))
 
-    beyond_doubt = split_join(mentions.where("NOT abbreviated"), _doubtful(bylines, "name"), "name", "left_anti")
+    doubtful = bylines.select("name", _in_doubt("name").alias("doubt")).where("doubt").distinct()
+    beyond_doubt = split_join(mentions.where("NOT abbreviated"), doubtful, "name", "left_anti")
     links = star_edges(telling, ["name", "clue"], "vertex").union(star_edges(beyond_doubt, "name", "vertex"))
     groups = materialize(connected_components(mentions, links).drop("component_size"))
     completions = _complete_initials(split_join(telling, groups, "vertex"))
     persons = split_join(groups, completions, "component", "left")
     persons = persons.select("vertex", F.coalesce("person", "component").alias("person"))
-    digests = mentions.select(F.col("vertex").alias("person"), F.md5(F.to_json(F.struct(*_MENTION))).alias("person_id"))
-    return mentions.join(split_join(persons, digests, "person"), "vertex").select(*_MENTION, "person_id")
+    texts = mentions.select(F.col("vertex").alias("person"), F.to_json(F.struct(*_MENTION)).alias("known_as"))
+    return mentions.join(split_join(persons, texts, "person"), "vertex").select(*_MENTION, "abbreviated", "known_as")
 
 
 def _telling(clues: DataFrame, mentions: DataFrame, paper_clues: DataFrame) -> DataFrame:
@@ -176,8 +179,12 @@ def _complete_initials(clues: DataFrame) -> DataFrame:
 
 
 def _name_people(mentions: DataFrame) -> DataFrame:
-    spellings = mentions.groupBy("person_id", "abbreviated", F.col("author").alias("person_name")).count()
-    names = best_per_group(spellings, "person_id", ["abbreviated", F.desc("count"), "person_name"])
-    output = mentions.groupBy("person_id").agg(F.count_distinct("id").alias("n_papers"))
-    people = names.select("person_id", "person_name").join(output, "person_id")
-    return split_join(mentions, people, "person_id").select(*_MENTION, *people.columns)
+    together = mentions.repartition(shuffle_partitions(mentions.sparkSession), "known_as").distinct()
+    counted = together.withColumn("rarity", -F.count("*").over(Window.partitionBy("known_as", "author")))
+    spelling = F.min(F.struct("abbreviated", "rarity", "author")).over(Window.partitionBy("known_as"))
+    return counted.select(
+        *_MENTION,
+        F.md5("known_as").alias("person_id"),
+        spelling["author"].alias("person_name"),
+        _n_distinct("id", "known_as").alias("n_papers"),
+    )

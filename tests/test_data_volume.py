@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.linking import link_papers
-from scholarspark.models.people import rank_people, score_people
+from scholarspark.models.people import rank_people, resolve_people, score_people
 from scholarspark.models.suggestions import suggest_coauthors, suggest_venues
 from scholarspark.operators.itemsets import frequent_itemsets
 from scholarspark.operators.joins import tiled_join
 from scholarspark.operators.minhash import similar_sets
 from scholarspark.operators.overlap import overlapping_sets
 from scholarspark.operators.totals import best_totals
+from scholarspark.sources.schemas import CATALOG
 from tests.comparing import assert_same_rows
 from tests.corpora import table
 
@@ -162,3 +163,10 @@ def test_only_labelled_mentions_are_stored_for_scoring(spark):
     labels = spark.range(1, 3).selectExpr(*ends, "0L AS id_a", "id AS id_b", "true AS same_person")
     with moving_at_most(spark, 28_000, "Records"):
         assert_same_rows(score_people(mentions, labels), [(True, 2, 2, 1.0, 0.5)])
+
+
+def test_names_beyond_doubt_are_moved_only_a_few_times(spark):
+    authors = F.expr("transform(authors, name -> struct(name AS name, 'Institute' AS org))")
+    with moving_at_most(spark, 3_300_000, "Bytes"):
+        mentions = resolve_people({CATALOG: ring_of_papers(spark, 2000).withColumn("authors", authors)}).collect()
+    assert Counter((row.person_name == row.author, row.n_papers) for row in mentions) == {(True, 3): 6000}
