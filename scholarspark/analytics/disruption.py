@@ -7,17 +7,21 @@ become bits of a mask, and papers with the same year and the same relevant bits
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.analytics.citations import cited_ids
 from scholarspark.corpus.papers import paper_values
+from scholarspark.graph.numbering import name_column, number_distinct
 from scholarspark.operators.joins import split_join, tiled_join, tiled_self_join
 from scholarspark.sources.scratch import materialize
 
 # The refs that are counted through masks: as many as a positive 64-bit number has bits.
 N_CLASSICS = 63
 
+# A paper with up to this many refs takes them along to its meetings with other papers.
+CARRIED_REFS = 256
+
 _LATER_AND_APART = "year_b > year_a AND (mask_a & mask_b) = 0"
 
 
@@ -28,7 +32,8 @@ def disruption(rows: DataFrame, n_classics: int = N_CLASSICS) -> DataFrame:
     paper and one of its refs, or only one of its refs. The index is the first less the second, over
     all three; it is null for a paper without refs or without such later papers.
     """
-    papers, listings = _prepare(rows, n_classics)
+    ids = number_distinct(rows.select("id").union(rows.select(F.explode("refs"))))
+    papers, listings = _prepare(rows, ids, n_classics)
     citations = materialize(_later_citations(listings, papers))
     tallies = {
         "n_citing": citations.select("cited", F.lit(1)),
@@ -37,7 +42,7 @@ def disruption(rows: DataFrame, n_classics: int = N_CLASSICS) -> DataFrame:
     }
     stacked = (table.toDF("id", "n").withColumn("tally", F.lit(name)) for name, table in tallies.items())
     totals = reduce(DataFrame.union, stacked).groupBy("id").agg(*map(_total, tallies))
-    counted = papers.join(totals, "id", "left").fillna(0, list(tallies))
+    counted = name_column(papers.join(totals, "id", "left").fillna(0, list(tallies)), "id", ids)
 
     alone, together = F.col("n_citing") - F.col("n_together"), F.col("n_together")
     bypassing = F.col("n_sharing") - together
@@ -51,15 +56,22 @@ def _total(tally: str) -> Column:
     return F.sum(F.when(F.col("tally") == tally, F.col("n"))).alias(tally)
 
 
-def _prepare(rows: DataFrame, n_classics: int) -> tuple[DataFrame, DataFrame]:
+def _numbered(rows: DataFrame, ids: DataFrame, *columns: str) -> DataFrame:
+    for column in columns:
+        rows = split_join(rows, ids.toDF(column, "vertex"), column).drop(column).withColumnRenamed("vertex", column)
+    return rows
+
+
+def _prepare(rows: DataFrame, ids: DataFrame, n_classics: int) -> tuple[DataFrame, DataFrame]:
     """``id, year, n_refs, mask`` per paper, and the same with ``ref, bit`` per ref of a paper with a year."""
-    listed = materialize(cited_ids(rows))
+    listed = materialize(_numbered(cited_ids(rows), ids, "id", "ref"))
     classics = [row.ref for row in listed.groupBy("ref").count().orderBy(F.desc("count"), "ref").take(n_classics)]
-    place = F.array_position(F.lit(classics).cast("array<string>"), F.col("ref")).cast("int")
+    place = F.array_position(F.lit(classics).cast("array<long>"), F.col("ref")).cast("int")
     bit = F.when(F.col("ref").isin(classics), F.call_function("shiftleft", F.lit(1).cast("long"), place - 1))
     listed = listed.withColumn("bit", F.coalesce(bit, F.lit(0)))
     summaries = listed.groupBy("id").agg(F.count("*").alias("n_refs"), F.bit_or("bit").alias("mask"))
-    papers = materialize(paper_values(rows, "year").join(summaries, "id", "left").fillna(0, ["n_refs", "mask"]))
+    years = _numbered(paper_values(rows, "year"), ids, "id")
+    papers = materialize(years.join(summaries, "id", "left").fillna(0, ["n_refs", "mask"]))
     return papers, materialize(split_join(listed, papers.where(F.isnotnull("year")), "id"))
 
 
@@ -95,6 +107,14 @@ def _later_with_a_classic(listings: DataFrame) -> DataFrame:
 
 
 def _later_with_other_refs_only(listings: DataFrame) -> DataFrame:
-    others = listings.where("bit = 0").select("ref", "id", "year", "mask")
-    pairs = tiled_self_join(others, "ref").where(_LATER_AND_APART)
-    return pairs.groupBy("id_a").agg(F.count_distinct("id_b"))
+    """``id, n``. Two papers count at the first ref they share, so their pair need not leave the task.
+
+    Only pairs with a list too long to carry are gathered to be counted once.
+    """
+    is_long = F.col("n_refs") > CARRIED_REFS
+    earlier = Window.partitionBy("id").orderBy("ref").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.collect_list(F.when(~is_long, F.col("ref"))).over(earlier).alias("before")
+    others = listings.where("bit = 0").select("ref", "id", "year", "mask", is_long.alias("is_long"), before)
+    pairs = tiled_self_join(others, "ref").where(f"{_LATER_AND_APART} AND NOT arrays_overlap(before_a, before_b)")
+    met = pairs.groupBy("id_a", F.expr("if(is_long_a OR is_long_b, id_b, NULL)").alias("partner")).count()
+    return met.selectExpr("id_a", "if(partner IS NULL, count, 1)")

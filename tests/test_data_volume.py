@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.analytics.disruption import disruption
 from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.linking import link_papers
@@ -170,3 +171,10 @@ def test_names_beyond_doubt_are_moved_only_a_few_times(spark):
     with moving_at_most(spark, 3_300_000, "Bytes"):
         mentions = resolve_people({CATALOG: ring_of_papers(spark, 2000).withColumn("authors", authors)}).collect()
     assert Counter((row.person_name == row.author, row.n_papers) for row in mentions) == {(True, 3): 6000}
+
+
+def test_papers_that_share_refs_are_counted_where_they_meet(spark):
+    refs = "transform(sequence(1, if(id < 4, 300, 2)), ref -> string(-ref)) AS refs"
+    papers = spark.range(600).selectExpr("string(id) AS id", "id % 2 AS year", refs)
+    with moving_at_most(spark, 100_000, "Records"):
+        assert Counter(row.n_bypassing for row in disruption(papers, n_classics=0).collect()) == {0: 300, 300: 300}
