@@ -33,26 +33,36 @@ def team_pagerank(seats: DataFrame, iterations: int, damping: float = DAMPING) -
 
     Two members are linked with the number of teams they share as weight, but those links are never
     listed. Members pay one link's worth of rank into each of their teams and get back the teams'
-    totals less their own payments, so an update costs as much as there are seats.
+    totals less their own payments, so an update costs at most as much as there are seats. Those who
+    sit in one and the same team only have equal ranks, and one vertex stands in for them all.
     """
-    members = seats.groupBy("vertex").agg(
-        (1 / F.sum(F.col("team_size") - 1)).alias("pays"), F.count("*").alias("n_teams")
+    members = materialize(
+        seats.groupBy("vertex").agg(
+            (1 / F.sum(F.col("team_size") - 1)).alias("pays"),
+            F.count("*").alias("n_teams"),
+            F.when(F.count("*") == 1, F.min("team")).alias("only_team"),
+        )
     )
-    shared = split_join(seats, members, "vertex").selectExpr("vertex", "team", "pays", "1L AS receives")
+    busy, lone = members.where("n_teams > 1"), members.where("n_teams = 1").withColumnRenamed("only_team", "team")
+    shared = split_join(seats, busy, "vertex").selectExpr("vertex", "team", "pays", "1L AS receives", "0D AS each")
     # The deduction travels through a team of one, so that an update reads the ranks only once.
-    own = members.selectExpr("vertex", "-1 - vertex AS team", "pays", "-n_teams AS receives")
-    links = materialize(shared.unionByName(own))
+    own = busy.selectExpr("vertex", "-1 - vertex", "pays", "-n_teams", "0D")
+    # A team has only one stand-in, so it can carry that one's deduction itself.
+    stand_ins = lone.groupBy("team", "pays").count().selectExpr("-1 - team", "team", "count * pays", "1L", "pays")
+    links = materialize(shared.union(own).union(stand_ins))
 
-    with team_senders(links, "pays", "receives") as (to_teams, to_members):
+    with team_senders(links, "pays", "receives", "each") as (to_teams, to_members):
 
         def update(ranks: DataFrame) -> DataFrame:
-            paid = F.sum(F.col("pagerank") * F.col("pays"))
-            totals = to_teams(ranks).groupBy(F.col("dst").alias("vertex")).agg(paid.alias("total"))
-            rank = 1 - damping + damping * F.sum(F.col("total") * F.col("receives"))
+            paid = F.expr("sum(pagerank * pays) AS total"), F.expr("sum(pagerank * each) AS deduction")
+            totals = to_teams(ranks).groupBy(F.col("dst").alias("vertex")).agg(*paid)
+            rank = 1 - damping + damping * F.expr("sum(total * receives - if(each > 0, deduction, 0))")
             return to_members(totals).groupBy(F.col("dst").alias("vertex")).agg(rank.alias("pagerank"))
 
-        start = links.where(F.col("team") < 0).select("vertex", F.lit(1.0).alias("pagerank"))
-        return repeat(update, start, iterations, store_every=2)
+        start = links.where("team < 0 OR vertex < 0").select("vertex", F.lit(1.0).alias("pagerank"))
+        ranks = repeat(update, start, iterations, store_every=2)
+    of_teams = ranks.where("vertex < 0").selectExpr("-1 - vertex AS team", "pagerank")
+    return ranks.where("vertex >= 0").union(split_join(lone, of_teams, "team").select("vertex", "pagerank"))
 
 
 def converged_pagerank(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.analytics.disruption import disruption
 from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
+from scholarspark.graph.pagerank import team_pagerank
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.linking import link_papers
 from scholarspark.models.people import rank_people, resolve_people, score_people
@@ -178,3 +179,9 @@ def test_papers_that_share_refs_are_counted_where_they_meet(spark):
     papers = spark.range(600).selectExpr("string(id) AS id", "id % 2 AS year", refs)
     with moving_at_most(spark, 100_000, "Records"):
         assert Counter(row.n_bypassing for row in disruption(papers, n_classics=0).collect()) == {0: 300, 300: 300}
+
+
+def test_members_of_one_team_only_are_ranked_as_one(spark):
+    seats = spark.range(10_000).selectExpr("id DIV 100 AS team", "100L AS team_size", "id AS vertex")
+    with moving_at_most(spark, 70_000, "Records"):
+        assert_same_rows(team_pagerank(seats, 4), [(vertex, 1.0) for vertex in range(10_000)])
