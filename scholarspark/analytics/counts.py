@@ -5,6 +5,7 @@ flat rows (record by field by keyword by author). The flat rows are never built;
 a product of list sizes.
 """
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 
 from scholarspark.corpus.records import LIST_OF, distinct_records, explode_lists, flat_row_count, unify, with_page_span
 from scholarspark.operators.ranking import rank_descending
+from scholarspark.session import shuffle_partitions
 from scholarspark.sources.schemas import Source
 
 CUBE_DIMENSIONS = ("year", "fos", "lang")
 
+# A task of the cube groups and sorts about this many rows, whatever the size of the corpus.
+MEMBERS_PER_TASK = 100_000
+
 
 def _weighted_rows(records: DataFrame, *keys: str) -> DataFrame:
     """One row per distinct record and combination of ``keys``, standing for ``n_rows`` flat rows."""
@@ -133,13 +138,20 @@ def cube(records: DataFrame) -> DataFrame:
 
 
 def _cell_members(records: DataFrame) -> DataFrame:
-    """One row per cell and member, which is either an ``id``, with its ``n_rows``, or an ``author``."""
+    """One row per cell and member, which is either an ``id``, with its ``n_rows``, or an ``author``.
+
+    The rows are partitioned by member, in as many partitions as it takes to keep each small.
+    Adaptive execution would size them by their shuffled bytes, a small part of what sorting them takes.
+    """
     nested = distinct_records(records, "id", "authors", *CUBE_DIMENSIONS, flat_row_count("fos").alias("n_rows"))
     paper_and_authors = F.explode(F.array_prepend("authors", F.lit(None).cast("string")))
+    n_members = records.agg(F.sum(flat_row_count("author", "keyword") * (F.array_size("authors") + 1))).first()[0]
+    partitions = max(shuffle_partitions(records.sparkSession), math.ceil((n_members or 0) / MEMBERS_PER_TASK))
     return (
         explode_lists(nested, "fos")
         .withColumn("author", paper_and_authors)
         .withColumns({name: F.when(F.isnull("author"), F.col(name)) for name in ("id", "n_rows")})
+        .repartition(partitions, "id", "author")
         .groupBy(*CUBE_DIMENSIONS, "id", "author")
         .agg(F.sum("n_rows").alias("n_rows"))
     )

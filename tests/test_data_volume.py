@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.analytics import counts
 from scholarspark.analytics.disruption import disruption
 from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
 from scholarspark.graph.pagerank import team_pagerank
@@ -185,3 +186,11 @@ def test_members_of_one_team_only_are_ranked_as_one(spark):
     seats = spark.range(10_000).selectExpr("id DIV 100 AS team", "100L AS team_size", "id AS vertex")
     with moving_at_most(spark, 70_000, "Records"):
         assert_same_rows(team_pagerank(seats, 4), [(vertex, 1.0) for vertex in range(10_000)])
+
+
+def test_the_tasks_of_a_cube_do_not_grow_with_the_corpus(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    fields = F.array(*map(F.lit, "ABCDEFGHIJ"))
+    members = counts._cell_members(ring_of_papers(spark, 6000).withColumns({"lang": F.lit("en"), "fos": fields}))
+    sizes = [size for _, size in members.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 120_000 and max(sizes) <= 100_000
