@@ -20,6 +20,9 @@ from scholarspark.sources.scratch import Snapshot, materialize, snapshot
 # A part with at most this many edges is searched in one task, in some tens of megabytes.
 TASK_EDGES = 200_000
 
+# Dropping dead ends makes new ones. It is repeated until it removes less than this share of the edges.
+MIN_TRIMMED = 0.1
+
 
 def strong_components(vertices: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``vertex, component, component_size``, where a component is named by its smallest vertex.
@@ -30,7 +33,7 @@ def strong_components(vertices: DataFrame, edges: DataFrame, task_edges: int = T
     found, remaining = [], edges.select("src", "dst", F.lit(0).cast("long").alias("part"))
     used_up: list[Snapshot] = []
     while True:
-        trimmed = snapshot(_without_dead_ends(remaining))
+        trimmed = _trimmed(remaining, task_edges)
         large_parts = snapshot(trimmed.rows.groupBy("part").count().where(F.col("count") > task_edges))
         found.append(materialize(_search_in_tasks(split_join(trimmed.rows, large_parts.rows, "part", "left_anti"))))
         for each in used_up:
@@ -50,6 +53,17 @@ def strong_components(vertices: DataFrame, edges: DataFrame, task_edges: int = T
     return split_join(roots, names, "root").drop("root")
 
 
+def _trimmed(edges: DataFrame, task_edges: int) -> Snapshot:
+    """Drop dead ends for as long as that is cheaper than taking them through every step of a cut."""
+    trimmed = snapshot(_without_dead_ends(edges))
+    while trimmed.count > task_edges:
+        earlier, trimmed = trimmed, snapshot(_without_dead_ends(trimmed.rows))
+        earlier.discard()
+        if trimmed.count > (1 - MIN_TRIMMED) * earlier.count:
+            break
+    return trimmed
+
+
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """The edges between vertices that have both a way in and a way out."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "vertex"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scholarspark.analytics import counts
 from scholarspark.analytics.disruption import disruption
 from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
+from scholarspark.graph.cycles import strong_components
 from scholarspark.graph.pagerank import team_pagerank
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.linking import link_papers
@@ -194,3 +195,11 @@ def test_the_tasks_of_a_cube_do_not_grow_with_the_corpus(spark, configure):
     members = counts._cell_members(ring_of_papers(spark, 6000).withColumns({"lang": F.lit("en"), "fos": fields}))
     sizes = [size for _, size in members.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     assert sum(sizes) == 120_000 and max(sizes) <= 100_000
+
+
+def test_chains_that_lead_to_no_cycle_are_trimmed_before_a_cut(spark):
+    chains = spark.range(30_000).where("id % 10 < 9").selectExpr("id AS src", "id + 1 AS dst")
+    edges = chains.union(table(spark, "src long, dst long", [(1, 0)]))
+    with moving_at_most(spark, 950_000, "Records"):
+        found = strong_components(spark.range(30_000).toDF("vertex"), edges, task_edges=10_000)
+        assert_same_rows(found.where("component_size > 1"), [(0, 0, 2), (1, 0, 2)])
