@@ -89,7 +89,8 @@ class StoredAuthorGraph:
             .where("more_papers <> 0 OR more_links <> 0")
         )
         # Unlike the outer join, this one lets Spark broadcast a small change past the stored edges.
-        affected = self.table.read(as_of=version - 1).join(differences, key, "left_semi")
+        # A large one shuffles them, and then a pair's edges stay together and compress.
+        affected = self.table.read(as_of=version - 1).join(differences, ["src", "dst"], "left_semi")
         changed = materialize(
             differences.join(affected, key, "left").selectExpr(
                 *key,

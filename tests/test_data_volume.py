@@ -13,6 +13,7 @@ from scholarspark.analytics.disruption import disruption
 from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
 from scholarspark.graph.cycles import strong_components
 from scholarspark.graph.pagerank import team_pagerank
+from scholarspark.jobs.catalog_updates import StoredAuthorGraph
 from scholarspark.models.fields import predict_fields
 from scholarspark.models.linking import link_papers
 from scholarspark.models.people import rank_people, resolve_people, score_people
@@ -24,7 +25,7 @@ from scholarspark.operators.overlap import overlapping_sets
 from scholarspark.operators.totals import best_totals
 from scholarspark.sources.schemas import CATALOG
 from tests.comparing import assert_same_rows
-from tests.corpora import table
+from tests.corpora import catalog_row, raw_rows, table
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -203,3 +204,14 @@ def test_chains_that_lead_to_no_cycle_are_trimmed_before_a_cut(spark):
     with moving_at_most(spark, 950_000, "Records"):
         found = strong_components(spark.range(30_000).toDF("vertex"), edges, task_edges=10_000)
         assert_same_rows(found.where("component_size > 1"), [(0, 0, 2), (1, 0, 2)])
+
+
+def test_a_refresh_moves_the_edges_of_a_pair_together(spark, tmp_path):
+    draw, fields = random.Random(4), list("ABCDEFGH")
+    rows = [catalog_row(str(n), [draw.randbytes(50).hex() for _ in range(5)], fos=fields) for n in range(200)]
+    catalog = raw_rows(spark, rows)
+    update = catalog.where("id = '0'").selectExpr("*", "1L AS update_id", "now() AS changed_at", "true AS withdrawn")
+    stored = StoredAuthorGraph(spark, str(tmp_path))
+    stored.load(catalog)
+    with moving_at_most(spark, 2_000_000, "Bytes"):
+        assert Counter(row[3:] for row in stored.refresh(catalog, update, 1).collect()) == {(1, 0): 160}
