@@ -1,10 +1,18 @@
 """How far apart the members of a network of teams are. Both jobs work on seats, not on pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarspark.graph.messages import repeat, team_senders
-from scholarspark.sources.scratch import read_snapshots, snapshot
+from scholarspark.graph.messages import team_senders
+from scholarspark.session import shuffle_partitions
+from scholarspark.sources.scratch import materialize, read_snapshots, snapshot
+
+# The columns that name a circle of teams, and about the most teams in one.
+CIRCLE = ("host", "part")
+CIRCLE_TEAMS = 256
+
+# A task sorts one sketch per seat, so there is a task for about this many seats at most.
+TASK_SEATS = 100_000
 
 
 def distances_from(seats: DataFrame, origins: DataFrame) -> DataFrame:
@@ -27,15 +35,50 @@ def estimate_reach(seats: DataFrame, steps: int, precision: int = 10) -> DataFra
     Each vertex keeps a HyperLogLog sketch of what it reaches, and every step unites the sketches
     of team mates (Boldi, Rosa and Vigna, 2011). A sketch has ``2 ** precision`` registers however
     large the reach; its standard error is ``1.04 / sqrt(2 ** precision)``.
+
+    Sketches are costly to shuffle, so the teams of a circle meet in one task. A sketch travels
+    once per circle instead of once per team, and only if its vertex relays.
     """
-    with team_senders(seats) as senders:
+    of_members, united = F.hll_sketch_agg("vertex", precision), F.hll_union_agg("sketch")
+    if steps < 1:
+        return seats.groupBy("vertex").agg(F.hll_sketch_estimate(of_members).alias("reach"))
+    tasks = max(shuffle_partitions(seats.sparkSession), seats.count() // TASK_SEATS)
 
-        def widen(sketches: DataFrame) -> DataFrame:
-            for send in senders:
-                united = F.hll_union_agg("sketch").alias("sketch")
-                sketches = send(sketches).groupBy(F.col("dst").alias("vertex")).agg(united)
-            return sketches
+    def meet(guests: DataFrame, of_team: Column) -> DataFrame:
+        seated = guests.repartition(tasks, *CIRCLE).withColumn("team", F.explode("teams"))
+        told = seated.withColumn("sketch", of_team.over(Window.partitionBy("team", *CIRCLE)))
+        learned = F.collect_list("team").alias("teams"), united.alias("sketch")
+        return told.groupBy(*CIRCLE, "vertex", "is_shared", "relays").agg(*learned)
 
-        alone = seats.groupBy("vertex").agg(F.hll_sketch_agg("vertex", precision).alias("sketch"))
-        widest = repeat(widen, alone, steps, store_every=3)
-    return widest.select("vertex", F.hll_sketch_estimate("sketch").alias("reach"))
+    members = _circle_members(seats)
+    known = meet(members, of_members)
+    for step in range(2, steps + 1):
+        relayed = known.where("relays").repartition(tasks, "vertex")
+        guests = relayed.withColumn("sketch", united.over(Window.partitionBy("vertex")))
+        if step == steps:
+            guests = guests.unionByName(members.where("NOT relays"), allowMissingColumns=True)
+        known = meet(guests, united)
+
+    # A vertex in one circle has its whole sketch by now, and only the estimate has to travel.
+    parts = known.selectExpr(
+        "vertex", "if(is_shared, sketch, NULL) AS sketch", "if(is_shared, NULL, hll_sketch_estimate(sketch)) AS reach"
+    )
+    reach = F.coalesce(F.max("reach"), F.hll_sketch_estimate(united))
+    return materialize(parts.repartition(tasks, "vertex").groupBy("vertex").agg(reach.alias("reach")))
+
+
+def _circle_members(seats: DataFrame) -> DataFrame:
+    """``vertex, host, part, teams, is_shared, relays``: each vertex's teams, grouped into circles.
+
+    A circle's teams have the same ``host``, their member with the most teams; a very busy host has
+    several circles. A vertex ``is_shared`` if it is in several circles, and ``relays`` if it is shared
+    or a host. No shortest chain needs any other vertex, as its host knows everyone whom it knows.
+    """
+    of_vertex = Window.partitionBy("vertex")
+    counted = seats.select("team", "vertex", F.count("*").over(of_vertex).alias("n_teams"))
+    busiest = F.max(F.struct("n_teams", "vertex")).over(Window.partitionBy("team"))
+    part = F.pmod(F.hash("team"), F.ceil(busiest["n_teams"] / CIRCLE_TEAMS))
+    placed = counted.select("vertex", "team", busiest["vertex"].alias("host"), part.alias("part"))
+    members = placed.repartition("vertex").groupBy("vertex", *CIRCLE).agg(F.collect_list("team").alias("teams"))
+    shared = members.withColumn("is_shared", F.count("*").over(of_vertex) > 1)
+    return materialize(shared.withColumn("relays", F.expr("is_shared OR vertex = host")))

@@ -12,6 +12,7 @@ from scholarspark.analytics import counts
 from scholarspark.analytics.disruption import disruption
 from scholarspark.analytics.graphs import AUTHOR_KEYWORD, build_graph, shared_relationships
 from scholarspark.graph.cycles import strong_components
+from scholarspark.graph.distances import estimate_reach
 from scholarspark.graph.pagerank import team_pagerank
 from scholarspark.jobs.catalog_updates import StoredAuthorGraph
 from scholarspark.models.fields import predict_fields
@@ -24,6 +25,7 @@ from scholarspark.operators.minhash import similar_sets
 from scholarspark.operators.overlap import overlapping_sets
 from scholarspark.operators.totals import best_totals
 from scholarspark.sources.schemas import CATALOG
+from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.corpora import catalog_row, raw_rows, table
 
@@ -215,3 +217,27 @@ def test_a_refresh_moves_the_edges_of_a_pair_together(spark, tmp_path):
     stored.load(catalog)
     with moving_at_most(spark, 2_000_000, "Bytes"):
         assert Counter(row[3:] for row in stored.refresh(catalog, update, 1).collect()) == {(1, 0): 160}
+
+
+def test_a_sketch_travels_once_to_all_the_teams_of_a_host(spark):
+    # Each of 20 hosts in a ring has 100 teams, each with the next host and 10 of 300 guests.
+    seats = spark.range(24_000).selectExpr(
+        "id DIV 12 AS team",
+        "if(id % 12 < 2, (id DIV 1200 + id % 12) % 20, 20 + id DIV 1200 * 300 + (id DIV 12 * 10 + id % 12) % 300)"
+        " AS vertex",
+    )
+    with moving_at_most(spark, 2_500_000, "Bytes"):
+        reach = dict(estimate_reach(seats, 3).collect())
+    assert reach == pytest.approx({vertex: 1807 if vertex < 20 else 1506 for vertex in range(6020)}, rel=0.15)
+
+
+@pytest.mark.parametrize("steps", [0, 1, 2, 4])
+def test_circles_of_teams_lose_no_chain(spark, monkeypatch, steps):
+    monkeypatch.setattr("scholarspark.graph.distances.CIRCLE_TEAMS", 3)
+    draw = random.Random(5)
+    teams = [draw.sample(range(90), draw.randint(2, 4)) for _ in range(45)]
+    graph = brute_force.neighbours([(a, b) for team in teams for a in team for b in team if a != b])
+    seats = table(spark, "team long, vertex long", [(n, vertex) for n, team in enumerate(teams) for vertex in team])
+    # Sketches of so few vertices count exactly.
+    expected = [(vertex, len(brute_force.distances(graph, vertex, limit=steps))) for vertex in graph]
+    assert_same_rows(estimate_reach(seats, steps), expected)
