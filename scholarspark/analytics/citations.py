@@ -124,5 +124,8 @@ def cycles(rows: DataFrame) -> DataFrame:
 def _numbered_graph(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``id, vertex`` for the papers and ``src, dst`` for the citations."""
     papers = number_distinct(rows.select("id"))
-    edges = split_join(cited_ids(rows), papers.toDF("id", "src"), "id")
-    return papers, materialize(split_join(edges, papers.toDF("ref", "dst"), "ref").select("src", "dst"))
+    # Lists are exploded only after their paper has its number, and repeats are dropped as numbers.
+    lists = split_join(rows.select("id", "refs"), papers.toDF("id", "src"), "id")
+    listed = lists.select("src", F.explode("refs").alias("ref"))
+    edges = split_join(listed, papers.toDF("ref", "dst"), "ref").select("src", "dst")
+    return papers, materialize(edges.where("src <> dst").distinct())

@@ -1,5 +1,9 @@
 """PageRank (Brin and Page, 1998) in the unnormalised form, where a typical rank is about 1."""
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,10 @@ PAGERANK_ITERATIONS = 10
 # The number of steps along edges between two stored results.
 STRIDE = 4
 
+# The edges that still carry rank go to one task once they are at most this many, and this share of all.
+TAIL_EDGES = 1_000_000
+TAIL_SHARE = 0.1
+
 
 def weighted_pagerank(
     vertices: DataFrame, edges: DataFrame, iterations: int, damping: float = DAMPING
@@ -75,22 +83,61 @@ def converged_pagerank(
     as paths come to an end. Only every ``STRIDE``-th arrival is stored, less the amounts below
     ``tolerance`` times the least rank; each such cut lowers no rank by more than that fraction. The
     arrivals in between are all recovered at the end, by passing on the sum of the stored ones.
+
+    A few short cycles can keep rank moving for a hundred steps after all other paths have ended.
+    Once the edges that still carry rank are few, one task takes those steps on them alone. What
+    flows out of them moves on like any other arrival.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank converges only for 0 <= damping < 1 and a positive tolerance")
     least = 1 - damping
+    cut = tolerance * least
     shares = _with_shares(edges.withColumn("weight", F.lit(1)), damping)
+    start, n_edges = snapshot(_all_at(vertices, least)), shares.count()
+    few, mean_degree = min(TAIL_EDGES, TAIL_SHARE * n_edges), n_edges / max(start.count, 1)
     with sender(shares) as send:
-        arrivals = [snapshot(_all_at(vertices, least))]
-        arrivals.append(snapshot(_after_a_stride(send, arrivals[0].rows)))
-        # Rank started everywhere, so a vertex that has just received none will never receive any again.
-        in_use = split_join(shares, arrivals[1].rows.selectExpr("vertex AS src"), "src", "left_semi")
-        with sender(materialize(in_use)) as send_on:
-            while arrivals[-1].count:
-                moving = _after_a_stride(send_on, arrivals[-1].rows)
-                arrivals.append(snapshot(moving.where(F.col("pagerank") > tolerance * least)))
-        stored = materialize(_summed(read_snapshots(arrivals)))
-        return repeat(lambda ranks: _summed(stored.union(_passed_on(send, ranks))), stored, STRIDE - 1, STRIDE)
+        strides, tail, settled = [start], [], []
+        onward = _after_a_stride(send, start.rows)
+        while (moving := snapshot(onward.where(F.col("pagerank") > cut))).count:
+            tail.append(moving)
+            near = read_snapshots(tail).select("vertex").distinct()
+            may_fit = max(sum(each.count for each in tail), moving.count * mean_degree) <= few
+            if may_fit and (in_use := snapshot(send(near))).count <= few:
+                outcome = materialize(_circulate(in_use.rows, moving.rows.union(_all_at(near, 0.0)), cut))
+                settled.append(outcome.selectExpr("vertex", "settled AS pagerank"))
+                onward = outcome.select("vertex", "pagerank")
+            else:
+                strides.append(moving)
+                tail.clear()
+                onward = _after_a_stride(send, moving.rows)
+        ranks = stored = materialize(_summed(read_snapshots(strides)))
+        for _ in range(STRIDE - 2):
+            ranks = _summed(stored.union(_passed_on(send, ranks)))
+        return materialize(_summed(reduce(DataFrame.union, [stored, _passed_on(send, ranks), *settled])))
+
+
+def _circulate(shares: DataFrame, amounts: DataFrame, cut: float) -> DataFrame:
+    """Let the vertices of ``amounts`` pass on rank, in one task, until none of them holds more than ``cut``.
+
+    ``shares`` has all the edges that leave them. The result is ``vertex, settled, pagerank``: the
+    rank that has come and gone at each vertex, and the rank that it has yet to pass on.
+    """
+
+    def take_steps(rows: pa.Table) -> pa.Table:
+        links, held = rows.filter(rows["dst"].is_valid()), rows.filter(rows["dst"].is_null())
+        ends = [column.to_numpy() for column in (links["src"], links["dst"], held["src"])]
+        vertex, places = np.unique(np.concatenate(ends), return_inverse=True)
+        src, dst, holder = np.split(places, [len(links), 2 * len(links)])
+        share, sends = links["share"].to_numpy(), np.bincount(holder, minlength=len(vertex)) > 0
+        settled, rank = np.zeros(len(vertex)), np.bincount(holder, held["pagerank"].to_numpy(), len(vertex))
+        while (leaving := rank * sends).max() > cut:
+            settled += leaving
+            rank = rank - leaving + np.bincount(dst, leaving[src] * share, len(vertex))
+        return pa.table({"vertex": vertex, "settled": settled, "pagerank": rank})
+
+    rows = shares.unionByName(amounts.withColumnRenamed("vertex", "src"), allowMissingColumns=True)
+    schema = f"vertex {dict(rows.dtypes)['src']}, settled double, pagerank double"
+    return rows.groupBy().applyInArrow(take_steps, schema)
 
 
 def _with_shares(edges: DataFrame, damping: float) -> DataFrame:
