resume_graph_export: prepare the records once for all graphs

Symptom: An export stored a copy of the records, then each graph scanned, shuffled and stored that copy again, and joined its pooled records to themselves to find its vertices.
Evidence: On 44,000 input rows the query ran 93 stages with 46 scans, read 7,013,071 rows, shuffled 73 MB and wrote 49 MB; the largest task held 68 MB.
Fix: One shuffle by id and one stored table serve all unfinished graphs of an export. Its sort also drops copies and marks the papers with two nodes, so vertices need no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2321 -> 2566 s, shuffle 7.24 -> 7.04 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 5.62 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 138 -> 135 MB; at 6 GB of input CPU 9243 -> 9400 s, shuffle 42.99 -> 41.77 GB, spill 0.00 -> 0.00 GB, read 48.13 -> 33.08 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 2686 -> 2381 s, shuffle 7.31 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 5.64 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 138 -> 135 MB.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scholarspark.analytics.counts import count_papers
@@ -66,49 +66,83 @@ def standard_graphs(field: str = FIELD) -> list[GraphSpec]:
     return [AUTHOR_FIELD, AUTHOR_KEYWORD, KEYWORD_FIELD, keyword_publisher(field)]
 
 
-def build_graph(records: DataFrame, spec: GraphSpec) -> Graph:
+def build_graph(records: DataFrame, spec: GraphSpec, stored: bool = False) -> Graph:
     """The edges, and as vertices each distinct node (``id``) and attributes that an edge starts from.
 
     Nearly every record is alone: no other has its id or, where the graph carries them, its paper
     attributes. Its links then follow from its own lists, without a join, and are the same in both
     directions. With paper attributes, its vertices and edges need no aggregation either, since no
     other record can give the same. Only the remaining records are pooled by id.
+
+    ``stored`` says that the records come from ``store_records``, for this graph among others.
     """
-    rows = materialize(_mark_alone(_graph_records(records, spec), spec), partition_by=["alone"])
-    alone, pooled = rows.where("alone"), rows.where("NOT alone")
-    own_vertices = _vertices(alone.where(F.array_size(LIST_OF[spec.node]) > 1), spec)
-    pooled_vertices = _vertices(_of_linked_papers(pooled, spec), spec)
+    rows = _graph_records(records if stored else store_records(records, [spec]), spec)
+    is_alone = F.col("alone") & ~F.col("shares_attributes") if spec.paper_attributes else F.col("alone")
+    alone, pooled = rows.where(is_alone), rows.where(~is_alone)
     own_links, pooled_links = _own_links(alone, spec), _one_way(_pooled_links(pooled, spec))
     if spec.paper_attributes:
         edges = both_directions(own_links).union(_collapse(pooled_links, spec))
-        return Graph(own_vertices.union(pooled_vertices.distinct()), edges)
+        return Graph(_vertices(alone, spec).union(_vertices(pooled, spec).distinct()), edges)
     edges = _collapse(_two_way(own_links).unionByName(pooled_links), spec)
-    return Graph(own_vertices.union(pooled_vertices).distinct(), edges)
+    return Graph(_vertices(rows, spec).distinct(), edges)
 
 
-def _graph_records(records: DataFrame, spec: GraphSpec) -> DataFrame:
-    """The ids and graph's columns of the records that have them all, with lists as sorted sets."""
-    if spec.field is not None:
-        records = in_field(records, spec.field)
-    lists = [LIST_OF[name] for name in spec.columns if name in LIST_OF]
-    values = [name for name in ("id", *spec.columns) if name not in LIST_OF]
+def store_records(records: DataFrame, specs: Sequence[GraphSpec]) -> DataFrame:
+    """Store what these graphs need of the records, with lists as sorted sets. One shuffle by id serves them all."""
+    columns = {name for spec in specs for name in spec.columns}
+    if any(spec.field is not None for spec in specs):
+        columns.add("fos")
+    lists = sorted(LIST_OF[name] for name in columns if name in LIST_OF)
+    values = sorted(name for name in columns if name not in LIST_OF)
     sets = [F.sort_array(F.array_distinct(name)).alias(name) for name in lists]
-    filled = reduce(operator.and_, (F.array_size(name) > 0 for name in lists))
-    return records.where(filled).dropna(subset=values).select(*values, *sets)
+    rows = records.where(reduce(operator.or_, map(_is_in_graph, specs))).select("id", *values, *sets)
+    return materialize(_mark_alone(rows, specs), partition_by=["alone", "shares_attributes"])
+
+
+def _is_in_graph(spec: GraphSpec) -> Column:
+    """Whether a record has an id and all of the graph's columns, and is of its field."""
+    needs = [F.array_size(LIST_OF[name]) > 0 if name in LIST_OF else F.isnotnull(name) for name in spec.columns]
+    if spec.field is not None:
+        needs.append(F.array_contains("fos", spec.field))
+    return reduce(operator.and_, needs, F.isnotnull("id"))
+
 
+def _graph_records(stored: DataFrame, spec: GraphSpec) -> DataFrame:
+    """The stored records of one graph."""
+    return (stored if spec.field is None else in_field(stored, spec.field)).where(_is_in_graph(spec))
 
-def _mark_alone(rows: DataFrame, spec: GraphSpec) -> DataFrame:
-    """The distinct rows with ``alone``. A collision of hashes only sends a record the longer way.
 
-    An id that shares its paper attributes with another gets an empty row for company, so the wide
-    rows are shuffled only once.
+def _mark_alone(rows: DataFrame, specs: Sequence[GraphSpec]) -> DataFrame:
+    """The distinct rows with ``alone``, ``shares_attributes`` and for each graph ``linked_in_<name>``.
+
+    An id that shares its paper attributes with another gets a marker row for company, so the wide
+    rows are shuffled only once. The sort that brings an id's rows together also finds their copies.
     """
-    if spec.paper_attributes:
-        keyed = rows.select("id", F.xxhash64(*spec.paper_attributes).alias("key"))
-        shared = keyed.groupBy("key").agg((F.min("id") < F.max("id")).alias("shared")).where("shared")
-        rows = rows.unionByName(split_join(keyed, shared, "key", "left_semi").drop("key"), allowMissingColumns=True)
-    alone = F.count("*").over(Window.partitionBy("id")) == 1
-    return _together(rows, "id").distinct().withColumn("alone", alone).where(F.isnotnull(LIST_OF[spec.node]))
+    marked = rows.withColumn("marker", F.lit(False))
+    for attributes in sorted({tuple(spec.paper_attributes) for spec in specs if spec.paper_attributes}):
+        markers = _ids_sharing(rows, attributes).withColumn("marker", F.lit(True))
+        marked = marked.unionByName(markers, allowMissingColumns=True)
+    paper, copies = Window.partitionBy("id"), Window.partitionBy(*marked.columns).orderBy("id")
+    distinct = _together(marked, "id").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    marks = {
+        "alone": F.count_if(~F.col("marker")).over(paper) == 1,
+        "shares_attributes": F.bool_or("marker").over(paper),
+        **{f"linked_in_{spec.name}": _has_two_nodes(spec, paper) for spec in specs},
+    }
+    return distinct.withColumns(marks).where("NOT marker").drop("marker", "copy")
+
+
+def _ids_sharing(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The ids with the same attributes as another. A collision of hashes only sends a record the longer way."""
+    keyed = rows.select("id", F.xxhash64(*attributes).alias("key"))
+    shared = keyed.groupBy("key").agg((F.min("id") < F.max("id")).alias("shared")).where("shared")
+    return split_join(keyed, shared, "key", "left_semi").drop("key")
+
+
+def _has_two_nodes(spec: GraphSpec, paper: WindowSpec) -> Column:
+    """Whether a paper's records give the graph two different nodes, which can be told without pairing them."""
+    nodes = F.when(_is_in_graph(spec), F.col(LIST_OF[spec.node]))
+    return F.min(F.array_min(nodes)).over(paper) < F.max(F.array_max(nodes)).over(paper)
 
 
 def _together(rows: DataFrame, *keys: str) -> DataFrame:
@@ -117,14 +151,13 @@ def _together(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _of_linked_papers(rows: DataFrame, spec: GraphSpec) -> DataFrame:
-    """The rows of papers with two different nodes, which can be told without pairing them."""
-    nodes = LIST_OF[spec.node]
-    has_two = F.min(F.array_min(nodes)) < F.max(F.array_max(nodes))
-    return split_join(rows, rows.groupBy("id").agg(has_two.alias("two")).where("two"), "id", "left_semi")
+    """The stored records of papers with two different nodes."""
+    return rows.where(F.col(f"`linked_in_{spec.name}`"))
 
 
 def _vertices(rows: DataFrame, spec: GraphSpec) -> DataFrame:
-    return explode_lists(rows, spec.node, *spec.attributes).select(F.col(spec.node).alias("id"), *spec.attributes)
+    listed = explode_lists(_of_linked_papers(rows, spec), spec.node, *spec.attributes)
+    return listed.select(F.col(spec.node).alias("id"), *spec.attributes)
 
 
 def _own_links(rows: DataFrame, spec: GraphSpec) -> DataFrame:

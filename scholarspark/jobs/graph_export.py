@@ -6,15 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.analytics.graphs import GraphSpec, build_graph, standard_graphs
-from scholarspark.corpus.records import LIST_OF, unify
+from scholarspark.analytics.graphs import GraphSpec, build_graph, standard_graphs, store_records
+from scholarspark.corpus.records import unify
 from scholarspark.defaults import FIELD
 from scholarspark.graph.property_graph import Graph
 from scholarspark.jobs.ingest import ingest
 from scholarspark.sources.folders import Folder
 from scholarspark.sources.outputs import OutputRun, SaveMode, check_mode, save_outputs, side_by_side
 from scholarspark.sources.schemas import CATALOG, HARVEST
-from scholarspark.sources.scratch import materialize
 
 
 def export_graphs(
@@ -36,12 +35,11 @@ def export_graphs(
     origins = {spec: f"{spec} of {made_from}" for spec in specs}
     pending = {spec: [part for part in parts if run.is_pending(f"{spec.name}/{part}", origins[spec])] for spec in specs}
     unfinished = [spec for spec in specs if pending[spec]]
-    if len(unfinished) > 1:
-        needed = {"fos", *(LIST_OF.get(name, name) for spec in unfinished for name in spec.columns)}
-        records = materialize(records.select("id", *sorted(needed)))
+    if unfinished:
+        records = store_records(records, unfinished)
 
     def export(spec: GraphSpec) -> None:
-        graph = build_graph(records, spec)._asdict()
+        graph = build_graph(records, spec, stored=True)._asdict()
         side_by_side(spark, lambda part: run.save(f"{spec.name}/{part}", graph[part], origins[spec]), pending[spec])
 
     side_by_side(spark, export, unfinished)
