@@ -133,10 +133,13 @@ def _mark_alone(rows: DataFrame, specs: Sequence[GraphSpec]) -> DataFrame:
 
 
 def _ids_sharing(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """The ids with the same attributes as another. A collision of hashes only sends a record the longer way."""
-    keyed = rows.select("id", F.xxhash64(*attributes).alias("key"))
-    shared = keyed.groupBy("key").agg((F.min("id") < F.max("id")).alias("shared")).where("shared")
-    return split_join(keyed, shared, "key", "left_semi").drop("key")
+    """The ids with the same attributes as another. A collision of hashes only sends a record the longer way.
+
+    The count and the join both start from the one shuffle of distinct keys, so the records are read once.
+    """
+    keyed = rows.select("id", F.xxhash64(*attributes).alias("key")).distinct()
+    shared = keyed.groupBy("key").count().where("count > 1")
+    return split_join(keyed, shared, "key").select("id")
 
 
 def _has_two_nodes(spec: GraphSpec, paper: WindowSpec) -> Column:

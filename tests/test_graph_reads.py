@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from scholarspark.analytics.graphs import GraphSpec, standard_graphs
+from scholarspark.analytics.graphs import AUTHOR_KEYWORD, GraphSpec, build_graph, standard_graphs
 from scholarspark.corpus.records import LIST_OF
 from scholarspark.jobs.graph_export import export_graphs, read_graph
 from scholarspark.sources.scratch import materialize
@@ -79,3 +79,11 @@ def test_graphs_exported_together_keep_to_their_own_records(spark, tmp_path):
         expected = graph_by_definition(records.collect(), spec)
         for saved, wanted in zip(read_graph(spark, str(tmp_path), spec.name), expected):
             assert_same_rows(saved, wanted)
+
+
+def test_one_pass_finds_the_papers_with_equal_attributes(spark):
+    records = materialize(table(spark, SCHEMA, ODD_RECORDS))
+    with reading_at_most(spark, 2 * len(ODD_RECORDS)):
+        graph = build_graph(records, AUTHOR_KEYWORD)
+    for built, wanted in zip(graph, graph_by_definition(records.collect(), AUTHOR_KEYWORD)):
+        assert_same_rows(built, wanted)
