paper_disruption: settle all three counts where papers meet

Symptom: The query shuffled about twelve times its input. Each citation was shuffled again once per ref to look for a shared one, and each side of the pair join was shuffled apart.
Evidence: On 300,000 catalog rows it wrote 610 MB of shuffle and read 629 MB, read 28.5 million rows in 54 stages, and its largest task held 97 MB.
Fix: A cited paper now joins the meeting of the papers that list it, so the refs they already carry tell whether they share one. Lists are built once, refs that can pair nobody are dropped early, and both join sides share a shuffle over twice the tasks.
Effect: at 1 GB of input CPU 1122 -> 891 s, shuffle 7.06 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.86 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 303 -> 235 MB; at 6 GB of input CPU 4425 -> 3344 s, shuffle 43.35 -> 18.81 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 11.45 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1089 -> 897 s, shuffle 7.06 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.86 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 303 -> 235 MB.

@@ -1,11 +1,13 @@
 """The disruption index (Funk and Owen-Smith, 2017; Wu, Wang and Evans, 2019).
 
-Its costly part is counting, for each paper, the later papers that share any of its refs. Pairing
-all who list a ref takes the square of their number, so the most listed refs are not paired. They
-become bits of a mask, and papers with the same year and the same relevant bits count as one group.
+All three counts come from the same meetings. At each ref, the papers that list it meet one another
+and the paper that it names. They bring their earlier refs along, so each pair is settled where it meets.
+
+Pairing all who list a ref takes the square of their number, so the most listed refs are not paired.
+They become bits of a mask, and papers with the same year and the same relevant bits count as one group.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ N_CLASSICS = 63
 CARRIED_REFS = 256
 
 _LATER_AND_APART = "year_b > year_a AND (mask_a & mask_b) = 0"
+_TALLIES = ("n_citing", "n_together", "n_sharing")
 
 
 def disruption(rows: DataFrame, n_classics: int = N_CLASSICS) -> DataFrame:
@@ -32,89 +35,131 @@ def disruption(rows: DataFrame, n_classics: int = N_CLASSICS) -> DataFrame:
     paper and one of its refs, or only one of its refs. The index is the first less the second, over
     all three; it is null for a paper without refs or without such later papers.
     """
-    ids = number_distinct(rows.select("id").union(rows.select(F.explode("refs"))))
-    papers, listings = _prepare(rows, ids, n_classics)
-    citations = materialize(_later_citations(listings, papers))
-    tallies = {
-        "n_citing": citations.select("cited", F.lit(1)),
-        "n_together": _sharing_a_ref(citations, listings).select("cited", F.lit(1)),
-        "n_sharing": _later_with_a_classic(listings).union(_later_with_other_refs_only(listings)),
-    }
-    stacked = (table.toDF("id", "n").withColumn("tally", F.lit(name)) for name, table in tallies.items())
-    totals = reduce(DataFrame.union, stacked).groupBy("id").agg(*map(_total, tallies))
-    counted = name_column(papers.join(totals, "id", "left").fillna(0, list(tallies)), "id", ids)
+    listed = materialize(cited_ids(rows))
+    ids = _most_listed_first(listed, paper_values(rows, "year").dropna(subset="id"))
+    classics = [row.vertex for row in ids.select("vertex").orderBy("vertex").take(n_classics)]
+    lists = _prepare(listed, ids, classics)
+    visits = _visits(lists, classics)
+    tallies = _stacked(_later_met(visits), _later_with_a_classic(visits), lists.select("id", "has_refs"))
+    totals = tallies.groupBy("id").agg(*map(_total, _TALLIES), F.bool_or("has_refs").alias("has_refs"))
+    counted = name_column(totals, "id", ids.select("id", "vertex"))
 
     alone, together = F.col("n_citing") - F.col("n_together"), F.col("n_together")
     bypassing = F.col("n_sharing") - together
-    index = F.when(F.col("n_refs") > 0, F.try_divide(alone - together, alone + together + bypassing))
+    index = F.when(F.col("has_refs"), F.try_divide(alone - together, alone + together + bypassing))
     return counted.select(
         "id", alone.alias("n_alone"), together, bypassing.alias("n_bypassing"), index.alias("disruption")
     )
 
 
 def _total(tally: str) -> Column:
-    return F.sum(F.when(F.col("tally") == tally, F.col("n"))).alias(tally)
+    return F.coalesce(F.sum(tally), F.lit(0)).alias(tally)
 
 
-def _numbered(rows: DataFrame, ids: DataFrame, *columns: str) -> DataFrame:
-    for column in columns:
-        rows = split_join(rows, ids.toDF(column, "vertex"), column).drop(column).withColumnRenamed("vertex", column)
-    return rows
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def _prepare(rows: DataFrame, ids: DataFrame, n_classics: int) -> tuple[DataFrame, DataFrame]:
-    """``id, year, n_refs, mask`` per paper, and the same with ``ref, bit`` per ref of a paper with a year."""
-    listed = materialize(_numbered(cited_ids(rows), ids, "id", "ref"))
-    classics = [row.ref for row in listed.groupBy("ref").count().orderBy(F.desc("count"), "ref").take(n_classics)]
+def _bit(classics: list[int]) -> Column:
+    """The bit of ``ref`` in a mask, or 0 if it is no classic."""
     place = F.array_position(F.lit(classics).cast("array<long>"), F.col("ref")).cast("int")
-    bit = F.when(F.col("ref").isin(classics), F.call_function("shiftleft", F.lit(1).cast("long"), place - 1))
-    listed = listed.withColumn("bit", F.coalesce(bit, F.lit(0)))
-    summaries = listed.groupBy("id").agg(F.count("*").alias("n_refs"), F.bit_or("bit").alias("mask"))
-    years = _numbered(paper_values(rows, "year"), ids, "id")
-    papers = materialize(years.join(summaries, "id", "left").fillna(0, ["n_refs", "mask"]))
-    return papers, materialize(split_join(listed, papers.where(F.isnotnull("year")), "id"))
-
-
-def _later_citations(listings: DataFrame, papers: DataFrame) -> DataFrame:
-    """``citing, cited`` where the first is later, and the two again by the length of their lists."""
-    cited = papers.selectExpr("id AS ref", "year AS cited_year", "n_refs AS cited_refs")
-    return (
-        split_join(listings, cited, "ref")
-        .where("year > cited_year")
-        .selectExpr(
-            "id AS citing",
-            "ref AS cited",
-            "if(n_refs < cited_refs, id, ref) AS shorter",
-            "if(n_refs < cited_refs, ref, id) AS longer",
-        )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)
+    return F.when(F.col("ref").isin(classics), bit).otherwise(0)
+
+
+def _most_listed_first(listed: DataFrame, years: DataFrame) -> DataFrame:
+    """``id, vertex, is_paper, is_listed, year``. Papers thus bring the fewest refs to the largest meetings.
+
+    A ref that names no paper and is listed only once brings nobody together, and gets no number.
+    """
+    mentions = _stacked(listed.selectExpr("ref AS id", "false AS is_paper"), years.withColumn("is_paper", F.lit(True)))
+    counted = mentions.groupBy("id").agg(
+        F.count_if(~F.col("is_paper")).alias("n"), F.bool_or("is_paper").alias("is_paper"), F.min("year").alias("year")
     )
+    needed = counted.where("is_paper OR n > 1").selectExpr("-n AS rank", "id", "is_paper", "year")
+    return number_distinct(needed).selectExpr("id", "vertex", "is_paper", "rank < 0 AS is_listed", "year")
 
 
-def _sharing_a_ref(citations: DataFrame, listings: DataFrame) -> DataFrame:
-    refs = listings.select("id", "ref")
-    sought = tiled_join(citations, refs.toDF("shorter", "ref"), "shorter")
-    shared = split_join(sought, refs.toDF("longer", "ref"), ["longer", "ref"], "left_semi")
-    return shared.select("citing", "cited").distinct()
+def _numbered(listed: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, ref`` with the ref's number, or null if it has none."""
+    return split_join(listed, ids.selectExpr("id AS ref", "vertex"), "ref", "left").selectExpr("id", "vertex AS ref")
 
 
-def _later_with_a_classic(listings: DataFrame) -> DataFrame:
-    """``id, n``. Two papers count at the most listed classic they share, so only the bits below that matter."""
+def _prepare(listed: DataFrame, ids: DataFrame, classics: list[int]) -> DataFrame:
+    """``id, year, mask, has_refs, is_long, is_listed`` and the sorted ``refs`` of each paper, as numbers.
+
+    A list that is too long to carry is never collected. Each of its refs gets a further row instead.
+    """
+    paper = Window.partitionBy("id")
+    described = _stacked(ids.where("is_paper"), _numbered(listed, ids)).withColumns(
+        {
+            "vertex": F.min("vertex").over(paper),
+            "year": F.min("year").over(paper),
+            "mask": F.bit_or(_bit(classics)).over(paper),
+            "has_refs": F.count("*").over(paper) > 1,
+            "is_long": F.count("ref").over(paper) > CARRIED_REFS,
+        }
+    )
+    carried = F.collect_list(F.when(~F.col("is_long"), F.col("ref"))).over(paper)
+    return materialize(
+        described.withColumn("refs", F.when(F.col("is_paper"), F.sort_array(carried)).otherwise(F.array("ref")))
+        .where("is_paper OR (is_long AND ref IS NOT NULL)")
+        .selectExpr("vertex AS id", "year", "mask", "has_refs", "is_long", "is_listed", "refs")
+    )
+
+
+def _visits(lists: DataFrame, classics: list[int]) -> DataFrame:
+    """A paper with a year goes to each ``ref`` with the refs ``before`` it, and to its own id with them all."""
+    stops = F.posexplode(F.expr("if(is_listed, array_append(refs, id), refs)")).alias("place", "ref")
+    before, bit = F.slice("refs", 1, "place").alias("before"), _bit(classics).alias("bit")
+    # Spark would infer the filter on id for one side of the self-join only, and then shuffle each side apart.
+    dated = lists.where("id IS NOT NULL AND year IS NOT NULL")
+    return dated.select("*", stops).select("ref", "id", "year", "mask", "is_long", before, bit)
+
+
+def _later_with_a_classic(visits: DataFrame) -> DataFrame:
+    """``id, n_sharing``. Two papers count at the most listed classic they share, so only the bits below that matter."""
     key = ["bit", "year", "mask"]
-    holders = listings.where("bit > 0").withColumn("mask", F.expr("mask & (bit - 1)"))
+    holders = visits.where("bit > 0 AND id != ref").withColumn("mask", F.expr("mask & (bit - 1)"))
     pairs = tiled_self_join(materialize(holders.groupBy(*key).count()), "bit").where(_LATER_AND_APART)
-    later = pairs.groupBy("bit", "year_a", "mask_a").agg(F.sum("count_b")).toDF(*key, "n")
-    return split_join(holders, later, key).select("id", "n")
+    later = pairs.groupBy("bit", "year_a", "mask_a").agg(F.sum("count_b")).toDF(*key, "n_sharing")
+    return split_join(holders, later, key).select("id", "n_sharing")
 
 
-def _later_with_other_refs_only(listings: DataFrame) -> DataFrame:
-    """``id, n``. Two papers count at the first ref they share, so their pair need not leave the task.
+def _later_met(visits: DataFrame) -> DataFrame:
+    """``id`` and parts of its tallies. ``n_sharing`` leaves out the papers that share a classic.
 
-    Only pairs with a list too long to carry are gathered to be counted once.
+    At a classic, its visitors meet only the paper itself. Pairs with a list too long to carry cannot
+    tell whether they have met before, so they are gathered to be counted once.
     """
-    is_long = F.col("n_refs") > CARRIED_REFS
-    earlier = Window.partitionBy("id").orderBy("ref").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.collect_list(F.when(~is_long, F.col("ref"))).over(earlier).alias("before")
-    others = listings.where("bit = 0").select("ref", "id", "year", "mask", is_long.alias("is_long"), before)
-    pairs = tiled_self_join(others, "ref").where(f"{_LATER_AND_APART} AND NOT arrays_overlap(before_a, before_b)")
-    met = pairs.groupBy("id_a", F.expr("if(is_long_a OR is_long_b, id_b, NULL)").alias("partner")).count()
-    return met.selectExpr("id_a", "if(partner IS NULL, count, 1)")
+    values = ["id", "year", "mask", "is_long", "before"]
+    a, b = (visits.where("bit > 0").selectExpr("ref", *(f"{name} AS {name}_{end}" for name in values)) for end in "ab")
+    at_classics = tiled_join(a.where("id_a = ref"), b, "ref")
+    # The papers' visits to their own ids at most double the rows, so each task sorts only half as many refs.
+    halves = (visits.where(f"bit = 0 AND ref % 2 = {half}").select("ref", *values) for half in (0, 1))
+    meetings = [at_classics, *(tiled_self_join(half, "ref") for half in halves)]
+    met = _stacked(*map(_tallied, meetings)).groupBy("id", "partner").agg(*map(_total, _TALLIES))
+    return met.selectExpr(
+        "id",
+        "n_citing",
+        "if(partner IS NULL, n_together, least(n_citing, n_together + n_sharing)) AS n_together",
+        "if(partner IS NULL, n_sharing, least(n_sharing, 1)) AS n_sharing",
+    )
+
+
+def _tallied(meetings: DataFrame) -> DataFrame:
+    """What each meeting with a later paper ``b`` adds to the tallies of ``a``.
+
+    They count as sharing at the first ref they share. That ``b`` both cites ``a`` and shares a ref
+    shows at whichever comes second, the id of ``a`` or that first shared ref.
+    """
+    cites, shared_before = F.expr("id_a = ref"), F.expr("(mask_a & mask_b) != 0 OR arrays_overlap(before_a, before_b)")
+    first_shared = F.expr("id_b != ref") & ~shared_before
+    together = F.when(cites, shared_before).otherwise(F.array_contains("before_b", F.col("id_a")))
+    return meetings.where(F.expr("year_b > year_a") & (cites | first_shared)).select(
+        F.col("id_a").alias("id"),
+        F.expr("if(is_long_a OR is_long_b, id_b, NULL)").alias("partner"),
+        cites.cast("long").alias("n_citing"),
+        together.cast("long").alias("n_together"),
+        (~cites).cast("long").alias("n_sharing"),
+    )
